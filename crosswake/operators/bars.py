@@ -1,8 +1,9 @@
 """Trades condensed into open, high, low, close and volume bars."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, SLOT
@@ -12,6 +13,14 @@ from crosswake.sources.tables import TRADE_TICKS
 GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 VOLUME_TYPE = "decimal(28,8)"
 
+# A period is crowded if it has more deliveries than this, and this many times the mean period's.
+CROWDED_ABOVE = 100_000
+CROWDED_FACTOR = 20
+CROWDED_SALTS = 1024
+
+# A trade's price behind the fields that put trades in order.
+_TRADE = ("tick_time", "tick_id", "price")
+
 
 def is_valid_tick() -> Column:
     return F.col("tick_time").isNotNull() & (F.col("price") > 0) & (F.col("volume") > 0)
@@ -22,36 +31,64 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid_tick()).select(*TRADE_TICKS.columns)
 
 
-def counted_ticks(ticks: DataFrame) -> DataFrame:
-    """Each valid trade once. Redeliveries are exact copies, so they fold before the shuffle."""
-    return valid_ticks(ticks).distinct()
-
+def _in_periods(ticks: DataFrame, length: timedelta) -> DataFrame:
+    return valid_ticks(ticks).withColumn("period", period_number("tick_time", length))
 
-def _trade() -> Column:
-    """A trade's price behind the fields that order trades."""
-    return F.struct("tick_time", "tick_id", "price")
 
+def bar_parts(
+    ticks: DataFrame, length: timedelta = SLOT, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
+    """Bars that remember their first and last trade, so that they can be merged with others.
 
-def _per_bar(ticks: DataFrame, length: timedelta, *aggregates: Column) -> DataFrame:
-    return (
-        ticks.groupBy(period_number("tick_time", length).alias("bar_time"), *COIN)
-        .agg(*aggregates)
-        .withColumn("bar_time", period_start("bar_time", length))
+    One shuffle by coin and period both removes redeliveries and builds the bars, and it spreads a
+    busy coin over all its periods. That fails only when a single period is flooded. Such periods
+    lose their copies before any shuffle, and are split by trade id and merged afterwards.
+    """
+    deliveries = _in_periods(ticks, length)
+    flooded = _crowded_periods(deliveries, crowded_above)
+    if not flooded:
+        return _condense(deliveries, length)
+    is_flooded = F.col("period").isin(flooded)
+    salted = (
+        deliveries.where(is_flooded).distinct().withColumn("salt", F.hash("tick_id") % CROWDED_SALTS)
+    )
+    return _condense(deliveries.where(~is_flooded), length).unionByName(
+        merge_parts(_condense(salted, length, "salt"))
     )
 
 
-def bar_parts(counted: DataFrame, length: timedelta = SLOT) -> DataFrame:
-    """Bars that remember their first and last trade, so that they can be merged with others."""
-    return _per_bar(
-        counted,
-        length,
-        F.min(_trade()).alias("first_trade"),
-        F.max(_trade()).alias("last_trade"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("tick_count"),
-        F.sum(F.col("price").cast("double") * F.col("volume")).alias("turnover"),
+def _crowded_periods(deliveries: DataFrame, crowded_above: int) -> list[int]:
+    """The crowded periods; few by their definition. A short input is averaged as a longer one."""
+    counts = deliveries.groupBy("period").count()
+    periods = F.greatest(F.count("*"), F.lit(CROWDED_FACTOR**2))
+    mean = counts.agg(F.sum("count") / periods).scalar()
+    crowded = counts.where(F.col("count") > F.greatest(mean * CROWDED_FACTOR, F.lit(crowded_above)))
+    return [row.period for row in crowded.collect()]
+
+
+def _condense(deliveries: DataFrame, length: timedelta, *salt: str) -> DataFrame:
+    keys = ["period", *COIN, *salt]
+    in_order = Window.partitionBy(*keys).orderBy("tick_time", "tick_id")
+    is_copy = F.lag("tick_id").over(in_order).eqNullSafe(F.col("tick_id"))
+
+    def trade(pick: Callable[[str, str], Column]) -> Column:
+        return F.struct(*(pick(name, "nth").alias(name) for name in _TRADE))
+
+    return (
+        deliveries.withColumns({"nth": F.row_number().over(in_order), "is_copy": is_copy})
+        .where("NOT is_copy")
+        .groupBy(*keys)
+        .agg(
+            trade(F.min_by).alias("first_trade"),
+            trade(F.max_by).alias("last_trade"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("tick_count"),
+            F.sum(F.col("price").cast("double") * F.col("volume")).alias("turnover"),
+        )
+        .withColumn("bar_time", period_start("period", length))
+        .drop("period", *salt)
     )
 
 
@@ -84,12 +121,17 @@ def bar_columns() -> list[Column | str]:
 
 def price_bars(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
     """One bar per coin and clock period that holds a trade."""
-    return bar_parts(counted_ticks(ticks), length).select(*bar_columns())
+    return bar_parts(ticks, length).select(*bar_columns())
 
 
 def closing_prices(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
     """Bars with only a close. Redeliveries cannot change it, so no trade needs to be shuffled."""
-    return _per_bar(valid_ticks(ticks), length, F.max(_trade())["price"].alias("close_price"))
+    return (
+        _in_periods(ticks, length)
+        .groupBy("period", *COIN)
+        .agg(F.max(F.struct(*_TRADE))["price"].alias("close_price"))
+        .select(*COIN, period_start("period", length).alias("bar_time"), "close_price")
+    )
 
 
 def multi_period_bars(ticks: DataFrame) -> DataFrame:
@@ -98,7 +140,7 @@ def multi_period_bars(ticks: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), floor_time("hour", length).alias("bar_time"))
         for grain, length in GRAINS.items()
     ]
-    hours = bar_parts(counted_ticks(ticks), HOUR).withColumnRenamed("bar_time", "hour")
+    hours = bar_parts(ticks, HOUR).withColumnRenamed("bar_time", "hour")
     return merge_parts(hours.select("*", F.inline(F.array(*periods))), "grain").select(
         "grain", *bar_columns(), (F.col("turnover") / F.col("volume")).alias("vwap")
     )

@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosswake.operators.frames import spread
 from crosswake.sources.scratch import materialize
 
 # Each set is summarised in this many 64-bit words, to rule out pairs inside the join itself.
@@ -106,12 +107,9 @@ def probably_similar_pairs(
         .agg(elements, F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    minima = [
-        F.min(F.xxhash64("element", "band", F.lit(n))).alias(f"min{n}")
-        for n in range(hashes_per_band)
-    ]
-    signatures = (
-        sets.repartition("id")
+    minima = [F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band)]
+    signatures = materialize(
+        spread(sets, "id")
         .select("id", F.explode("elements").alias("element"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("id", "band")
@@ -156,7 +154,7 @@ def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
 def _meet(side_a: DataFrame, side_b: DataFrame, tile_sets: int) -> DataFrame:
     """Join on `element`, spreading an element with many `holders` over several tasks."""
     tiles = F.ceil(F.col("holders") / tile_sets)
-    side_a = side_a.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    side_a = spread(side_a.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)), "element", "tile")
     side_b = side_b.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return _suffixed(side_a, "a").join(
         _suffixed(side_b, "b"),
@@ -167,7 +165,8 @@ def _meet(side_a: DataFrame, side_b: DataFrame, tile_sets: int) -> DataFrame:
 def _count_shared(candidates: DataFrame, sets_a: DataFrame, sets_b: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("elements_a", "elements_b")).cast("long")
     return (
-        candidates.join(_suffixed(sets_a.select("id", "size", "elements"), "a"), "id_a")
+        spread(candidates, "id_a")
+        .join(_suffixed(sets_a.select("id", "size", "elements"), "a"), "id_a")
         .join(_suffixed(sets_b.select("id", "size", "elements"), "b"), "id_b")
         .select("id_a", "id_b", "size_a", "size_b", shared.alias("shared"))
     )

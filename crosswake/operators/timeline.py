@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crosswake.functions.clock import HOUR, duration, period_number
 from crosswake.operators.frames import join_null_safe, union_all
+from crosswake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -194,7 +195,9 @@ def runs(
     # Each start holds the weight from there to the end; a run's own is that minus the next one's.
     changes = F.col(value).isNotNull() & ~F.col(value).eqNullSafe(F.col("_previous"))
     remaining = [(F.col(name) + F.zeroifnull(f"_later_{name}")).alias(name) for name in weights]
-    starts = marked.where(changes).select(*keys, *order, *remaining, F.lit(1).alias("_one"))
+    starts = materialize(
+        marked.where(changes).select(*keys, *order, *remaining, F.lit(1).alias("_one"))
+    )
     looks = {
         "_earlier_runs": Look("_one", total=True),
         "end_time": Look(time, ahead=True),

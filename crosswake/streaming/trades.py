@@ -63,7 +63,7 @@ def maintain_price_bars(
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch)
         seen = warehouse.read_periods(SEEN_TICKS, days).where(F.col("batch_id") < batch_id)
-        new_trades = bars.counted_ticks(batch).join(seen, "tick_id", "anti")
+        new_trades = batch.join(seen, "tick_id", "anti")
         parts = bars.bar_parts(new_trades).withColumn("std_dt", date_of("bar_time"))
         ids = batch.select("tick_id", "std_dt").distinct()
         run_together(
