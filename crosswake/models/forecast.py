@@ -74,10 +74,13 @@ def weekly_examples(signals: DataFrame, week_start: date) -> DataFrame:
 
 
 def train(examples: DataFrame, warehouse: Warehouse) -> None:
-    """Fit and save the model on the weeks before the forecast week."""
-    history = examples.where("week < 0")
-    if history.isEmpty():
-        raise ValueError("a forecast needs at least two weeks of history")
+    """Fit and save the model on the weeks before the forecast week.
+
+    One unchanged week is added. Any coefficients fit it, and it lets a first week be forecast.
+    """
+    values = {"weight": F.lit(1.0), **dict.fromkeys(["label", *FEATURES], F.lit(0.0))}
+    unchanged = warehouse.spark.range(1, numPartitions=1).withColumns(values).drop("id")
+    history = examples.where("week < 0").select(*values).union(unchanged)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="l-bfgs"),

@@ -87,16 +87,21 @@ def _with_activity(signals: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame, warehouse: Warehouse, cutoff: datetime) -> None:
-    """Fit and save the model, on crosses whose outcome was settled before `cutoff`."""
-    examples = features.where(F.col("golden_cross_time") < moment(cutoff - HORIZON))
-    if examples.isEmpty():
-        raise ValueError(f"no golden cross had a known outcome before {cutoff}")
+    """Fit and save the model, on crosses whose outcome was settled before `cutoff`.
+
+    The fit is smoothed with one neutral cross of each outcome. That keeps the odds finite when
+    history shows only one outcome, and makes them even when there is no history yet.
+    """
+    settled = features.where(F.col("golden_cross_time") < moment(cutoff - HORIZON))
+    neutral = warehouse.spark.range(2, numPartitions=1).toDF("label")
+    examples = settled.select(F.col("pumped").cast("long").alias("label"), *FEATURES).union(
+        neutral.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+    )
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(regParam=0.01, tol=1e-4, family="binomial", probabilityCol="odds"),
     ]
-    model = Pipeline(stages=stages).fit(examples.withColumn("label", F.col("pumped").cast("int")))
-    model.write().overwrite().save(warehouse.model_path(MODEL_NAME))
+    Pipeline(stages=stages).fit(examples).write().overwrite().save(warehouse.model_path(MODEL_NAME))
 
 
 def score(features: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -91,14 +91,19 @@ class Database:
                 moves.append(self._move(staging, table))
             self.execute(*first, *moves)
 
-    def create_missing(self, tables: Sequence[Table], indexed_by: str) -> None:
-        """Create those of the tables that do not exist yet. Existing ones are used as they are."""
-        existing = set()
+    def table_names(self) -> set[str]:
+        """The tables of the connection's schema, in upper case."""
+        names = set()
         with self._connection() as connection:
             where = (connection.getCatalog(), connection.getSchema())
             listing = connection.getMetaData().getTables(*where, "%", None)
             while listing.next():
-                existing.add(listing.getString("TABLE_NAME").upper())
+                names.add(listing.getString("TABLE_NAME").upper())
+        return names
+
+    def create_missing(self, tables: Sequence[Table], indexed_by: str) -> None:
+        """Create those of the tables that do not exist yet. Existing ones are used as they are."""
+        existing = self.table_names()
         statements = []
         for table in tables:
             if table.name.upper() not in existing:

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, with each other and with plain Python rows."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
