@@ -26,13 +26,16 @@ def weekday_profile(headers: DataFrame, day_details: DataFrame) -> DataFrame:
     return (
         join_details(unique_headers, per_record)
         .groupBy("table_header", *PUBLISHED_COIN)
-        .agg(*(F.sum(day).alias(day) for day in WEEKDAYS), F.count_distinct("std_dt").alias("weeks"))
+        .agg(
+            *(F.sum(day).alias(day) for day in WEEKDAYS),
+            F.count_distinct("std_dt").alias("active_weeks"),
+        )
         .select(
             translate_type("table_header", "signal_type"),
             *PUBLISHED_COIN,
             *WEEKDAYS,
             busiest.cast("int").alias("busiest_day"),
-            F.col("weeks").alias("active_weeks"),
+            "active_weeks",
         )
     )
 

@@ -79,9 +79,10 @@ def load_audit(raw_rows: DataFrame, load_runs: DataFrame) -> DataFrame:
 
 def publish_audit(headers: DataFrame, time_details: DataFrame, day_details: DataFrame) -> DataFrame:
     """The published records whose header and details disagree, from one aggregate and no join."""
+    weekday_by_time = weekday_of("signal_time").alias("signal_day")
     parts = {
         "header_rows": headers.select(*DETAIL_KEY),
-        "time_rows": time_details.select(*DETAIL_KEY, weekday_of("signal_time").alias("signal_day")),
+        "time_rows": time_details.select(*DETAIL_KEY, weekday_by_time),
         "day_rows": day_details.select(*DETAIL_KEY, "signal_day"),
     }
     side = F.when(F.col("part") == "time_rows", 1).when(F.col("part") == "day_rows", -1)
@@ -136,7 +137,7 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Per kind, which top-level fields occur with which JSON type, how often and since when."""
     typed = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
     # A leading null entry counts the line itself, so the bodies are parsed only once.
-    entries = F.array_prepend(F.array_distinct(typed), None)
+    entries = F.array_prepend(typed, None)
     counts = materialize(
         with_fields(lines)
         .select("kind", "received_time", F.posexplode_outer(entries).alias("place", "entry"))

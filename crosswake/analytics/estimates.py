@@ -55,7 +55,11 @@ def arrival_delays(raw_rows: DataFrame) -> DataFrame:
         raw_rows.where("created_time IS NOT NULL")
         .withColumn("delay", micros_between("created_time", "received_time"))
         .groupBy("kind", date_of("created_time").alias("std_dt"))
-        .agg(F.count("*").alias("row_count"), F.max(delay).alias("max_us"), *_percentiles(delay, "us"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max(delay).alias("max_us"),
+            *_percentiles(delay, "us"),
+        )
     )
 
 

@@ -29,6 +29,19 @@ def sole_object(values: Column | str, body: Column | str) -> Column:
     return F.when(complete, F.get(values, 0))
 
 
+def without_overridden(fields: Column | str) -> Column:
+    """A map of fields in which a name that occurs twice keeps only its last value."""
+    fields = as_column(fields)
+    names = F.map_keys(fields)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    last_values = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
+    return F.when(repeats, last_values).otherwise(fields)
+
+
 def _end_mark(body: Column | str) -> Column:
     return F.xxhash64(as_column(body)).cast("string")
 

@@ -58,7 +58,7 @@ def _usual(value: Column) -> Column:
 
 
 def _excess(faulty: Column, total: Column) -> Column:
-    """How many standard deviations a count of faults lies above what the coin's usual rate gives."""
+    """By how many standard deviations faults exceed what the coin's usual rate would give."""
     expected = total * _usual(F.try_divide(faulty, total))
     return (faulty - expected) / F.sqrt(expected + 1)
 
@@ -83,7 +83,8 @@ def unusual_days(ticks: DataFrame, signals: DataFrame, min_days: int = 7) -> Dat
     second_strongest = F.sort_array(F.array(*LEAST_SPREADS), asc=False)[1]
 
     def finding(reason: str, score: Column, threshold: float) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.when(score >= threshold, score).alias("score"))
+        if_flagged = F.when(score >= threshold, score)
+        return F.struct(F.lit(reason).alias("reason"), if_flagged.alias("score"))
 
     findings = F.array(
         finding("organised_pump", second_strongest, PUMP_THRESHOLD),

@@ -11,6 +11,7 @@ from crosswake.sources.warehouse import Warehouse
 
 HOURS = range(24)
 PROFILES_PER_TASK = 100_000
+MIN_TASKS = 4
 SEEDS = range(10)
 
 CENTRES = Table(
@@ -49,8 +50,8 @@ def cluster_coins(signals: DataFrame, warehouse: Warehouse, clusters: int = 4) -
     else:
         assigned = _fit(points, point_count, min(point_count, clusters)).transform(coins)
 
-    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("coin_count"), centre.alias("centre"))
+    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
+    centres = assigned.groupBy("cluster").agg(F.count("*").alias("coin_count"), centre)
     warehouse.replace(CENTRES, centres)
     return assigned.drop("profile", "features")
 
@@ -58,13 +59,13 @@ def cluster_coins(signals: DataFrame, warehouse: Warehouse, clusters: int = 4) -
 def _fit(points: DataFrame, point_count: int, clusters: int) -> KMeansModel:
     """K-means draws its start per partition, so the layout is made to depend on the data alone."""
     laid_out = materialize(
-        points.repartition(point_count // PROFILES_PER_TASK + 1, "profile")
+        points.repartition(max(point_count // PROFILES_PER_TASK, MIN_TASKS), "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "weight")
     )
+    k_means = KMeans(k=clusters, maxIter=100, weightCol="weight", predictionCol="cluster")
     for seed in SEEDS:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, weightCol="weight", predictionCol="cluster")
-        model = k_means.fit(laid_out)
+        model = k_means.setSeed(seed).fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")

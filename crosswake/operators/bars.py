@@ -49,9 +49,8 @@ def bar_parts(
     if not flooded:
         return _condense(deliveries, length)
     is_flooded = F.col("period").isin(flooded)
-    salted = (
-        deliveries.where(is_flooded).distinct().withColumn("salt", F.hash("tick_id") % CROWDED_SALTS)
-    )
+    salt = F.pmod(F.hash("tick_id"), CROWDED_SALTS)
+    salted = deliveries.where(is_flooded).distinct().withColumn("salt", salt)
     return _condense(deliveries.where(~is_flooded), length).unionByName(
         merge_parts(_condense(salted, length, "salt"))
     )

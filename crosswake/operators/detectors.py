@@ -42,7 +42,7 @@ class Rules:
 
     @property
     def memory(self) -> int:
-        """How many earlier bars it takes to judge a bar."""
+        """How many earlier bars the rules look back on."""
         return max(self.long_bars, self.volume_bars)
 
 
@@ -90,6 +90,10 @@ def _with_close_sums(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return _with_running_total(bars, "close_price").withColumns(sums)
 
 
+def _mean_close(bars: int) -> Column:
+    return F.col(f"_sum_{bars}").cast("double") / bars
+
+
 def _cross_type(trend: str) -> Column:
     before, now = F.lag(trend).over(_bars_of_coin()), F.col(trend)
     return F.when((before <= 0) & (now > 0), GOLDEN).when((before >= 0) & (now < 0), DEAD)
@@ -135,13 +139,8 @@ def crosses(bars: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             _bar_end(rules),
             "cross_type",
             "close_price",
-            *(
-                (F.col(f"_sum_{length}").cast("double") / length).alias(name)
-                for name, length in (
-                    ("short_mean", rules.short_bars),
-                    ("long_mean", rules.long_bars),
-                )
-            ),
+            _mean_close(rules.short_bars).alias("short_mean"),
+            _mean_close(rules.long_bars).alias("long_mean"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, DEAD, GOLDEN, KINDS
-from crosswake.functions.documents import iso_time, json_values, sole_object
+from crosswake.functions.documents import iso_time, json_values, sole_object, without_overridden
 
 DOCUMENT_COLUMNS = ("doc_id", "signal_code", *COIN, "cross_type", "created_time")
 
@@ -27,6 +27,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("_values", json_values("body"))
         .withColumn("fields", sole_object("_values", "body"))
+        .withColumn("fields", without_overridden("fields"))
         .drop("_values")
     )
 

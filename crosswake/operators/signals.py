@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, DEAD, GOLDEN, TYPE_NAMES, code_column, types_by
+from crosswake.operators.daily import CALENDAR_FIELDS
 from crosswake.operators.frames import stack
 
+# Columns that mean the same in every feed. Other extras may clash in type and are left behind.
+_SHARED_COLUMNS = {
+    *CALENDAR_FIELDS,
+    *("doc_id", "signal_code", *COIN, "cross_type", "created_time", "received_time"),
+}
+
 
 def stack_kinds(by_kind: Mapping[str, DataFrame]) -> DataFrame:
     """Raw or daily tables in one frame, with `kind`, `signal_code` and `cross_type` on all rows."""
@@ -16,17 +23,10 @@ def stack_kinds(by_kind: Mapping[str, DataFrame]) -> DataFrame:
         rows = rows.withColumnRenamed(code_column(kind), "signal_code")
         if kind != "cross":
             rows = rows.withColumn("cross_type", F.lit(None).cast("string"))
-        aligned[kind] = rows.select(*(name for name in rows.columns if name in _SHARED_COLUMNS))
+        aligned[kind] = rows.drop(*set(rows.columns) - _SHARED_COLUMNS)
     return stack(aligned, "kind")
 
 
-# Columns that mean the same in every feed. Other extras may clash in type and are left behind.
-_SHARED_COLUMNS = {
-    *("std_dt", "std_mon", "std_day", "std_week_ord", "std_time"),
-    *("doc_id", "signal_code", *COIN, "cross_type", "created_time", "received_time"),
-}
-
-
 def has_known_type() -> Column:
     """False for a stacked cross row that is not exactly a golden or a dead cross."""
     known_cross = F.col("cross_type").isNotNull() & F.col("cross_type").isin(GOLDEN, DEAD)

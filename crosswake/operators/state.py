@@ -1,4 +1,4 @@
-"""Where each coin stands, judged by its latest golden cross, dead cross and pump.
+"""Where each coin stands, going by its latest golden cross, dead cross and pump.
 
 Four snapshots split the coins. There are two sets of rules for them:
 
@@ -159,10 +159,11 @@ def state_history(
     signals: DataFrame, first: date, last: date, mode: Mode = Mode.LITERAL
 ) -> DataFrame:
     """The four snapshots of every day in a range, each day computed afresh, from one scan."""
-    known = signals.where(Days.through(last).has_time(F.col("created_time")))
+    days = Days(first, last)
+    known = signals.where(Days.through(days.last).has_time(F.col("created_time")))
     next_change = F.lead("std_dt").over(Window.partitionBy(*COIN).orderBy("std_dt"))
     standing = (
-        latest_by_day(known, GOLDEN, DEAD, PUMPING, since=Days(first, last).first)
+        latest_by_day(known, GOLDEN, DEAD, PUMPING, since=days.first)
         .withColumn("until", F.coalesce(F.date_sub(next_change, 1), F.lit(last)))
         .where(is_not_yet_golden(mode) | is_yet_golden(mode))
         .withColumn("std_dt", F.explode(F.sequence("std_dt", "until")))

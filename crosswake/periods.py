@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from crosswake.domain import LOCAL_OFFSET
 from crosswake.functions.clock import DAY, WEEK, moment
@@ -41,10 +40,13 @@ class Days:
         days = frozenset(days)
         return cls(min(days, default=None), max(days, default=None), days)
 
-    @classmethod
-    def of_weeks(cls, labels: Iterable[date]) -> Days:
-        """The seven days before each Monday label."""
-        return cls.among(label - DAY * back for label in labels for back in range(1, 8))
+    @property
+    def is_single(self) -> bool:
+        return self.first is not None and self.first == self.last
+
+    def __contains__(self, day: date) -> bool:
+        in_range = (self.first or day) <= day <= (self.last or day)
+        return in_range and (self.only is None or day in self.only)
 
     def has_date(self, day: Column) -> Column:
         """A predicate on a date column; on a partition column it prunes partitions."""
@@ -106,6 +108,13 @@ def days_of_label(label: date) -> Days:
     return Days(monday_of(label) - WEEK, label - DAY)
 
 
+def days_of_weeks(labels: Days) -> Days:
+    """The seven days before each of the labels."""
+    if labels.only is not None:
+        return Days.among(label - DAY * back for label in labels.only for back in range(1, 8))
+    return Days(labels.first and labels.first - WEEK, labels.last and labels.last - DAY)
+
+
 def complete_labels(first: date | None, last: date) -> Days:
     """The labels of the weeks that lie wholly between two days."""
     last_label = monday_of(last + DAY)

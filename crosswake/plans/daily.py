@@ -5,14 +5,13 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUMPING, TYPE_NAMES, kinds_of
 from crosswake.operators import state
 from crosswake.operators.daily import daily_rows
 from crosswake.operators.signals import stack_kinds, typed_signals
 from crosswake.operators.state import Mode
-from crosswake.periods import Days, day_of_interval, local_now
+from crosswake.periods import ALL_DAYS, Days, day_of_interval, local_now
 from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
@@ -37,22 +36,22 @@ def run_daily(
 
 def load_days(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) -> None:
     """Replace the given days in the daily table of each kind in `raw`, in one pass per table."""
-    writes = [
-        partial(warehouse.replace_partitions, tables.daily(kind), daily_rows(rows, days))
-        for kind, rows in raw.items()
-    ]
+    write = partial(warehouse.replace_partitions, rebalance=not days.is_single)
+    writes = [partial(write, tables.daily(k), daily_rows(rows, days)) for k, rows in raw.items()]
     run_together(warehouse.spark, writes)
 
 
-def stored_rows(warehouse: Warehouse, kinds: Iterable[str] = KINDS) -> DataFrame:
+def stored_rows(
+    warehouse: Warehouse, kinds: Iterable[str] = KINDS, days: Days = ALL_DAYS
+) -> DataFrame:
     """The daily tables, stacked."""
-    return stack_kinds({kind: warehouse.read(tables.daily(kind)) for kind in kinds})
+    return stack_kinds({kind: warehouse.read(tables.daily(kind), days) for kind in kinds})
 
 
-def stored_signals(warehouse: Warehouse, *signal_types: str) -> DataFrame:
+def stored_signals(warehouse: Warehouse, *signal_types: str, days: Days = ALL_DAYS) -> DataFrame:
     """The signals of the given types, or of all four, in the daily tables."""
     signal_types = signal_types or TYPE_NAMES
-    return typed_signals(stored_rows(warehouse, kinds_of(signal_types)), signal_types)
+    return typed_signals(stored_rows(warehouse, kinds_of(signal_types), days), signal_types)
 
 
 def refresh_snapshots(
@@ -66,7 +65,7 @@ def refresh_cross_snapshots(
     warehouse: Warehouse, day: date, loaded_at: datetime, mode: Mode = Mode.LITERAL
 ) -> DataFrame:
     """Replace both cross snapshots from the stored daily crosses; return the latest crosses."""
-    history = stored_signals(warehouse, GOLDEN, DEAD).where(F.col("std_dt") <= day)
+    history = stored_signals(warehouse, GOLDEN, DEAD, days=Days.through(day))
     crosses = materialize(state.latest_times(history, GOLDEN, DEAD))
     write_snapshots(warehouse, cross_snapshots(crosses, mode), day, loaded_at, mode)
     return crosses
@@ -77,7 +76,7 @@ def refresh_pump_snapshots(
 ) -> None:
     """Replace both pump snapshots from the stored golden snapshot and the stored daily pumps."""
     golden = state.golden_as_of(warehouse.read(tables.YET_GOLDEN_CROSS), day)
-    history = stored_signals(warehouse, PUMPING).where(F.col("std_dt") <= day)
+    history = stored_signals(warehouse, PUMPING, days=Days.through(day))
     paired = materialize(state.with_latest_pump(golden, history, mode))
     write_snapshots(warehouse, pump_snapshots(paired, mode), day, loaded_at, mode)
 

@@ -2,21 +2,25 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.analytics.audits import quality_report, with_faults
 from crosswake.domain import KINDS, code_column
 from crosswake.functions.calendar import date_of
-from crosswake.operators.frames import distinct_days, union_all
+from crosswake.operators.frames import union_all
 from crosswake.operators.lines import DOCUMENT_COLUMNS, newest_documents, parse_lines
 from crosswake.operators.signals import without_retries
 from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.scratch import materialize
-from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, RAW_DAY, TIME, Table
+from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, Table
 from crosswake.sources.warehouse import Warehouse
 
+# Four hex digits of a store id span about eighteen hours.
+ID_TIME_DIGITS = 4
+DOCUMENT_BUCKETS = 1024
+
 _SIGNAL_COLUMNS = {
     "doc_id": "string",
     "signal_code": "string",
@@ -49,21 +53,28 @@ UNIFIED_SIGNALS = Table(
 
 def document_table(kind: str) -> Table:
     """The ingested documents of one kind. They have the columns that the daily load needs."""
-    origin = {"cross_type": "string", "line_id": "bigint", "extra_fields": "string"}
-    return Table(f"documents_{kind}", {**tables.raw(kind).columns, **origin, RAW_DAY: "date"}, (RAW_DAY,))
+    own = {"cross_type": "string", "line_id": "bigint", "extra_fields": "string", "bucket": "int"}
+    return Table(f"documents_{kind}", {**tables.raw(kind).columns, **own}, ("bucket",))
+
+
+def _bucket() -> Column:
+    """Where a document is stored. It depends on the id alone, so all its versions meet there.
+
+    The store's ids begin with their creation time. Hashing only that part keeps the documents
+    of one batch in a few buckets, which are all that the batch rewrites.
+    """
+    return F.pmod(F.hash(F.substring("doc_id", 1, ID_TIME_DIGITS)), DOCUMENT_BUCKETS)
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the good lines by document id, quarantine the rest, and return each line's status."""
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parse_lines(lines).withColumn("bucket", _bucket()))
     good, bad = parsed.where("fault IS NULL"), parsed.where("fault IS NOT NULL")
     upserts = [partial(_upsert, good.where(F.col("kind") == k), warehouse, k) for k in KINDS]
-    run_together(warehouse.spark, [*upserts, partial(_quarantine, bad, warehouse)])
+    *documents, _ = run_together(warehouse.spark, [*upserts, partial(_quarantine, bad, warehouse)])
 
     # Joining on the line rather than the document keeps a much-resent id from skewing the join.
-    days = distinct_days(good.select(date_of("created_time").alias(RAW_DAY)), RAW_DAY)
-    winners = union_all(warehouse.read_periods(document_table(kind), days) for kind in KINDS)
-    stored = winners.select("line_id", F.lit("stored").alias("outcome"))
+    stored = union_all(documents).select("line_id", F.lit("stored").alias("outcome"))
     return parsed.join(stored, "line_id", "left").select(
         "line_id",
         "kind",
@@ -72,26 +83,14 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _upsert(arrivals: DataFrame, warehouse: Warehouse, kind: str) -> None:
-    """Rewrite the days that gain a document or hold an earlier version of one."""
+def _upsert(arrivals: DataFrame, warehouse: Warehouse, kind: str) -> DataFrame:
+    """Merge the arrivals into their buckets, and return what those buckets then hold."""
     table = document_table(kind)
-    arrivals = (
-        arrivals.withColumnRenamed("signal_code", code_column(kind))
-        .withColumn(RAW_DAY, date_of("created_time"))
-        .select(*table.columns)
-    )
-    if not warehouse.periods(table):
-        warehouse.replace_partitions(table, newest_documents(arrivals))
-        return
-
-    resent = warehouse.read(table).join(arrivals.select("doc_id").distinct(), "doc_id", "semi")
-    days = distinct_days(union_all([resent, arrivals]), RAW_DAY)
-    versions = union_all([warehouse.read_periods(table, days), arrivals])
-    merged = materialize(newest_documents(versions))
-    warehouse.replace_partitions(table, merged)
-    # A new version with another time can take away a day's only document.
-    for day in days - distinct_days(merged, RAW_DAY):
-        warehouse.empty_period(table, day)
+    arrivals = arrivals.withColumnRenamed("signal_code", code_column(kind)).select(*table.columns)
+    touched = F.col("bucket").isin([n for (n,) in arrivals.select("bucket").distinct().collect()])
+    versions = union_all([warehouse.read(table).where(touched), arrivals])
+    warehouse.replace_partitions(table, newest_documents(versions))
+    return warehouse.read(table).where(touched)
 
 
 def _quarantine(bad: DataFrame, warehouse: Warehouse) -> None:

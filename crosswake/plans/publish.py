@@ -69,11 +69,10 @@ def run_publish(
 def publish(records: DataFrame, warehouse: Warehouse, labels: Days = ALL_DAYS) -> None:
     """Replace the labels in the twelve tables, then in both marts from what was stored."""
     publish_tables(records, warehouse, FAMILIES, labels)
-    headers = stored(warehouse, HEADERS)
+    headers = stored(warehouse, HEADERS, labels)
 
     def build(mart: Mart) -> None:
-        details = stored(warehouse, mart.details).where(labels.has_date(F.col("std_dt")))
-        build_mart(mart, headers, details, warehouse, labels)
+        build_mart(mart, headers, stored(warehouse, mart.details, labels), warehouse, labels)
 
     run_together(warehouse.spark, [partial(build, mart) for mart in (TIME_MART, DAY_MART)])
 
@@ -81,20 +80,23 @@ def publish(records: DataFrame, warehouse: Warehouse, labels: Days = ALL_DAYS) -
 def publish_tables(
     records: DataFrame, warehouse: Warehouse, families: Sequence[Family], labels: Days = ALL_DAYS
 ) -> None:
-    """Replace the labels in each family's four tables. A type without records writes nothing."""
+    """Replace the labels in each family's four tables. A type without records writes nothing.
+
+    Weekly records come grouped by label already, so they go from scan to file without a shuffle.
+    """
     due = records.where(labels.has_date(F.col("std_dt")))
 
     def write(family: Family, entry: SignalType) -> None:
-        rows = family.rows(due.where(F.col("week_table") == entry.week_table))
-        warehouse.replace_partitions(family.table(entry), rows.drop("table_header"))
+        rows = family.rows(due.where(F.col("week_table") == entry.week_table)).drop("table_header")
+        warehouse.replace_partitions(family.table(entry), rows, rebalance=False)
 
     writes = [partial(write, family, entry) for family in families for entry in SIGNAL_TYPES]
     run_together(warehouse.spark, writes)
 
 
-def stored(warehouse: Warehouse, family: Family) -> DataFrame:
+def stored(warehouse: Warehouse, family: Family, labels: Days = ALL_DAYS) -> DataFrame:
     """A family's four tables, stacked."""
-    by_header = {e.table_header: warehouse.read(family.table(e)) for e in SIGNAL_TYPES}
+    by_header = {e.table_header: warehouse.read(family.table(e), labels) for e in SIGNAL_TYPES}
     return stack(by_header, "table_header")
 
 
@@ -109,7 +111,8 @@ def build_mart(
     """Replace the given labels and types in one mart, and nothing else in it."""
     wanted = [entry.table_header for entry in types_by("table_header", table_headers)]
     due = headers.where(labels.has_date(F.col("std_dt")) & F.col("table_header").isin(wanted))
-    warehouse.replace_partitions(mart.table, mart.rows(due, details))
+    rows = mart.rows(due, details)
+    warehouse.replace_partitions(mart.table, rows, rebalance=not labels.is_single)
 
 
 def write_listing(time_mart: DataFrame, warehouse: Warehouse) -> None:

@@ -76,11 +76,9 @@ def backfill(
 
 def stored_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """How many signals the tables hold per period, type and coin, for checking a backfill."""
-    period = F.col("std_dt")
     keys = ["std_dt", "signal_type", *COIN]
     days = (
-        daily.stored_signals(warehouse)
-        .where(Days(first_day, last_day).has_date(period))
+        daily.stored_signals(warehouse, days=Days(first_day, last_day))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("signal_count"),
@@ -89,8 +87,7 @@ def stored_summary(warehouse: Warehouse, first_day: date, last_day: date) -> Dat
         )
     )
     weeks = (
-        weekly.stored_records(warehouse)
-        .where(complete_labels(first_day, last_day).has_date(period))
+        weekly.stored_records(warehouse, labels=complete_labels(first_day, last_day))
         .withColumn("signal_type", translate_type("week_table", "signal_type"))
         .select(
             *keys,

@@ -15,7 +15,7 @@ from crosswake.operators.daily import daily_rows
 from crosswake.operators.frames import calendar_days
 from crosswake.operators.signals import stack_kinds, typed_signals
 from crosswake.operators.weekly import in_weeks
-from crosswake.periods import Days, complete_labels, label_of_day, local_now
+from crosswake.periods import Days, complete_labels, days_of_weeks, label_of_day, local_now
 from crosswake.plans import daily, weekly
 from crosswake.session import run_together
 from crosswake.sources.scratch import materialize
@@ -81,8 +81,8 @@ def resume_loads(
     ]
     run_together(warehouse.spark, loads)
 
-    loaded = Days.among(set().union(*missing_days.values())).has_date(F.col("std_dt"))
-    counts = daily.stored_rows(warehouse).where(loaded).groupBy(*_LOAD).count()
+    loaded = Days.among(set().union(*missing_days.values()))
+    counts = daily.stored_rows(warehouse, days=loaded).groupBy(*_LOAD).count()
     entries = materialize(
         pending.join(counts, _LOAD, "left").select(
             *pending.columns, F.zeroifnull("count").alias("rows_loaded")
@@ -95,7 +95,7 @@ def resume_loads(
 def missing_rows(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) -> DataFrame:
     """Raw rows that the daily tables lack. A row stored once but delivered twice is one of them."""
     expected = stack_kinds({kind: daily_rows(rows, days) for kind, rows in raw.items()})
-    present = daily.stored_rows(warehouse, raw).where(days.has_date(F.col("std_dt")))
+    present = daily.stored_rows(warehouse, raw, days)
     return expected.select(*_ROW_IDENTITY).exceptAll(present.select(*_ROW_IDENTITY))
 
 
@@ -116,12 +116,12 @@ def repair_late_signals(
     missing = materialize(missing_rows(raw, warehouse, Days(first_day, last_day)))
 
     def repair(kind: str, days: set[date]) -> None:
-        labels = {label for label in map(label_of_day, days) if label <= finished.last}
-        if labels:
-            rows = daily_rows(raw[kind], Days.of_weeks(labels))
-            labelled = in_weeks(typed_signals(stack_kinds({kind: rows})), finished)
+        labels = Days.among(label for label in map(label_of_day, days) if label in finished)
+        if labels.only:
+            rows = daily_rows(raw[kind], days_of_weeks(labels))
+            labelled = in_weeks(typed_signals(stack_kinds({kind: rows})), labels)
             names = [entry.signal_type for entry in types_by("kind", [kind])]
-            weekly.write_weeks(labelled, warehouse, loaded_at, names)
+            weekly.write_weeks(labelled, warehouse, labels, loaded_at, names)
         daily.load_days({kind: raw[kind]}, warehouse, Days.among(days))
 
     repairs = [partial(repair, kind, days) for kind, days in _days_by_kind(missing).items()]

@@ -18,27 +18,30 @@ from crosswake.sources.warehouse import Warehouse
 
 
 def run_screener(ticks: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Replace the warehouse's raw tables with the signals found in `ticks`.
+    """Detect the signals in `ticks` and replace their days in the warehouse's three raw tables.
 
-    A late trade can withdraw a signal as well as add one, so the tables are replaced whole. The
-    warehouse folder can then serve as the input folder of the daily load.
+    As in the other jobs, a day without signals writes nothing. The warehouse folder can then
+    serve as the input folder of the daily load.
     """
     found = all_signals(price_bars(ticks, rules.bar_length), rules)
-    signals = materialize(found.select("signal_type", *COIN, "created_time", "close_price"))
-    documents = signals.withColumn(
-        "doc_id", stable_id("signal_type", "created_time", *COIN)
-    ).withColumns(
-        {
-            "signal_code": F.col("doc_id"),
-            "received_time": F.col("created_time"),
-            tables.RAW_DAY: date_of("created_time"),
-        }
+    signal_id = stable_id("signal_type", "created_time", *COIN)
+    documents = materialize(
+        found.select(
+            signal_id.alias("doc_id"),
+            signal_id.alias("signal_code"),
+            *COIN,
+            "signal_type",
+            "created_time",
+            F.col("created_time").alias("received_time"),
+            "close_price",
+            date_of("created_time").alias(tables.RAW_DAY),
+        )
     )
-    writes = [
-        partial(warehouse.replace, tables.raw(k), of_kind(documents, k).hint("rebalance", tables.RAW_DAY))
-        for k in KINDS
-    ]
-    run_together(warehouse.spark, writes)
+
+    def write(kind: str) -> None:
+        warehouse.replace_partitions(tables.raw(kind), of_kind(documents, kind))
+
+    run_together(warehouse.spark, [partial(write, kind) for kind in KINDS])
 
 
 def stored_raw(warehouse: Warehouse) -> dict[str, DataFrame]:

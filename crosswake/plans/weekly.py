@@ -7,10 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import TYPE_NAMES, types_by
+from crosswake.domain import TYPE_NAMES, SignalType, types_by
 from crosswake.operators import weekly
 from crosswake.operators.frames import join_null_safe, stack
-from crosswake.periods import Days, label_of_interval, local_now
+from crosswake.operators.signals import is_type
+from crosswake.periods import (
+    ALL_DAYS,
+    Days,
+    days_of_label,
+    days_of_weeks,
+    label_of_interval,
+    local_now,
+)
 from crosswake.plans.daily import stored_signals
 from crosswake.session import run_together
 from crosswake.sources import tables
@@ -35,8 +43,8 @@ def run_weekly(
 ) -> date:
     """Roll up the week of one scheduler interval (UTC) and return its label."""
     label = label_of_interval(interval_start)
-    labelled = weekly.under_label(stored_signals(warehouse), label)
-    write_weeks(labelled, warehouse, loaded_at or local_now())
+    labelled = weekly.under_label(stored_signals(warehouse, days=days_of_label(label)), label)
+    write_weeks(labelled, warehouse, Days.one(label), loaded_at or local_now())
     return label
 
 
@@ -47,31 +55,36 @@ def roll_up_weeks(
     signal_types: Sequence[str] = TYPE_NAMES,
 ) -> None:
     """Replace the given labels from the stored daily tables, in one pass per signal type."""
-    labelled = weekly.in_weeks(stored_signals(warehouse, *signal_types), labels)
-    write_weeks(labelled, warehouse, loaded_at, signal_types)
+    signals = stored_signals(warehouse, *signal_types, days=days_of_weeks(labels))
+    write_weeks(weekly.in_weeks(signals, labels), warehouse, labels, loaded_at, signal_types)
 
 
 def write_weeks(
     labelled: DataFrame,
     warehouse: Warehouse,
+    labels: Days,
     loaded_at: datetime,
     signal_types: Sequence[str] = TYPE_NAMES,
 ) -> None:
-    """Replace the labels that occur in `labelled` in the weekly table of each signal type."""
+    """Replace `labels` in the weekly table of each type, from the signals that carry them."""
 
-    def write(entry) -> None:
-        own = labelled.where(F.col("signal_type") == entry.signal_type)
-        records = weekly.weekly_records(own, loaded_at).drop("week_table")
-        warehouse.replace_partitions(tables.weekly(entry), records)
+    def write(entry: SignalType) -> None:
+        records = weekly.weekly_records(labelled.where(is_type(entry.signal_type)), loaded_at)
+        warehouse.replace_partitions(
+            tables.weekly(entry), records.drop("week_table"), rebalance=not labels.is_single
+        )
 
     entries = types_by("signal_type", signal_types)
     run_together(warehouse.spark, [partial(write, entry) for entry in entries])
 
 
-def stored_records(warehouse: Warehouse, signal_types: Sequence[str] = TYPE_NAMES) -> DataFrame:
+def stored_records(
+    warehouse: Warehouse, signal_types: Sequence[str] = TYPE_NAMES, labels: Days = ALL_DAYS
+) -> DataFrame:
     """The weekly tables, stacked."""
     entries = types_by("signal_type", signal_types)
-    return stack({e.week_table: warehouse.read(tables.weekly(e)) for e in entries}, "week_table")
+    by_table = {e.week_table: warehouse.read(tables.weekly(e), labels) for e in entries}
+    return stack(by_table, "week_table")
 
 
 def compact_records(records: DataFrame, warehouse: Warehouse) -> None:

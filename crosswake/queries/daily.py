@@ -31,7 +31,7 @@ def _daily_table(spark: SparkSession, folder: str, kind: str, last_day: date) ->
 
 
 def day_pumping_load(spark: SparkSession, folder: str, last_day: date = REPORT_DAY) -> DataFrame:
-    """The daily pumping table after catching up. A row's own `std_mon` wins over the derived one."""
+    """The daily pumping table after catching up. A row's own `std_mon` beats the derived one."""
     return _daily_table(spark, folder, "pumping", last_day)
 
 
@@ -236,9 +236,9 @@ def resume_daily_loads(
     spark: SparkSession, folder: str, first: date = HISTORY_START, last: date = date(2024, 1, 30)
 ) -> DataFrame:
     """Run the daily loads that never succeeded according to the scheduler's log, and list them."""
-    inputs = Inputs(spark, folder)
-    warehouse = Warehouse.temporary(spark, "resume")
-    return recovery.resume_loads(inputs.raw(), inputs.read(tables.LOAD_RUNS), warehouse, first, last)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark, "resume")
+    load_runs = inputs.read(tables.LOAD_RUNS)
+    return recovery.resume_loads(inputs.raw(), load_runs, warehouse, first, last)
 
 
 RESUME_DAILY_LOADS_SQL = f"""

@@ -43,7 +43,7 @@ def approx_co_pumping_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def pump_after_golden_model(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 1, 15)
 ) -> DataFrame:
-    """For each golden cross from `cutoff` on, the learned probability of a pump within six hours."""
+    """For each golden cross from `cutoff` on, the learned chance of a pump within six hours."""
     warehouse = Warehouse.temporary(spark, "pump-odds")
     signals = Inputs(spark, folder).signals(VOL, PUMPING, GOLDEN)
     pump_odds.train_and_score(signals, warehouse, cutoff)

@@ -108,7 +108,7 @@ BARS = f"""(
 CROSS_TYPE = """CASE WHEN lag(diff) OVER bars <= 0 AND diff > 0 THEN 'goldencross'
                 WHEN lag(diff) OVER bars >= 0 AND diff < 0 THEN 'deadcross' END"""
 
-JUDGED_BARS = f"""(
+MARKED_BARS = f"""(
     WITH summed AS (
         SELECT *, row_number() OVER bars AS n, lag(close_price) OVER bars AS previous_close,
                sum(close_price) OVER (bars ROWS 4 PRECEDING) AS short_sum,
@@ -128,7 +128,7 @@ SCREENED = f"""(
     FROM (
         SELECT unnest([if(is_spike, 'vol', NULL), if(is_pump, 'pumping', NULL), cross_type])
                AS signal_type, {COIN}, created_time, close_price
-        FROM {JUDGED_BARS}
+        FROM {MARKED_BARS}
     ) WHERE signal_type IS NOT NULL
 )"""
 

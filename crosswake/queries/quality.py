@@ -86,7 +86,8 @@ def signal_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 SIGNAL_QUALITY_REPORT_SQL = f"""
 WITH flagged AS (
     SELECT *, created_time IS NULL AS timeless, NOT ({sql.COMPLETE}) AS nameless,
-           kind = 'cross' AND coalesce(cross_type, '') NOT IN ('goldencross', 'deadcross') AS typeless
+           kind = 'cross' AND coalesce(cross_type, '') NOT IN ('goldencross', 'deadcross')
+               AS typeless
     FROM {sql.RAW_ROWS}
 )
 SELECT kind, received_time::DATE AS received_dt, count(*) AS row_count,
@@ -119,7 +120,7 @@ def latest_signal_upsert(
     folder: str,
     borders: tuple[datetime, ...] = (datetime(2024, 1, 22), datetime(2024, 1, 29)),
 ) -> DataFrame:
-    """Each coin's latest signal times: stored up to the first border, then merged batch by batch."""
+    """Each coin's latest signal times, stored up to the first border and then merged in batches."""
     signals, received = Inputs(spark, folder).signals(), F.col("received_time")
     warehouse = Warehouse.temporary(spark, "latest")
     latest.initialise(signals.where(received < moment(borders[0])), warehouse)
@@ -181,7 +182,9 @@ WITH headers AS (
 ), counted AS (
     SELECT *, coalesce(n, 0) AS header_rows, coalesce(len(by_time), 0) AS time_rows,
            coalesce(len(by_day), 0) AS day_rows
-    FROM headers FULL JOIN times USING (table_header, id) FULL JOIN weekdays USING (table_header, id)
+    FROM headers
+    FULL JOIN times USING (table_header, id)
+    FULL JOIN weekdays USING (table_header, id)
 )
 SELECT table_header, id,
        CASE WHEN header_rows = 0 THEN 'no_header'

@@ -31,7 +31,7 @@ FROM numbered GROUP BY coin_code, version, korea_name, english_name
 
 
 def coin_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Coin keys that renames and code changes split apart, reunited through chains of any length."""
+    """Coin keys that renames and code changes split, reunited through chains of any length."""
     return identity.identity_groups(Inputs(spark, folder).raw_rows())
 
 

@@ -24,8 +24,8 @@ SELECT signal_type, coin_cd, kor_nm, eng_nm,
        count(*) FILTER (signal_day = 2) AS tue, count(*) FILTER (signal_day = 3) AS wed,
        count(*) FILTER (signal_day = 4) AS thu, count(*) FILTER (signal_day = 5) AS fri,
        count(*) FILTER (signal_day = 6) AS sat,
-       list_position([sun, mon, tue, wed, thu, fri, sat], greatest(sun, mon, tue, wed, thu, fri, sat))
-           - 1 AS busiest_day,
+       list_position([sun, mon, tue, wed, thu, fri, sat],
+                     greatest(sun, mon, tue, wed, thu, fri, sat)) - 1 AS busiest_day,
        count(DISTINCT std_dt) AS active_weeks
 FROM (SELECT DISTINCT * FROM week_headers)
 JOIN week_day_details USING (table_header, id)

@@ -44,7 +44,7 @@ def detect_cross(spark: SparkSession, folder: str) -> DataFrame:
 DETECT_CROSS_SQL = f"""
 SELECT {sql.COIN}, created_time, cross_type, close_price,
        short_sum::DOUBLE / 5 AS short_mean, long_sum::DOUBLE / 20 AS long_mean
-FROM {sql.JUDGED_BARS} WHERE cross_type IS NOT NULL
+FROM {sql.MARKED_BARS} WHERE cross_type IS NOT NULL
 """
 
 
@@ -56,7 +56,7 @@ def detect_volume(spark: SparkSession, folder: str) -> DataFrame:
 DETECT_VOLUME_SQL = f"""
 SELECT {sql.COIN}, created_time, volume, earlier_volume::DOUBLE / 20 AS mean_volume,
        volume / mean_volume AS volume_ratio
-FROM {sql.JUDGED_BARS} WHERE is_spike
+FROM {sql.MARKED_BARS} WHERE is_spike
 """
 
 
@@ -68,7 +68,7 @@ def detect_pumping(spark: SparkSession, folder: str) -> DataFrame:
 DETECT_PUMPING_SQL = f"""
 SELECT {sql.COIN}, created_time, previous_close, close_price,
        close_price::DOUBLE / previous_close - 1 AS rise
-FROM {sql.JUDGED_BARS} WHERE is_pump
+FROM {sql.MARKED_BARS} WHERE is_pump
 """
 
 

@@ -18,7 +18,9 @@ from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
 
 _SIGNAL_COLUMNS = ("signal_type", "doc_id", "signal_code", *COIN, "created_time")
-_SIGNAL_ROWS = f"SELECT {', '.join(_SIGNAL_COLUMNS)}, created_time::DATE AS std_dt FROM {sql.SIGNALS}"
+_SIGNAL_ROWS = f"""
+SELECT {", ".join(_SIGNAL_COLUMNS)}, created_time::DATE AS std_dt FROM {sql.SIGNALS}
+"""
 
 
 def dated_signals(spark: SparkSession, folder: str, days: Days, *signal_types: str) -> DataFrame:
@@ -38,7 +40,7 @@ FILTER_TIME_RANGE_SQL = f"{_SIGNAL_ROWS} WHERE {sql.ON_REPORT_DAY}"
 
 
 def filter_as_of(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
-    """All the history that a day's snapshots are judged by."""
+    """All the history that a day's snapshots are computed from."""
     return dated_signals(spark, folder, Days.through(day), GOLDEN, DEAD, PUMPING)
 
 

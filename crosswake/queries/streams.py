@@ -131,7 +131,8 @@ STREAM_WEEK_PUBLISH_SQL = f"""
 WITH newest AS (
     FROM {sql.PUBLISHED_RECORDS}
     QUALIFY row_number() OVER (
-        PARTITION BY signal_type, std_dt, coin_cd, kor_nm, eng_nm ORDER BY created_time DESC, id DESC
+        PARTITION BY signal_type, std_dt, coin_cd, kor_nm, eng_nm
+        ORDER BY created_time DESC, id DESC
     ) = 1
 )
 SELECT {sql.TIME_MART_COLUMNS} FROM (SELECT *, unnest(times) AS signal_time FROM newest)

@@ -156,8 +156,10 @@ SELECT signal_type, doc_id, s.coin_code, created_time,
        h.price::DOUBLE / a.price AS ratio_1h, d.price::DOUBLE / a.price AS ratio_24h
 FROM {sql.SIGNALS} s
 ASOF LEFT JOIN prices a ON s.coin_code = a.coin_code AND created_time >= a.tick_time
-ASOF LEFT JOIN prices h ON s.coin_code = h.coin_code AND created_time + INTERVAL 1 HOUR >= h.tick_time
-ASOF LEFT JOIN prices d ON s.coin_code = d.coin_code AND created_time + INTERVAL 1 DAY >= d.tick_time
+ASOF LEFT JOIN prices h
+    ON s.coin_code = h.coin_code AND created_time + INTERVAL 1 HOUR >= h.tick_time
+ASOF LEFT JOIN prices d
+    ON s.coin_code = d.coin_code AND created_time + INTERVAL 1 DAY >= d.tick_time
 WHERE s.coin_code IS NOT NULL
 """
 

@@ -9,25 +9,36 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings, but the skew handling of joins and writes does.
 RECOMMENDED_SETTINGS = {
+    # Skewed joins and writes are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a JSON line that repeats a name inside a nested object counts as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Long-running streams would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine inputs are small and listing is cheap, so use all cores and list in place.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("crosswake")
+    builder = SparkSession.builder.appName("crosswake").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +50,10 @@ class Database:
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        folder = scratch.new_folder(spark, "database").removeprefix("file:")
-        return cls(spark, f"jdbc:derby:{folder};create=true", name_type="VARCHAR(32672)")
+        folder = urlsplit(scratch.new_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        url = f"jdbc:derby:{storage}:{folder.path};create=true"
+        return cls(spark, url, name_type="VARCHAR(32672)")
 
     def read(self, table: Table, slices: Sequence[str] | None = None) -> DataFrame:
         """A table, with one task per SQL condition in `slices`."""

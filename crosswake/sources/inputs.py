@@ -35,7 +35,11 @@ def check_schema(rows: DataFrame, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder in which each table is a file or folder called `<name>.<format>` or `<name>`."""
+    """A folder in which each table is a file or folder called `<name>.<format>` or `<name>`.
+
+    `options` go to Spark's reader: `mergeSchema` if files differ in their extra columns, say, or
+    `maxFilesPerTrigger` to bound the batches of a stream that is catching up.
+    """
 
     spark: SparkSession
     folder: str
@@ -44,33 +48,30 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         """The table with all the columns its files hold, once the required ones are checked."""
-        path = f"{self.folder}/{table.name}"
-        if not files.exists(self.spark, path):
-            path = f"{path}.{self.format}"
         reader = self.spark.read.format(self.format).options(**self.options)
         if self.format in _TEXT_FORMATS:
             reader = reader.schema(table.ddl).option("mode", "FAILFAST")
-        return check_schema(reader.load(path), table)
+        return check_schema(reader.load(f"{self.folder}/{self._stored_name(table)}"), table)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files as they land, oldest first.
 
         A stream's schema is fixed when it starts: the columns of the files that are already
         there, or the declared columns if there are none yet.
         """
-        pattern = f"{self.folder}/{{{table.name},{table.name}.{self.format}}}"
-        schema = self.read(table).schema if self._has_files(table) else table.ddl
-        reader = self.spark.readStream.format(self.format).options(**self.options).schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(pattern)
-
-    def _has_files(self, table: Table) -> bool:
-        return any(
-            not child.startswith(("_", "."))
-            for name in (table.name, f"{table.name}.{self.format}")
-            for child in files.children(self.spark, f"{self.folder}/{name}")
-        )
+        name = self._stored_name(table)
+        children = files.children(self.spark, f"{self.folder}/{name}")
+        landed = [child for child in children if not child.startswith(("_", "."))]
+        schema = self.read(table).schema if landed else table.ddl
+        # Spark follows a single file, or a folder that is still to come, only through a pattern.
+        source = name if landed and landed != [name] else f"{{{name}}}"
+        reader = self.spark.readStream.format(self.format).option("mode", "FAILFAST")
+        return reader.options(**self.options).schema(schema).load(f"{self.folder}/{source}")
+
+    def _stored_name(self, table: Table) -> str:
+        with_suffix = f"{table.name}.{self.format}"
+        found = files.exists(self.spark, f"{self.folder}/{with_suffix}")
+        return with_suffix if found else table.name
 
     def raw(self, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:
         """The raw signal tables, by kind."""
@@ -86,10 +87,10 @@ class Inputs:
         signal_types = signal_types or TYPE_NAMES
         return typed_signals(self.raw_rows(kinds_of(signal_types)), signal_types)
 
-    def signal_stream(self, *signal_types: str, files_per_batch: int | None = None) -> DataFrame:
+    def signal_stream(self, *signal_types: str) -> DataFrame:
         """`signals` as a stream."""
         signal_types = signal_types or TYPE_NAMES
-        streams = {k: self.stream(tables.raw(k), files_per_batch) for k in kinds_of(signal_types)}
+        streams = {kind: self.stream(tables.raw(kind)) for kind in kinds_of(signal_types)}
         return typed_signals(stack_kinds(streams), signal_types)
 
     def ticks(self) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from crosswake.periods import ALL_DAYS, Days
 from crosswake.sources import files, scratch
 from crosswake.sources.tables import Table
 
@@ -31,15 +31,19 @@ class Warehouse:
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
-    def read(self, table: Table) -> DataFrame:
-        """The declared columns of a table. A table that was never written is empty."""
-        stored = files.exists(self.spark, self.path(table))
-        return self._scan(table, [self.path(table)] if stored else [])
+    def read(self, table: Table, periods: Days = ALL_DAYS) -> DataFrame:
+        """The declared columns of a table. A table that was never written is empty.
 
-    def read_periods(self, table: Table, periods: Iterable[date]) -> DataFrame:
-        """Some days or labels of a table, without listing the files of all the others."""
-        wanted = sorted(set(periods) & set(self.periods(table)))
-        return self._scan(table, [self._period_path(table, period) for period in wanted])
+        Naming the days or labels that are needed spares listing the files of all the others.
+        """
+        folders = self._folders(table, periods)
+        if not folders:
+            return self.empty(table)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        rows = reader.parquet(*folders).selectExpr(*table.columns)
+        if periods == ALL_DAYS:
+            return rows
+        return rows.where(periods.has_date(F.col(table.partition_by[0])))
 
     def read_with_extras(self, table: Table) -> DataFrame:
         """The declared columns, then any others that some file holds. Opens every footer."""
@@ -56,21 +60,25 @@ class Warehouse:
         return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
     def empty(self, table: Table) -> DataFrame:
-        columns = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-        return self.spark.range(0).select(*columns).limit(0)
+        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        return self.spark.range(0).selectExpr(*columns).limit(0)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone.
 
         Spark stages the new files and swaps them in once every task has succeeded, so a failed
-        write changes nothing, a repeated one doubles nothing and an empty one writes nothing.
+        task changes nothing, a repeated write doubles nothing and an empty one writes nothing.
+
+        Rebalancing gives a small partition one file and spreads a large one over many tasks. It
+        costs a shuffle, which rows of a single period can do without.
         """
-        writer = self._partitioned(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
+        if rebalance:
+            rows = rows.hint("rebalance", *table.partition_by)
+        self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Unlike `replace_partitions`, doing so twice stores them twice."""
-        self._partitioned(table, rows).mode("append").parquet(self.path(table))
+        self._save(table, rows.hint("rebalance", *table.partition_by).write.mode("append"))
 
     def replace(self, table: Table, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace a table whole, keeping the order of `rows`.
@@ -79,24 +87,15 @@ class Warehouse:
         """
         if keep_if_empty and rows.isEmpty():
             return
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").partitionBy(*table.partition_by).parquet(self.path(table))
-
-    def empty_period(self, table: Table, period: date) -> None:
-        """Overwrite one day of a table stored by day alone with no rows."""
-        nothing = self.empty(table).drop(*table.partition_by)
-        nothing.write.mode("overwrite").parquet(self._period_path(table, period))
-
-    def _period_path(self, table: Table, period: date) -> str:
-        return f"{self.path(table)}/{table.partition_by[0]}={period}"
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.empty(table)
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
-        return reader.parquet(*paths).select(*table.columns)
-
-    @staticmethod
-    def _partitioned(table: Table, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
+        self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "static"))
+
+    def _save(self, table: Table, writer: DataFrameWriter) -> None:
+        writer.partitionBy(*table.partition_by).parquet(self.path(table))
+
+    def _folders(self, table: Table, periods: Days) -> list[str]:
+        """A table that a stream appends to is opened whole, so that its commit log is honoured."""
+        path = self.path(table)
+        if periods == ALL_DAYS or files.exists(self.spark, f"{path}/_spark_metadata"):
+            return [path] if files.exists(self.spark, path) else []
+        wanted = [period for period in self.periods(table) if period in periods]
+        return [f"{path}/{table.partition_by[0]}={period}" for period in wanted]

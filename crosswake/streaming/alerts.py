@@ -1,7 +1,6 @@
 """Alert tables that stay exact whatever the order in which signals arrive."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -42,17 +41,22 @@ BUSY_WINDOWS = Table(
 SLOT_COUNTS = ledger("busy_slot_counts", {**COIN_COLUMNS, "slot": "bigint", **_COUNTS})
 
 
-def _days_within(batch: DataFrame, reach: timedelta) -> set[date]:
+def _days_within(batch: DataFrame, reach: timedelta) -> Days:
     """The days between each signal and the time `reach` after it, or before it if negative."""
     time = F.col("created_time")
     days = F.sequence(date_of(time), date_of(time + duration(reach)))
-    return distinct_days(batch.select(F.explode(days).alias("std_dt")))
+    return Days.among(distinct_days(batch.select(F.explode(days).alias("std_dt"))))
 
 
-def _widened(days: Iterable[date], reach: timedelta) -> set[date]:
+def _widened(days: Days, reach: timedelta) -> Days:
     """The days, and those that a time on them can get to by `reach`."""
     step = DAY if reach > timedelta(0) else -DAY
-    return {day + step * n for day in days for n in range(ceil(reach / step) + 1)}
+    return Days.among(day + step * n for day in days.only for n in range(ceil(reach / step) + 1))
+
+
+def _on_days(rows: DataFrame, time: str, days: Days) -> DataFrame:
+    """Rows of other days were computed from only part of their input and must not be stored."""
+    return rows.withColumn("std_dt", date_of(time)).where(days.has_date(F.col("std_dt")))
 
 
 def alert_on_pumps_after_golden(
@@ -69,10 +73,9 @@ def alert_on_pumps_after_golden(
     def merge(batch: DataFrame, batch_id: int) -> None:
         record(warehouse, ALERT_SIGNALS, batch, batch_id)
         days = _days_within(batch, span)
-        nearby = warehouse.read_periods(ALERT_SIGNALS, _widened(days, -span))
+        nearby = warehouse.read(ALERT_SIGNALS, _widened(days, -span))
         alerts = sequences.pumps_after_golden(nearby, span)
-        due = alerts.where(Days.among(days).has_date(date_of("pumping_time")))
-        warehouse.replace_partitions(PUMP_ALERTS, due.withColumn("std_dt", date_of("pumping_time")))
+        warehouse.replace_partitions(PUMP_ALERTS, _on_days(alerts, "pumping_time", days))
 
     dated = signals.where(is_type(GOLDEN, PUMPING)).withColumn("std_dt", date_of("created_time"))
     return start(dated.writeStream.foreachBatch(merge), warehouse, PUMP_ALERTS.name, every)
@@ -91,10 +94,9 @@ def flag_busy_coins(
         counts = sequences.slot_counts(batch).withColumn("std_dt", date_of(period_start("slot")))
         record(warehouse, SLOT_COUNTS, counts, batch_id)
         days = _days_within(batch, -length)
-        nearby = warehouse.read_periods(SLOT_COUNTS, _widened(days, length))
+        nearby = warehouse.read(SLOT_COUNTS, _widened(days, length))
         windows = sequences.busy_windows(nearby, length, min_signals)
-        due = windows.where(Days.among(days).has_date(date_of("window_start")))
-        warehouse.replace_partitions(BUSY_WINDOWS, due.withColumn("std_dt", date_of("window_start")))
+        warehouse.replace_partitions(BUSY_WINDOWS, _on_days(windows, "window_start", days))
 
     writer = signals.select("signal_type", *COIN, "created_time").writeStream.foreachBatch(merge)
     return start(writer, warehouse, BUSY_WINDOWS.name, every)

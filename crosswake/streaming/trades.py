@@ -13,6 +13,7 @@ from crosswake.functions.clock import as_utc_instant, from_utc_instant
 from crosswake.operators import bars
 from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
 from crosswake.operators.frames import distinct_days, union_all
+from crosswake.periods import Days
 from crosswake.session import run_together
 from crosswake.sources.scratch import materialize
 from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, TRADE_TICKS, Table
@@ -61,8 +62,8 @@ def maintain_price_bars(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch)
-        seen = warehouse.read_periods(SEEN_TICKS, days).where(F.col("batch_id") < batch_id)
+        days = Days.among(distinct_days(batch))
+        seen = warehouse.read(SEEN_TICKS, days).where(F.col("batch_id") < batch_id)
         new_trades = batch.join(seen, "tick_id", "anti")
         parts = bars.bar_parts(new_trades).withColumn("std_dt", date_of("bar_time"))
         ids = batch.select("tick_id", "std_dt").distinct()
@@ -73,7 +74,7 @@ def maintain_price_bars(
                 partial(record, warehouse, BAR_PARTS, parts, batch_id),
             ],
         )
-        merged = bars.merge_parts(warehouse.read_periods(BAR_PARTS, days), "std_dt")
+        merged = bars.merge_parts(warehouse.read(BAR_PARTS, days), "std_dt")
         warehouse.replace_partitions(PRICE_BARS, merged.select(*bars.bar_columns(), "std_dt"))
 
     dated = bars.valid_ticks(ticks).withColumn("std_dt", date_of("tick_time"))
@@ -119,7 +120,7 @@ def screen_live(
     Trades must land in time order, give or take `lateness`; those of a closed bar are ignored.
     """
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def detect(batch: DataFrame, batch_id: int) -> None:
         new_bars = materialize(batch).withColumn("is_new", F.lit(True))
         history = union_all([warehouse.read(_recent_bars(batch_id - 1)), new_bars])
         if history.isEmpty():
@@ -136,5 +137,5 @@ def screen_live(
             ],
         )
 
-    writer = closed_bars(ticks, rules.bar_length, lateness).writeStream.foreachBatch(judge)
+    writer = closed_bars(ticks, rules.bar_length, lateness).writeStream.foreachBatch(detect)
     return start(writer, warehouse, LIVE_SIGNALS.name, every)

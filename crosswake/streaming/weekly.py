@@ -11,7 +11,7 @@ from crosswake.functions.clock import duration, moment
 from crosswake.operators.frames import calendar_days, distinct_days
 from crosswake.operators.marts import time_mart_of_records
 from crosswake.operators.weekly import newest_records
-from crosswake.periods import local_now
+from crosswake.periods import Days, local_now
 from crosswake.plans.weekly import write_weeks
 from crosswake.sources import tables
 from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, Table
@@ -52,14 +52,14 @@ def roll_up_closed_weeks(
         emitted = max(warehouse.periods(CLOSINGS), default=date.min)
         closed = max(emitted, reached or date.min)
         # A timely signal whose file landed out of order makes its week due again.
-        due = [
+        due = Days.among(
             week
             for week in warehouse.periods(TIMELY_SIGNALS)
             if week <= closed and (week > emitted or week in touched)
-        ]
+        )
         now = local_now()
-        if due:
-            write_weeks(warehouse.read_periods(TIMELY_SIGNALS, due), warehouse, now)
+        if due.only:
+            write_weeks(warehouse.read(TIMELY_SIGNALS, due), warehouse, due, now)
         if closed > emitted:
             closing = calendar_days(warehouse.spark, closed, closed)
             warehouse.replace_partitions(CLOSINGS, closing.withColumn("emitted_time", moment(now)))
@@ -76,7 +76,8 @@ def publish_newest_records(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         record(warehouse, ARRIVED_RECORDS, batch, batch_id)
-        arrived = warehouse.read_periods(ARRIVED_RECORDS, distinct_days(batch))
-        warehouse.replace_partitions(tables.TIME_MART, time_mart_of_records(newest_records(arrived)))
+        arrived = warehouse.read(ARRIVED_RECORDS, Days.among(distinct_days(batch)))
+        mart = time_mart_of_records(newest_records(arrived))
+        warehouse.replace_partitions(tables.TIME_MART, mart)
 
     return start(records.writeStream.foreachBatch(merge), warehouse, "week_publish", every)

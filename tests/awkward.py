@@ -92,7 +92,7 @@ MIDNIGHTS = [
     datetime(2024, 1, 29),
     datetime(2024, 1, 31),
 ]
-WEEK_TABLES = ["week_vol_time", "week_pumping_time", "week_golden_cross_time", "week_dead_cross_time"]
+WEEK_TABLES = [f"week_{name}_time" for name in ("vol", "pumping", "golden_cross", "dead_cross")]
 TABLE_HEADERS = ["WEEK_VOL", "WEEK_PUMPING", "WEEK_GOLDEN_CROSS", "WEEK_DEAD_CROSS"]
 LABELS = [date(2023, 11, 27), date(2023, 12, 4), date(2023, 12, 11)]
 CROSS_TYPES = [*["goldencross", "deadcross"] * 8, "GoldenCross", "deadcross ", "vol", "", None]
@@ -131,7 +131,9 @@ def _ticks(rng: random.Random) -> list[tuple]:
 
 
 def _raw(rng: random.Random, kind: str) -> list[tuple]:
-    signals = [(_or_null(rng, f"S{n % 50}"), _coin(rng), _or_null(rng, _time(rng))) for n in range(900)]
+    signals = [
+        (_or_null(rng, f"S{n % 50}"), _coin(rng), _or_null(rng, _time(rng))) for n in range(900)
+    ]
     if kind == "pumping":
         # A band that pumps together, and a follower one slot later.
         for time in [_time(rng) for _ in range(8)]:

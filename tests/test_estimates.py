@@ -38,8 +38,9 @@ def test_active_coins_are_within_five_percent(spark, awkward_inputs, warehouse):
     for row in result:
         week = [coins.get((row.signal_type, row.std_dt - timedelta(n)), []) for n in range(7)]
         assert row.signal_count == len(week[0])
-        for estimate, exact in ((row.day_coins, set(week[0])), (row.week_coins, set().union(*week))):
-            assert abs(estimate - len(exact)) <= 0.05 * len(exact)
+        for estimate, days in ((row.day_coins, week[:1]), (row.week_coins, week)):
+            exact = len(set().union(*days))
+            assert abs(estimate - exact) <= 0.05 * exact
     assert warehouse.read(sketches.COIN_SKETCHES).agg(F.max(F.length("coins"))).first()[0] < 17_000
 
 

@@ -119,7 +119,8 @@ def rhythmic_signals(spark, peaks: list[int], noise: int):
 
 
 @pytest.mark.parametrize(
-    ("peaks", "noise"), [([3, 9, 15, 21] * 8, 6), ([3] * 50 + [9, 15, 21], 0), ([3, 9], 0), ([3], 0)]
+    ("peaks", "noise"),
+    [([3, 9, 15, 21] * 8, 6), ([3] * 50 + [9, 15, 21], 0), ([3, 9], 0), ([3], 0)],
 )
 def test_planted_rhythms_are_recovered(spark, warehouse, peaks, noise):
     coins = rhythms.cluster_coins(rhythmic_signals(spark, peaks, noise), warehouse).collect()

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime
 from fractions import Fraction
 from itertools import combinations, groupby, product
 
@@ -16,6 +16,7 @@ from crosswake.operators import overlap, timeline
 from crosswake.operators.cooldown import FOLD_LIMIT, cooldown_alerts
 from crosswake.operators.graph import group_roots, page_rank
 from crosswake.operators.ranking import with_rank
+from tests.awkward import MICROSECOND
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -27,7 +28,7 @@ def random_events(seed: int, count: int = 300) -> list[tuple]:
     """Events on a coarse grid, so that ties and exact spans are common."""
     rng = random.Random(seed)
     keys = rng.choices(["busy", "quiet", None, f"only{seed}"], [20, 1, 4, 1], k=count)
-    times = [START + rng.randrange(150) * SLOT + timedelta(0, 0, rng.choice([0, 0, 1])) for _ in keys]
+    times = [START + rng.randrange(150) * SLOT + rng.choice([0, 0, 1]) * MICROSECOND for _ in keys]
     return [(key, time, rng.choice([1, 1, 2, None])) for key, time in zip(keys, times)]
 
 
@@ -161,7 +162,7 @@ def test_overlaps_between_two_collections_are_found_exactly(spark):
 
 def test_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(4).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((1400, leaf) for leaf in range(1000, 1400)), (7, 7), (-1, -1)]
+    edges = [*zip(chain, chain[1:]), *((1400, n) for n in range(1000, 1400)), (7, 7), (-1, -1)]
     roots = group_roots(frame(spark, edges * 2, "source int, target int"))
     expected = [*((node, 0) for node in range(1, 300)), *((n, 1000) for n in range(1001, 1401))]
     assert_same_rows(roots, expected)

@@ -57,7 +57,7 @@ def test_exported_documents_go_through_the_daily_load_and_back(spark, tmp_path):
     }
 
 
-def test_a_connector_that_hands_over_instants_keeps_their_utc_clock(spark, awkward_inputs, tmp_path):
+def test_instants_from_a_connector_keep_their_utc_clock(spark, awkward_inputs, tmp_path):
     instant = F.lit("2024-03-10 02:30:00Z").cast("timestamp")
     documents = as_documents(awkward_inputs.read(tables.raw("vol")))
     documents.withColumn("createdTime", instant).write.parquet(str(tmp_path / "vol"))

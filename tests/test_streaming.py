@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,6 +15,7 @@ from crosswake.operators.state import Mode
 from crosswake.operators.weekly import LISTS
 from crosswake.periods import ALL_DAYS
 from crosswake.plans.daily import load_days, refresh_snapshots, stored_rows
+from crosswake.plans.screener import run_screener
 from crosswake.plans.weekly import stored_records
 from crosswake.queries import streams
 from crosswake.queries.daily import DAILY_SIGNAL_COLUMNS
@@ -51,7 +53,7 @@ class Landing:
             os.utime(path, (number, number))
 
     def replay(self, run: Callable[[], object], stop_at: Table | None, order: str = "") -> None:
-        """Land the awkward tables in thirds and start the stream after each; the second fails once."""
+        """Land the awkward tables in thirds and run after each. The second run fails once."""
         ordered = dict(ROWS)
         for table, columns in awkward.SCHEMAS.items():
             if order in columns:
@@ -96,6 +98,18 @@ def test_a_stream_at_an_interval_picks_up_files_that_land_after_it_starts(landin
         query.stop()
 
 
+def test_a_stream_follows_a_raw_table_that_is_stored_by_day(
+    spark, awkward_inputs, warehouse, other_warehouse
+):
+    run_screener(awkward_inputs.ticks(), other_warehouse)
+    raw = Inputs(spark, other_warehouse.root).stream(tables.raw("vol"))
+    daily.append_daily(raw, "vol", warehouse).awaitTermination()
+    assert_same_rows(
+        warehouse.read(tables.daily("vol")).select("vol_code"),
+        other_warehouse.read(tables.raw("vol")).select("vol_code"),
+    )
+
+
 @pytest.mark.parametrize("mode", list(Mode))
 def test_live_snapshots_equal_the_daily_ones(
     landing, warehouse, other_warehouse, awkward_inputs, mode
@@ -175,7 +189,7 @@ def test_trades_of_one_instant_all_count_when_batches_split_them(landing, wareho
     ]
     for tick_id, name, time, price in trades_in_order:
         landing.land({"trade_ticks": [(tick_id, name, name, name, at(time), price, 1)]})
-    ticks = landing.inputs.stream(tables.TRADE_TICKS, files_per_batch=1)
+    ticks = replace(landing.inputs, options={"maxFilesPerTrigger": "1"}).stream(tables.TRADE_TICKS)
     trades.screen_live(ticks, warehouse).awaitTermination()
     found = warehouse.read(trades.LIVE_SIGNALS).select("signal_type", "created_time", "close_price")
     assert_same_rows(found, [(PUMPING, at("02-01 00:20"), 105)])

@@ -1,6 +1,7 @@
 """Roll-ups, publishing, and the runs that span many periods."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -123,10 +124,12 @@ def test_publishing_one_label_is_not_blocked_by_a_type_without_records(built, wa
 
 def test_a_mart_rerun_replaces_only_its_label_and_type(built, warehouse):
     headers, details = (publish.stored(built, family) for family in publish.FAMILIES[:2])
-    publish.build_mart(publish.TIME_MART, headers, details, warehouse)
+    build = partial(publish.build_mart, publish.TIME_MART, headers, details, warehouse)
+    build()
     files = data_files(warehouse)
-    publish.build_mart(publish.TIME_MART, headers, details, warehouse, Days.one(LABEL), ["WEEK_VOL"])
-    assert folders_rewritten(warehouse, files) == {f"WEEK_SIGNAL_TIME/std_dt={LABEL}/signal_type=vol"}
+    build(Days.one(LABEL), ["WEEK_VOL"])
+    rewritten = folders_rewritten(warehouse, files)
+    assert rewritten == {f"WEEK_SIGNAL_TIME/std_dt={LABEL}/signal_type=vol"}
     assert_same_rows(warehouse.read(tables.TIME_MART), built.read(tables.TIME_MART))
 
 
@@ -151,7 +154,8 @@ def test_compacting_records_every_dropped_id_and_drops_nothing_the_second_time(
     both = (weekly.COMPACTED_RECORDS, weekly.REPLACED_IDS)
     weekly.compact_records(records, warehouse)
     kept, replaced = map(warehouse.read, both)
-    assert_same_rows(kept.select("doc_id").union(replaced.select("doc_id")), records.select("doc_id"))
+    accounted_for = kept.select("doc_id").union(replaced.select("doc_id"))
+    assert_same_rows(accounted_for, records.select("doc_id"))
     assert replaced.select("replaced_by").subtract(kept.select("doc_id")).isEmpty()
 
     kept_rows, replaced_rows = kept.drop("copies").collect(), replaced.collect()
