@@ -27,16 +27,21 @@ def daily_coin_sketches(signals: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """A sketch that was never merged is sensitive to row order; a merged one is not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_coins(sketches: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Distinct coins per day and over the trailing days, from the daily sketches alone."""
     own_day = F.col("age") == 0
     return (
-        sketches.withColumn("day_coins", F.hll_sketch_estimate("coins"))
+        sketches.withColumn("day_coins", _distinct_estimate(F.col("coins")))
         .withColumn("age", F.explode(F.lit(list(range(trailing_days)))))
         .groupBy("signal_type", F.date_add("std_dt", "age").alias("std_dt"))
         .agg(
             *(F.max(F.when(own_day, F.col(c))).alias(c) for c in ("signal_count", "day_coins")),
-            F.hll_sketch_estimate(F.hll_union_agg("coins")).alias("week_coins"),
+            _distinct_estimate(F.hll_union_agg("coins")).alias("week_coins"),
         )
         .where("signal_count IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -94,6 +95,16 @@ def ingest_lines(inputs: Inputs, warehouse: Warehouse) -> None:
     ingest.ingest_lines(inputs.read(tables.SIGNAL_LINES), warehouse)
 
 
+def check_quality(inputs: Inputs, warehouse: Warehouse, save_to: str | None) -> None:
+    """Quarantine the raw rows that the loads would lose, and report them by day of arrival."""
+    _deliver(ingest.check_quality(inputs.raw_rows(), warehouse), save_to)
+
+
+def compact_weeks(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Keep only the newest of the weekly records that were stored more than once."""
+    weekly.compact_records(inputs.read(tables.WEEK_RECORDS), warehouse)
+
+
 def stream(inputs: Inputs, warehouse: Warehouse, job: str, every_minutes: float | None) -> None:
     """Run a streaming job at an interval, or once over the files that have landed."""
     every = timedelta(minutes=every_minutes) if every_minutes else None
@@ -145,7 +156,8 @@ def _deliver(rows: DataFrame, save_to: str | None) -> None:
 
 COMMANDS = (
     *(screen, load_day, load_documents, roll_up_week, publish_week, export_weeks),
-    *(build_all, backfill, resume, repair, ingest_lines, stream, sql, query, list_queries),
+    *(build_all, backfill, resume, repair, ingest_lines, check_quality, compact_weeks),
+    *(stream, sql, query, list_queries),
 )
 
 
@@ -197,6 +209,8 @@ def main(
     argv: Sequence[str] | None = None, session: Callable[[], SparkSession] = build_session
 ) -> None:
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("crosswake").setLevel(logging.INFO)
     command = arguments.pop("command")
     for name, opened_as in (("inputs", Inputs), ("warehouse", Warehouse)):
         if name in arguments:

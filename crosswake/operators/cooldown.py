@@ -86,14 +86,9 @@ def _follow_pointers(timed: DataFrame, pause: timedelta) -> DataFrame:
         .select("key", F.col("source").alias("at"), "target")
     )
     while not pointers.isEmpty():
-        reached = pointers.join(alerts, ["key", "at"], "semi").select("key", "target")
-        alerts = materialize(union_all([alerts, reached.withColumnRenamed("target", "at")]))
-        onward = pointers.select("key", F.col("at").alias("target"), F.col("target").alias("next"))
-        pointers = materialize(
-            pointers.join(onward, ["key", "target"]).select(
-                "key", "at", F.col("next").alias("target")
-            )
-        )
+        reached = _targets(pointers.join(alerts, ["key", "at"], "semi"))
+        alerts = materialize(union_all([alerts, reached]))
+        pointers = materialize(_doubled(pointers, alerts))
 
     sent = alerts.withColumn("sent", F.col("at"))
     return (
@@ -101,3 +96,18 @@ def _follow_pointers(timed: DataFrame, pause: timedelta) -> DataFrame:
         .groupBy("key", "alert_time")
         .agg(F.sum("signal_count").alias("signal_count"))
     )
+
+
+def _targets(pointers: DataFrame) -> DataFrame:
+    return pointers.select("key", F.col("target").alias("at"))
+
+
+def _doubled(pointers: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Pointers of twice the stride. An instant that nothing points at can no longer be an alert."""
+    possible = union_all([alerts, _targets(pointers)]).distinct()
+    onward = pointers.select("key", F.col("at").alias("target"), F.col("target").alias("next"))
+    return (
+        pointers.join(possible, ["key", "at"], "semi")
+        .join(onward, ["key", "target"])
+        .select("key", "at", F.col("next").alias("target"))
+    )

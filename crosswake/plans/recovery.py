@@ -16,10 +16,10 @@ from crosswake.operators.frames import calendar_days
 from crosswake.operators.signals import stack_kinds, typed_signals
 from crosswake.operators.weekly import in_weeks
 from crosswake.periods import Days, complete_labels, days_of_weeks, label_of_day, local_now
-from crosswake.plans import daily, weekly
+from crosswake.plans import daily, publish, weekly
 from crosswake.session import run_together
 from crosswake.sources.scratch import materialize
-from crosswake.sources.tables import Table
+from crosswake.sources.tables import TIME_MART, Table
 from crosswake.sources.warehouse import Warehouse
 
 LOAD_LOG = Table(
@@ -42,6 +42,16 @@ def _days_by_kind(rows: DataFrame) -> dict[str, set[date]]:
     return days
 
 
+def _load(
+    raw: Mapping[str, DataFrame], warehouse: Warehouse, days_by_kind: Mapping[str, set[date]]
+) -> None:
+    loads = [
+        partial(daily.load_days, {kind: raw[kind]}, warehouse, Days.among(days))
+        for kind, days in days_by_kind.items()
+    ]
+    run_together(warehouse.spark, loads)
+
+
 def pending_loads(
     load_runs: DataFrame, warehouse: Warehouse, first_day: date, last_day: date
 ) -> DataFrame:
@@ -75,11 +85,7 @@ def resume_loads(
     """
     pending = materialize(pending_loads(load_runs, warehouse, first_day, last_day))
     missing_days = _days_by_kind(pending)
-    loads = [
-        partial(daily.load_days, {kind: raw[kind]}, warehouse, Days.among(days))
-        for kind, days in missing_days.items()
-    ]
-    run_together(warehouse.spark, loads)
+    _load(raw, warehouse, missing_days)
 
     loaded = Days.among(set().union(*missing_days.values()))
     counts = daily.stored_rows(warehouse, days=loaded).groupBy(*_LOAD).count()
@@ -108,29 +114,34 @@ def repair_late_signals(
 ) -> DataFrame:
     """Rewrite the days that lack raw rows and their finished weeks; return the repaired records.
 
-    The weeks go first, straight from the raw rows. Until its day is rewritten a late row still
-    counts as missing, so a stop half-way cannot leave a stale week behind a repaired day.
+    Those of the weeks that were published are published again. The days go last: until its day is
+    rewritten a late row still counts as missing, so a stop half-way leaves nothing stale unnoticed.
     """
     finished = complete_labels(None, last_day)
     loaded_at = loaded_at or local_now()
     missing = materialize(missing_rows(raw, warehouse, Days(first_day, last_day)))
+    short_days = _days_by_kind(missing)
+
+    def rebuild_weeks(kind: str) -> frozenset[date]:
+        labels = Days.among(day for day in map(label_of_day, short_days[kind]) if day in finished)
+        signals = typed_signals(stack_kinds({kind: daily_rows(raw[kind], days_of_weeks(labels))}))
+        names = [entry.signal_type for entry in types_by("kind", [kind])]
+        weekly.write_weeks(in_weeks(signals, labels), warehouse, labels, loaded_at, names)
+        return labels.only
 
-    def repair(kind: str, days: set[date]) -> None:
-        labels = Days.among(label for label in map(label_of_day, days) if label in finished)
-        if labels.only:
-            rows = daily_rows(raw[kind], days_of_weeks(labels))
-            labelled = in_weeks(typed_signals(stack_kinds({kind: rows})), labels)
-            names = [entry.signal_type for entry in types_by("kind", [kind])]
-            weekly.write_weeks(labelled, warehouse, labels, loaded_at, names)
-        daily.load_days({kind: raw[kind]}, warehouse, Days.among(days))
+    rebuilt = run_together(warehouse.spark, [partial(rebuild_weeks, kind) for kind in short_days])
+    outdated = Days.among(set().union(*rebuilt) & set(warehouse.periods(TIME_MART)))
+    if outdated.only:
+        publish.publish(weekly.stored_records(warehouse, labels=outdated), warehouse, outdated)
+    _load(raw, warehouse, short_days)
+    return _records_with_late_signals(missing, warehouse, finished)
 
-    repairs = [partial(repair, kind, days) for kind, days in _days_by_kind(missing).items()]
-    run_together(warehouse.spark, repairs)
 
+def _records_with_late_signals(missing: DataFrame, warehouse: Warehouse, labels: Days) -> DataFrame:
     keys = ["signal_type", "std_dt", *COIN]
-    late = in_weeks(typed_signals(missing), finished).groupBy(*keys).count()
+    late = in_weeks(typed_signals(missing), labels).groupBy(*keys).count()
     return (
-        weekly.stored_records(warehouse)
+        weekly.stored_records(warehouse, labels=labels)
         .withColumn("signal_type", translate_type("week_table", "signal_type"))
         .join(late, keys)
         .select(

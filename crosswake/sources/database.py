@@ -17,8 +17,9 @@ URL_SETTING = "spark.crosswake.jdbc.url"
 # Tells equal rows apart while they are staged; see `Database.load`.
 ROW_KEY = "row_key"
 
-# Text columns that are indexed, or that hold only short generated values.
-_SHORT_TEXT = ("id", "signal_type", "signal_dt", "signal_tm")
+# Text columns that hold only short generated values. Coin names are never null once published.
+_NULLABLE_TEXT = ("signal_dt", "signal_tm")
+_SHORT_TEXT = ("id", "signal_type", *_NULLABLE_TEXT)
 
 
 def date_literal(day: date) -> str:
@@ -137,10 +138,11 @@ class Database:
             yield connection
 
     def _staging_table(self, table: Table) -> Table:
-        """Spark binds null text as a CLOB on Derby, and Derby refuses that for other columns."""
-        text = "CLOB" if self.url.startswith("jdbc:derby") else "string"
-        columns = {name: text if kind == "string" else kind for name, kind in table.columns.items()}
-        return Table(f"STAGE_{uuid.uuid4().hex[:20].upper()}", {ROW_KEY: "bigint", **columns})
+        columns = {ROW_KEY: "bigint", **table.columns}
+        if self.url.startswith("jdbc:derby"):
+            # Spark binds null text as a CLOB there, and Derby refuses that for other columns.
+            columns.update({name: "CLOB" for name in _NULLABLE_TEXT if name in columns})
+        return Table(f"STAGE_{uuid.uuid4().hex[:20].upper()}", columns)
 
     def _move(self, staging: Table, table: Table) -> str:
         values = [

@@ -19,3 +19,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def folders_holding(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The names of the folders inside `path` that have a child called `name`."""
+    file_system, pattern = _locate(spark, f"{path}/*/{name}")
+    return [match.getPath().getParent().getName() for match in file_system.globStatus(pattern)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +13,8 @@ from crosswake.periods import ALL_DAYS, Days
 from crosswake.sources import files, scratch
 from crosswake.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -86,11 +89,13 @@ class Warehouse:
         The old files go before the new ones are written, so materialize costly `rows` first.
         """
         if keep_if_empty and rows.isEmpty():
+            logger.warning("no rows for %s; its previous contents stay", self.path(table))
             return
         self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "static"))
 
     def _save(self, table: Table, writer: DataFrameWriter) -> None:
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
+        logger.info("wrote %s", self.path(table))
 
     def _folders(self, table: Table, periods: Days) -> list[str]:
         """A table that a stream appends to is opened whole, so that its commit log is honoured."""

@@ -7,12 +7,14 @@ entries and rebuilds the same days, so stopping at any point loses and repeats n
 """
 
 from collections.abc import Iterable, Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crosswake.periods import Days
+from crosswake.sources import files
 from crosswake.sources.tables import Table
 from crosswake.sources.warehouse import Warehouse
 
@@ -46,7 +48,9 @@ def ledger(name: str, columns: Mapping[str, str]) -> Table:
     return Table(name, {**columns, "std_dt": "date", "batch_id": "bigint"}, ("std_dt", "batch_id"))
 
 
-def record(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a ledger, in place of those of an earlier attempt at that batch."""
+def record(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> Days:
+    """Add a batch's rows to a ledger, in place of an earlier attempt's, and return their days."""
     entries = rows.withColumn("batch_id", F.lit(batch_id)).select(*table.columns)
     warehouse.replace_partitions(table, entries)
+    touched = files.folders_holding(warehouse.spark, warehouse.path(table), f"batch_id={batch_id}")
+    return Days.among(date.fromisoformat(name.removeprefix("std_dt=")) for name in touched)

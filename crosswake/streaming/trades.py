@@ -12,8 +12,7 @@ from crosswake.functions.calendar import date_of
 from crosswake.functions.clock import as_utc_instant, from_utc_instant
 from crosswake.operators import bars
 from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
-from crosswake.operators.frames import distinct_days, union_all
-from crosswake.periods import Days
+from crosswake.operators.frames import union_all
 from crosswake.session import run_together
 from crosswake.sources.scratch import materialize
 from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, TRADE_TICKS, Table
@@ -62,18 +61,11 @@ def maintain_price_bars(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = Days.among(distinct_days(batch))
+        days = record(warehouse, SEEN_TICKS, batch, batch_id)
         seen = warehouse.read(SEEN_TICKS, days).where(F.col("batch_id") < batch_id)
-        new_trades = batch.join(seen, "tick_id", "anti")
+        new_trades = batch.join(seen.select("tick_id").distinct(), "tick_id", "anti")
         parts = bars.bar_parts(new_trades).withColumn("std_dt", date_of("bar_time"))
-        ids = batch.select("tick_id", "std_dt").distinct()
-        run_together(
-            warehouse.spark,
-            [
-                partial(record, warehouse, SEEN_TICKS, ids, batch_id),
-                partial(record, warehouse, BAR_PARTS, parts, batch_id),
-            ],
-        )
+        record(warehouse, BAR_PARTS, parts, batch_id)
         merged = bars.merge_parts(warehouse.read(BAR_PARTS, days), "std_dt")
         warehouse.replace_partitions(PRICE_BARS, merged.select(*bars.bar_columns(), "std_dt"))
 

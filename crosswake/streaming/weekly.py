@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosswake.functions.calendar import week_label, week_monday
 from crosswake.functions.clock import duration, moment
-from crosswake.operators.frames import calendar_days, distinct_days
+from crosswake.operators.frames import calendar_days
 from crosswake.operators.marts import time_mart_of_records
 from crosswake.operators.weekly import newest_records
 from crosswake.periods import Days, local_now
@@ -75,9 +75,8 @@ def publish_newest_records(
     """Keep the time mart at the newest record of each type, label and coin."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        record(warehouse, ARRIVED_RECORDS, batch, batch_id)
-        arrived = warehouse.read(ARRIVED_RECORDS, Days.among(distinct_days(batch)))
-        mart = time_mart_of_records(newest_records(arrived))
+        labels = record(warehouse, ARRIVED_RECORDS, batch, batch_id)
+        mart = time_mart_of_records(newest_records(warehouse.read(ARRIVED_RECORDS, labels)))
         warehouse.replace_partitions(tables.TIME_MART, mart)
 
     return start(records.writeStream.foreachBatch(merge), warehouse, "week_publish", every)

@@ -134,3 +134,15 @@ def stop_before_writing(table: Table) -> Iterator[None]:
     writes = {name: guarded(getattr(Warehouse, name)) for name in names}
     with patch.multiple(Warehouse, **writes), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -15,9 +15,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests' jobs are too short for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

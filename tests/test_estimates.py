@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosswake.analytics import estimates
 from crosswake.analytics.co_movement import likely_co_pumping_pairs
-from crosswake.domain import PUMPING, SLOT
+from crosswake.domain import COIN, PUMPING, SLOT
 from crosswake.operators.bars import price_bars
 from crosswake.periods import label_of_day
 from crosswake.plans import sketches
@@ -44,6 +44,19 @@ def test_active_coins_are_within_five_percent(spark, awkward_inputs, warehouse):
     assert warehouse.read(sketches.COIN_SKETCHES).agg(F.max(F.length("coins"))).first()[0] < 17_000
 
 
+def test_repeats_and_row_order_do_not_change_the_coin_estimates(spark):
+    names = [f"string(id) AS {name}" for name in COIN]
+    signals = spark.range(20_000).selectExpr(
+        "'vol' AS signal_type", f"{NEW_YEAR} AS created_time", *names
+    )
+    once, twice = (
+        estimates.active_coins(estimates.daily_coin_sketches(rows)).first()
+        for rows in (signals.coalesce(1), signals.union(signals).repartition(5))
+    )
+    assert (once.day_coins, once.week_coins) == (twice.day_coins, twice.week_coins)
+    assert twice.signal_count == 2 * once.signal_count
+
+
 def assert_percentiles_fit(found: list, values: list) -> None:
     """Each is one of the values, at a position within half a percent of the wanted one."""
     values = sorted(values)

@@ -17,7 +17,7 @@ from crosswake.operators.cooldown import FOLD_LIMIT, cooldown_alerts
 from crosswake.operators.graph import group_roots, page_rank
 from crosswake.operators.ranking import with_rank
 from tests.awkward import MICROSECOND
-from tests.builders import frame
+from tests.builders import frame, session_settings
 from tests.compare import assert_same_rows
 
 START = datetime(2024, 3, 9, 20)
@@ -106,11 +106,8 @@ def test_ranks_carry_across_ranges(spark, events):
     def place(event):
         return -(event[2] or 0), event[1]
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_rank(events[1], "key", {"value": F.desc_nulls_last, "t": F.asc}, "rank")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows(
         ranked,
         [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crosswake.domain import KINDS, SIGNAL_TYPES, TYPE_NAMES, VOL
 from crosswake.operators import marts
 from crosswake.periods import ALL_DAYS, Days
-from crosswake.plans import adhoc, daily, publish, rebuild, weekly
+from crosswake.plans import adhoc, daily, publish, rebuild, recovery, weekly
 from crosswake.sources import tables
 from crosswake.sources.warehouse import Warehouse
 from tests.builders import (
@@ -114,6 +114,14 @@ def test_a_full_build_that_stops_at_each_stage_ends_with_the_same_tables(inputs,
     assert contents(warehouse, *ALL_TABLES) == expected
 
 
+def test_a_repair_reaches_the_marts_of_a_published_week(spark, inputs, built, warehouse, tmp_path):
+    without_one = [case for case in BORDER_CASES if case != ("A", VOL, at("02-05 08:00"))]
+    early = raw_inputs(spark, tmp_path / "early", without_one)
+    rebuild.from_signals(early, warehouse, SUNDAY, LOADED_AT)
+    recovery.repair_late_signals(inputs.raw(), warehouse, SUNDAY, loaded_at=LOADED_AT)
+    assert contents(warehouse, *ALL_TABLES) == contents(built, *ALL_TABLES)
+
+
 def test_publishing_one_label_is_not_blocked_by_a_type_without_records(built, warehouse):
     records = weekly.stored_records(built).where("week_table <> 'week_pumping_time'")
     publish.run_publish(records, warehouse, INTERVAL)
