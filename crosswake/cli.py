@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswake.domain import DEAD, GOLDEN, KINDS, PUMPING
+from crosswake.domain import DEAD, GOLDEN, KINDS, PUMPING, SLOT
 from crosswake.operators.state import Mode
 from crosswake.periods import Days
 from crosswake.plans import adhoc, daily, export, ingest, publish, rebuild, recovery, weekly
@@ -182,7 +182,12 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
         "mode": {"type": Mode, "choices": list(Mode), "default": Mode.LITERAL},
         "catch_up": {"action": "store_true", "help": "publish all earlier labels too"},
         "from_ticks": {"action": "store_true", "help": "detect the signals in the trades"},
-        "every_minutes": {"type": float, "help": "keep running at this interval"},
+        "every_minutes": {
+            "type": float,
+            "nargs": "?",
+            "const": SLOT / timedelta(minutes=1),
+            "help": "keep running at this interval; without a value, every 10 minutes",
+        },
         "parameters": {"type": json.loads, "metavar": "JSON", "help": "values by parameter name"},
         "first_only": {"action": "store_true", "help": "return only the first row"},
         "save_to": {"metavar": "FOLDER", "help": "write all rows here instead of showing a few"},

@@ -98,8 +98,10 @@ def probably_similar_pairs(
 ) -> DataFrame:
     """Pairs that agree in a MinHash band, with their exact sizes and overlap.
 
-    A pair with Jaccard similarity s is found with probability 1 - (1 - s ** hashes) ** bands: by
-    default 99.5% at 0.4 and 1% at 0.05. The hashes are fixed, so results repeat.
+    A pair with Jaccard similarity s is found with a probability of about
+    1 - (1 - s ** hashes) ** bands: by default 99% at 0.4 and 1% at 0.05. The hashes are fixed, so
+    results repeat. A band whose hashes all pick the same element is not used, or one element that
+    everyone has would bring all small sets together.
     """
     elements = F.collect_list("element").alias("elements")
     sets = materialize(
@@ -107,13 +109,16 @@ def probably_similar_pairs(
         .agg(elements, F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    minima = [F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band)]
+    hashes = [F.xxhash64("element", "band", F.lit(n)) for n in range(hashes_per_band)]
+    picks = [F.min_by("element", by_hash) for by_hash in hashes]
     signatures = materialize(
         spread(sets, "id")
         .select("id", F.explode("elements").alias("element"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("id", "band")
-        .agg(F.xxhash64("band", *minima).alias("element"))
+        .agg(F.array(*picks).alias("picks"))
+        .where(F.array_min("picks") < F.array_max("picks"))
+        .select("id", F.xxhash64("band", "picks").alias("element"))
     )
     shared = signatures.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     buckets = signatures.join(shared, "element")

@@ -1,5 +1,6 @@
 """The weekly jobs: roll daily signals up into four nested tables, and compact those tables."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -7,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import TYPE_NAMES, SignalType, types_by
+from crosswake.domain import KINDS, TYPE_NAMES, SignalType, types_by
 from crosswake.operators import weekly
 from crosswake.operators.frames import join_null_safe, stack
 from crosswake.operators.signals import is_type
@@ -26,6 +27,8 @@ from crosswake.sources.scratch import materialize
 from crosswake.sources.tables import BY_DAY, Table
 from crosswake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 COMPACTED_RECORDS = Table(
     "week_records_compacted",
     {**tables.WEEK_RECORDS.columns, "copies": "bigint"},
@@ -43,7 +46,10 @@ def run_weekly(
 ) -> date:
     """Roll up the week of one scheduler interval (UTC) and return its label."""
     label = label_of_interval(interval_start)
-    labelled = weekly.under_label(stored_signals(warehouse, days=days_of_label(label)), label)
+    days = days_of_label(label)
+    if not any(days.last in warehouse.periods(tables.daily(kind)) for kind in KINDS):
+        logger.warning("no daily table holds %s; if its load is still due, run again", days.last)
+    labelled = weekly.under_label(stored_signals(warehouse, days=days), label)
     write_weeks(labelled, warehouse, Days.one(label), loaded_at or local_now())
     return label
 

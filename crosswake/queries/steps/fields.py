@@ -183,15 +183,3 @@ WEEKLY_ROW_ID_SQL = f"""
 SELECT doc_id, {sql.hashed_id(f"signal_type, std_dt, {sql.COIN}")} AS repeatable_id
 FROM week_records LEFT JOIN {sql.TYPES} USING (week_table)
 """
-
-
-def unpack_coin_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Each coin's latest signal, grouped under one array key that is then spread over columns."""
-    by_key = Inputs(spark, folder).signals().groupBy(F.array(*COIN).alias("key"))
-    latest = by_key.agg(F.max("created_time").alias("latest_time"))
-    return latest.select(*keys.unpack_coin("key"), "latest_time")
-
-
-UNPACK_COIN_KEY_SQL = f"""
-SELECT {sql.COIN}, max(created_time) AS latest_time FROM {sql.SIGNALS} GROUP BY ALL
-"""

@@ -5,17 +5,19 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswake.sources import scratch
 from crosswake.sources.tables import TIME, Table
 
-URL_SETTING = "spark.crosswake.jdbc.url"
+SETTINGS_PREFIX = "spark.crosswake.jdbc."
 
 # Tells equal rows apart while they are staged; see `Database.load`.
-ROW_KEY = "row_key"
+_ROW_KEY = "row_key"
 
 # Text columns that hold only short generated values. Coin names are never null once published.
 _NULLABLE_TEXT = ("signal_dt", "signal_tm")
@@ -34,23 +36,29 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections_per_table: int = 4
+    connections_per_table: int = 8
     name_type: str = "VARCHAR(4000)"
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name, or else a new embedded one.
+    def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> Self:
+        """The database that the session's settings name; `url` is one, the rest are properties.
 
-        An embedded database is visible only inside its own process, so it serves local sessions.
+        With `or_embedded`, a local session that names none gets a new Derby database inside its
+        own process. No other process can see that one, so a cluster never does.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not scratch.runs_in_one_process(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        system = spark._jvm.java.lang.System
-        if system.getProperty("derby.stream.error.file") is None:
-            system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        settings = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if url := settings.pop("url", None):
+            return cls(spark, url, settings)
+        if not (or_embedded and scratch.runs_in_one_process(spark)):
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database all executors can reach")
+
+        # Derby would otherwise leave a log file in the working directory.
+        java = spark._jvm.java
+        java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         folder = urlsplit(scratch.new_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
         url = f"jdbc:derby:{storage}:{folder.path};create=true"
@@ -82,8 +90,8 @@ class Database:
         """Run the statements in `first` and insert all `contents` in order, or do none of it.
 
         Executors fill staging tables, and one transaction moves the rows on. A task that is lost
-        after its commit stages its rows again, so each frame carries a bigint `ROW_KEY` that
-        differs between rows meant to be there twice, and only distinct rows are moved.
+        after its commit stages its rows again, so every row is given a key that is pinned before
+        the write, and only distinct rows are moved.
         """
         moves = []
         with ExitStack() as clean_up:
@@ -91,7 +99,8 @@ class Database:
                 staging = self._staging_table(table)
                 self.execute(self._definition(staging))
                 clean_up.callback(self.execute, f"DROP TABLE {staging.name}")
-                self.append(staging, rows)
+                keyed = rows.withColumn(_ROW_KEY, F.monotonically_increasing_id())
+                self.append(staging, scratch.materialize(keyed))
                 moves.append(self._move(staging, table))
             self.execute(*first, *moves)
 
@@ -138,7 +147,7 @@ class Database:
             yield connection
 
     def _staging_table(self, table: Table) -> Table:
-        columns = {ROW_KEY: "bigint", **table.columns}
+        columns = {_ROW_KEY: "bigint", **table.columns}
         if self.url.startswith("jdbc:derby"):
             # Spark binds null text as a CLOB there, and Derby refuses that for other columns.
             columns.update({name: "CLOB" for name in _NULLABLE_TEXT if name in columns})
@@ -152,7 +161,7 @@ class Database:
             for name, kind in table.columns.items()
         ]
         names = ", ".join(table.columns)
-        staged = f"SELECT DISTINCT {ROW_KEY}, {', '.join(values)} FROM {staging.name}"
+        staged = f"SELECT DISTINCT {_ROW_KEY}, {', '.join(values)} FROM {staging.name}"
         return f"INSERT INTO {table.name} ({names}) SELECT {names} FROM ({staged}) STAGED"
 
     def _definition(self, table: Table) -> str:

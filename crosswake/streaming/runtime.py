@@ -24,7 +24,8 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that runs at an interval or, without one, once over what has landed.
 
-    Its progress is kept in the warehouse, so that it stays together with the tables it wrote.
+    An interval of one slot, ten minutes, keeps pace with the screener. The stream's progress is
+    kept in the warehouse, so that it stays together with the tables it wrote.
     """
     if every is None:
         writer = writer.trigger(availableNow=True)

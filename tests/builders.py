@@ -3,12 +3,17 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from crosswake.session import run_together
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.tables import Table
 from crosswake.sources.warehouse import Warehouse
@@ -29,7 +34,10 @@ def coin(name: str) -> tuple:
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema).coalesce(3).cache()
+    """Rows handed over through Arrow, which spares every action a Python worker."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
 def signal_frame(spark: SparkSession, signals: list[tuple[str, str, datetime]]) -> DataFrame:
@@ -105,7 +113,8 @@ def codes(rows: DataFrame) -> str:
 
 
 def contents(warehouse: Warehouse, *tables: Table) -> dict[str, list[tuple]]:
-    return {table.name: rows_of(warehouse.read(table)) for table in tables}
+    reads = {table.name: partial(rows_of, warehouse.read(table)) for table in tables}
+    return dict(zip(reads, run_together(warehouse.spark, reads.values())))
 
 
 def data_files(warehouse: Warehouse) -> set[Path]:
@@ -119,14 +128,14 @@ def folders_rewritten(warehouse: Warehouse, before: set[Path]) -> set[str]:
 
 
 @contextmanager
-def stop_before_writing(table: Table) -> Iterator[None]:
+def stop_before_writing(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Expect the enclosed job to get as far as writing `table`, and make it fail right there."""
 
     def guarded(write):
-        def write_or_stop(warehouse, target, *arguments, **options):
-            if target.name == table.name:
+        def write_or_stop(into, target, *arguments, **options):
+            if (into, target) == (warehouse, table):
                 raise RuntimeError("stopped on purpose")
-            return write(warehouse, target, *arguments, **options)
+            return write(into, target, *arguments, **options)
 
         return write_or_stop
 
@@ -138,11 +147,14 @@ def stop_before_writing(table: Table) -> Iterator[None]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

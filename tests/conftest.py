@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,24 @@ def awkward_inputs(spark, awkward_folder) -> Inputs:
 @pytest.fixture(scope="session")
 def sample_inputs(spark) -> Inputs:
     return Inputs(spark, sample_folder("sf0.01"))
+
+
+def pytest_collection_modifyitems(items) -> None:
+    items.sort(key=lambda item: item.get_closest_marker("background") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_work(request, spark, awkward_folder):
+    """Starts the work of the tests marked `background` at once; the tests themselves come last.
+
+    Jobs this small leave most cores idle, so the work is done by the time the others have run.
+    It has a session of its own, out of reach of tests that change settings.
+    """
+    arguments = spark.newSession(), {"sample": sample_folder("sf0.001"), "awkward": awkward_folder}
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        item: pool.submit(marker.args[0], *arguments, **item.callspec.params)
+        for item in request.session.items
+        if (marker := item.get_closest_marker("background"))
+    }
+    pool.shutdown(cancel_futures=True)

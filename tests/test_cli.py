@@ -7,7 +7,8 @@ import pytest
 from crosswake import cli
 from crosswake.queries.catalog import named_queries
 from crosswake.sources import tables
-from tests.builders import BORDER_CASES, codes, raw_inputs
+from crosswake.sources.database import Database
+from tests.builders import BORDER_CASES, codes, raw_inputs, session_settings
 from tests.compare import assert_same_rows
 
 
@@ -29,6 +30,14 @@ def test_a_week_of_scheduled_commands_fills_the_marts(spark, run, warehouse, tmp
     assert codes(warehouse.read(tables.YET_GOLDEN_CROSS)) == "BDH"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(20,)])
 
+    export = f"export-weeks {target} --first-day 2023-02-06 --last-day 2023-02-06"
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        run(export)
+    database = Database.of_session(spark, or_embedded=True)
+    with session_settings(spark, {"spark.crosswake.jdbc.url": database.url}):
+        run(export)
+    assert database.read(tables.TIME_MART).count() == database.read(tables.DAY_MART).count() == 23
+
 
 def test_streams_and_named_queries_run_by_name(run, warehouse, awkward_folder, capsys):
     run(f"stream publish --inputs {awkward_folder} --warehouse {warehouse.root}")

@@ -113,7 +113,7 @@ def test_a_daily_run_that_keeps_stopping_ends_like_one_that_never_did(
     for target in (warehouse, other_warehouse):
         daily.load_days(inputs.raw(), target, Days.through(date(2023, 2, 4)))
     for table in (tables.daily("cross"), tables.YET_GOLDEN_CROSS, tables.PUMPING_YET):
-        with stop_before_writing(table):
+        with stop_before_writing(warehouse, table):
             daily.run_daily(inputs, warehouse, INTERVAL, LOADED_AT)
     for target in (warehouse, other_warehouse):
         assert daily.run_daily(inputs, target, INTERVAL, LOADED_AT) == DAY
@@ -148,7 +148,7 @@ def test_resume_loads_only_what_never_succeeded_and_only_once(spark, inputs, war
     rows = [(n, kind, start, start, state) for n, (kind, start, state) in enumerate(attempts)]
     arguments = (inputs.raw(), frame(spark, rows, tables.LOAD_RUNS.ddl), warehouse, eve, DAY)
 
-    with stop_before_writing(recovery.LOAD_LOG):
+    with stop_before_writing(warehouse, recovery.LOAD_LOG):
         recovery.resume_loads(*arguments)
     expected = [("vol", DAY, 2, 3), ("cross", DAY, 0, 1), ("pumping", DAY, 0, 0)]
     assert_same_rows(recovery.resume_loads(*arguments), expected)
@@ -171,7 +171,7 @@ def test_repair_rewrites_only_what_missed_a_signal(
     def repair():
         return recovery.repair_late_signals(complete, warehouse, DAY, loaded_at=LOADED_AT)
 
-    with stop_before_writing(tables.daily("pumping")):
+    with stop_before_writing(warehouse, tables.daily("pumping")):
         repair()
     report = repair().select("coin_code", "count_before", "late_count")
     assert_same_rows(report, [("B", 1, 1), ("C", 0, 1)])

@@ -16,7 +16,7 @@ from tests.compare import assert_matches_sql
 
 @pytest.fixture
 def database(spark) -> Database:
-    return Database.of_session(spark)
+    return Database.of_session(spark, or_embedded=True)
 
 
 @pytest.fixture

@@ -1,12 +1,11 @@
 """Every named query that has a SQL statement returns exactly what the statement says."""
 
 import sys
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crosswake.queries.catalog import named_queries
-from tests.compare import assert_matches_sql, sample_folder
+from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -16,29 +15,17 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_folder):
-    """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
-    folders = {"sample": sample_folder("sf0.001"), "awkward": awkward_folder}
-
-    def compare(name: str, tables: str) -> int:
-        result = QUERIES[name](spark, folders[tables])
-        return assert_matches_sql(result, STATEMENTS[name], folders[tables])
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def compare_with_statement(spark, folders: dict[str, str], name: str, tables: str) -> int:
+    folder = folders[tables]
+    return assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.mark.background.with_args(compare_with_statement)
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_says(comparisons, name, tables):
-    assert comparisons[name, tables].result() > 0
+def test_query_returns_what_its_statement_says(request, background_work, name, tables):
+    rows_compared = background_work[request.node].result()
+    assert rows_compared > 0
 
 
 def test_only_iterative_approximate_and_learned_results_have_no_statement():

@@ -107,7 +107,7 @@ def test_the_quarantine_holds_each_rejected_row_with_its_faults(awkward_inputs,
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
-    session = Mock(conf=settings)
+    session = Mock(conf=Mock(get=settings.get, getAll=settings))
     session.sparkContext.master = "yarn"
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -122,4 +122,4 @@ def test_a_cluster_never_falls_back_on_one_machine():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster_session({}))
     with pytest.raises(RuntimeError, match="jdbc.url"):
-        Database.of_session(cluster_session({}))
+        Database.of_session(cluster_session({}), or_embedded=True)

@@ -22,6 +22,7 @@ from crosswake.queries.daily import DAILY_SIGNAL_COLUMNS
 from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.tables import Table
+from crosswake.sources.warehouse import Warehouse
 from crosswake.streaming import alerts, daily, trades, weekly
 from crosswake.streaming.runtime import await_all
 from tests import awkward
@@ -40,10 +41,11 @@ ROWS = awkward.make_tables(seed=1)
 
 
 class Landing:
-    """An input folder that fills file by file."""
+    """An input folder that fills file by file, for a stream that writes to `warehouse`."""
 
-    def __init__(self, spark, folder: Path):
-        self.inputs, self._folder, self._numbers = Inputs(spark, str(folder)), folder, count(1)
+    def __init__(self, warehouse: Warehouse, folder: Path):
+        self.inputs = Inputs(warehouse.spark, str(folder))
+        self._warehouse, self._folder, self._numbers = warehouse, folder, count(1)
 
     def land(self, made: dict[str, list[tuple]]) -> None:
         number = next(self._numbers)
@@ -64,14 +66,14 @@ class Landing:
                 {t: r[len(r) * third // 3 : len(r) * (third + 1) // 3] for t, r in ordered.items()}
             )
             if stop_at and third == 1:
-                with stop_before_writing(stop_at):
+                with stop_before_writing(self._warehouse, stop_at):
                     run()
             run()
 
 
 @pytest.fixture
-def landing(spark, tmp_path) -> Landing:
-    return Landing(spark, tmp_path / "landing")
+def landing(warehouse, tmp_path) -> Landing:
+    return Landing(warehouse, tmp_path / "landing")
 
 
 def test_daily_tables_get_each_row_once_with_its_extras(landing, warehouse, awkward_folder):

@@ -83,6 +83,12 @@ def test_a_weekly_rerun_replaces_its_label_and_types_without_signals_write_nothi
     assert folders_rewritten(warehouse, files) == {f"week_vol_time/std_dt={LABEL}"}
 
 
+def test_a_roll_up_warns_when_it_overtakes_the_last_daily_load(inputs, warehouse, caplog):
+    daily.load_days(inputs.raw(["vol"]), warehouse, Days.through(date(2023, 2, 4)))
+    weekly.run_weekly(warehouse, INTERVAL, LOADED_AT)
+    assert f"no daily table holds {SUNDAY}" in caplog.text
+
+
 def test_unknown_types_and_headers_are_refused(built, warehouse):
     with pytest.raises(ValueError, match="unknown signal type 'GoldenCross'"):
         weekly.roll_up_weeks(warehouse, ALL_DAYS, LOADED_AT, ["GoldenCross"])
@@ -106,7 +112,7 @@ def test_a_backfill_equals_single_runs_and_skips_partial_weeks(inputs, warehouse
 
 def test_a_full_build_that_stops_at_each_stage_ends_with_the_same_tables(inputs, built, warehouse):
     for table in (tables.weekly(SIGNAL_TYPES[1]), tables.header(SIGNAL_TYPES[2]), tables.DAY_MART):
-        with stop_before_writing(table):
+        with stop_before_writing(warehouse, table):
             rebuild.from_signals(inputs, warehouse, SUNDAY, LOADED_AT)
     rebuild.from_signals(inputs, warehouse, SUNDAY, LOADED_AT)
     expected = contents(built, *ALL_TABLES)
