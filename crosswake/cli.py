@@ -5,12 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswake.domain import DEAD, GOLDEN, KINDS, PUMPING, SLOT
+from crosswake.models import forecast, pump_odds, rhythms
 from crosswake.operators.state import Mode
 from crosswake.periods import Days
 from crosswake.plans import adhoc, daily, export, ingest, publish, rebuild, recovery, weekly
@@ -136,9 +138,27 @@ def sql(
     _deliver(adhoc.run_sql(warehouse.spark, views, text, parameters, first_only), save_to)
 
 
-def query(inputs: Inputs, name: str, save_to: str | None) -> None:
+def train(inputs: Inputs, warehouse: Warehouse, model: str, last_day: date) -> None:
+    """Train a model on the signals through a day, and store it with its results."""
+    signals, next_day = inputs.signals(), last_day + timedelta(days=1)
+    if model == "pump-odds":
+        pump_odds.train_and_score(signals, warehouse, datetime.combine(next_day, time.min))
+    elif model == "forecast":
+        forecast.train_and_forecast(signals, warehouse, next_day)
+    else:
+        known = signals.where(Days.through(last_day).has_time(signals.created_time))
+        warehouse.replace(rhythms.CLUSTERS, rhythms.cluster_coins(known, warehouse))
+
+
+def query(inputs: Inputs, name: str, parameters: dict, save_to: str | None) -> None:
     """Run a named query over the input tables."""
-    _deliver(named_queries()[name](inputs.spark, inputs.folder), save_to)
+    function = named_queries()[name]
+    kinds = get_type_hints(function)
+    values = {
+        key: kinds[key].fromisoformat(value) if kinds.get(key) in (date, datetime) else value
+        for key, value in parameters.items()
+    }
+    _deliver(function(inputs.spark, inputs.folder, **values), save_to)
 
 
 def list_queries() -> None:
@@ -157,7 +177,7 @@ def _deliver(rows: DataFrame, save_to: str | None) -> None:
 COMMANDS = (
     *(screen, load_day, load_documents, roll_up_week, publish_week, export_weeks),
     *(build_all, backfill, resume, repair, ingest_lines, check_quality, compact_weeks),
-    *(stream, sql, query, list_queries),
+    *(stream, train, sql, query, list_queries),
 )
 
 
@@ -168,6 +188,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
     positional = {
         "job": {"choices": STREAMS},
         "kind": {"choices": KINDS},
+        "model": {"choices": ("pump-odds", "forecast", "rhythms")},
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "see list-queries"},
         "path": {"help": "JSON Lines file or folder"},
         "text": {"help": "SQL text, with parameters written as :name"},
@@ -188,7 +209,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
             "const": SLOT / timedelta(minutes=1),
             "help": "keep running at this interval; without a value, every 10 minutes",
         },
-        "parameters": {"type": json.loads, "metavar": "JSON", "help": "values by parameter name"},
+        "parameters": {"type": json.loads, "default": {}, "metavar": "JSON", "help": "by name"},
         "first_only": {"action": "store_true", "help": "return only the first row"},
         "save_to": {"metavar": "FOLDER", "help": "write all rows here instead of showing a few"},
     }
@@ -199,6 +220,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function in `COMMANDS`, with one argument per parameter."""
     parser = argparse.ArgumentParser(prog="crosswake", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
@@ -213,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(
     argv: Sequence[str] | None = None, session: Callable[[], SparkSession] = build_session
 ) -> None:
+    """Run one command. Spark is started only if the command reads or writes tables."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crosswake").setLevel(logging.INFO)

@@ -8,10 +8,12 @@ from crosswake.functions.clock import as_column, duration
 
 
 def date_of(time: Column | str) -> Column:
+    """The local calendar day; the time is never shifted."""
     return as_column(time).cast("date")
 
 
 def month_of(time: Column | str) -> Column:
+    """January is 1."""
     return F.month(date_of(time))
 
 

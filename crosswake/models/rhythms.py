@@ -14,6 +14,10 @@ PROFILES_PER_TASK = 100_000
 MIN_TASKS = 4
 SEEDS = range(10)
 
+CLUSTERS = Table(
+    "coin_rhythm_clusters",
+    {"coin_code": "string", "signal_count": "bigint", "peak_hour": "int", "cluster": "int"},
+)
 CENTRES = Table(
     "coin_rhythm_centres", {"cluster": "int", "coin_count": "bigint", "centre": "array<double>"}
 )

@@ -23,11 +23,12 @@ _TRADE = ("tick_time", "tick_id", "price")
 
 
 def is_valid_tick() -> Column:
+    """A trade counts only with a time, a positive price and a positive volume."""
     return F.col("tick_time").isNotNull() & (F.col("price") > 0) & (F.col("volume") > 0)
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Deliveries with a time, a positive price and a positive volume, redeliveries included."""
+    """The deliveries of trades that count, redeliveries included."""
     return ticks.where(is_valid_tick()).select(*TRADE_TICKS.columns)
 
 
@@ -57,7 +58,11 @@ def bar_parts(
 
 
 def _crowded_periods(deliveries: DataFrame, crowded_above: int) -> list[int]:
-    """The crowded periods; few by their definition. A short input is averaged as a longer one."""
+    """The numbers of the crowded periods. By their definition at most one in twenty can be.
+
+    The mean is taken over at least 400 periods, or the flood itself would set the mean of a short
+    input and go unnoticed.
+    """
     counts = deliveries.groupBy("period").count()
     periods = F.greatest(F.count("*"), F.lit(CROWDED_FACTOR**2))
     mean = counts.agg(F.sum("count") / periods).scalar()

@@ -29,6 +29,7 @@ def published_names(records: DataFrame) -> DataFrame:
 
 
 def headers(records: DataFrame) -> DataFrame:
+    """One row per weekly record: its id, label and coin."""
     return published_names(records).select(*DETAIL_KEY, "std_dt", *PUBLISHED_COIN)
 
 
@@ -38,10 +39,12 @@ def _each(element: str) -> Column:
 
 
 def time_details(records: DataFrame) -> DataFrame:
+    """One row per signal time of each record, with the label that it is stored under."""
     return published_names(records).select(*DETAIL_KEY, _each("signal_time"), "std_dt")
 
 
 def day_details(records: DataFrame) -> DataFrame:
+    """One row per weekday of each record, with the label that it is stored under."""
     return published_names(records).select(*DETAIL_KEY, _each("signal_day"), "std_dt")
 
 

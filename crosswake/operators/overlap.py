@@ -75,9 +75,12 @@ def overlapping_pairs(
     ]
     at_most = reduce(add, common_bits) + F.least("unseen_a", "unseen_b")
     enough = needed(F.col("size_a"), F.col("size_b"))
-    meetings = _meet(_prefixes(sets_a), _prefixes(sets_b), tile_sets).where(at_most >= enough)
+    eligible = F.least("size_a", "size_b") >= enough
     if right is None:
-        meetings = meetings.where(F.col("id_a") < F.col("id_b"))
+        eligible = (F.col("id_a") < F.col("id_b")) & eligible
+    meetings = _meet(_prefixes(sets_a), _prefixes(sets_b), tile_sets).where(
+        eligible & (at_most >= enough)
+    )
 
     # Whatever a pair shares beyond its meetings lies in the elements that one side held back.
     to_meet = enough - F.greatest("held_back_a", "held_back_b")

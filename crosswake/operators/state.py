@@ -33,6 +33,8 @@ LATEST_TIMES = {GOLDEN: "golden_cross_time", DEAD: "dead_cross_time", PUMPING: "
 
 
 class Mode(StrEnum):
+    """Which of the two sets of rules applies."""
+
     LITERAL = "literal"
     CORRECTED = "corrected"
 
@@ -51,20 +53,24 @@ def _is_later(time: str, other: str, mode: Mode) -> Column:
 
 
 def is_not_yet_golden(mode: Mode) -> Column:
+    """Whether a coin belongs in the dead-cross snapshot."""
     return _is_later("dead_cross_time", "golden_cross_time", mode)
 
 
 def is_yet_golden(mode: Mode) -> Column:
+    """Whether a coin belongs in the golden snapshot. The literal rules pick the dead side again."""
     if Mode(mode) is Mode.LITERAL:
         return is_not_yet_golden(mode)
     return _is_later("golden_cross_time", "dead_cross_time", mode)
 
 
 def has_pumped() -> Column:
+    """Whether a coin's latest pump came after its golden cross."""
     return F.col("pumping_time") > F.col("golden_cross_time")
 
 
 def awaits_pump(mode: Mode) -> Column:
+    """Whether a coin has not pumped since its golden cross."""
     return _is_later("golden_cross_time", "pumping_time", mode)
 
 
@@ -84,6 +90,7 @@ def golden_as_of(snapshot: DataFrame, day: date) -> DataFrame:
 
 
 def earliest_golden(golden: DataFrame) -> DataFrame:
+    """One row with the oldest cross in the golden snapshot."""
     return golden.agg(F.min("golden_cross_time").alias("earliest_golden_time"))
 
 
@@ -115,20 +122,24 @@ def with_snapshot_names(latest: DataFrame, mode: Mode) -> DataFrame:
 
 
 def not_yet_golden_cross(crosses: DataFrame, mode: Mode) -> DataFrame:
+    """From each coin's latest crosses, the rows of the dead-cross snapshot."""
     return crosses.where(is_not_yet_golden(mode)).select(*COIN, "dead_cross_time")
 
 
 def yet_golden_cross(crosses: DataFrame, mode: Mode) -> DataFrame:
+    """From each coin's latest crosses, the rows of the golden snapshot."""
     return crosses.where(is_yet_golden(mode)).select(*COIN, "golden_cross_time")
 
 
 def pumping_not_yet(golden_with_pump: DataFrame, mode: Mode) -> DataFrame:
+    """From `with_latest_pump`, the coins that are still waiting."""
     return golden_with_pump.where(awaits_pump(mode)).select(
         *COIN, "golden_cross_time", F.col("pumping_time").alias("last_pumping_time")
     )
 
 
 def pumping_yet(golden_with_pump: DataFrame) -> DataFrame:
+    """From `with_latest_pump`, the coins that have pumped."""
     return golden_with_pump.where(has_pumped()).select(*COIN, "golden_cross_time", "pumping_time")
 
 

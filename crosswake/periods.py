@@ -96,10 +96,12 @@ def label_of_interval(interval_start: datetime) -> date:
 
 
 def monday_of(day: date) -> date:
+    """The Monday that starts a day's week."""
     return day - timedelta(days=day.weekday())
 
 
 def label_of_day(day: date) -> date:
+    """The label of a day's week."""
     return monday_of(day) + WEEK
 
 

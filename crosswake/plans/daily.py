@@ -57,6 +57,7 @@ def stored_signals(warehouse: Warehouse, *signal_types: str, days: Days = ALL_DA
 def refresh_snapshots(
     warehouse: Warehouse, day: date, loaded_at: datetime, mode: Mode = Mode.LITERAL
 ) -> None:
+    """Replace all four snapshots with the state at the end of `day`."""
     refresh_cross_snapshots(warehouse, day, loaded_at, mode)
     refresh_pump_snapshots(warehouse, day, loaded_at, mode)
 
@@ -92,6 +93,7 @@ def cross_snapshots(crosses: DataFrame, mode: Mode) -> dict[Table, DataFrame]:
 
 
 def pump_snapshots(golden_with_pump: DataFrame, mode: Mode) -> dict[Table, DataFrame]:
+    """The contents of the two pump snapshots."""
     return {
         tables.PUMPING_NOT_YET: state.pumping_not_yet(golden_with_pump, mode),
         tables.PUMPING_YET: state.pumping_yet(golden_with_pump),

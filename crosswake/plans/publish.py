@@ -121,4 +121,5 @@ def write_listing(time_mart: DataFrame, warehouse: Warehouse) -> None:
 
 
 def read_listing(warehouse: Warehouse) -> DataFrame:
+    """The exported listing in its order, which a parallel scan alone would not keep."""
     return warehouse.read(LISTING).orderBy("signal_type", "row_rank")

@@ -19,4 +19,5 @@ def store_coin_sketches(signals: DataFrame, warehouse: Warehouse) -> None:
 
 
 def stored_active_coins(warehouse: Warehouse, trailing_days: int = 7) -> DataFrame:
+    """Distinct coins per day and over the trailing days, without reading any signal."""
     return active_coins(warehouse.read(COIN_SKETCHES), trailing_days)

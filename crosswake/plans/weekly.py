@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import KINDS, TYPE_NAMES, SignalType, types_by
+from crosswake.domain import KINDS, SIGNAL_TYPES, TYPE_NAMES, SignalType, types_by
 from crosswake.operators import weekly
 from crosswake.operators.frames import join_null_safe, stack
 from crosswake.operators.signals import is_type
@@ -29,11 +30,10 @@ from crosswake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-COMPACTED_RECORDS = Table(
-    "week_records_compacted",
-    {**tables.WEEK_RECORDS.columns, "copies": "bigint"},
-    BY_DAY,
-)
+_COPIES = {"copies": "bigint"}
+
+# Compacted records that name none of the four weekly tables.
+STRAY_RECORDS = Table("week_stray_records", tables.WEEK_RECORDS.columns, BY_DAY, _COPIES)
 REPLACED_IDS = Table(
     "week_replaced_ids",
     {"week_table": "string", "std_dt": "date", "doc_id": "string", "replaced_by": "string"},
@@ -94,10 +94,10 @@ def stored_records(
 
 
 def compact_records(records: DataFrame, warehouse: Warehouse) -> None:
-    """Store the newest record of each coin and week, and which ids it replaces.
+    """Replace the labels of `records` in the weekly tables with each coin's newest record.
 
-    `records` may be the compacted table itself. The replaced ids are written first, so that no
-    stop can leave a dropped id unrecorded.
+    `records` may be those tables themselves. `REPLACED_IDS` says which id stands for each dropped
+    one; it is written first, so that no stop can leave a dropped id unrecorded.
     """
     kept = materialize(weekly.newest_records(records))
     survivors = kept.where("copies > 1").select(
@@ -109,4 +109,19 @@ def compact_records(records: DataFrame, warehouse: Warehouse) -> None:
         .join(warehouse.read(REPLACED_IDS), ["doc_id", "replaced_by"], "anti")
     )
     warehouse.append(REPLACED_IDS, replaced.select(*REPLACED_IDS.columns))
-    warehouse.replace_partitions(COMPACTED_RECORDS, kept)
+
+    table_name = F.col("week_table")
+    contents = {
+        table: kept.where(table_name == table.name).drop("week_table")
+        for table in map(tables.weekly, SIGNAL_TYPES)
+    }
+    contents[STRAY_RECORDS] = kept.where(~table_name.isin([table.name for table in contents]))
+    writes = [partial(warehouse.replace_partitions, *pair) for pair in contents.items()]
+    run_together(warehouse.spark, writes)
+
+
+def compacted_records(warehouse: Warehouse) -> DataFrame:
+    """All that `compact_records` kept, each record with the number of copies it was chosen from."""
+    counted = [replace(tables.weekly(entry), optional=_COPIES) for entry in SIGNAL_TYPES]
+    known = stack({table.name: warehouse.read(table) for table in counted}, "week_table")
+    return known.unionByName(warehouse.read(STRAY_RECORDS))

@@ -11,10 +11,12 @@ LOADED_AT = "TIMESTAMP '2024-01-29 00:15:00' AS created_time"
 
 
 def same_coin(a: str, b: str) -> str:
+    """A join condition in which null parts match."""
     return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in COIN.split(", "))
 
 
 def calendar(own_month: str = "NULL") -> str:
+    """The five calendar fields."""
     return f"""created_time::DATE AS std_dt,
        coalesce({own_month}, month(created_time))::INT AS std_mon,
        strftime(created_time, '%w')::INT AS std_day,
@@ -23,6 +25,7 @@ def calendar(own_month: str = "NULL") -> str:
 
 
 def hashed_id(columns: str) -> str:
+    """The generated id of comma-separated columns that hold no control characters."""
     parts = ", ".join(f"coalesce({c}::VARCHAR, chr(27) || '0')" for c in columns.split(", "))
     return f"left(sha256(concat_ws(chr(31), {parts})), 24)"
 
@@ -134,5 +137,6 @@ SCREENED = f"""(
 
 
 def days(first: str, last: str) -> str:
+    """A table with each day of a range."""
     series = f"generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)"
     return f"(SELECT unnest({series})::DATE AS std_dt)"

@@ -146,7 +146,7 @@ def compact_week_records(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored record of each coin and week, with the number of copies it replaces."""
     warehouse = Warehouse.temporary(spark, "compact")
     weekly.compact_records(Inputs(spark, folder).read(tables.WEEK_RECORDS), warehouse)
-    return warehouse.read(weekly.COMPACTED_RECORDS)
+    return weekly.compacted_records(warehouse)
 
 
 COMPACT_WEEK_RECORDS_SQL = f"""

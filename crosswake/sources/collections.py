@@ -19,12 +19,14 @@ _COLUMN_OF_FIELD = {"_id": "doc_id", "type": "cross_type"}
 _FIELD_OF_COLUMN = {column: name for name, column in _COLUMN_OF_FIELD.items()}
 
 
-def column_name(field_name: str) -> str:
-    snake_case = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_name).lower()
-    return _COLUMN_OF_FIELD.get(field_name, snake_case)
+def column_name(field: str) -> str:
+    """The column that a document field becomes."""
+    snake_case = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field).lower()
+    return _COLUMN_OF_FIELD.get(field, snake_case)
 
 
 def field_name(column: str) -> str:
+    """The document field that a column becomes."""
     camel_case = re.sub(r"(?<=[a-z0-9])_([a-z])", lambda match: match[1].upper(), column)
     return _FIELD_OF_COLUMN.get(column, camel_case)
 

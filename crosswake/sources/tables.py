@@ -54,11 +54,13 @@ def _signal_columns(kind: str) -> dict[str, str]:
 
 
 def raw(kind: str) -> Table:
+    """A feed's signals as they were recorded."""
     columns = {"doc_id": "string", **_signal_columns(kind), "received_time": TIME}
     return Table(f"raw_{kind}", columns, (RAW_DAY,))
 
 
 def daily(kind: str) -> Table:
+    """A feed's signals by day, behind five calendar fields."""
     columns = {
         "std_dt": "date",
         "std_mon": "int",
@@ -95,10 +97,12 @@ _DAY_DETAIL_COLUMNS = {"id": "string", "signal_day": "int"}
 
 
 def weekly(entry: SignalType) -> Table:
+    """One nested record per coin and week. `std_dt` is the label, `created_time` the load time."""
     return Table(entry.week_table, _RECORD_COLUMNS, BY_DAY)
 
 
 def header(entry: SignalType) -> Table:
+    """One row per weekly record."""
     return Table(f"{entry.table_header}_INFO", _HEADER_COLUMNS, BY_DAY)
 
 
@@ -109,6 +113,7 @@ def time_detail(entry: SignalType) -> Table:
 
 
 def day_detail(entry: SignalType) -> Table:
+    """One row per signal, with its weekday."""
     columns = {**_DAY_DETAIL_COLUMNS, "std_dt": "date"}
     return Table(f"{entry.table_header}_DAY_DTL", columns, BY_DAY)
 

@@ -46,6 +46,7 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def ledger(name: str, columns: Mapping[str, str]) -> Table:
+    """Declare a ledger: `columns`, stored by day and by the batch that brought them."""
     return Table(name, {**columns, "std_dt": "date", "batch_id": "bigint"}, ("std_dt", "batch_id"))
 
 

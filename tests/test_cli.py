@@ -1,10 +1,12 @@
 """The command line, used the way a scheduler would."""
 
 import shlex
+from datetime import date
 
 import pytest
 
 from crosswake import cli
+from crosswake.models import forecast, pump_odds, rhythms
 from crosswake.queries.catalog import named_queries
 from crosswake.sources import tables
 from crosswake.sources.database import Database
@@ -46,6 +48,27 @@ def test_streams_and_named_queries_run_by_name(run, warehouse, awkward_folder, c
     assert "missed_runs" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_another_day(spark, run, awkward_folder, tmp_path):
+    day = """--parameters '{"day": "2024-01-15"}'"""
+    run(f"query filter_time_range --inputs {awkward_folder} {day} --save-to {tmp_path}/day")
+    days = spark.read.parquet(f"{tmp_path}/day").select("std_dt").distinct()
+    assert_same_rows(days, [(date(2024, 1, 15),)])
+
+
+@pytest.mark.parametrize(
+    ("model", "results"),
+    [
+        ("pump-odds", pump_odds.SCORES),
+        ("forecast", forecast.FORECASTS),
+        ("rhythms", rhythms.CLUSTERS),
+    ],
+)
+def test_training_stores_its_results(run, warehouse, awkward_folder, model, results):
+    folders = f"--inputs {awkward_folder} --warehouse {warehouse.root}"
+    run(f"train {model} {folders} --last-day 2024-01-21")
+    assert not warehouse.read(results).isEmpty()
+
+
 def test_every_named_query_is_listed_with_a_one_line_purpose(run, capsys):
     run("list-queries")
     lines = capsys.readouterr().out.splitlines()

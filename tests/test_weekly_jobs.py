@@ -165,19 +165,19 @@ def test_compacting_records_every_dropped_id_and_drops_nothing_the_second_time(
     awkward_inputs, warehouse
 ):
     records = awkward_inputs.read(tables.WEEK_RECORDS)
-    both = (weekly.COMPACTED_RECORDS, weekly.REPLACED_IDS)
-    weekly.compact_records(records, warehouse)
-    kept, replaced = map(warehouse.read, both)
-    accounted_for = kept.select("doc_id").union(replaced.select("doc_id"))
-    assert_same_rows(accounted_for, records.select("doc_id"))
-    assert replaced.select("replaced_by").subtract(kept.select("doc_id")).isEmpty()
-
-    kept_rows, replaced_rows = kept.drop("copies").collect(), replaced.collect()
-    for again in (lambda: records, lambda: warehouse.read(weekly.COMPACTED_RECORDS)):
-        weekly.compact_records(again(), warehouse)
-        kept, replaced = map(warehouse.read, both)
-        assert_same_rows(kept.drop("copies"), kept_rows)
-        assert_same_rows(replaced, replaced_rows)
+
+    def compact(rows):
+        weekly.compact_records(rows, warehouse)
+        kept = weekly.compacted_records(warehouse).drop("copies")
+        return kept.collect(), warehouse.read(weekly.REPLACED_IDS).collect()
+
+    kept, replaced = compact(records)
+    assert_same_rows([(row.doc_id,) for row in kept + replaced], records.select("doc_id"))
+    assert {row.replaced_by for row in replaced} <= {row.doc_id for row in kept}
+
+    for kept_again, replaced_again in (compact(records), compact(weekly.stored_records(warehouse))):
+        assert_same_rows(kept_again, kept)
+        assert_same_rows(replaced_again, replaced)
 
 
 def test_sql_sees_the_published_tables_and_binds_its_parameters(spark, built):
