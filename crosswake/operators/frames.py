@@ -27,12 +27,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` over all partitions, ahead of work that far outweighs the rows' size.
 
     Spark sizes tasks by bytes and would otherwise merge such rows into very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:

@@ -13,8 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswake.functions.clock import HOUR, duration, period_number
-from crosswake.operators.frames import join_null_safe, union_all
+from crosswake.functions.clock import WEEK, duration, period_number
+from crosswake.operators.frames import join_null_safe, shuffle_partitions, union_all
 from crosswake.sources.scratch import materialize
 
 
@@ -46,13 +46,22 @@ class Look:
         return (F.sum(value) if self.total else F.last(value, ignorenulls=True)).over(passed)
 
 
+def _segment_length(rows: DataFrame) -> timedelta:
+    """Short enough for one week of a single key to fill every partition, down to one minute.
+
+    Shorter segments than the session needs would only add summaries.
+    """
+    minute = timedelta(minutes=1)
+    return minute * max(WEEK // minute // shuffle_partitions(rows), 1)
+
+
 def along_time(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     looks: Mapping[str, Look],
     wanted: str | None = None,
-    segment: timedelta = HOUR,
+    segment: timedelta | None = None,
 ) -> DataFrame:
     """Add one column per entry of `looks`.
 
@@ -60,7 +69,7 @@ def along_time(
     If `wanted` names a boolean column, only the rows where it is true are returned.
     """
     time = order[0]
-    rows = rows.withColumn("_segment", period_number(time, segment))
+    rows = rows.withColumn("_segment", period_number(time, segment or _segment_length(rows)))
     position = F.struct(*order) if len(order) > 1 else F.col(time)
     is_wanted = F.col(wanted) if wanted else F.col(time).isNotNull()
 
@@ -76,7 +85,7 @@ def along_time(
     )
     # A carried-in row has no time, so it comes first in its segment in both directions.
     own = rows.withColumns({name: F.col(look.column) for name, look in looks.items()})
-    inside = [*keys, "_segment"]
+    inside = ["_segment", *keys]
     return (
         union_all([own, carried_in])
         .withColumns({name: look.over(name, inside, order) for name, look in looks.items()})
@@ -162,7 +171,7 @@ def trailing_events(
         .agg(*(F.count_if(F.col("_mark") == m).alias(m) for m in ("enters", "leaves", "asks")))
         .withColumn("_period", period_number(time, span))
     )
-    period = Window.partitionBy(*keys, "_period")
+    period = Window.partitionBy("_period", *keys)
     head = period.orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
     tail = period.orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entered = F.when(F.col("enters") > 0, at)

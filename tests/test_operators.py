@@ -44,6 +44,14 @@ def probes(spark):
     return rows, frame(spark, rows, "key string, t timestamp_ntz")
 
 
+@pytest.fixture
+def hourly_segments(spark):
+    """With one partition per hour of the week, the events cross many segment borders."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "168"}):
+        yield
+
+
+@pytest.mark.usefixtures("hourly_segments")
 @pytest.mark.parametrize(("ahead", "inclusive"), list(product([False, True], repeat=2)))
 def test_as_of_finds_the_nearest_value(events, probes, ahead, inclusive):
     def nearest(key, time):
@@ -59,6 +67,7 @@ def test_as_of_finds_the_nearest_value(events, probes, ahead, inclusive):
     assert_same_rows(result, [(*probe, nearest(*probe)) for probe in probes[0]])
 
 
+@pytest.mark.usefixtures("hourly_segments")
 def test_totals_as_of_sum_everything_so_far(events, probes):
     result = timeline.totals_as_of(probes[1], events[1], ["key"], "t", {"sum": F.sum("value")})
     assert_same_rows(
@@ -79,6 +88,7 @@ def test_trailing_events_include_the_start_of_the_span_but_not_its_end(events, p
     assert_same_rows(timeline.trailing_events(probes[1], events[1], ["key"], "t", HOUR), expected)
 
 
+@pytest.mark.usefixtures("hourly_segments")
 def test_runs_span_segments_and_sum_their_weights(events):
     expected = []
     for key in {key for key, _, _ in events[0]}:
