@@ -17,7 +17,7 @@ WEEK = timedelta(weeks=1)
 
 # Periods are counted from a Monday midnight that precedes all data, so numbers are never
 # negative and seven-day periods start on Mondays.
-_ORIGIN = date(1, 1, 1)
+ORIGIN = date(1, 1, 1)
 _UNIX_EPOCH = date(1970, 1, 1)
 
 
@@ -40,13 +40,13 @@ def period_number(time: Column | str, length: timedelta = SLOT) -> Column:
     seconds, fraction = divmod(length, timedelta(seconds=1))
     if seconds < 1 or fraction:
         raise ValueError(f"a period must be a positive whole number of seconds, not {length}")
-    elapsed = (as_column(time) - moment(_ORIGIN)).cast("long")
+    elapsed = (as_column(time) - moment(ORIGIN)).cast("long")
     return F.call_function("div", elapsed, F.lit(seconds))
 
 
 def period_start(number: Column | str, length: timedelta = SLOT) -> Column:
     """The time at which a numbered clock period starts."""
-    return moment(_ORIGIN) + duration(length) * as_column(number)
+    return moment(ORIGIN) + duration(length) * as_column(number)
 
 
 def floor_time(time: Column | str, length: timedelta = SLOT) -> Column:
@@ -60,11 +60,14 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return (seconds * 1_000_000).cast("long")
 
 
-def as_utc_instant(time: Column | str) -> Column:
-    """The instant at which a UTC clock shows `time`. Watermarks accept only instants."""
-    return F.timestamp_micros(micros_between(moment(_UNIX_EPOCH), time))
+def as_instant(time: Column | str, zero: date = _UNIX_EPOCH) -> Column:
+    """The instant that lies as far after the Unix epoch as `time` lies after `zero`.
 
+    By default that is when a UTC clock shows `time`. Watermarks accept only instants.
+    """
+    return F.timestamp_micros(micros_between(moment(zero), time))
 
-def from_utc_instant(instant: Column | str) -> Column:
-    """What a UTC clock shows at `instant`; the inverse of `as_utc_instant`."""
-    return moment(_UNIX_EPOCH) + duration(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+def from_instant(instant: Column | str, zero: date = _UNIX_EPOCH) -> Column:
+    """The inverse of `as_instant`."""
+    return moment(zero) + duration(timedelta(microseconds=1)) * F.unix_micros(instant)

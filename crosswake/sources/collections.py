@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
-from crosswake.functions.clock import from_utc_instant
+from crosswake.functions.clock import from_instant
 from crosswake.sources import tables
 from crosswake.sources.inputs import check_schema
 
@@ -64,7 +64,7 @@ def _plain_value(rows: DataFrame, name: str) -> Column:
     value, kind = F.col(name), rows.schema[name].dataType
     if isinstance(kind, StructType) and len(kind) == 1:
         value, kind = value[kind[0].name], kind[0].dataType
-    return from_utc_instant(value) if isinstance(kind, TimestampType) else value
+    return from_instant(value) if isinstance(kind, TimestampType) else value
 
 
 def as_documents(rows: DataFrame) -> DataFrame:

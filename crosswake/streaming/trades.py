@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosswake.domain import COIN
 from crosswake.functions.calendar import date_of
-from crosswake.functions.clock import as_utc_instant, from_utc_instant
+from crosswake.functions.clock import ORIGIN, as_instant, from_instant
 from crosswake.operators import bars
 from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
 from crosswake.operators.frames import union_all
@@ -78,10 +78,14 @@ def closed_bars(ticks: DataFrame, length: timedelta, lateness: timedelta) -> Dat
 
     Redeliveries are recognised per bar and not per trade time, so a trade is refused only when
     its whole bar has closed, and the state holds nothing but the open bars.
+
+    Event time is counted from the same origin as batch periods, so bars of any length line up
+    with those and no trade lies behind Spark's initial watermark. Progress reports therefore
+    show the watermark 1,969 years ahead.
     """
     return (
         bars.valid_ticks(ticks)
-        .withColumn("instant", as_utc_instant("tick_time"))
+        .withColumn("instant", as_instant("tick_time", ORIGIN))
         .withWatermark("instant", f"{lateness.total_seconds():.0f} seconds")
         .select(F.window("instant", f"{length.total_seconds():.0f} seconds"), *TRADE_TICKS.columns)
         .dropDuplicates(["window", "tick_id"])
@@ -90,7 +94,8 @@ def closed_bars(ticks: DataFrame, length: timedelta, lateness: timedelta) -> Dat
             F.max_by("price", F.struct("tick_time", "tick_id")).alias("close_price"),
             F.sum("volume").alias("volume"),
         )
-        .select(*COIN, from_utc_instant("window.start").alias("bar_time"), "close_price", "volume")
+        .withColumn("bar_time", from_instant("window.start", ORIGIN))
+        .drop("window")
     )
 
 

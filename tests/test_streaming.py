@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -11,6 +11,8 @@ import pytest
 
 from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUMPING
 from crosswake.functions.keys import translate_type
+from crosswake.operators.bars import price_bars
+from crosswake.operators.detectors import Rules, all_signals
 from crosswake.operators.state import Mode
 from crosswake.operators.weekly import LISTS
 from crosswake.periods import ALL_DAYS
@@ -197,6 +199,20 @@ def test_trades_of_one_instant_all_count_when_batches_split_them(landing, wareho
     assert_same_rows(found, [(PUMPING, at("02-01 00:20"), 105)])
 
 
+def test_live_bars_of_any_length_and_age_line_up_with_batch_bars(landing, warehouse):
+    rules = Rules(bar_length=timedelta(minutes=7))
+    times = [datetime(1969, 12, 31, 23, 30) + timedelta(minutes=5 * n) for n in range(12)]
+    rising = [(n, "A", "A", "A", time, 2**n, 1) for n, time in enumerate(times)]
+    landing.land({"trade_ticks": [*rising, (99, "B", "B", "B", at("02-01"), 1, 1)]})
+    ticks = landing.inputs.stream(tables.TRADE_TICKS)
+    trades.screen_live(ticks, warehouse, rules=rules).awaitTermination()
+    in_batch = all_signals(price_bars(landing.inputs.ticks(), rules.bar_length), rules)
+    columns = ("created_time", "close_price")
+    live = warehouse.read(trades.LIVE_SIGNALS)
+    assert_same_rows(live.select(*columns), in_batch.select(*columns))
+    assert live.count() > 5
+
+
 def test_a_cross_that_lands_after_its_pump_still_alerts(landing, warehouse, awkward_folder):
     def run():
         signals = landing.inputs.signal_stream(GOLDEN, PUMPING)

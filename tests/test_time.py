@@ -50,7 +50,7 @@ def test_clock_arithmetic_ignores_the_session_zone(spark):
         clock.floor_time("t"),
         clock.floor_time("t", clock.WEEK).cast("date"),
         clock.micros_between(clock.moment(base), "t"),
-        clock.from_utc_instant(clock.as_utc_instant("t")),
+        clock.from_instant(clock.as_instant("t")),
     )
     assert_same_rows(
         result,
