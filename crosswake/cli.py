@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswake.domain import DEAD, GOLDEN, KINDS, PUMPING, SLOT
 from crosswake.models import forecast, pump_odds, rhythms
 from crosswake.operators.state import Mode
-from crosswake.periods import Days
+from crosswake.periods import Days, complete_labels
 from crosswake.plans import adhoc, daily, export, ingest, publish, rebuild, recovery, weekly
 from crosswake.plans.screener import run_screener
 from crosswake.queries.catalog import named_queries
@@ -60,6 +60,11 @@ def publish_week(warehouse: Warehouse, interval_start: datetime, catch_up: bool)
     publish.run_publish(weekly.stored_records(warehouse), warehouse, interval_start, catch_up)
 
 
+def publish_from_days(warehouse: Warehouse, first_day: date | None, last_day: date) -> None:
+    """Publish a range's complete weeks from the daily tables, if they are too dense to roll up."""
+    publish.publish_from_days(warehouse, complete_labels(first_day, last_day))
+
+
 def export_weeks(warehouse: Warehouse, first_day: date | None, last_day: date) -> None:
     """Copy the headers, details and marts of a range of labels to the session's database."""
     database, labels = Database.of_session(warehouse.spark), Days(first_day, last_day)
@@ -175,9 +180,25 @@ def _deliver(rows: DataFrame, save_to: str | None) -> None:
 
 
 COMMANDS = (
-    *(screen, load_day, load_documents, roll_up_week, publish_week, export_weeks),
-    *(build_all, backfill, resume, repair, ingest_lines, check_quality, compact_weeks),
-    *(stream, train, sql, query, list_queries),
+    screen,
+    load_day,
+    load_documents,
+    roll_up_week,
+    publish_week,
+    publish_from_days,
+    export_weeks,
+    build_all,
+    backfill,
+    resume,
+    repair,
+    ingest_lines,
+    check_quality,
+    compact_weeks,
+    stream,
+    train,
+    sql,
+    query,
+    list_queries,
 )
 
 

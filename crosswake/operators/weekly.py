@@ -52,18 +52,27 @@ def _sorted_lists(groups: GroupedData) -> DataFrame:
     return groups.agg(times).withColumn("signal_day_list", weekdays)
 
 
-def weekly_records(labelled: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Labelled signals as stacked weekly records, ready to store."""
-    return signal_lists(labelled).select(
+def _as_records(lists: DataFrame) -> DataFrame:
+    return lists.select(
         translate_type("signal_type", "week_table"),
         stable_id("signal_type", "std_dt", *COIN).alias("doc_id"),
         "std_dt",
         *COIN,
         *LISTS,
-        moment(loaded_at).alias("created_time"),
     )
 
 
+def weekly_records(labelled: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Labelled signals as stacked weekly records, ready to store."""
+    return _as_records(signal_lists(labelled)).withColumn("created_time", moment(loaded_at))
+
+
+def record_pieces(labelled: DataFrame) -> DataFrame:
+    """The same records in pieces of one signal each, which share their record's id."""
+    lists = F.array("created_time"), F.array(weekday_of("created_time"))
+    return _as_records(labelled.where(coin_is_complete()).withColumns(dict(zip(LISTS, lists))))
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """The most recently stored record of each table, label and coin, and its number of copies.
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from crosswake.domain import SIGNAL_TYPES, TABLE_HEADERS, SignalType, types_by
 from crosswake.operators import marts
 from crosswake.operators.frames import stack
-from crosswake.periods import ALL_DAYS, Days, label_of_interval
+from crosswake.operators.weekly import LISTS, in_weeks, record_pieces
+from crosswake.periods import ALL_DAYS, Days, days_of_weeks, label_of_interval
+from crosswake.plans.daily import stored_signals
 from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.tables import PUBLISHED_COIN_COLUMNS, TIME, Table
@@ -69,6 +71,22 @@ def run_publish(
 def publish(records: DataFrame, warehouse: Warehouse, labels: Days = ALL_DAYS) -> None:
     """Replace the labels in the twelve tables, then in both marts from what was stored."""
     publish_tables(records, warehouse, FAMILIES, labels)
+    _build_marts(warehouse, labels)
+
+
+def publish_from_days(warehouse: Warehouse, labels: Days = ALL_DAYS) -> None:
+    """Publish the same fourteen tables straight from the daily ones, without weekly records.
+
+    This is for feeds so dense that a coin's week does not fit into one row. A record's id follows
+    from its type, label and coin, so each signal can be published by itself.
+    """
+    pieces = record_pieces(in_weeks(stored_signals(warehouse, days=days_of_weeks(labels)), labels))
+    publish_tables(pieces.drop(*LISTS).distinct(), warehouse, [HEADERS], labels)
+    publish_tables(pieces, warehouse, [TIME_DETAILS, DAY_DETAILS], labels)
+    _build_marts(warehouse, labels)
+
+
+def _build_marts(warehouse: Warehouse, labels: Days) -> None:
     headers = stored(warehouse, HEADERS, labels)
 
     def build(mart: Mart) -> None:

@@ -30,10 +30,8 @@ SUNDAY, LABEL = date(2023, 2, 5), date(2023, 2, 6)
 INTERVAL = datetime(2023, 1, 29, 15, 5)
 LOADED_TABLES = [*map(tables.daily, KINDS), *map(tables.weekly, SIGNAL_TYPES)]
 MARTS = [tables.TIME_MART, tables.DAY_MART]
-ALL_TABLES = [
-    *(*LOADED_TABLES, *tables.SNAPSHOTS, *MARTS),
-    *(family.table(entry) for family in publish.FAMILIES for entry in SIGNAL_TYPES),
-]
+PUBLISHED_TABLES = [*MARTS, *(f.table(entry) for f in publish.FAMILIES for entry in SIGNAL_TYPES)]
+ALL_TABLES = [*LOADED_TABLES, *tables.SNAPSHOTS, *PUBLISHED_TABLES]
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +134,12 @@ def test_publishing_one_label_is_not_blocked_by_a_type_without_records(built, wa
         assert warehouse.read(mart).count() == 17
 
 
+def test_publishing_without_weekly_records_gives_the_same_tables(inputs, built, warehouse):
+    daily.load_days(inputs.raw(), warehouse, ALL_DAYS)
+    publish.publish_from_days(warehouse, Days.through(LABEL))
+    assert contents(warehouse, *PUBLISHED_TABLES) == contents(built, *PUBLISHED_TABLES)
+
+
 def test_a_mart_rerun_replaces_only_its_label_and_type(built, warehouse):
     headers, details = (publish.stored(built, family) for family in publish.FAMILIES[:2])
     build = partial(publish.build_mart, publish.TIME_MART, headers, details, warehouse)
