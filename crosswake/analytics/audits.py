@@ -112,7 +112,11 @@ def publish_audit(headers: DataFrame, time_details: DataFrame, day_details: Data
 
 
 def outages(raw_rows: DataFrame, min_missed_runs: int = 3) -> DataFrame:
-    """Stretches of slots without any row that lie between two slots with rows."""
+    """Stretches of slots without any row that lie between two slots with rows.
+
+    The market has one timeline. Its slots are cut into four-week segments, so a single task sees
+    no more than thirteen summaries a year.
+    """
     live = (
         raw_rows.where("created_time IS NOT NULL")
         .groupBy(period_number("created_time").alias("slot"))

@@ -144,15 +144,19 @@ def sql(
 
 
 def train(inputs: Inputs, warehouse: Warehouse, model: str, last_day: date) -> None:
-    """Train a model on the signals through a day, and store it with its results."""
+    """Train a model on the signals through a day, store it with its results, and show a report."""
     signals, next_day = inputs.signals(), last_day + timedelta(days=1)
     if model == "pump-odds":
         pump_odds.train_and_score(signals, warehouse, datetime.combine(next_day, time.min))
+        report = pump_odds.QUALITY
     elif model == "forecast":
         forecast.train_and_forecast(signals, warehouse, next_day)
+        report = forecast.ERRORS
     else:
         known = signals.where(Days.through(last_day).has_time(signals.created_time))
         warehouse.replace(rhythms.CLUSTERS, rhythms.cluster_coins(known, warehouse))
+        report = rhythms.CENTRES
+    warehouse.read(report).show()
 
 
 def query(inputs: Inputs, name: str, parameters: dict, save_to: str | None) -> None:

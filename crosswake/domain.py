@@ -18,6 +18,7 @@ VOL = "vol"
 PUMPING = "pumping"
 GOLDEN = "goldencross"
 DEAD = "deadcross"
+CROSS_TYPES = (GOLDEN, DEAD)
 
 # The screener runs once per slot.
 SLOT = timedelta(minutes=10)

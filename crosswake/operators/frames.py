@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns become null."""
@@ -27,6 +29,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join, and mark it for a broadcast if it fits or a merge join if not.
+
+    Left alone, Spark goes by file sizes. Repetitive rows compress so well that it may then
+    broadcast millions of them.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * len(rows.columns)
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

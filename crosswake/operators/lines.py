@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import COIN, DEAD, GOLDEN, KINDS
+from crosswake.domain import COIN, KINDS
 from crosswake.functions.documents import iso_time, json_values, sole_object, without_overridden
+from crosswake.operators.signals import has_known_type
 
 DOCUMENT_COLUMNS = ("doc_id", "signal_code", *COIN, "cross_type", "created_time")
 
@@ -45,13 +46,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for column in DOCUMENT_COLUMNS
     }
     extras = F.map_filter("fields", lambda name, _: ~F.array_contains("_declared", name))
-    known_cross = F.coalesce(F.col("cross_type").isin(GOLDEN, DEAD), F.lit(False))
     fault = (
         F.when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), "bad_kind")
         .when(F.col("fields").isNull(), "bad_json")
         .when(F.col("doc_id").isNull(), "no_id")
         .when(F.col("created_time").isNull(), "bad_time")
-        .when((F.col("kind") == "cross") & ~known_cross, "bad_type")
+        .when(~has_known_type(), "bad_type")
     )
     return (
         with_fields(lines.select("line_id", "kind", "body", "received_time"))

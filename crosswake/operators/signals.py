@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import COIN, DEAD, GOLDEN, TYPE_NAMES, code_column, types_by
+from crosswake.domain import COIN, CROSS_TYPES, TYPE_NAMES, code_column, types_by
 from crosswake.operators.daily import CALENDAR_FIELDS
 from crosswake.operators.frames import stack
 
@@ -29,14 +29,14 @@ def stack_kinds(by_kind: Mapping[str, DataFrame]) -> DataFrame:
 
 def has_known_type() -> Column:
     """False for a stacked cross row that is not exactly a golden or a dead cross."""
-    known_cross = F.col("cross_type").isNotNull() & F.col("cross_type").isin(GOLDEN, DEAD)
+    known_cross = F.col("cross_type").isNotNull() & F.col("cross_type").isin(*CROSS_TYPES)
     return (F.col("kind") != "cross") | known_cross
 
 
 def typed_signals(stacked: DataFrame, signal_types: Sequence[str] = TYPE_NAMES) -> DataFrame:
     """The stacked rows that are signals: those with a time and one of `signal_types`."""
     is_cross = F.col("kind") == "cross"
-    wanted_crosses = [name for name in signal_types if name in (GOLDEN, DEAD)]
+    wanted_crosses = [name for name in signal_types if name in CROSS_TYPES]
     wanted = F.col("kind").isin(*signal_types) | (
         is_cross & F.col("cross_type").isin(wanted_crosses)
     )

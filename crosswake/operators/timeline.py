@@ -111,7 +111,7 @@ def as_of(
     answers = _look_from_probes(probes, events, keys, time, values, ahead=ahead)
     if inclusive:
         answers = answers.withColumns({name: F.coalesce(f"_own_{name}", name) for name in values})
-    return join_null_safe(probes, answers.select(*keys, time, *values), [*keys, time], "left")
+    return _answered(probes, answers.select(*keys, time, *values), [time, *keys])
 
 
 def totals_as_of(
@@ -124,7 +124,12 @@ def totals_as_of(
     """Like `as_of`, but each amount is summed over all events up to and including the probe."""
     answers = _look_from_probes(probes, events, keys, time, amounts, total=True)
     totals = [(F.zeroifnull(name) + F.zeroifnull(f"_own_{name}")).alias(name) for name in amounts]
-    return join_null_safe(probes, answers.select(*keys, time, *totals), [*keys, time], "left")
+    return _answered(probes, answers.select(*keys, time, *totals), [time, *keys])
+
+
+def _answered(probes: DataFrame, answers: DataFrame, instant: Sequence[str]) -> DataFrame:
+    """Answers grow with the probes, so they are never broadcast, whatever Spark estimates."""
+    return join_null_safe(probes, answers.hint("merge"), instant, "left")
 
 
 def _look_from_probes(
@@ -185,7 +190,7 @@ def trailing_events(
         F.coalesce(F.min(leaving).over(tail), F.min(entered).over(head)).alias("first_event"),
         F.coalesce(F.max(entered).over(head), F.max(leaving).over(tail)).alias("last_event"),
     )
-    return join_null_safe(probes, answers.where("asks > 0").drop("asks"), [*keys, time], "left")
+    return _answered(probes, answers.where("asks > 0").drop("asks"), [time, *keys])
 
 
 def runs(

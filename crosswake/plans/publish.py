@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosswake.domain import SIGNAL_TYPES, TABLE_HEADERS, SignalType, types_by
 from crosswake.operators import marts
-from crosswake.operators.frames import stack
+from crosswake.operators.frames import broadcast_if_small, stack
 from crosswake.operators.weekly import LISTS, in_weeks, record_pieces
 from crosswake.periods import ALL_DAYS, Days, days_of_weeks, label_of_interval
 from crosswake.plans.daily import stored_signals
@@ -129,7 +129,7 @@ def build_mart(
     """Replace the given labels and types in one mart, and nothing else in it."""
     wanted = [entry.table_header for entry in types_by("table_header", table_headers)]
     due = headers.where(labels.has_date(F.col("std_dt")) & F.col("table_header").isin(wanted))
-    rows = mart.rows(due, details)
+    rows = mart.rows(broadcast_if_small(due), details)
     warehouse.replace_partitions(mart.table, rows, rebalance=not labels.is_single)
 
 

@@ -1,11 +1,12 @@
 """The weekly roll-ups and their upkeep."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswake.domain import DEAD, GOLDEN, PUMPING, VOL, kinds_of
+from crosswake.domain import CROSS_TYPES, DEAD, GOLDEN, PUMPING, VOL, kinds_of, one_of
 from crosswake.functions.clock import DAY
 from crosswake.operators.ranking import with_rank
 from crosswake.operators.weekly import signal_lists
@@ -77,9 +78,15 @@ def week_dead_cross_time(
 WEEK_DEAD_CROSS_TIME_SQL = _records_of("week_dead_cross_time")
 
 
-def week_cross_time(spark: SparkSession, folder: str, last_label: date = REPORT_LABEL) -> DataFrame:
-    """Both weekly cross tables, stacked."""
-    return _rolled_up(spark, folder, last_label, GOLDEN, DEAD)
+def week_cross_time(
+    spark: SparkSession,
+    folder: str,
+    last_label: date = REPORT_LABEL,
+    cross_types: Sequence[str] = CROSS_TYPES,
+) -> DataFrame:
+    """The weekly tables of golden and of dead crosses, stacked."""
+    checked = [one_of(name, CROSS_TYPES, "cross type") for name in cross_types]
+    return _rolled_up(spark, folder, last_label, *checked)
 
 
 WEEK_CROSS_TIME_SQL = f"SELECT * FROM {_RECORDS} WHERE week_table LIKE '%cross%'"

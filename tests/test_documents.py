@@ -48,7 +48,7 @@ def test_a_body_counts_exactly_when_it_is_one_json_object(spark):
     parsed = with_fields(frame(spark, [(body,) for body in bodies], "body string"))
     types = F.sort_array(F.map_entries(F.transform_values("fields", lambda _, v: json_type(v))))
     wrong = [(b, t) for b, t in parsed.select("body", types).collect() if t != field_types(b)]
-    assert not wrong, (len(wrong), wrong[:4], wrong[-3:])
+    assert not wrong
 
 
 def test_only_real_times_in_the_exact_form_are_read(spark):

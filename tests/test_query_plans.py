@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from crosswake.domain import GOLDEN
-from crosswake.operators import weekly
+from crosswake.operators import marts, weekly
 from crosswake.operators.daily import daily_rows
+from crosswake.operators.frames import broadcast_if_small
 from crosswake.periods import ALL_DAYS, Days
 from crosswake.plans import daily
 from crosswake.queries.catalog import named_queries
@@ -40,6 +41,12 @@ def test_a_roll_up_reads_one_table_its_own_days_and_five_columns(awkward_inputs,
     assert plan_line(lists, "ReadSchema").count(",") == 4
 
 
+def test_only_measured_headers_are_broadcast_and_never_their_details(awkward_inputs):
+    headers, details = map(awkward_inputs.read, (tables.WEEK_HEADERS, tables.WEEK_DAY_DETAILS))
+    assert "BuildLeft" in plan_of(marts.day_mart(broadcast_if_small(headers), details))
+    assert "Broadcast" not in plan_of(marts.day_mart(broadcast_if_small(headers, 1000), details))
+
+
 def test_the_top_coins_are_cut_down_before_the_ranking_shuffle(spark, awkward_folder):
     assert ", 10, Partial" in plan_of(QUERIES["weekly_top_coins"](spark, awkward_folder))
 

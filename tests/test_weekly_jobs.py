@@ -12,6 +12,7 @@ from crosswake.domain import KINDS, SIGNAL_TYPES, TYPE_NAMES, VOL
 from crosswake.operators import marts
 from crosswake.periods import ALL_DAYS, Days
 from crosswake.plans import adhoc, daily, publish, rebuild, recovery, weekly
+from crosswake.queries.weekly import week_cross_time
 from crosswake.sources import tables
 from crosswake.sources.warehouse import Warehouse
 from tests.builders import (
@@ -90,6 +91,8 @@ def test_a_roll_up_warns_when_it_overtakes_the_last_daily_load(inputs, warehouse
 def test_unknown_types_and_headers_are_refused(built, warehouse):
     with pytest.raises(ValueError, match="unknown signal type 'GoldenCross'"):
         weekly.roll_up_weeks(warehouse, ALL_DAYS, LOADED_AT, ["GoldenCross"])
+    with pytest.raises(ValueError, match="unknown cross type 'vol'"):
+        week_cross_time(built.spark, built.root, cross_types=[VOL])
     headers, details = (publish.stored(built, family) for family in publish.FAMILIES[:2])
     with pytest.raises(ValueError, match="unknown table header 'WEEK_CROSS'"):
         publish.build_mart(publish.TIME_MART, headers, details, warehouse, ALL_DAYS, ["WEEK_CROSS"])
