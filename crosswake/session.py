@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from crosswake.sources.scratch import runs_in_one_process
+
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
@@ -38,7 +40,12 @@ def build_session(
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+
+    # Stateful streams commit every partition in every batch; Spark's 200 swamp a single machine.
+    if runs_in_one_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
