@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    functions as F,
+)
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 

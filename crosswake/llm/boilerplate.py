@@ -15,8 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import from_lists, row_numbers, to_lists
 from crosswake.llm.frames import attach, checkpoint, document_key, spare_name

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import columns
 from crosswake.llm.batches import merged_batches

@@ -16,11 +16,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from crosswake.llm.arrays import from_lists, merge_spans, mix, ranges, row_numbers, run_offsets
-from crosswake.llm.arrays import sorted_set, to_lists, to_structs, window_hashes
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
+
+from crosswake.llm.arrays import (
+    from_lists,
+    merge_spans,
+    mix,
+    ranges,
+    row_numbers,
+    run_offsets,
+    sorted_set,
+    to_lists,
+    to_structs,
+    window_hashes,
+)
 from crosswake.llm.batches import MEGABYTE, map_texts, readable
 from crosswake.llm.frames import attach, checkpoint, document_key, spare_name
 from crosswake.llm.words import Words

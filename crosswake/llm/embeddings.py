@@ -17,8 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import columns, from_lists, reduce_rows, sorted_set, to_lists
 from crosswake.llm.batches import merged_batches

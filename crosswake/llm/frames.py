@@ -2,8 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import columns, offsets_of, reduce_rows, run_offsets
 from crosswake.operators.frames import spread

@@ -11,8 +11,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import bounded_slices, columns, ranges, run_offsets, to_lists
 from crosswake.llm.batches import merged_batches

@@ -12,11 +12,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
-from crosswake.llm.arrays import offsets_of, ranges, reduce_rows, row_numbers, run_offsets
-from crosswake.llm.arrays import to_lists, to_structs
+from crosswake.llm.arrays import (
+    offsets_of,
+    ranges,
+    reduce_rows,
+    row_numbers,
+    run_offsets,
+    to_lists,
+    to_structs,
+)
 from crosswake.llm.batches import MEGABYTE, map_texts, readable, text_slices
 from crosswake.llm.scripts import N_SCRIPTS, letter_runs, script_table
 from crosswake.llm.words import character_ngrams, code_points, distinct_tokens
@@ -79,7 +89,9 @@ class LanguageModel:
     uses_script: np.ndarray
     scripts: np.ndarray
 
-    def predict(self, text: Column | str = "text", switch_penalty: float = SWITCH_PENALTY) -> Column:
+    def predict(
+        self, text: Column | str = "text", switch_penalty: float = SWITCH_PENALTY
+    ) -> Column:
         """A struct of a whole text's `lang`, its `score` and its `spans`, in code points.
 
         The score is the language's share of the letters times the confidence in it on those. A

@@ -21,8 +21,11 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    DataFrame,
+    Window,
+    functions as F,
+)
 
 from crosswake.llm.arrays import columns, from_lists, run_offsets, to_lists
 from crosswake.llm.batches import merged_batches

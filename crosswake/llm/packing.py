@@ -14,8 +14,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.arrays import offsets_of, ranges, to_lists, to_structs
 from crosswake.llm.batches import MEGABYTE, readable, text_slices
@@ -68,7 +71,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with `ids`: each sequence's `ids`, and the `doc_ids` and `offsets` in it."""
+    """From packed pieces with `ids`: each sequence's `ids`, `doc_ids` and their `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.flatten(parts.ids).alias("ids"),

@@ -6,11 +6,25 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark`
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from crosswake.llm import boilerplate, decontamination, embeddings, language, near_duplicates
-from crosswake.llm import packing, quality, repeats, secrets, toxicity
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    SparkSession,
+    functions as F,
+)
+
+from crosswake.llm import (
+    boilerplate,
+    decontamination,
+    embeddings,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+)
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.3
@@ -149,7 +163,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _span_list(spans: Column | str, label: str) -> Column:
     """Spans as `label:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[label], s.start, s.end)), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(texts, ",")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +199,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    """A model learned from those of `documents` that three quarters of the folder's labels cover."""
+    """A model learned from `documents` and three quarters of the folder's labels."""
     labels = _labels(documents.sparkSession, folder, "toxic", in_fold(2, 4))
     return toxicity.fit_toxicity(documents, labels)
 

@@ -20,11 +20,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from crosswake.llm.arrays import bounded_slices, columns, from_lists, merge_spans, mix, offsets_of
-from crosswake.llm.arrays import row_numbers, run_offsets, to_lists, to_structs
+from pyspark.sql import (
+    DataFrame,
+    Window,
+    functions as F,
+)
+
+from crosswake.llm.arrays import (
+    bounded_slices,
+    columns,
+    from_lists,
+    merge_spans,
+    mix,
+    offsets_of,
+    row_numbers,
+    run_offsets,
+    to_lists,
+    to_structs,
+)
 from crosswake.llm.batches import merged_batches, text_slices
 from crosswake.llm.frames import checkpoint
 from crosswake.llm.suffixes import anchor_length, choose_anchors, sort_strings

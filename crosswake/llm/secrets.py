@@ -17,13 +17,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
 
 from crosswake.llm.batches import map_texts, readable
 from crosswake.llm.frames import checkpoint
 
-# By kind: a pattern, whose last group is the secret if it has groups, and the secret's least length.
+# By kind: a pattern, whose last group is the secret if it has any, and the secret's least length.
 PATTERNS = {
     "assign": (
         r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",

@@ -8,8 +8,15 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from crosswake.llm.arrays import mix, offsets_of, ranges, reduce_rows, sorted_set
-from crosswake.llm.arrays import to_structs, window_hashes
+from crosswake.llm.arrays import (
+    mix,
+    offsets_of,
+    ranges,
+    reduce_rows,
+    sorted_set,
+    to_structs,
+    window_hashes,
+)
 from crosswake.llm.batches import map_texts
 from crosswake.llm.words import Words
 

@@ -40,7 +40,7 @@ def text_statistics(text: Column | str = "text") -> Column:
 
 
 def _repetition(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By text, the shares of its items that repeat an earlier one, and that repeat the commonest."""
+    """By text, the shares of its items that repeat any earlier one and the commonest one."""
     keys = np.sort(row_numbers(offsets) << 40 | (hashes >> np.uint64(24)).view(np.int64))
     runs = run_offsets(keys)
     repeats, by_text = np.diff(runs) - 1, runs.searchsorted(offsets)

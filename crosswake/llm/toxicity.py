@@ -17,11 +17,22 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from crosswake.llm.arrays import from_lists, offsets_of, ranges, reduce_rows, row_numbers
-from crosswake.llm.arrays import sorted_set, to_lists, to_structs
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    functions as F,
+)
+
+from crosswake.llm.arrays import (
+    from_lists,
+    offsets_of,
+    ranges,
+    reduce_rows,
+    row_numbers,
+    sorted_set,
+    to_lists,
+    to_structs,
+)
 from crosswake.llm.batches import MEGABYTE, map_texts, readable, text_slices
 from crosswake.llm.frames import checkpoint, labelled
 from crosswake.llm.words import character_ngrams, code_points, distinct_tokens
@@ -118,7 +129,7 @@ def drop_toxic(
 
 
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator]:
-    """Each word's place among the distinct ones, offsets by text, and the distinct ones' n-grams."""
+    """Each word's place among the distinct words, offsets by text, and those words' n-grams."""
     words, places, offsets = distinct_tokens(pc.ascii_split_whitespace(texts))
     plain = pc.utf8_lower(pc.ascii_trim(words, string.punctuation)).dictionary_encode()
     ngrams = character_ngrams(*code_points(plain.dictionary), _NGRAM_SIZES, _HASH_BITS)

@@ -3,8 +3,11 @@
 import random
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import (
+    DataFrame,
+    SparkSession,
+    functions as F,
+)
 
 from tests.compare import sample_folder
 

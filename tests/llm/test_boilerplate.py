@@ -1,8 +1,12 @@
 import pytest
 
 from crosswake.llm import queries
-from crosswake.llm.boilerplate import Spread, boilerplate_lines, boilerplate_report
-from crosswake.llm.boilerplate import remove_boilerplate
+from crosswake.llm.boilerplate import (
+    Spread,
+    boilerplate_lines,
+    boilerplate_report,
+    remove_boilerplate,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, sample_folder
 from tests.llm.corpus import assert_keeps_columns, documents
 

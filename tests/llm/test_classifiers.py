@@ -92,7 +92,8 @@ def test_quality_equals_ridge_regression_in_one_place_and_need_not_be_linear(sca
 def test_quality_with_little_to_learn_from(spark):
     nothing = quality.fit_quality(quality.measure(documents(spark, [])), labels(spark, []))
     assert quality_of(spark, nothing) == [] and quality_of(spark, nothing, "x") == [0.5]
-    one = quality.fit_quality(quality.measure(documents(spark, [(1, "x")])), labels(spark, [(1, 1)]))
+    measured = quality.measure(documents(spark, [(1, "x")]))
+    one = quality.fit_quality(measured, labels(spark, [(1, 1)]))
     assert quality_of(spark, one, "other text") == [1.0]
 
 
@@ -107,6 +108,6 @@ def test_held_out_accuracy_even_if_the_held_out_labels_lie(spark, tmp_path, labe
 
     found = {row.doc_id: row for row in query(spark, str(tmp_path)).collect()}
     assert {i for i in truth if found[i].held_out} == held_out
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found.values())
     for value in (0, 1):
         assert np.mean([found[i].predicted == value for i in held_out if truth[i] == value]) > 0.93

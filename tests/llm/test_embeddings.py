@@ -36,7 +36,8 @@ def test_groups_far_larger_than_the_window_are_counted_exactly(scattered):
     crowd = at_cosine(np.tile(lone[0], (400, 1)), random.uniform(0.93, 1, (400, 1)), random)
     arc = [math.cos(angle) * lone[1] + math.sin(angle) * lone[2] for angle in np.arange(9) * 0.3]
     near_misses = at_cosine(lone[3:40], 0.8999, random)
-    matrix = random.permutation(np.vstack([lone, crowd, crowd[:50], 7 * crowd[:9], arc, near_misses]))
+    parts = [lone, crowd, crowd[:50], 7 * crowd[:9], arc, near_misses]
+    matrix = random.permutation(np.vstack(parts))
     rows = list(enumerate(matrix.tolist()))
     search = Search(window=32, block_size=64, passes_at_once=16)
     assert_same_rows(embedding_groups(vectors(scattered, rows), search), brute_force(rows))

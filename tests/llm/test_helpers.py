@@ -5,8 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import (
+    given,
+    settings,
+    strategies as st,
+)
 from pyspark.sql import functions as F
 
 from crosswake.llm import frames

@@ -8,8 +8,16 @@ from crosswake.llm import near_duplicates, queries
 from crosswake.llm.hamming import MultiIndex
 from crosswake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows, sample_folder
-from tests.llm.corpus import ascii_lower, assert_keeps_columns, documents, edited
-from tests.llm.corpus import least_reachable, prose, sample_rows, words
+from tests.llm.corpus import (
+    ascii_lower,
+    assert_keeps_columns,
+    documents,
+    edited,
+    least_reachable,
+    prose,
+    sample_rows,
+    words,
+)
 
 
 def brute_force(rows):

@@ -7,8 +7,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import (
+    given,
+    settings,
+    strategies as st,
+)
 from tokenizers import Tokenizer
 
 from crosswake.llm import queries
@@ -21,7 +24,8 @@ from tests.llm.corpus import documents, prose, sample_rows
 CAPACITY = 30
 FRAGMENTS = [
     *("the", "Fox", "DÉJÀ", "ß", "ΟΔΟΣ", "İ", "é", "́", "말", "😀", "'s", "'", "12"),
-    *(".", ",", "!?", "-", " ", "\n", "\x0b", "\x1c", "\xa0", "\0", "<|endoftext|>", "<|ENDOFTEXT|>"),
+    *(".", ",", "!?", "-", " ", "\n", "\x0b", "\x1c", "\xa0", "\0"),
+    *("<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -57,7 +61,7 @@ def assert_gapless(pieces) -> int:
 def fewest_bins(sizes, loads=()):
     if not sizes:
         return len(loads)
-    options = [loads[:i] + (load + sizes[0],) + loads[i + 1 :] for i, load in enumerate(loads + (0,))]
+    options = [(*loads[:i], n + sizes[0], *loads[i + 1 :]) for i, n in enumerate((*loads, 0))]
     return min(fewest_bins(sizes[1:], tuple(sorted(o))) for o in options if max(o) <= CAPACITY)
 
 

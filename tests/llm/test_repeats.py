@@ -4,8 +4,11 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import (
+    given,
+    settings,
+    strategies as st,
+)
 
 from crosswake.llm import queries
 from crosswake.llm.repeats import remove_repeats
@@ -48,7 +51,8 @@ def test_hot_passages_copies_and_borders_equal_brute_force(scattered):
 @pytest.mark.parametrize("window", [8, 21])
 def test_texts_of_two_letters_equal_brute_force(scattered, window):
     chance = random.Random(window)
-    rows = [(n, "".join(chance.choices("a\0", [3, 1], k=chance.randrange(300)))) for n in range(150)]
+    texts = ("".join(chance.choices("a\0", [3, 1], k=chance.randrange(300))) for _ in range(150))
+    rows = list(enumerate(texts))
     assert_same_rows(remove_repeats(documents(scattered, rows), window), brute_force(rows, window))
 
 
