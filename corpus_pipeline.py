@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is kept as Parquet in the shared folder."""
+    """Apply the stages to `documents`. Each result is kept as Parquet in the shared folder."""
     folder = new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
