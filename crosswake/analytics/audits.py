@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from crosswake.domain import COIN
 from crosswake.functions.calendar import date_of, to_local, weekday_of
 from crosswake.functions.clock import period_number, period_start
-from crosswake.functions.documents import json_type
 from crosswake.functions.keys import coin_is_complete
 from crosswake.operators.frames import join_null_safe, stack
 from crosswake.operators.lines import with_fields
@@ -139,7 +138,7 @@ def outages(raw_rows: DataFrame, min_missed_runs: int = 3) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per kind, which top-level fields occur with which JSON type, how often and since when."""
-    typed = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
+    typed = F.map_entries(F.transform_values("fields", lambda _, value: value.type))
     # A leading null entry counts the line itself, so the bodies are parsed only once.
     entries = F.array_prepend(typed, None)
     counts = materialize(

@@ -1,62 +1,116 @@
-"""Strict parsing of JSON signal documents."""
+"""Strict parsing of JSON signal documents.
+
+A parsed object is a map from each top-level name to the value's JSON `type` and its `text`: a
+string unescaped, null as null, and anything else as JSON.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crosswake.functions.clock import as_column
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's default limits would make large but valid documents count as malformed.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_SIZE}
 
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 # yyyy-MM-ddTHH:mm:ss with up to six fraction digits, and nothing else.
 _ISO_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
-def json_values(body: Column | str) -> Column:
-    """The objects in a body followed by an end mark, to be passed to `sole_object`.
+def json_fields(body: Column | str) -> Column:
+    """The fields of a body that is exactly one JSON object, else null. A name's last value wins.
 
-    Spark's JSON parsers stop after the first value and ignore whatever follows it. Parsing the
-    body as an element of an array, with a mark derived from the body behind it, shows whether
-    the body ends where its first value does.
+    Values are read as text, which hides whether 1 was quoted. A second reading of the `skeleton`
+    shows that, place by place.
     """
-    wrapped = F.concat(F.lit("["), as_column(body), F.lit(',{"'), _end_mark(body), F.lit('":0}]'))
-    return F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON)
+    body = as_column(body)
 
+    def typed(texts: Column) -> Column:
+        shapes = F.map_values(F.from_json(skeleton(body), "map<string,string>", STRICT_JSON))
+        entries = F.zip_with(F.map_entries(texts), shapes, _typed_entry)
+        return F.when(texts.isNotNull(), F.map_from_entries(_let(entries, _without_overridden)))
 
-def sole_object(values: Column | str, body: Column | str) -> Column:
-    """The top-level fields of a body that is exactly one JSON object, as a map; else null."""
-    values = as_column(values)
-    complete = (F.size(values) == 2) & (F.get(F.map_keys(F.get(values, 1)), 0) == _end_mark(body))
-    return F.when(complete, F.get(values, 0))
+    return _let(_sole_object(body), typed)
 
 
-def without_overridden(fields: Column | str) -> Column:
-    """A map of fields in which a name that occurs twice keeps only its last value."""
-    fields = as_column(fields)
-    names = F.map_keys(fields)
+def json_text(fields: Column | str) -> Column:
+    """Parsed fields as one JSON object again."""
 
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+    def member(entry: Column) -> Column:
+        text = entry.value.text
+        value = F.when(entry.value.type == "string", _quoted(text)).otherwise(text)
+        return F.concat(_quoted(entry.key), F.lit(":"), F.coalesce(value, F.lit("null")))
 
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    last_values = F.map_from_entries(F.filter(F.map_entries(fields), is_last))
-    return F.when(repeats, last_values).otherwise(fields)
+    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
 
 
-def _end_mark(body: Column | str) -> Column:
-    return F.xxhash64(as_column(body)).cast("string")
+def text_of(fields: Column | str, name: str, json_type: str) -> Column:
+    """The text of a field if it has this JSON type, else null. "integer" is a kind of number."""
+    field = F.try_element_at(fields, F.lit(name))
+    if json_type == "integer":
+        return F.when((field.type == "number") & field.text.rlike(r"\A-?\d+\z"), field.text)
+    return F.when(field.type == json_type, field.text)
 
 
-def json_type(value: Column | str) -> Column:
-    """The JSON type of a parsed value: string, number, boolean, null, array or object."""
-    spark_type = F.substring_index(F.schema_of_variant(as_column(value)), "<", 1)
-    words = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
-    lookup = F.create_map(*(F.lit(text) for pair in words.items() for text in pair))
-    is_null = as_column(value).isNull() | F.is_variant_null(as_column(value))
-    named = F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
-    return F.when(is_null, "null").otherwise(named)
+def skeleton(json: Column | str) -> Column:
+    """Valid JSON with every string emptied."""
+    return F.regexp_replace(json, _STRING_LITERAL, '""')
 
 
 def iso_time(text: Column | str) -> Column:
     """The wall-clock time that `text` spells in ISO form; null if it is not a real time."""
     text = as_column(text)
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is referred to."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _sole_object(body: Column) -> Column:
+    """The body's fields as texts, repeated names included, if nothing follows the object.
+
+    Spark's JSON parser stops after the first value and ignores whatever follows it. Parsing the
+    body as an element of an array, with a mark derived from the body behind it, shows whether
+    the body ends where its first value does.
+    """
+    mark = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"'), mark, F.lit('":0}]'))
+
+    def first_if_complete(values: Column) -> Column:
+        complete = (F.size(values) == 2) & (F.get(F.map_keys(F.get(values, 1)), 0) == mark)
+        return F.when(complete, F.get(values, 0))
+
+    return _let(F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON), first_if_complete)
+
+
+def _typed_entry(entry: Column, shape: Column) -> Column:
+    json_type = (
+        F.when(shape.isNull(), "null")
+        .when(shape == "", "string")
+        .when(shape.isin("true", "false"), "boolean")
+        .when(shape.startswith("["), "array")
+        .when(shape.startswith("{"), "object")
+        .otherwise("number")
+    )
+    value = F.struct(json_type.alias("type"), entry.value.alias("text"))
+    return F.struct(entry.key.alias("key"), value.alias("value"))
+
+
+def _without_overridden(entries: Column) -> Column:
+    names = entries.key
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key)
+
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

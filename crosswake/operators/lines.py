@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, KINDS
-from crosswake.functions.documents import iso_time, json_values, sole_object, without_overridden
+from crosswake.functions.documents import iso_time, json_fields, json_text
 from crosswake.operators.signals import has_known_type
 
 DOCUMENT_COLUMNS = ("doc_id", "signal_code", *COIN, "cross_type", "created_time")
@@ -25,12 +25,7 @@ def document_schema(kind: str) -> dict[str, str]:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`, the body's top-level fields; null unless the body is one JSON object."""
-    return (
-        lines.withColumn("_values", json_values("body"))
-        .withColumn("fields", sole_object("_values", "body"))
-        .withColumn("fields", without_overridden("fields"))
-        .drop("_values")
-    )
+    return lines.withColumn("fields", json_fields("body"))
 
 
 def _field_name(column: str) -> Column:
@@ -41,10 +36,7 @@ def _field_name(column: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line with its document columns, its `extra_fields` as JSON, and its first `fault`."""
     declared = F.array(*map(_field_name, DOCUMENT_COLUMNS))
-    texts = {
-        column: F.try_element_at("fields", _field_name(column)).cast("string")
-        for column in DOCUMENT_COLUMNS
-    }
+    texts = {name: F.try_element_at("fields", _field_name(name)).text for name in DOCUMENT_COLUMNS}
     extras = F.map_filter("fields", lambda name, _: ~F.array_contains("_declared", name))
     fault = (
         F.when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), "bad_kind")
@@ -56,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         with_fields(lines.select("line_id", "kind", "body", "received_time"))
         .withColumns({**texts, "_declared": declared})
-        .withColumns({"created_time": iso_time("created_time"), "extra_fields": F.to_json(extras)})
+        .withColumns({"created_time": iso_time("created_time"), "extra_fields": json_text(extras)})
         .withColumn("fault", fault)
         .drop("fields", "_declared")
     )

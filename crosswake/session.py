@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, a JSON line that repeats a name inside a nested object counts as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Long-running streams would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,7 +40,7 @@ def build_session(
             builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
 
-    # Stateful streams commit every partition in every batch; Spark's 200 swamp a single machine.
+    # Spark's default of 200 shuffle partitions swamps a single machine.
     if runs_in_one_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark

@@ -6,9 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from crosswake.functions.documents import iso_time, json_type
+from crosswake.analytics.audits import field_census
+from crosswake.functions.documents import iso_time
 from crosswake.operators.lines import with_fields
-from tests.builders import frame
+from crosswake.plans.ingest import ingest_lines
+from crosswake.sources.tables import SIGNAL_LINES
+from tests.builders import LOADED_AT, frame
 from tests.compare import assert_same_rows
 
 SOUND = r'{"_id":"a\"b","tags":[1,"x",null],"book":{"bid":-1.5e3,"ok":true},"memo":"é"}'
@@ -46,11 +49,22 @@ def test_a_body_counts_exactly_when_it_is_one_json_object(spark):
     bodies = [corrupted(rng) for _ in range(20_000)]
     bodies += ['{"a":NaN}', '{"a":1e999}', '{"a":1}/**/', '{"a":1,"a":"x"}', '{"a":{"b":1,"b":2}}']
     parsed = with_fields(frame(spark, [(body,) for body in bodies], "body string"))
-    types = F.sort_array(F.map_entries(F.transform_values("fields", lambda _, v: json_type(v))))
+    types = F.sort_array(F.map_entries(F.transform_values("fields", lambda _, v: v.type)))
     wrong = [(b, t) for b, t in parsed.select("body", types).collect() if t != field_types(b)]
     assert not wrong
 
 
+def test_long_values_and_repeated_nested_names_are_stored_and_counted(spark, warehouse):
+    values = {"string": f'"{"x" * 21_000_000}"', "number": "9" * 1100, "object": '{"k":1,"k":2}'}
+    values["array"] = json.dumps(["\n" * 100_000])
+    head = '"createdTime":"2024-01-01T00:00:00"'
+    bodies = [f'{{"_id":"{kind}",{head},"x":{value}}}' for kind, value in values.items()]
+    lines = frame(spark, [(n, "vol", b, LOADED_AT) for n, b in enumerate(bodies)], SIGNAL_LINES.ddl)
+    assert_same_rows(ingest_lines(lines, warehouse).select("status"), [("stored",)] * len(values))
+    counted = field_census(lines).where("field_name = 'x'").select("json_type", "line_count")
+    assert_same_rows(counted, [(kind, 1) for kind in values])
+
+
 def test_only_real_times_in_the_exact_form_are_read(spark):
     good = ["2024-02-29T23:59:59", "2024-03-10T02:30:00.5", "0001-01-01T00:00:00.123456"]
     bad = [
