@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.operators.frames import spread
+from crosswake.operators.frames import spread, union_all
 from crosswake.sources.scratch import materialize
 
 # Each set is summarised in this many 64-bit words, to rule out pairs inside the join itself.
@@ -22,6 +22,9 @@ SKETCH_WORDS = 16
 # Sets that meet under one join key are split into tiles of about this many.
 TILE_SETS = 2048
 
+# Comparing all the holders of an element is cheap while it has at most this many.
+CROWD_SETS = 64
+
 # How many elements two sets must share, given their sizes.
 Requirement = Callable[[Column, Column], Column]
 
@@ -56,7 +59,8 @@ def overlapping_pairs(
     With `right` None, `left` is paired with itself and `id_a` is the lesser id.
 
     A set that must share t elements is joined only on all but its t - 1 commonest, so elements
-    that nearly everyone has bring nobody together (prefix filtering; Bayardo et al., 2007). Sets
+    that nearly everyone has bring nobody together (prefix filtering; Bayardo et al., 2007). The
+    smaller set of a pair knows that its partner is no smaller, and so can hold back more. Sets
     that meet on a rare element pass on only if their bit sketches leave room for the overlap
     (Sandes et al., 2020), and the survivors are checked on their full arrays.
     """
@@ -75,10 +79,18 @@ def overlapping_pairs(
     ]
     at_most = reduce(add, common_bits) + F.least("unseen_a", "unseen_b")
     enough = needed(F.col("size_a"), F.col("size_b"))
-    eligible = F.least("size_a", "size_b") >= enough
-    if right is None:
-        eligible = (F.col("id_a") < F.col("id_b")) & eligible
-    meetings = _meet(_prefixes(sets_a), _prefixes(sets_b), tile_sets).where(
+    as_smaller = needed(F.col("size"), F.col("size")) - 1
+
+    def entries(sets: DataFrame, smaller_in_round: int) -> DataFrame:
+        """Round 0 pairs a smaller `a` with a larger `b`. Two collections need the reverse too."""
+        return union_all(
+            _prefixes(sets, as_smaller if n == smaller_in_round else held_back, n)
+            for n in range(1 if right is None else 2)
+        )
+
+    a_is_smaller = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
+    eligible = (a_is_smaller == (F.col("round_a") == 0)) & (F.least("size_a", "size_b") >= enough)
+    meetings = _meet(entries(sets_a, 0), entries(sets_b, 1), tile_sets, "round").where(
         eligible & (at_most >= enough)
     )
 
@@ -89,12 +101,16 @@ def overlapping_pairs(
         .count()
         .where(F.col("count") >= F.col("to_meet"))
     )
+    if right is None:
+        ends = F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
+        candidates = candidates.select(*ends)
     return _count_shared(candidates, sets_a, sets_b).where(F.col("shared") >= enough)
 
 
 def probably_similar_pairs(
     members: DataFrame,
     min_size: int,
+    target: Fraction = Fraction(2, 5),
     bands: int = 80,
     hashes_per_band: int = 3,
     tile_sets: int = TILE_SETS,
@@ -103,29 +119,33 @@ def probably_similar_pairs(
 
     A pair with Jaccard similarity s is found with a probability of about
     1 - (1 - s ** hashes) ** bands: by default 99% at 0.4 and 1% at 0.05. The hashes are fixed, so
-    results repeat. A band whose hashes all pick the same element is not used, or one element that
-    everyone has would bring all small sets together.
+    results repeat.
+
+    Crowded elements that are too few to make a set `target` similar to any other must not bring
+    sets together, so a band that picks nothing else is not used. Nor is one whose hashes all pick
+    the same element.
     """
-    elements = F.collect_list("element").alias("elements")
-    sets = materialize(
-        members.groupBy("id")
-        .agg(elements, F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-    )
+    holders = members.groupBy("element").agg(F.count("*").alias("holders"))
+    sets = _summarised_sets(members, holders, _ceil_share(F.col("size"), target) - 1)
+    sets = sets.where(F.col("size") >= min_size)
+    in_prefix = F.col("place") < F.col("size") - F.col("held_back")
+    is_telling = (in_prefix | (F.col("entry.holders") <= CROWD_SETS)).alias("is_telling")
     hashes = [F.xxhash64("element", "band", F.lit(n)) for n in range(hashes_per_band)]
     picks = [F.min_by("element", by_hash) for by_hash in hashes]
     signatures = materialize(
         spread(sets, "id")
-        .select("id", F.explode("elements").alias("element"))
+        .select("id", "size", "held_back", F.posexplode("ranked").alias("place", "entry"))
+        .select("id", "size", "entry.element", is_telling)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "band")
-        .agg(F.array(*picks).alias("picks"))
-        .where(F.array_min("picks") < F.array_max("picks"))
-        .select("id", F.xxhash64("band", "picks").alias("element"))
+        .groupBy("id", "size", "band")
+        .agg(F.array(*picks).alias("picks"), F.max("is_telling").alias("is_telling"))
+        .where(F.col("is_telling") & (F.array_min("picks") < F.array_max("picks")))
+        .select("id", "size", F.xxhash64("band", "picks").alias("element"))
     )
     shared = signatures.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     buckets = signatures.join(shared, "element")
-    candidates = _meet(buckets, buckets, tile_sets).where(F.col("id_a") < F.col("id_b"))
+    sizes_allow = F.least("size_a", "size_b") >= share_of_each(target)("size_a", "size_b")
+    candidates = _meet(buckets, buckets, tile_sets).where("id_a < id_b").where(sizes_allow)
     return _count_shared(candidates.select("id_a", "id_b").distinct(), sets, sets)
 
 
@@ -150,7 +170,8 @@ def _summarised_sets(members: DataFrame, holders: DataFrame, held_back: Column)
     ).withColumn("elements", F.col("ranked.element"))
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, held_back: Column, round_number: int) -> DataFrame:
+    sets = sets.withColumns({"held_back": held_back, "round": F.lit(round_number)})
     rarest = F.slice("ranked", 1, (F.col("size") - F.col("held_back")).cast("int"))
     return sets.select("*", F.inline(rarest)).where("holders > 0").drop("ranked", "elements")
 
@@ -159,14 +180,15 @@ def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{suffix}" for name in rows.columns))
 
 
-def _meet(side_a: DataFrame, side_b: DataFrame, tile_sets: int) -> DataFrame:
-    """Join on `element`, spreading an element with many `holders` over several tasks."""
+def _meet(side_a: DataFrame, side_b: DataFrame, tile_sets: int, *keys: str) -> DataFrame:
+    """Join on `element` and `keys`, spreading an element with many `holders` over several tasks."""
     tiles = F.ceil(F.col("holders") / tile_sets)
-    side_a = spread(side_a.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)), "element", "tile")
+    side_a = side_a.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    side_a = spread(side_a, "element", "tile", *keys)
     side_b = side_b.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return _suffixed(side_a, "a").join(
         _suffixed(side_b, "b"),
-        [F.col("element_a") == F.col("element_b"), F.col("tile_a") == F.col("tile_b")],
+        [F.col(f"{key}_a") == F.col(f"{key}_b") for key in ("element", "tile", *keys)],
     )
 
 

@@ -167,6 +167,19 @@ def test_overlaps_between_two_collections_are_found_exactly(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("market_wide", "size"), [(2, 6), (3, 10)])
+def test_elements_that_all_sets_hold_bring_no_sets_together(spark, monkeypatch, market_wide, size):
+    meetings, meet = [], overlap._meet
+    monkeypatch.setattr(overlap, "_meet", lambda *a: meetings.append(meet(*a)) or meetings[-1])
+    own = size - market_wide
+    sets = {f"{n}": {*range(-market_wide, 0), *range(n * own, (n + 1) * own)} for n in range(500)}
+    members = members_of(spark, sets | {"twin": sets["0"]})
+    exact = overlap.overlapping_pairs(members, None, overlap.share_of_union(Fraction(1, 4)), 3)
+    for found in (exact, overlap.probably_similar_pairs(members, 5)):
+        assert_same_rows(found, [("0", "twin", size, size, size)])
+    assert all(met.where("id_a <> id_b").count() < len(sets) for met in meetings)
+
+
 def test_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1400, n) for n in range(1000, 1400)), (7, 7), (-1, -1)]
