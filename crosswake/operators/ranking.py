@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from crosswake.operators.frames import join_null_safe
 from crosswake.sources.scratch import materialize
 
+# Lists are spread over tasks by this many leading elements, and compared whole only there.
+LIST_HEAD = 4
+
 
 def with_rank(
     rows: DataFrame, group: str, order: Mapping[str, Callable[[str], Column]], name: str
@@ -40,3 +43,16 @@ def with_rank(
         ranges.withColumn("_within", within_range), offsets, [group, "_range"]
     ).select(group, *order, (F.col("_offset") + F.col("_within") + 1).alias(name))
     return join_null_safe(rows, ranks, [group, *order])
+
+
+def with_list_rank(rows: DataFrame, group: str, lists: str, name: str) -> DataFrame:
+    """`with_rank` in the order of a list column, without using whole lists as keys or samples."""
+    headed = rows.withColumn("_head", F.slice(lists, 1, LIST_HEAD))
+    among_equal_heads = F.rank().over(Window.partitionBy(group, name).orderBy(lists))
+    ranked = with_rank(headed, group, {"_head": F.asc}, name)
+    return ranked.withColumn(name, F.col(name) + among_equal_heads - 1).drop("_head")
+
+
+def sort_by_list(rows: DataFrame, lists: str, *ties: str) -> DataFrame:
+    """`rows` in the order of a list column and then of `ties`."""
+    return rows.repartitionByRange(F.slice(lists, 1, LIST_HEAD)).sortWithinPartitions(lists, *ties)

@@ -28,6 +28,7 @@ from crosswake.functions.clock import moment
 from crosswake.operators.frames import join_null_safe
 from crosswake.operators.signals import time_if
 from crosswake.periods import Days
+from crosswake.sources.scratch import materialize
 
 LATEST_TIMES = {GOLDEN: "golden_cross_time", DEAD: "dead_cross_time", PUMPING: "pumping_time"}
 
@@ -173,12 +174,12 @@ def state_history(
     days = Days(first, last)
     known = signals.where(Days.through(days.last).has_time(F.col("created_time")))
     next_change = F.lead("std_dt").over(Window.partitionBy(*COIN).orderBy("std_dt"))
-    standing = (
+    intervals = materialize(
         latest_by_day(known, GOLDEN, DEAD, PUMPING, since=days.first)
         .withColumn("until", F.coalesce(F.date_sub(next_change, 1), F.lit(last)))
         .where(is_not_yet_golden(mode) | is_yet_golden(mode))
-        .withColumn("std_dt", F.explode(F.sequence("std_dt", "until")))
     )
+    standing = intervals.withColumn("std_dt", F.explode(F.sequence("std_dt", "until")))
     if Mode(mode) is Mode.LITERAL:
         horizons = standing.groupBy("std_dt").agg(
             date_of(F.min("golden_cross_time")).alias("horizon")

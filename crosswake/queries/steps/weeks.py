@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswake.domain import COIN
-from crosswake.operators import marts, weekly
+from crosswake.operators import marts, ranking, weekly
 from crosswake.operators.daily import created_on
 from crosswake.periods import ALL_DAYS
 from crosswake.queries import fragments as sql
@@ -72,7 +72,8 @@ COLLECT_SIGNAL_DAYS_SQL = f"SELECT * EXCLUDE (signal_time_list) FROM {sql.WEEK_L
 
 def sort_by_list(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly lists ordered element by element, so the first to signal comes first."""
-    return join_week_lists(spark, folder).orderBy("signal_time_list", "signal_type", *COIN)
+    lists = join_week_lists(spark, folder)
+    return ranking.sort_by_list(lists, "signal_time_list", "signal_type", *COIN)
 
 
 SORT_BY_LIST_SQL = f"{JOIN_WEEK_LISTS_SQL} ORDER BY signal_time_list"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crosswake.domain import CROSS_TYPES, DEAD, GOLDEN, PUMPING, VOL, kinds_of, one_of
 from crosswake.functions.clock import DAY
-from crosswake.operators.ranking import with_rank
+from crosswake.operators.ranking import with_list_rank
 from crosswake.operators.weekly import signal_lists
 from crosswake.periods import Days, days_of_label, label_of_interval
 from crosswake.plans import rebuild, weekly
@@ -109,7 +109,7 @@ def week_rollup_any_label(spark: SparkSession, folder: str, label: date = HISTOR
     covered = days_of_label(label).has_time(F.col("created_time"))
     labelled = Inputs(spark, folder).signals().where(covered).withColumn("std_dt", F.lit(label))
     lists = materialize(signal_lists(labelled))
-    return with_rank(lists, "signal_type", {"signal_time_list": F.asc}, "list_rank")
+    return with_list_rank(lists, "signal_type", "signal_time_list", "list_rank")
 
 
 WEEK_ROLLUP_ANY_LABEL_SQL = f"""
