@@ -1,7 +1,9 @@
 """A relational database, reached over JDBC."""
 
+import math
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -11,22 +13,33 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswake.operators.frames import distinct_days
 from crosswake.sources import scratch
 from crosswake.sources.tables import TIME, Table
 
 SETTINGS_PREFIX = "spark.crosswake.jdbc."
 
-# Tells equal rows apart while they are staged; see `Database.load`.
-_ROW_KEY = "row_key"
+MAX_ID_BYTES = 255
 
 # Text columns that hold only short generated values. Coin names are never null once published.
 _NULLABLE_TEXT = ("signal_dt", "signal_tm")
-_SHORT_TEXT = ("id", "signal_type", *_NULLABLE_TEXT)
+_SHORT_TEXT = ("id", "signal_type", "copy_key", *_NULLABLE_TEXT)
 
+# By the name in the URL, the type for text of any length where that is not the standard CLOB.
+_LONG_TEXT = {
+    "mariadb": "LONGTEXT",
+    "mysql": "LONGTEXT",
+    "postgresql": "TEXT",
+    "sqlserver": "NVARCHAR(MAX)",
+}
 
-def date_literal(day: date) -> str:
-    """A date in JDBC's escape syntax, which every database accepts."""
-    return f"{{d '{day.isoformat()}'}}"
+# Reads are sliced by this many leading hex digits of the id.
+_SLICE_DIGITS = 24
+
+
+def has_label(label: date) -> str:
+    """A condition on `STD_DT`, in JDBC's escape syntax for dates, which every database accepts."""
+    return f"STD_DT = {{d '{label.isoformat()}'}}"
 
 
 @dataclass(frozen=True)
@@ -37,7 +50,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections_per_table: int = 8
-    name_type: str = "VARCHAR(4000)"
+    rows_per_task: int = 500_000
 
     @classmethod
     def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> Self:
@@ -61,24 +74,29 @@ class Database:
         java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         folder = urlsplit(scratch.new_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
-        url = f"jdbc:derby:{storage}:{folder.path};create=true"
-        return cls(spark, url, name_type="VARCHAR(32672)")
-
-    def read(self, table: Table, slices: Sequence[str] | None = None) -> DataFrame:
-        """A table, with one task per SQL condition in `slices`."""
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        predicates = None if slices is None else list(slices) or ["1 = 0"]
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=predicates, properties=options)
-        return rows.select(*table.columns).toDF(*table.columns)
+        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
-    def distinct_dates(self, table: Table, column: str) -> set[date]:
-        """The values of a date column, as the database itself finds them."""
-        dates = set()
-        with self._connection() as connection, closing(connection.createStatement()) as runner:
-            found = runner.executeQuery(f"SELECT DISTINCT {column} FROM {table.name}")
-            while found.next():
-                dates.add(datetime.fromisoformat(found.getString(1)).date())
-        return dates
+    def read(self, table: Table) -> DataFrame:
+        """A table, read by several tasks per label, each of which takes a range of ids.
+
+        Filters stay in Spark, since a database may take texts for equal that differ in case or
+        in trailing spaces.
+        """
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
+        extent = "COUNT(*), MIN(ID), MAX(ID)"
+        if "std_dt" in table.columns:
+            found = self._fetch(f"SELECT STD_DT, {extent} FROM {table.name} GROUP BY STD_DT")
+            parts = {has_label(datetime.fromisoformat(day).date()): rest for day, *rest in found}
+        else:
+            parts = {"1 = 1": self._fetch(f"SELECT {extent} FROM {table.name}")[0]}
+        slices = [f"{part} AND {ids}" for part in parts for ids in self._id_ranges(*parts[part])]
+        rows = self.spark.read.jdbc(
+            self.url,
+            table.name,
+            predicates=slices or ["1 = 0"],
+            properties={**options, **self.properties},
+        )
+        return rows.select(*table.columns).toDF(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert in batches from the executors. Each task commits on its own."""
@@ -86,23 +104,27 @@ class Database:
         writer = rows.select(*table.columns).write
         writer.jdbc(self.url, table.name, "append", {**options, **self.properties})
 
-    def load(self, contents: Sequence[tuple[Table, DataFrame]], first: Sequence[str] = ()) -> None:
-        """Run the statements in `first` and insert all `contents` in order, or do none of it.
+    def load(
+        self, contents: Mapping[Table, DataFrame], clear: Callable[[date], Sequence[str]]
+    ) -> None:
+        """For each label, `std_dt`: run `clear` and insert its `contents` in order, or do neither.
 
-        Executors fill staging tables, and one transaction moves the rows on. A task that is lost
-        after its commit stages its rows again, so every row is given a key that is pinned before
-        the write, and only distinct rows are moved.
+        Executors fill staging tables, and one transaction per label moves the rows on. A task that
+        is lost after its commit stages its rows again, so every row is given a key that is pinned
+        before the write, and only one copy of each is moved.
         """
-        moves = []
+        keyed = {t: scratch.materialize(_with_row_keys(rows)) for t, rows in contents.items()}
+        labels = set().union(*map(distinct_days, keyed.values()))
+        copy_key = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+        staged = {table: self._staging_table(table) for table in contents if labels}
         with ExitStack() as clean_up:
-            for table, rows in contents:
-                staging = self._staging_table(table)
+            for table, staging in staged.items():
                 self.execute(self._definition(staging))
                 clean_up.callback(self.execute, f"DROP TABLE {staging.name}")
-                keyed = rows.withColumn(_ROW_KEY, F.monotonically_increasing_id())
-                self.append(staging, scratch.materialize(keyed))
-                moves.append(self._move(staging, table))
-            self.execute(*first, *moves)
+                self.append(staging, keyed[table].withColumn("copy_key", copy_key))
+                self.execute(_index(staging, "std_dt"))
+            for label in sorted(labels):
+                self.execute(*clear(label), *(self._move(*pair, label) for pair in staged.items()))
 
     def table_names(self) -> set[str]:
         """The tables of the connection's schema, in upper case."""
@@ -114,14 +136,14 @@ class Database:
                 names.add(listing.getString("TABLE_NAME").upper())
         return names
 
-    def create_missing(self, tables: Sequence[Table], indexed_by: str) -> None:
+    def create_missing(self, tables: Sequence[Table]) -> None:
         """Create those of the tables that do not exist yet. Existing ones are used as they are."""
         existing = self.table_names()
         statements = []
         for table in tables:
             if table.name.upper() not in existing:
-                index = f"CREATE INDEX {table.name}_IX ON {table.name} ({indexed_by})"
-                statements += [self._definition(table), index]
+                indexes = [_index(table, key) for key in ("id", "std_dt") if key in table.columns]
+                statements += [self._definition(table), *indexes]
         self.execute(*statements)
 
     def execute(self, *statements: str) -> None:
@@ -146,23 +168,48 @@ class Database:
         with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
             yield connection
 
+    def _fetch(self, query: str) -> list[list[str | None]]:
+        """The few rows of a summary, as text."""
+        rows = []
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            found = runner.executeQuery(query)
+            places = range(1, found.getMetaData().getColumnCount() + 1)
+            while found.next():
+                rows.append([found.getString(place) for place in places])
+        return rows
+
+    def _id_ranges(self, count: str, least: str | None, greatest: str | None) -> list[str]:
+        """Conditions that each id meets exactly one of. They split hex ids about evenly."""
+        low, high = (
+            int(re.match("[0-9a-f]*", end or "")[0][:_SLICE_DIGITS].ljust(_SLICE_DIGITS, "0"), 16)
+            for end in (least, greatest)
+        )
+        tasks = max(math.ceil(int(count) / self.rows_per_task), 2)
+        cuts = sorted({low + (high - low) * n // tasks for n in range(1, tasks)})
+        cuts = [f"'{cut:0{_SLICE_DIGITS}x}'" for cut in cuts]
+        between = [f"ID >= {first} AND ID < {end}" for first, end in zip(cuts, cuts[1:])]
+        return [f"(ID < {cuts[0]} OR ID IS NULL)", *between, f"ID >= {cuts[-1]}"]
+
     def _staging_table(self, table: Table) -> Table:
-        columns = {_ROW_KEY: "bigint", **table.columns}
+        columns = {"row_key": "bigint", "copy_key": "string", "std_dt": "date", **table.columns}
         if self.url.startswith("jdbc:derby"):
             # Spark binds null text as a CLOB there, and Derby refuses that for other columns.
             columns.update({name: "CLOB" for name in _NULLABLE_TEXT if name in columns})
         return Table(f"STAGE_{uuid.uuid4().hex[:20].upper()}", columns)
 
-    def _move(self, staging: Table, table: Table) -> str:
+    def _move(self, table: Table, staging: Table, label: date) -> str:
         values = [
             name
             if staging.columns[name] == kind
             else f"CAST({name} AS {self._sql_type(name, kind)}) AS {name}"
             for name, kind in table.columns.items()
         ]
+        rows = f"{staging.name} STAGED WHERE {has_label(label)}"
+        ((copies, distinct),) = self._fetch(f"SELECT COUNT(*), COUNT(DISTINCT ROW_KEY) FROM {rows}")
+        if copies != distinct:
+            rows += f" AND COPY_KEY IN (SELECT MIN(COPY_KEY) FROM {rows} GROUP BY ROW_KEY)"
         names = ", ".join(table.columns)
-        staged = f"SELECT DISTINCT {_ROW_KEY}, {', '.join(values)} FROM {staging.name}"
-        return f"INSERT INTO {table.name} ({names}) SELECT {names} FROM ({staged}) STAGED"
+        return f"INSERT INTO {table.name} ({names}) SELECT {', '.join(values)} FROM {rows}"
 
     def _definition(self, table: Table) -> str:
         columns = [f"{name} {self._sql_type(name, kind)}" for name, kind in table.columns.items()]
@@ -170,8 +217,22 @@ class Database:
 
     def _sql_type(self, column: str, kind: str) -> str:
         if kind == "string":
-            return "VARCHAR(255)" if column in _SHORT_TEXT else self.name_type
+            long_text = _LONG_TEXT.get(self.url.split(":")[1], "CLOB")
+            return f"VARCHAR({MAX_ID_BYTES})" if column in _SHORT_TEXT else long_text
         if kind == TIME:
             drops_fractions = self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
             return "DATETIME(6)" if drops_fractions else "TIMESTAMP"
         return kind
+
+
+def _index(table: Table, column: str) -> str:
+    return f"CREATE INDEX {table.name}_{column.upper()} ON {table.name} ({column.upper()})"
+
+
+def _with_row_keys(rows: DataFrame) -> DataFrame:
+    """Ids are indexed and so must be short. A longer one is refused here, where none can be cut."""
+    refusal = F.concat(F.lit(f"an id is longer than {MAX_ID_BYTES} bytes: "), "id")
+    checked = F.when(F.octet_length("id") > MAX_ID_BYTES, F.raise_error(refusal))
+    return rows.withColumns(
+        {"id": checked.otherwise(F.col("id")), "row_key": F.monotonically_increasing_id()}
+    )

@@ -1,5 +1,6 @@
 """Publishing over JDBC, against a Derby database embedded in the test's own process."""
 
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -58,6 +59,23 @@ def test_tasks_that_commit_twice_double_nothing(database, records, awkward_folde
     assert_holds_all_records(database, awkward_folder)
 
 
+def test_names_of_any_length_come_back_whole_and_a_long_id_is_refused(database, records):
+    one = records.where("week_table = 'week_vol_time'").limit(1)
+    with pytest.raises(Exception, match="an id is longer than 255 bytes: xxx"):
+        export.export_records(one.withColumn("doc_id", F.lit("x" * 256)), database)
+    export.export_records(one.withColumn("korea_name", F.lit("말🚀" * 40_000)), database)
+    assert [row.kor_nm for row in export.published_summary(database).collect()] == ["말🚀" * 40_000]
+
+
+def test_one_label_is_read_by_several_tasks(database, records):
+    one_label = records.where("week_table = 'week_vol_time' AND std_dt = '2023-12-04'")
+    export.export_records(one_label, database)
+    headers, times, _ = export.read_published(replace(database, rows_per_task=5))
+    assert headers.count() == one_label.count()
+    for rows in (headers, times):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_without_records_the_tables_exist_and_are_empty(database, records):
     export.export_records(records.limit(0), database)
     assert export.published_summary(database).isEmpty()
