@@ -16,6 +16,9 @@ from crosswake.models import forecast, pump_odds, rhythms
 from crosswake.operators.state import Mode
 from crosswake.periods import Days, complete_labels
 from crosswake.plans import adhoc, daily, export, ingest, publish, rebuild, recovery, weekly
+from crosswake.plans.collections import export_collections
+from crosswake.plans.ingested import load_ingested
+from crosswake.plans.migrate import migrate_history
 from crosswake.plans.screener import run_screener
 from crosswake.queries.catalog import named_queries
 from crosswake.session import build_session
@@ -24,12 +27,15 @@ from crosswake.sources.collections import read_collection
 from crosswake.sources.database import Database
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming import alerts, trades
+from crosswake.streaming import alerts, late_trades, schedule, screener, trades
 from crosswake.streaming import daily as live_daily
 from crosswake.streaming import weekly as live_weekly
 from crosswake.streaming.runtime import await_all
 
-STREAMS = ("daily", "state", "weekly", "publish", "bars", "screener", "pump-alerts", "busy-coins")
+STREAMS = (
+    *("schedule", "screener", "daily", "state", "weekly", "publish"),
+    *("bars", "pump-alerts", "busy-coins"),
+)
 
 
 def screen(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -73,6 +79,16 @@ def export_weeks(warehouse: Warehouse, first_day: date | None, last_day: date) -
         export.export_mart(mart, warehouse.read(mart), database, labels)
 
 
+def export_documents(warehouse: Warehouse) -> None:
+    """Export the daily, snapshot and weekly tables as JSON Lines, under collections/."""
+    export_collections(warehouse)
+
+
+def migrate(inputs: Inputs, warehouse: Warehouse, last_day: date) -> None:
+    """Merge old published tables, old weekly records and the raw signals into both marts."""
+    migrate_history(inputs, warehouse, last_day)
+
+
 def build_all(
     inputs: Inputs, warehouse: Warehouse, last_day: date, from_ticks: bool, mode: Mode
 ) -> None:
@@ -97,11 +113,26 @@ def repair(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_da
     recovery.repair_late_signals(inputs.raw(), warehouse, last_day, first_day)
 
 
+def repair_trades(warehouse: Warehouse, save_to: str | None) -> None:
+    """Fold in the trades that the live screener set aside, and list the signals that change."""
+    _deliver(late_trades.repair(warehouse), save_to)
+
+
+def fold_late_signals(warehouse: Warehouse, publish_all: bool) -> None:
+    """Fold in the signals that the live roll-up set aside, and publish published weeks again."""
+    live_weekly.fold_in_late_signals(warehouse, publish_all)
+
+
 def ingest_lines(inputs: Inputs, warehouse: Warehouse) -> None:
     """Parse the JSON signal lines, upsert the good ones and quarantine the rest."""
     ingest.ingest_lines(inputs.read(tables.SIGNAL_LINES), warehouse)
 
 
+def load_lines(warehouse: Warehouse) -> None:
+    """Carry the ingested documents into the daily tables, the weekly tables and the marts."""
+    load_ingested(warehouse)
+
+
 def check_quality(inputs: Inputs, warehouse: Warehouse, save_to: str | None) -> None:
     """Quarantine the raw rows that the loads would lose, and report them by day of arrival."""
     _deliver(ingest.check_quality(inputs.raw_rows(), warehouse), save_to)
@@ -112,9 +143,18 @@ def compact_weeks(inputs: Inputs, warehouse: Warehouse) -> None:
     weekly.compact_records(inputs.read(tables.WEEK_RECORDS), warehouse)
 
 
-def stream(inputs: Inputs, warehouse: Warehouse, job: str, every_minutes: float | None) -> None:
+def go_live(
+    inputs: Inputs, warehouse: Warehouse, switch: datetime, every_minutes: float | None
+) -> None:
+    """Backfill the signals received before a time, and stream the rest through to the marts."""
+    await_all(schedule.go_live(inputs, warehouse, switch, _interval(every_minutes)))
+
+
+def stream(
+    inputs: Inputs, warehouse: Warehouse, job: str, every_minutes: float | None, lateness: float
+) -> None:
     """Run a streaming job at an interval, or once over the files that have landed."""
-    every = timedelta(minutes=every_minutes) if every_minutes else None
+    every, waiting = _interval(every_minutes), timedelta(minutes=lateness)
     if job == "daily":
         raw = {kind: inputs.stream(tables.raw(kind)) for kind in KINDS}
         await_all(live_daily.append_daily(raw[kind], kind, warehouse, every) for kind in KINDS)
@@ -128,7 +168,8 @@ def stream(inputs: Inputs, warehouse: Warehouse, job: str, every_minutes: float
             partial(inputs.stream, tables.WEEK_RECORDS),
         ),
         "bars": (trades.maintain_price_bars, ticks),
-        "screener": (trades.screen_live, ticks),
+        "screener": (partial(screener.screen_live, lateness=waiting), ticks),
+        "schedule": (partial(schedule.run_from_trades, lateness=waiting), ticks),
         "pump-alerts": (alerts.alert_on_pumps_after_golden, partial(signals, GOLDEN, PUMPING)),
         "busy-coins": (alerts.flag_busy_coins, signals),
     }[job]
@@ -136,10 +177,18 @@ def stream(inputs: Inputs, warehouse: Warehouse, job: str, every_minutes: float
 
 
 def sql(
-    warehouse: Warehouse, text: str, parameters: dict, first_only: bool, save_to: str | None
+    warehouse: Warehouse,
+    text: str,
+    parameters: dict,
+    over: str,
+    first_only: bool,
+    save_to: str | None,
 ) -> None:
-    """Run Spark SQL over the published tables."""
-    views = adhoc.published_views(warehouse)
+    """Run Spark SQL over the published tables, the daily ones or those in the database."""
+    if over == "database":
+        views = export.database_views(Database.of_session(warehouse.spark))
+    else:
+        views = (adhoc.daily_views if over == "daily" else adhoc.published_views)(warehouse)
     _deliver(adhoc.run_sql(warehouse.spark, views, text, parameters, first_only), save_to)
 
 
@@ -176,6 +225,10 @@ def list_queries() -> None:
         print(f"{name:28} {inspect.getdoc(function)}")
 
 
+def _interval(minutes: float | None) -> timedelta | None:
+    return timedelta(minutes=minutes) if minutes else None
+
+
 def _deliver(rows: DataFrame, save_to: str | None) -> None:
     if save_to:
         rows.write.parquet(save_to)
@@ -191,13 +244,19 @@ COMMANDS = (
     publish_week,
     publish_from_days,
     export_weeks,
+    export_documents,
+    migrate,
     build_all,
     backfill,
     resume,
     repair,
+    repair_trades,
+    fold_late_signals,
     ingest_lines,
+    load_lines,
     check_quality,
     compact_weeks,
+    go_live,
     stream,
     train,
     sql,
@@ -234,6 +293,17 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
             "const": SLOT / timedelta(minutes=1),
             "help": "keep running at this interval; without a value, every 10 minutes",
         },
+        "lateness": {
+            "type": float,
+            "default": 0,
+            "metavar": "MINUTES",
+            "help": "how long the screener keeps a bar open for trades that land out of order",
+        },
+        "switch": {"type": datetime.fromisoformat, "required": True, "metavar": "LOCAL_TIME"},
+        "publish_all": {"action": "store_true", "help": "also weeks that were never published"},
+        "over": {"choices": ("published", "daily", "database"), "default": "published"},
+        "input_format": {"default": "parquet", "help": "a Spark file format, such as json or csv"},
+        "input_options": {"type": json.loads, "default": {}, "metavar": "JSON", "help": "by name"},
         "parameters": {"type": json.loads, "default": {}, "metavar": "JSON", "help": "by name"},
         "first_only": {"action": "store_true", "help": "return only the first row"},
         "save_to": {"metavar": "FOLDER", "help": "write all rows here instead of showing a few"},
@@ -254,6 +324,10 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters:
             _add_argument(subcommand, parameter)
+            # Named queries take only a folder.
+            if parameter == "inputs" and command is not query:
+                _add_argument(subcommand, "input_format")
+                _add_argument(subcommand, "input_options")
     return parser
 
 
@@ -265,7 +339,9 @@ def main(
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crosswake").setLevel(logging.INFO)
     command = arguments.pop("command")
-    for name, opened_as in (("inputs", Inputs), ("warehouse", Warehouse)):
-        if name in arguments:
-            arguments[name] = opened_as(session(), arguments[name])
+    reading = [arguments.pop(key) for key in ("input_format", "input_options") if key in arguments]
+    if "inputs" in arguments:
+        arguments["inputs"] = Inputs(session(), arguments["inputs"], *reading)
+    if "warehouse" in arguments:
+        arguments["warehouse"] = Warehouse(session(), arguments["warehouse"])
     command(**arguments)

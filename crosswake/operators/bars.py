@@ -13,10 +13,8 @@ from crosswake.sources.tables import TRADE_TICKS
 GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 VOLUME_TYPE = "decimal(28,8)"
 
-# A period is crowded if it has more deliveries than this, and this many times the mean period's.
-CROWDED_ABOVE = 100_000
-CROWDED_FACTOR = 20
-CROWDED_SALTS = 1024
+# The trades of one bar are condensed by up to this many tasks.
+SALTS = 32
 
 # A trade's price behind the fields that put trades in order.
 _TRADE = ("tick_time", "tick_id", "price")
@@ -36,42 +34,19 @@ def _in_periods(ticks: DataFrame, length: timedelta) -> DataFrame:
     return valid_ticks(ticks).withColumn("period", period_number("tick_time", length))
 
 
-def bar_parts(
-    ticks: DataFrame, length: timedelta = SLOT, crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
+def bar_parts(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
     """Bars that remember their first and last trade, so that they can be merged with others.
 
-    One shuffle by coin and period both removes redeliveries and builds the bars, and it spreads a
-    busy coin over all its periods. That fails only when a single period is flooded. Such periods
-    lose their copies before any shuffle, and are split by trade id and merged afterwards.
+    Trades are shuffled once, by coin, period and a salt from their id. That brings redeliveries
+    together and spreads even a single flooded bar. The pieces then meet by coin, of which there
+    are at most `SALTS` per period, and windows over a coin's bars need no further shuffle.
     """
-    deliveries = _in_periods(ticks, length)
-    flooded = _crowded_periods(deliveries, crowded_above)
-    if not flooded:
-        return _condense(deliveries, length)
-    is_flooded = F.col("period").isin(flooded)
-    salt = F.pmod(F.hash("tick_id"), CROWDED_SALTS)
-    salted = deliveries.where(is_flooded).distinct().withColumn("salt", salt)
-    return _condense(deliveries.where(~is_flooded), length).unionByName(
-        merge_parts(_condense(salted, length, "salt"))
-    )
-
-
-def _crowded_periods(deliveries: DataFrame, crowded_above: int) -> list[int]:
-    """The numbers of the crowded periods. By their definition at most one in twenty can be.
-
-    The mean is taken over at least 400 periods, or the flood itself would set the mean of a short
-    input and go unnoticed.
-    """
-    counts = deliveries.groupBy("period").count()
-    periods = F.greatest(F.count("*"), F.lit(CROWDED_FACTOR**2))
-    mean = counts.agg(F.sum("count") / periods).scalar()
-    crowded = counts.where(F.col("count") > F.greatest(mean * CROWDED_FACTOR, F.lit(crowded_above)))
-    return [row.period for row in crowded.collect()]
+    deliveries = _in_periods(ticks, length).withColumn("salt", F.pmod(F.hash("tick_id"), SALTS))
+    return merge_parts(_condense(deliveries, length).repartition(*COIN))
 
 
-def _condense(deliveries: DataFrame, length: timedelta, *salt: str) -> DataFrame:
-    keys = ["period", *COIN, *salt]
+def _condense(deliveries: DataFrame, length: timedelta) -> DataFrame:
+    keys = ["period", *COIN, "salt"]
     in_order = Window.partitionBy(*keys).orderBy("tick_time", "tick_id")
     is_copy = F.lag("tick_id").over(in_order).eqNullSafe(F.col("tick_id"))
 
@@ -92,7 +67,7 @@ def _condense(deliveries: DataFrame, length: timedelta, *salt: str) -> DataFrame
             F.sum(F.col("price").cast("double") * F.col("volume")).alias("turnover"),
         )
         .withColumn("bar_time", period_start("period", length))
-        .drop("period", *salt)
+        .drop("period", "salt")
     )
 
 

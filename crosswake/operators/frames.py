@@ -61,3 +61,18 @@ def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
 def distinct_days(rows: DataFrame, column: str = "std_dt") -> set[date]:
     """The dates in a column. Their number follows the calendar, not the number of rows."""
     return {day for (day,) in rows.select(column).distinct().collect()}
+
+
+def differing_days(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> set[date]:
+    """The days on which two tables hold different rows, going by a count and a sum of hashes.
+
+    Only these summaries are shuffled. The hash is that of a row's JSON, which tells nulls apart.
+    """
+    fingerprint = F.xxhash64(F.to_json(F.array(*(F.col(c).cast("string") for c in columns))))
+    signed = union_all(
+        rows.select("std_dt", F.lit(sign).alias("sign"), fingerprint.alias("fingerprint"))
+        for rows, sign in ((one, 1), (other, -1))
+    )
+    balance = F.sum(F.col("sign") * F.col("fingerprint").cast("decimal(20,0)"))
+    differs = ((F.sum("sign") != 0) | (balance != 0)).alias("differs")
+    return {day for day, _ in signed.groupBy("std_dt").agg(differs).where("differs").collect()}

@@ -14,6 +14,7 @@ from crosswake.operators.ranking import with_rank
 from crosswake.sources.tables import DAY_MART, TIME_MART
 
 DETAIL_KEY = ["table_header", "id"]
+MART_KEY = ["signal_type", "std_dt", *PUBLISHED_COIN]
 PUBLISHED_ORDER = {"std_dt": F.desc, "kor_nm": F.asc, "signal_time": F.asc_nulls_first}
 
 
@@ -33,6 +34,20 @@ def headers(records: DataFrame) -> DataFrame:
     return published_names(records).select(*DETAIL_KEY, "std_dt", *PUBLISHED_COIN)
 
 
+def record_keys(records: DataFrame) -> DataFrame:
+    """The type, label and coin under which each weekly record appears in the marts."""
+    signal_type = translate_type("table_header", "signal_type")
+    return published_names(records).select(signal_type, *MART_KEY[1:])
+
+
+def in_slices(records: DataFrame, element: str, size: int = 10_000) -> DataFrame:
+    """Records cut into rows of at most `size` of one list's elements, numbered by `slice`."""
+    lists = f"{element}_list"
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(lists), F.lit(1)), F.lit(size))
+    slices = F.posexplode(F.transform(starts, lambda start: F.slice(lists, start, size)))
+    return records.select("week_table", "doc_id", "std_dt", slices.alias("slice", lists))
+
+
 def _each(element: str) -> Column:
     """One row per element of a record's list. An empty or null list gives one null element."""
     return F.explode_outer(f"{element}_list").alias(element)
@@ -77,13 +92,18 @@ def time_mart_of_records(records: DataFrame) -> DataFrame:
     return _as_time_mart(published_names(records).select("*", _each("signal_time")))
 
 
+def _as_day_mart(rows: DataFrame) -> DataFrame:
+    return rows.select("*", translate_type("table_header", "signal_type")).select(*DAY_MART.columns)
+
+
 def day_mart(header_rows: DataFrame, details: DataFrame) -> DataFrame:
     """One row per signal with its weekday. Identical rows stay, since they carry the count."""
-    return (
-        join_details(header_rows, details)
-        .select("*", translate_type("table_header", "signal_type"))
-        .select(*DAY_MART.columns)
-    )
+    return _as_day_mart(join_details(header_rows, details))
+
+
+def day_mart_of_records(records: DataFrame) -> DataFrame:
+    """The weekday mart straight from weekly records."""
+    return _as_day_mart(published_names(records).select("*", _each("signal_day")))
 
 
 def ranked_listing(mart: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN
-from crosswake.functions.calendar import date_of, week_label, weekday_of
+from crosswake.functions.calendar import week_label, weekday_of
 from crosswake.functions.clock import moment
 from crosswake.functions.keys import coin_is_complete, stable_id, translate_type
 from crosswake.periods import Days, days_of_label
@@ -14,9 +14,6 @@ from crosswake.periods import Days, days_of_label
 RECORD_KEY = ("week_table", "std_dt", *COIN)
 LISTS = ("signal_time_list", "signal_day_list")
 
-# The most signal times that one task sorts for a single record.
-LONG_LIST = 500_000
-
 
 def in_weeks(daily_signals: DataFrame, labels: Days) -> DataFrame:
     """The daily signals of the labelled weeks, with `std_dt` changed from day to label."""
@@ -30,26 +27,15 @@ def under_label(daily_signals: DataFrame, label: date) -> DataFrame:
     return daily_signals.where(covered).withColumn("std_dt", F.lit(label))
 
 
-def signal_lists(labelled: DataFrame, long_above: int = LONG_LIST) -> DataFrame:
+def signal_lists(labelled: DataFrame) -> DataFrame:
     """Per type, label and complete coin: all signal times in order, and their weekdays.
 
     Only the times are shuffled. Weekdays are derived from the sorted list, which keeps the two
-    lists aligned. If any list would be long, each day is gathered and sorted by a task of its
-    own, and the task that ends up with the record only joins the finished pieces.
+    lists aligned.
     """
-    keys = ["signal_type", "std_dt", *COIN]
-    signals = labelled.where(coin_is_complete())
-    if signals.groupBy(*keys).count().where(F.col("count") > long_above).isEmpty():
-        return _sorted_lists(signals.groupBy(*keys))
-    days = _sorted_lists(signals.groupBy(*keys, date_of("created_time").alias("day")))
-    pieces = F.sort_array(F.collect_list(F.struct("day", *LISTS)))
-    return days.groupBy(*keys).agg(*(F.flatten(pieces[name]).alias(name) for name in LISTS))
-
-
-def _sorted_lists(groups: GroupedData) -> DataFrame:
     times = F.sort_array(F.collect_list("created_time")).alias("signal_time_list")
-    weekdays = F.transform("signal_time_list", weekday_of)
-    return groups.agg(times).withColumn("signal_day_list", weekdays)
+    lists = labelled.where(coin_is_complete()).groupBy("signal_type", "std_dt", *COIN).agg(times)
+    return lists.withColumn("signal_day_list", F.transform("signal_time_list", weekday_of))
 
 
 def _as_records(lists: DataFrame) -> DataFrame:

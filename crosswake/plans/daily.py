@@ -5,10 +5,13 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUMPING, TYPE_NAMES, kinds_of
+from crosswake.functions.clock import DAY
 from crosswake.operators import state
 from crosswake.operators.daily import daily_rows
+from crosswake.operators.frames import stack
 from crosswake.operators.signals import stack_kinds, typed_signals
 from crosswake.operators.state import Mode
 from crosswake.periods import ALL_DAYS, Days, day_of_interval, local_now
@@ -16,9 +19,22 @@ from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.scratch import materialize
-from crosswake.sources.tables import Table
+from crosswake.sources.tables import COIN_COLUMNS, TIME, Table
 from crosswake.sources.warehouse import Warehouse
 
+SNAPSHOT_LOG = Table(
+    "snapshot_log",
+    {
+        "run_dt": "date",
+        "snapshot": "string",
+        "std_dt": "date",
+        **COIN_COLUMNS,
+        "cross_time": TIME,
+        "pumping_time": TIME,
+    },
+    ("run_dt",),
+)
+
 
 def run_daily(
     inputs: Inputs,
@@ -34,6 +50,38 @@ def run_daily(
     return day
 
 
+def run_days(
+    raw: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    first: date,
+    last: date,
+    loaded_at: datetime | None = None,
+    mode: Mode = Mode.LITERAL,
+) -> None:
+    """Run consecutive days as the schedule would, and log what the snapshots hold after each.
+
+    A snapshot that an empty result keeps carries over into the next day, so the days cannot be
+    done at once. The first run catches up on earlier days, whose signals count too, and a restart
+    goes on after the last day that was logged.
+    """
+    resumed = max((day + DAY for day in warehouse.periods(SNAPSHOT_LOG)), default=None)
+    first = max(first, resumed or first)
+    if first <= last:
+        load_days(raw, warehouse, Days(resumed, last))
+    for day in (first + DAY * n for n in range((last - first).days + 1)):
+        refresh_snapshots(warehouse, day, loaded_at or local_now(), mode)
+        held = {t.name.removeprefix("day_"): warehouse.read(t) for t in tables.SNAPSHOTS}
+        entries = stack(held, "snapshot").withColumns(
+            {
+                "run_dt": F.lit(day),
+                "cross_time": F.coalesce("dead_cross_time", "golden_cross_time"),
+                "pumping_time": F.coalesce("last_pumping_time", "pumping_time"),
+            }
+        )
+        entries = entries.select(*SNAPSHOT_LOG.columns)
+        warehouse.replace_partitions(SNAPSHOT_LOG, entries, rebalance=False)
+
+
 def load_days(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) -> None:
     """Replace the given days in the daily table of each kind in `raw`, in one pass per table."""
     write = partial(warehouse.replace_partitions, rebalance=not days.is_single)
@@ -41,6 +89,11 @@ def load_days(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) ->
     run_together(warehouse.spark, writes)
 
 
+def stored_days(warehouse: Warehouse) -> set[date]:
+    """The days that any daily table holds."""
+    return {day for kind in KINDS for day in warehouse.periods(tables.daily(kind))}
+
+
 def stored_rows(
     warehouse: Warehouse, kinds: Iterable[str] = KINDS, days: Days = ALL_DAYS
 ) -> DataFrame:
@@ -68,7 +121,7 @@ def refresh_cross_snapshots(
     """Replace both cross snapshots from the stored daily crosses; return the latest crosses."""
     history = stored_signals(warehouse, GOLDEN, DEAD, days=Days.through(day))
     crosses = materialize(state.latest_times(history, GOLDEN, DEAD))
-    write_snapshots(warehouse, cross_snapshots(crosses, mode), day, loaded_at, mode)
+    write_snapshots(warehouse, cross_snapshots(crosses, mode), day, loaded_at, mode == Mode.LITERAL)
     return crosses
 
 
@@ -79,7 +132,7 @@ def refresh_pump_snapshots(
     golden = state.golden_as_of(warehouse.read(tables.YET_GOLDEN_CROSS), day)
     history = stored_signals(warehouse, PUMPING, days=Days.through(day))
     paired = materialize(state.with_latest_pump(golden, history, mode))
-    write_snapshots(warehouse, pump_snapshots(paired, mode), day, loaded_at, mode)
+    write_snapshots(warehouse, pump_snapshots(paired, mode), day, loaded_at, mode == Mode.LITERAL)
 
 
 def cross_snapshots(crosses: DataFrame, mode: Mode) -> dict[Table, DataFrame]:
@@ -105,10 +158,9 @@ def write_snapshots(
     contents: Mapping[Table, DataFrame],
     day: date,
     loaded_at: datetime,
-    mode: Mode,
+    keep_if_empty: bool,
 ) -> None:
-    """Under the literal rules an empty result keeps the old snapshot; else it clears it."""
-    keep_if_empty = Mode(mode) is Mode.LITERAL
+    """Replace the snapshots. An empty result keeps the old one or clears it."""
     writes = [
         partial(warehouse.replace, table, state.stamped(rows, day, loaded_at), keep_if_empty)
         for table, rows in contents.items()

@@ -16,16 +16,21 @@ from crosswake.periods import ALL_DAYS, Days, days_of_weeks, label_of_interval
 from crosswake.plans.daily import stored_signals
 from crosswake.session import run_together
 from crosswake.sources import tables
+from crosswake.sources.scratch import materialize
 from crosswake.sources.tables import PUBLISHED_COIN_COLUMNS, TIME, Table
 from crosswake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Family:
-    """Four published tables of one shape, and how their rows come from weekly records."""
+    """Four published tables of one shape, and how their rows come from weekly records.
+
+    A detail table has a row for each `element` of one of a record's lists.
+    """
 
     table: Callable[[SignalType], Table]
     rows: Callable[[DataFrame], DataFrame]
+    element: str | None = None
 
 
 @dataclass(frozen=True)
@@ -38,12 +43,13 @@ class Mart:
 
 
 HEADERS = Family(tables.header, marts.headers)
-TIME_DETAILS = Family(tables.time_detail, marts.time_details)
-DAY_DETAILS = Family(tables.day_detail, marts.day_details)
+TIME_DETAILS = Family(tables.time_detail, marts.time_details, "signal_time")
+DAY_DETAILS = Family(tables.day_detail, marts.day_details, "signal_day")
 FAMILIES = (HEADERS, TIME_DETAILS, DAY_DETAILS)
 
 TIME_MART = Mart(tables.TIME_MART, TIME_DETAILS, marts.time_mart)
 DAY_MART = Mart(tables.DAY_MART, DAY_DETAILS, marts.day_mart)
+MARTS = (TIME_MART, DAY_MART)
 
 LISTING = Table(
     "WEEK_SIGNAL_TIME_LISTING",
@@ -74,16 +80,39 @@ def publish(records: DataFrame, warehouse: Warehouse, labels: Days = ALL_DAYS) -
     _build_marts(warehouse, labels)
 
 
+def republish(records: DataFrame, warehouse: Warehouse, labels: Days) -> DataFrame:
+    """Publish labels again, and return the mart rows whose number has changed. Ids are ignored."""
+    keys = ["mart", *marts.MART_KEY, "signal_time", "signal_day"]
+
+    def counts() -> DataFrame:
+        both = {mart.table.name: warehouse.read(mart.table, labels) for mart in MARTS}
+        return stack(both, "mart").groupBy(*keys).count()
+
+    sides = {"rows_before": materialize(counts())}
+    if labels.only != frozenset():
+        publish(records, warehouse, labels)
+    sides["rows_after"] = counts()
+    totals = [F.sum(F.expr(f"if(side = '{side}', count, 0)")).alias(side) for side in sides]
+    compared = stack(sides, "side").groupBy(*keys).agg(*totals)
+    return materialize(compared.where("rows_before != rows_after"))
+
+
 def publish_from_days(warehouse: Warehouse, labels: Days = ALL_DAYS) -> None:
     """Publish the same fourteen tables straight from the daily ones, without weekly records.
 
-    This is for feeds so dense that a coin's week does not fit into one row. A record's id follows
-    from its type, label and coin, so each signal can be published by itself.
+    A record's id follows from its type, label and coin, so each signal is published by itself:
+    there is no join, and no task has to hold a busy coin's week.
     """
-    pieces = record_pieces(in_weeks(stored_signals(warehouse, days=days_of_weeks(labels)), labels))
-    publish_tables(pieces.drop(*LISTS).distinct(), warehouse, [HEADERS], labels)
-    publish_tables(pieces, warehouse, [TIME_DETAILS, DAY_DETAILS], labels)
-    _build_marts(warehouse, labels)
+    signals = in_weeks(stored_signals(warehouse, days=days_of_weeks(labels)), labels)
+    pieces = materialize(record_pieces(signals).hint("rebalance", "week_table", "std_dt"))
+    write_mart = partial(warehouse.replace_partitions, rebalance=False)
+    writes = [
+        partial(publish_tables, pieces.drop(*LISTS).distinct(), warehouse, [HEADERS]),
+        partial(publish_tables, pieces, warehouse, [TIME_DETAILS, DAY_DETAILS], rebalance=False),
+        partial(write_mart, tables.TIME_MART, marts.time_mart_of_records(pieces)),
+        partial(write_mart, tables.DAY_MART, marts.day_mart_of_records(pieces)),
+    ]
+    run_together(warehouse.spark, writes)
 
 
 def _build_marts(warehouse: Warehouse, labels: Days) -> None:
@@ -92,20 +121,27 @@ def _build_marts(warehouse: Warehouse, labels: Days) -> None:
     def build(mart: Mart) -> None:
         build_mart(mart, headers, stored(warehouse, mart.details, labels), warehouse, labels)
 
-    run_together(warehouse.spark, [partial(build, mart) for mart in (TIME_MART, DAY_MART)])
+    run_together(warehouse.spark, [partial(build, mart) for mart in MARTS])
 
 
 def publish_tables(
-    records: DataFrame, warehouse: Warehouse, families: Sequence[Family], labels: Days = ALL_DAYS
+    records: DataFrame,
+    warehouse: Warehouse,
+    families: Sequence[Family],
+    labels: Days = ALL_DAYS,
+    rebalance: bool = True,
 ) -> None:
     """Replace the labels in each family's four tables. A type without records writes nothing.
 
-    Weekly records come grouped by label already, so they go from scan to file without a shuffle.
+    With `rebalance`, long lists are sliced and shuffled first, so several tasks write them out.
     """
     due = records.where(labels.has_date(F.col("std_dt")))
 
     def write(family: Family, entry: SignalType) -> None:
-        rows = family.rows(due.where(F.col("week_table") == entry.week_table)).drop("table_header")
+        own = due.where(F.col("week_table") == entry.week_table)
+        if rebalance and family.element:
+            own = marts.in_slices(own, family.element).hint("rebalance", "std_dt", "slice")
+        rows = family.rows(own).drop("table_header")
         warehouse.replace_partitions(family.table(entry), rows, rebalance=False)
 
     writes = [partial(write, family, entry) for family in families for entry in SIGNAL_TYPES]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +51,13 @@ def _build_all(
     mode: Mode,
 ) -> None:
     labels = complete_labels(None, last_day)
-
-    def snapshots() -> None:
-        daily.refresh_snapshots(warehouse, last_day, loaded_at, mode)
-
-    def reports() -> None:
-        weekly.roll_up_weeks(warehouse, labels, loaded_at)
-        publish.publish(weekly.stored_records(warehouse), warehouse, labels)
-
     daily.load_days(raw, warehouse, Days.through(last_day))
-    run_together(warehouse.spark, [snapshots, reports])
+    from_days = [
+        partial(daily.refresh_snapshots, warehouse, last_day, loaded_at, mode),
+        partial(weekly.roll_up_weeks, warehouse, labels, loaded_at),
+        partial(publish.publish_from_days, warehouse, labels),
+    ]
+    run_together(warehouse.spark, from_days)
 
 
 def backfill(

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from crosswake.domain import COIN, KINDS, types_by
 from crosswake.functions.calendar import date_of, to_local
 from crosswake.functions.keys import translate_type
 from crosswake.operators.daily import daily_rows
-from crosswake.operators.frames import calendar_days
+from crosswake.operators.frames import calendar_days, differing_days
 from crosswake.operators.signals import stack_kinds, typed_signals
 from crosswake.operators.weekly import in_weeks
 from crosswake.periods import Days, complete_labels, days_of_weeks, label_of_day, local_now
@@ -99,10 +100,25 @@ def resume_loads(
 
 
 def missing_rows(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) -> DataFrame:
-    """Raw rows that the daily tables lack. A row stored once but delivered twice is one of them."""
-    expected = stack_kinds({kind: daily_rows(rows, days) for kind, rows in raw.items()})
-    present = daily.stored_rows(warehouse, raw, days)
-    return expected.select(*_ROW_IDENTITY).exceptAll(present.select(*_ROW_IDENTITY))
+    """Raw rows that the daily tables lack. A row stored once but delivered twice is one of them.
+
+    Days are first compared by their summaries, and only those that differ row by row.
+    """
+
+    def both_sides(days: Days) -> tuple[DataFrame, DataFrame]:
+        expected = stack_kinds({kind: daily_rows(rows, days) for kind, rows in raw.items()})
+        present = daily.stored_rows(warehouse, raw, days)
+        return expected.select(*_ROW_IDENTITY), present.select(*_ROW_IDENTITY)
+
+    expected, present = both_sides(Days.among(differing_days(*both_sides(days), _ROW_IDENTITY)))
+    return expected.exceptAll(present)
+
+
+class Repair(NamedTuple):
+    """The weekly records that gained late signals, and the mart rows whose number changed."""
+
+    records: DataFrame
+    mart_changes: DataFrame
 
 
 def repair_late_signals(
@@ -111,14 +127,17 @@ def repair_late_signals(
     last_day: date,
     first_day: date | None = None,
     loaded_at: datetime | None = None,
-) -> DataFrame:
-    """Rewrite the days that lack raw rows and their finished weeks; return the repaired records.
+    published: Days | None = None,
+) -> Repair:
+    """Rewrite the days that lack raw rows, and their finished weeks.
 
-    Those of the weeks that were published are published again. The days go last: until its day is
-    rewritten a late row still counts as missing, so a stop half-way leaves nothing stale unnoticed.
+    Those of the weeks that are `published`, by default those in the time mart, are published
+    again. The days go last: until its day is rewritten a late row still counts as missing, so a
+    stop half-way leaves nothing stale unnoticed.
     """
     finished = complete_labels(None, last_day)
     loaded_at = loaded_at or local_now()
+    published = published or Days.among(warehouse.periods(TIME_MART))
     missing = materialize(missing_rows(raw, warehouse, Days(first_day, last_day)))
     short_days = _days_by_kind(missing)
 
@@ -130,11 +149,11 @@ def repair_late_signals(
         return labels.only
 
     rebuilt = run_together(warehouse.spark, [partial(rebuild_weeks, kind) for kind in short_days])
-    outdated = Days.among(set().union(*rebuilt) & set(warehouse.periods(TIME_MART)))
-    if outdated.only:
-        publish.publish(weekly.stored_records(warehouse, labels=outdated), warehouse, outdated)
+    outdated = Days.among(label for label in set().union(*rebuilt) if label in published)
+    repaired = weekly.stored_records(warehouse, labels=outdated)
+    changes = publish.republish(repaired, warehouse, outdated)
     _load(raw, warehouse, short_days)
-    return _records_with_late_signals(missing, warehouse, finished)
+    return Repair(_records_with_late_signals(missing, warehouse, finished), changes)
 
 
 def _records_with_late_signals(missing: DataFrame, warehouse: Warehouse, labels: Days) -> DataFrame:

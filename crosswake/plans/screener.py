@@ -1,16 +1,19 @@
 """The screener job: trades in, the three raw signal tables out."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import COIN, KINDS
+from crosswake.domain import COIN, KINDS, code_column
 from crosswake.functions.calendar import date_of
 from crosswake.functions.keys import stable_id
 from crosswake.operators.bars import price_bars
 from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
-from crosswake.operators.signals import of_kind
+from crosswake.operators.frames import stack
+from crosswake.operators.signals import of_kind, typed_signals
+from crosswake.periods import ALL_DAYS, Days
 from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.scratch import materialize
@@ -24,19 +27,7 @@ def run_screener(ticks: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_
     serve as the input folder of the daily load.
     """
     found = all_signals(price_bars(ticks, rules.bar_length), rules)
-    signal_id = stable_id("signal_type", "created_time", *COIN)
-    documents = materialize(
-        found.select(
-            signal_id.alias("doc_id"),
-            signal_id.alias("signal_code"),
-            *COIN,
-            "signal_type",
-            "created_time",
-            F.col("created_time").alias("received_time"),
-            "close_price",
-            date_of("created_time").alias(tables.RAW_DAY),
-        )
-    )
+    documents = materialize(signal_documents(found))
 
     def write(kind: str) -> None:
         warehouse.replace_partitions(tables.raw(kind), of_kind(documents, kind))
@@ -44,6 +35,29 @@ def run_screener(ticks: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_
     run_together(warehouse.spark, [partial(write, kind) for kind in KINDS])
 
 
-def stored_raw(warehouse: Warehouse) -> dict[str, DataFrame]:
+def signal_documents(found: DataFrame) -> DataFrame:
+    """Detected signals with the columns of a raw table. Detecting one again gives the same id."""
+    signal_id = stable_id("signal_type", "created_time", *COIN)
+    return found.select(
+        signal_id.alias("doc_id"),
+        signal_id.alias("signal_code"),
+        *COIN,
+        "signal_type",
+        "created_time",
+        F.col("created_time").alias("received_time"),
+        "close_price",
+        date_of("created_time").alias(tables.RAW_DAY),
+    )
+
+
+def stored_raw(warehouse: Warehouse, days: Days = ALL_DAYS) -> dict[str, DataFrame]:
     """The raw tables that the screener wrote, by kind."""
-    return {kind: warehouse.read(tables.raw(kind)) for kind in KINDS}
+    priced = {k: replace(tables.raw(k), optional={"close_price": tables.PRICE}) for k in KINDS}
+    return {kind: warehouse.read(table, days) for kind, table in priced.items()}
+
+
+def detected_signals(warehouse: Warehouse) -> DataFrame:
+    """The same in one frame of typed signals."""
+    raw = stored_raw(warehouse).items()
+    coded = {kind: rows.withColumnRenamed(code_column(kind), "signal_code") for kind, rows in raw}
+    return typed_signals(stack(coded, "kind"))

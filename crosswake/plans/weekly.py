@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import KINDS, SIGNAL_TYPES, TYPE_NAMES, SignalType, types_by
+from crosswake.domain import SIGNAL_TYPES, TYPE_NAMES, SignalType, types_by
 from crosswake.operators import weekly
 from crosswake.operators.frames import join_null_safe, stack
 from crosswake.operators.signals import is_type
@@ -21,7 +21,7 @@ from crosswake.periods import (
     label_of_interval,
     local_now,
 )
-from crosswake.plans.daily import stored_signals
+from crosswake.plans.daily import stored_days, stored_signals
 from crosswake.session import run_together
 from crosswake.sources import tables
 from crosswake.sources.scratch import materialize
@@ -47,7 +47,7 @@ def run_weekly(
     """Roll up the week of one scheduler interval (UTC) and return its label."""
     label = label_of_interval(interval_start)
     days = days_of_label(label)
-    if not any(days.last in warehouse.periods(tables.daily(kind)) for kind in KINDS):
+    if days.last not in stored_days(warehouse):
         logger.warning("no daily table holds %s; if its load is still due, run again", days.last)
     labelled = weekly.under_label(stored_signals(warehouse, days=days), label)
     write_weeks(labelled, warehouse, Days.one(label), loaded_at or local_now())

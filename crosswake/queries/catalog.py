@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswake.queries import (
     daily,
     estimates,
+    handover,
     publishing,
     quality,
     relations,
@@ -23,7 +24,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
     *(daily, weekly, publishing, screening, quality, reports, timelines, relations),
-    *(estimates, streams, fields, snapshots, weeks, storage),
+    *(estimates, streams, handover, fields, snapshots, weeks, storage),
 )
 
 

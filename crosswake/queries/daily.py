@@ -255,3 +255,51 @@ SELECT kind, std_dt,
         WHERE r.kind = due.kind AND r.created_time::DATE = due.std_dt) AS rows_loaded
 FROM due ANTI JOIN (FROM attempts WHERE run_state = 'success') USING (kind, std_dt)
 """
+
+
+def stale_snapshot_run(
+    spark: SparkSession,
+    folder: str,
+    first: date = date(2024, 1, 22),
+    last: date = REPORT_DAY,
+    market: str = "rally",
+) -> DataFrame:
+    """What the four snapshots hold after each of several daily runs, kept older ones included."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark, "daily")
+    raw = {kind: inputs.read(tables.raw(kind, market)) for kind in ("cross", "pumping")}
+    daily.run_days(raw, warehouse, first, last, LOADED_AT)
+    return warehouse.read(daily.SNAPSHOT_LOG)
+
+
+def _in_force(results: str) -> str:
+    """On each day, each snapshot's rows from the last day on which it had any."""
+    return f"""(
+    SELECT run_dt, {results}.* FROM runs JOIN {results} ON std_dt <= run_dt
+    QUALIFY std_dt = max(std_dt) OVER (PARTITION BY run_dt, snapshot)
+)"""
+
+
+STALE_SNAPSHOT_RUN_SQL = f"""
+WITH runs AS (SELECT std_dt AS run_dt FROM {sql.days("2024-01-22", "2024-01-28")}),
+signals AS (
+    SELECT cross_type AS signal_type, {sql.COIN}, created_time FROM rally_cross
+    WHERE cross_type IN ('goldencross', 'deadcross')
+    UNION ALL SELECT 'pumping', {sql.COIN}, created_time FROM rally_pumping
+), latest AS (
+    SELECT run_dt, {sql.COIN}, {sql.LATEST_TIMES}
+    FROM runs JOIN signals ON created_time::DATE <= run_dt GROUP BY ALL
+), crosses AS (
+    SELECT unnest(['not_yet_golden_cross', 'yet_golden_cross']) AS snapshot, run_dt AS std_dt,
+           {sql.COIN}, unnest([d, g]) AS cross_time, NULL::TIMESTAMP AS pumping_time
+    FROM latest WHERE d > g
+), golden AS (
+    SELECT *, min(cross_time::DATE) OVER (PARTITION BY run_dt) AS horizon
+    FROM {_in_force("crosses")} WHERE snapshot = 'yet_golden_cross'
+), pumps AS (
+    SELECT if(p > cross_time, 'pumping_yet', 'pumping_not_yet') AS snapshot, l.run_dt AS std_dt,
+           l.coin_code, l.korea_name, l.english_name, cross_time, p
+    FROM golden JOIN latest l ON l.run_dt = golden.run_dt AND {sql.same_coin("l", "golden")}
+    WHERE p <> cross_time AND p::DATE >= horizon
+)
+FROM {_in_force("crosses")} UNION ALL FROM {_in_force("pumps")}
+"""

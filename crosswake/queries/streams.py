@@ -1,11 +1,18 @@
 """The streaming jobs, each run once over the files that have landed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
-from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUMPING
-from crosswake.functions.keys import translate_type
-from crosswake.operators.weekly import LISTS
-from crosswake.plans.daily import stored_rows
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUBLISHED_COIN, PUMPING
+from crosswake.functions.clock import moment
+from crosswake.functions.keys import coin_is_complete, translate_type
+from crosswake.operators.frames import stack
+from crosswake.operators.weekly import LISTS, in_weeks
+from crosswake.periods import Days
+from crosswake.plans.daily import stored_rows, stored_signals
+from crosswake.plans.screener import detected_signals
 from crosswake.plans.weekly import stored_records
 from crosswake.queries import fragments as sql
 from crosswake.queries.daily import DAILY_SIGNAL_COLUMNS, DAILY_SIGNALS_SQL
@@ -13,8 +20,8 @@ from crosswake.queries.screening import PRICE_BARS_SQL
 from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming import alerts, daily, trades, weekly
-from crosswake.streaming.runtime import await_all
+from crosswake.streaming import alerts, daily, schedule, screener, trades, weekly
+from crosswake.streaming.runtime import await_all, last_reached
 
 
 def stream_daily_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +56,7 @@ def stream_signal_state(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, "stream")
     signals = Inputs(spark, folder).signal_stream(GOLDEN, DEAD, PUMPING)
     daily.track_coin_state(signals, warehouse).awaitTermination()
-    return warehouse.read(daily.COIN_STATE)
+    return daily.coin_state(warehouse)
 
 
 STREAM_SIGNAL_STATE_SQL = f"""
@@ -67,7 +74,7 @@ def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, "stream")
     ticks = Inputs(spark, folder).stream(tables.TRADE_TICKS)
     trades.maintain_price_bars(ticks, warehouse).awaitTermination()
-    return warehouse.read(trades.PRICE_BARS).drop("std_dt")
+    return warehouse.read(trades.PRICE_BARS).drop(*trades.PRICE_BARS.partition_by)
 
 
 STREAM_PRICE_BARS_SQL = PRICE_BARS_SQL
@@ -77,8 +84,8 @@ def stream_screener(spark: SparkSession, folder: str) -> DataFrame:
     """The signals of every ten-minute bar that has closed on the trade stream."""
     warehouse = Warehouse.temporary(spark, "stream")
     ticks = Inputs(spark, folder).stream(tables.TRADE_TICKS)
-    trades.screen_live(ticks, warehouse).awaitTermination()
-    return warehouse.read(trades.LIVE_SIGNALS).drop(*trades.LIVE_SIGNALS.partition_by)
+    screener.screen_live(ticks, warehouse).awaitTermination()
+    return detected_signals(warehouse).select("signal_type", *COIN, "created_time", "close_price")
 
 
 STREAM_SCREENER_SQL = f"""
@@ -91,7 +98,7 @@ def stream_golden_pump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, "stream")
     signals = Inputs(spark, folder).signal_stream(GOLDEN, PUMPING)
     alerts.alert_on_pumps_after_golden(signals, warehouse).awaitTermination()
-    return warehouse.read(alerts.PUMP_ALERTS).drop("std_dt")
+    return warehouse.read(alerts.PUMP_ALERTS).drop(*alerts.PUMP_ALERTS.partition_by)
 
 
 STREAM_GOLDEN_PUMP_ALERTS_SQL = f"""
@@ -108,7 +115,7 @@ def stream_busy_coins(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-long windows, sliding by ten minutes, in which a coin gave at least five signals."""
     warehouse = Warehouse.temporary(spark, "stream")
     alerts.flag_busy_coins(Inputs(spark, folder).signal_stream(), warehouse).awaitTermination()
-    return warehouse.read(alerts.BUSY_WINDOWS).drop("std_dt")
+    return warehouse.read(alerts.BUSY_WINDOWS).drop(*alerts.BUSY_WINDOWS.partition_by)
 
 
 STREAM_BUSY_COINS_SQL = f"""
@@ -137,3 +144,80 @@ WITH newest AS (
 )
 SELECT {sql.TIME_MART_COLUMNS} FROM (SELECT *, unnest(times) AS signal_time FROM newest)
 """
+
+
+def _mart(warehouse: Warehouse, table: tables.Table) -> DataFrame:
+    return warehouse.read(table).withColumnsRenamed(dict(zip(PUBLISHED_COIN, COIN)))
+
+
+def signal_journeys(warehouse: Warehouse) -> DataFrame:
+    """Each detected signal with the day it is loaded under and the label it is published under."""
+    loaded = stored_rows(warehouse).selectExpr("signal_code", "std_dt AS loaded_dt")
+    published = _mart(warehouse, tables.TIME_MART).withColumnsRenamed(
+        {"signal_time": "created_time", "std_dt": "published_dt"}
+    )
+    keys = ["signal_type", *COIN, "created_time"]
+    return (
+        detected_signals(warehouse)
+        .join(loaded.hint("merge"), "signal_code", "left")
+        .join(published.hint("merge"), keys, "left")
+        .select(*keys, "loaded_dt", "published_dt")
+    )
+
+
+def live_screener_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole schedule run on the trade stream, and how far it has taken each signal."""
+    warehouse = Warehouse.temporary(spark, "stream")
+    ticks = Inputs(spark, folder).stream(tables.TRADE_TICKS)
+    schedule.run_from_trades(ticks, warehouse).awaitTermination()
+    return signal_journeys(warehouse)
+
+
+LIVE_SCREENER_TO_MARTS_SQL = f"""
+SELECT signal_type, {sql.COIN}, created_time,
+       if(created_time::DATE < clock::DATE, created_time::DATE, NULL) AS loaded_dt,
+       if({sql.LABEL} + INTERVAL 15 MINUTE <= clock AND {sql.COMPLETE}, {sql.LABEL}, NULL)
+           AS published_dt
+FROM (SELECT *, (SELECT max(tick_time) FROM {sql.TICKS}) AS clock FROM ({STREAM_SCREENER_SQL}))
+"""
+
+
+def switch_balance(warehouse: Warehouse, switch: datetime) -> DataFrame:
+    """Per type, closed week and coin: its signals by how they came in, and its mart rows."""
+    closed = Days.through(last_reached(warehouse, weekly.CLOSINGS))
+    backfilled = stored_signals(warehouse).where(F.col("received_time") < moment(switch))
+    parts = {
+        "backfilled_count": in_weeks(backfilled, closed),
+        "timely_count": warehouse.read(weekly.TIMELY_SIGNALS, closed),
+        "late_count": warehouse.read(weekly.LATE_SIGNALS),
+        "time_rows": _mart(warehouse, tables.TIME_MART),
+        "day_rows": _mart(warehouse, tables.DAY_MART),
+    }
+    counts = [F.count_if(F.col("part") == part).alias(part) for part in parts]
+    complete = stack(parts, "part").where(coin_is_complete())
+    by_record = complete.groupBy("signal_type", "std_dt", *COIN)
+    return by_record.agg(*counts, F.max("signal_time").alias("last_time"))
+
+
+def backfill_then_stream(
+    spark: SparkSession, folder: str, switch: datetime = datetime(2024, 1, 3, 12)
+) -> DataFrame:
+    """Backfill, stream the rest and fold late signals in; then balance signals and marts."""
+    warehouse = Warehouse.temporary(spark, "stream")
+    await_all(schedule.go_live(Inputs(spark, folder), warehouse, switch))
+    weekly.fold_in_late_signals(warehouse, publishing=True)
+    return switch_balance(warehouse, switch)
+
+
+BACKFILL_THEN_STREAM_SQL = f"""
+WITH signals AS (
+    SELECT *, {sql.LABEL} AS std_dt, std_dt + INTERVAL 5 MINUTE AS closing,
+           received_time >= '2024-01-03 12:00' AS is_streamed
+    FROM {sql.SIGNALS} QUALIFY closing <= max(received_time) OVER ()
+)
+SELECT signal_type, std_dt, {sql.COIN}, count(*) FILTER (NOT is_streamed) AS backfilled_count,
+       count(*) FILTER (is_streamed AND received_time < closing) AS timely_count,
+       count(*) FILTER (is_streamed AND received_time >= closing) AS late_count,
+       count(*) AS time_rows, count(*) AS day_rows, max(created_time) AS last_time
+FROM signals WHERE {sql.COMPLETE} GROUP BY ALL
+"""

@@ -8,9 +8,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from crosswake.functions.clock import from_instant
+from crosswake.functions.documents import ANY_SIZE
 from crosswake.sources import tables
 from crosswake.sources.inputs import check_schema
 
@@ -72,3 +82,65 @@ def as_documents(rows: DataFrame) -> DataFrame:
     dates = [column.name for column in rows.schema if isinstance(column.dataType, DateType)]
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in dates})
     return as_text.toDF(*map(field_name, rows.columns))
+
+
+def to_document(schema: StructType) -> Column:
+    """A row as one line of the store's extended JSON, with wrappers around its id and its times.
+
+    Times are written as they are, under the store's nominal zone Z. Null fields are left out.
+    """
+    fields = [
+        F.struct(F.col("doc_id").alias("$oid")).alias("_id")
+        if name == "doc_id"
+        else _wrapped(F.col(f"`{name}`"), schema[name].dataType).alias(field_name(name))
+        for name in schema.names
+    ]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+
+
+def from_document(line: Column | str, schema: StructType) -> Column:
+    """The inverse of `to_document`, as a struct."""
+    document = F.from_json(line, _wrapped_type(schema), ANY_SIZE)
+    # Bound as a lambda argument, the line is parsed once and not once for each field.
+    return F.transform(F.array(document), lambda parsed: _unwrapped(parsed, schema))[0]
+
+
+def _wrapped(value: Column, kind: DataType) -> Column:
+    match kind:
+        case TimestampType():
+            return _wrapped(from_instant(value), TimestampNTZType())
+        case TimestampNTZType():
+            text = F.concat(F.translate(value.cast("string"), " ", "T"), F.lit("Z"))
+            return F.when(value.isNotNull(), F.struct(text.alias("$date")))
+        case ArrayType():
+            return F.transform(value, lambda element: _wrapped(element, kind.elementType))
+        case StructType():
+            fields = [_wrapped(value[f.name], f.dataType).alias(field_name(f.name)) for f in kind]
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _wrapped_type(kind: DataType, name: str = "") -> DataType:
+    match kind:
+        case TimestampType() | TimestampNTZType():
+            return StructType([StructField("$date", StringType())])
+        case ArrayType():
+            return ArrayType(_wrapped_type(kind.elementType))
+        case StructType():
+            fields = [(field_name(f.name), _wrapped_type(f.dataType, f.name)) for f in kind]
+            return StructType([StructField(*field) for field in fields])
+    return StructType([StructField("$oid", kind)]) if name == "doc_id" else kind
+
+
+def _unwrapped(value: Column, kind: DataType, name: str = "") -> Column:
+    match kind:
+        case TimestampType() | TimestampNTZType():
+            return value["$date"].cast(kind)
+        case ArrayType():
+            return F.transform(value, lambda element: _unwrapped(element, kind.elementType))
+        case StructType():
+            fields = {
+                f.name: _unwrapped(value[field_name(f.name)], f.dataType, f.name) for f in kind
+            }
+            return F.when(value.isNotNull(), F.struct(*(v.alias(n) for n, v in fields.items())))
+    return value["$oid"] if name == "doc_id" else value

@@ -21,7 +21,35 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
-def folders_holding(spark: SparkSession, path: str, name: str) -> list[str]:
-    """The names of the folders inside `path` that have a child called `name`."""
-    file_system, pattern = _locate(spark, f"{path}/*/{name}")
-    return [match.getPath().getParent().getName() for match in file_system.globStatus(pattern)]
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and holds only hidden entries. Listing stops at the first other."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return False
+    entries = file_system.listStatusIterator(located)
+    while entries.hasNext():
+        if entries.next().getPath().getName()[0] not in "._":
+            return False
+    return True
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder, relative to it, that match a glob and are not hidden."""
+    file_system, located = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = [str(status.getPath()) for status in file_system.globStatus(located) or []]
+    found = [path.split("/")[-depth:] for path in found]
+    return ["/".join(names) for names in found if not any(name[0] in "._" for name in names)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new, unused path on the same file system."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from crosswake.domain import KINDS, TYPE_NAMES, kinds_of
 from crosswake.operators.signals import stack_kinds, typed_signals
@@ -37,8 +38,8 @@ def check_schema(rows: DataFrame, table: Table) -> DataFrame:
 class Inputs:
     """A folder in which each table is a file or folder called `<name>.<format>` or `<name>`.
 
-    `options` go to Spark's reader: `mergeSchema` if files differ in their extra columns, say, or
-    `maxFilesPerTrigger` to bound the batches of a stream that is catching up.
+    `options` go to Spark's reader: `header` for CSV, say, or `maxFilesPerTrigger` to bound the
+    batches of a stream that is catching up.
     """
 
     spark: SparkSession
@@ -47,11 +48,30 @@ class Inputs:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
-        """The table with all the columns its files hold, once the required ones are checked."""
-        reader = self.spark.read.format(self.format).options(**self.options)
+        """The table, once its required columns are checked, with the extras of all its files.
+
+        A table's folder in which nothing has landed yet reads as empty.
+        """
+        path = f"{self.folder}/{self._stored_name(table)}"
+        if files.is_empty_folder(self.spark, path):
+            return table.empty(self.spark)
+        reader = self._reader(mergeSchema=bool(table.extras))
         if self.format in _TEXT_FORMATS:
-            reader = reader.schema(table.ddl).option("mode", "FAILFAST")
-        return check_schema(reader.load(f"{self.folder}/{self._stored_name(table)}"), table)
+            reader = reader.schema(self._text_schema(table, path)).option("mode", "FAILFAST")
+        return check_schema(reader.load(path), table)
+
+    def _reader(self, **defaults: object) -> DataFrameReader:
+        return self.spark.read.format(self.format).options(**{**defaults, **self.options})
+
+    def _text_schema(self, table: Table, path: str) -> StructType:
+        """The columns found in text files, with the declared types in place of guessed ones."""
+        found = self._reader(inferSchema=True).load(path).schema if table.extras else []
+        # CSV without a header has the declared columns first.
+        by_place = {f"_c{place}": name for place, name in enumerate(table.columns)}
+        types = {by_place.get(column.name, column.name): column.dataType for column in found}
+        known = {name: kind for name, kind in table.extras.items() if name in types} | table.columns
+        types |= {name: DataType.fromDDL(kind) for name, kind in known.items()}
+        return StructType([StructField(*column) for column in types.items()])
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as they land, oldest first.

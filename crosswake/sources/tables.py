@@ -3,22 +3,27 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 from crosswake.domain import COIN, PUBLISHED_COIN, SignalType, code_column
 
 TIME = "timestamp_ntz"
+PRICE = "decimal(18,4)"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns with their Spark types, and the columns it is stored by.
 
-    `optional` columns may be absent from the files; they then read as null.
+    `optional` columns may be absent from the files; they then read as null. An input that has
+    `extras` may hold any further columns, which jobs pass on; the types given are those known.
     """
 
     name: str
     required: Mapping[str, str] = field(hash=False)
     partition_by: tuple[str, ...] = ()
     optional: Mapping[str, str] = field(default_factory=dict, hash=False)
+    extras: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def columns(self) -> dict[str, str]:
@@ -28,6 +33,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {spark_type}" for name, spark_type in self.columns.items())
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return spark.range(0).selectExpr(*columns).limit(0)
+
 
 COIN_COLUMNS = dict.fromkeys(COIN, "string")
 PUBLISHED_COIN_COLUMNS = dict.fromkeys(PUBLISHED_COIN, "string")
@@ -44,6 +53,14 @@ _KNOWN_EXTRAS = {
     },
 }
 
+_CALENDAR_COLUMNS = {
+    "std_dt": "date",
+    "std_mon": "int",
+    "std_day": "int",
+    "std_week_ord": "int",
+    "std_time": "string",
+}
+
 # A raw table may be stored by this column, the date of `created_time`. It is not a signal field.
 RAW_DAY = "created_dt"
 
@@ -53,22 +70,16 @@ def _signal_columns(kind: str) -> dict[str, str]:
     return {code_column(kind): "string", **COIN_COLUMNS, **cross_type, "created_time": TIME}
 
 
-def raw(kind: str) -> Table:
-    """A feed's signals as they were recorded."""
+def raw(kind: str, market: str = "raw") -> Table:
+    """A feed's signals as they were recorded. Another market's tables start with its name."""
     columns = {"doc_id": "string", **_signal_columns(kind), "received_time": TIME}
-    return Table(f"raw_{kind}", columns, (RAW_DAY,))
+    extras = {**_CALENDAR_COLUMNS, **_KNOWN_EXTRAS[kind]}
+    return Table(f"{market}_{kind}", columns, (RAW_DAY,), extras=extras)
 
 
 def daily(kind: str) -> Table:
     """A feed's signals by day, behind five calendar fields."""
-    columns = {
-        "std_dt": "date",
-        "std_mon": "int",
-        "std_day": "int",
-        "std_week_ord": "int",
-        "std_time": "string",
-        **_signal_columns(kind),
-    }
+    columns = {**_CALENDAR_COLUMNS, **_signal_columns(kind)}
     return Table(f"day_{kind}", columns, BY_DAY, _KNOWN_EXTRAS[kind])
 
 
@@ -149,7 +160,7 @@ TRADE_TICKS = Table(
         "tick_id": "bigint",
         **COIN_COLUMNS,
         "tick_time": TIME,
-        "price": "decimal(18,4)",
+        "price": PRICE,
         "volume": "decimal(18,8)",
     },
 )

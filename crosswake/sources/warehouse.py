@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +15,8 @@ from crosswake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_STREAMED_PREFIX = "streamed-"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -22,38 +24,50 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    rebuilt: Days | None = field(default=None, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> Warehouse:
         """An empty warehouse in the session's shared scratch folder."""
         return cls(spark, scratch.new_folder(spark, purpose))
 
+    def rebuilding(self, periods: Days) -> Warehouse:
+        """The same tables, but `replace_partitions` clears those of `periods` that get no rows."""
+        return Warehouse(self.spark, self.root, periods)
+
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
-    def read(self, table: Table, periods: Days = ALL_DAYS) -> DataFrame:
+    def progress_path(self, name: str) -> str:
+        return f"{self.root}/_progress/{name}"
+
+    def read(self, table: Table, periods: Days = ALL_DAYS, streamed: bool = True) -> DataFrame:
         """The declared columns of a table. A table that was never written is empty.
 
         Naming the days or labels that are needed spares listing the files of all the others.
+        Without `streamed`, the rows that `append_batch` added are left out.
         """
         folders = self._folders(table, periods)
         if not folders:
             return self.empty(table)
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        if not streamed:
+            reader = reader.option("pathGlobFilter", "part-*")
         rows = reader.parquet(*folders).selectExpr(*table.columns)
         if periods == ALL_DAYS:
             return rows
         return rows.where(periods.has_date(F.col(table.partition_by[0])))
 
-    def read_with_extras(self, table: Table) -> DataFrame:
+    def read_with_extras(self, table: Table, periods: Days = ALL_DAYS) -> DataFrame:
         """The declared columns, then any others that some file holds. Opens every footer."""
         declared = self.empty(table)
-        if not self.read(table).inputFiles():
+        if not self.read(table, periods).inputFiles():
             return declared
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.path(table))
+        stored = reader.parquet(*self._folders(table, periods))
         return declared.unionByName(stored, allowMissingColumns=True)
 
     def periods(self, table: Table) -> list[date]:
@@ -63,8 +77,7 @@ class Warehouse:
         return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
     def empty(self, table: Table) -> DataFrame:
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        return self.spark.range(0).selectExpr(*columns).limit(0)
+        return table.empty(self.spark)
 
     def replace_partitions(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone.
@@ -77,12 +90,34 @@ class Warehouse:
         """
         if rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
+        before = self._rebuilt_files(table)
         self._save(table, rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        for partition in {path.rpartition("/")[0] for path in before & self._rebuilt_files(table)}:
+            nothing = self.empty(table).drop(*table.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. Unlike `replace_partitions`, doing so twice stores them twice."""
         self._save(table, rows.hint("rebalance", *table.partition_by).write.mode("append"))
 
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch exactly once, as plain files beside those that batch jobs write.
+
+        The files are completed among the stream's progress and then moved into their partitions.
+        A repeated call finds them complete and moves only those that are still there.
+        """
+        staged = self.progress_path(f"{table.name}_batches/{batch_id}")
+        files.make_folder(self.spark, self.path(table))
+        if not files.exists(self.spark, f"{staged}/_SUCCESS"):
+            writer = rows.hint("rebalance", *table.partition_by).write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "static")
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.partitionBy(*table.partition_by).parquet(staged)
+        for path in files.matches(self.spark, staged, "*/" * len(table.partition_by) + "part-*"):
+            partition, _, name = path.rpartition("/")
+            target = f"{self.path(table)}/{partition}/{_STREAMED_PREFIX}{name}"
+            files.move(self.spark, f"{staged}/{path}", target)
+
     def replace(self, table: Table, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace a table whole, keeping the order of `rows`.
 
@@ -97,10 +132,17 @@ class Warehouse:
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
 
+    def _rebuilt_files(self, table: Table) -> set[str]:
+        if self.rebuilt is None:
+            return set()
+        below = "/*" * len(table.partition_by)
+        folders = [f"{table.partition_by[0]}={p}" for p in self.periods(table) if p in self.rebuilt]
+        found = (files.matches(self.spark, self.path(table), folder + below) for folder in folders)
+        return set().union(*found)
+
     def _folders(self, table: Table, periods: Days) -> list[str]:
-        """A table that a stream appends to is opened whole, so that its commit log is honoured."""
         path = self.path(table)
-        if periods == ALL_DAYS or files.exists(self.spark, f"{path}/_spark_metadata"):
+        if periods == ALL_DAYS:
             return [path] if files.exists(self.spark, path) else []
         wanted = [period for period in self.periods(table) if period in periods]
         return [f"{path}/{table.partition_by[0]}={period}" for period in wanted]

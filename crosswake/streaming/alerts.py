@@ -1,62 +1,30 @@
 """Alert tables that stay exact whatever the order in which signals arrive."""
 
 from datetime import timedelta
-from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswake.analytics import sequences
 from crosswake.domain import COIN, GOLDEN, PUMPING
-from crosswake.functions.calendar import date_of
-from crosswake.functions.clock import DAY, HOUR, duration, period_start
-from crosswake.operators.frames import distinct_days
+from crosswake.functions.clock import HOUR, period_start
 from crosswake.operators.signals import is_type
-from crosswake.periods import Days
-from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, Table
+from crosswake.sources.tables import COIN_COLUMNS, TIME
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming.runtime import ledger, record, start
+from crosswake.streaming.runtime import HOUR_COLUMN, Hours, hourly, ledger, record, start, with_hour
 
 _COUNTS = {"signal_count": "bigint", "pump_count": "bigint"}
+_SIGNAL = {"signal_type": "string", "doc_id": "string", **COIN_COLUMNS, "created_time": TIME}
 
-PUMP_ALERTS = Table(
+PUMP_ALERTS = hourly(
     "golden_pump_alerts",
-    {
-        "doc_id": "string",
-        **COIN_COLUMNS,
-        "golden_cross_time": TIME,
-        "pumping_time": TIME,
-        "std_dt": "date",
-    },
-    BY_DAY,
+    {"doc_id": "string", **COIN_COLUMNS, "golden_cross_time": TIME, "pumping_time": TIME},
 )
-ALERT_SIGNALS = ledger(
-    "golden_pump_signals",
-    {"signal_type": "string", "doc_id": "string", **COIN_COLUMNS, "created_time": TIME},
+ALERT_SIGNALS = ledger("golden_pump_signals", {**_SIGNAL, **HOUR_COLUMN})
+BUSY_WINDOWS = hourly("busy_windows", {**COIN_COLUMNS, "window_start": TIME, **_COUNTS})
+SLOT_COUNTS = ledger(
+    "busy_slot_counts", {**COIN_COLUMNS, "slot": "bigint", **_COUNTS, **HOUR_COLUMN}
 )
-BUSY_WINDOWS = Table(
-    "busy_windows", {**COIN_COLUMNS, "window_start": TIME, **_COUNTS, "std_dt": "date"}, BY_DAY
-)
-SLOT_COUNTS = ledger("busy_slot_counts", {**COIN_COLUMNS, "slot": "bigint", **_COUNTS})
-
-
-def _days_within(batch: DataFrame, reach: timedelta) -> Days:
-    """The days between each signal and the time `reach` after it, or before it if negative."""
-    time = F.col("created_time")
-    days = F.sequence(date_of(time), date_of(time + duration(reach)))
-    return Days.among(distinct_days(batch.select(F.explode(days).alias("std_dt"))))
-
-
-def _widened(days: Days, reach: timedelta) -> Days:
-    """The days, and those that a time on them can get to by `reach`."""
-    step = DAY if reach > timedelta(0) else -DAY
-    return Days.among(day + step * n for day in days.only for n in range(ceil(reach / step) + 1))
-
-
-def _on_days(rows: DataFrame, time: str, days: Days) -> DataFrame:
-    """Rows of other days were computed from only part of their input and must not be stored."""
-    return rows.withColumn("std_dt", date_of(time)).where(days.has_date(F.col("std_dt")))
 
 
 def alert_on_pumps_after_golden(
@@ -71,14 +39,14 @@ def alert_on_pumps_after_golden(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        record(warehouse, ALERT_SIGNALS, batch, batch_id)
-        days = _days_within(batch, span)
-        nearby = warehouse.read(ALERT_SIGNALS, _widened(days, -span))
+        record(warehouse, ALERT_SIGNALS, with_hour(batch, "created_time"), batch_id)
+        hours = Hours.of(batch, "created_time", span)
+        nearby = hours.widened(-span).read(warehouse, ALERT_SIGNALS)
         alerts = sequences.pumps_after_golden(nearby, span)
-        warehouse.replace_partitions(PUMP_ALERTS, _on_days(alerts, "pumping_time", days))
+        hours.replace(warehouse, PUMP_ALERTS, alerts, "pumping_time")
 
-    dated = signals.where(is_type(GOLDEN, PUMPING)).withColumn("std_dt", date_of("created_time"))
-    return start(dated.writeStream.foreachBatch(merge), warehouse, PUMP_ALERTS.name, every)
+    wanted = signals.where(is_type(GOLDEN, PUMPING)).select(*_SIGNAL)
+    return start(wanted, merge, warehouse, PUMP_ALERTS.name, every)
 
 
 def flag_busy_coins(
@@ -91,12 +59,12 @@ def flag_busy_coins(
     """Keep the sliding windows in which a coin gave at least `min_signals` signals."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = sequences.slot_counts(batch).withColumn("std_dt", date_of(period_start("slot")))
+        counts = with_hour(sequences.slot_counts(batch), period_start("slot"))
         record(warehouse, SLOT_COUNTS, counts, batch_id)
-        days = _days_within(batch, -length)
-        nearby = warehouse.read(SLOT_COUNTS, _widened(days, length))
+        hours = Hours.of(batch, "created_time", -length)
+        nearby = hours.widened(length).read(warehouse, SLOT_COUNTS)
         windows = sequences.busy_windows(nearby, length, min_signals)
-        warehouse.replace_partitions(BUSY_WINDOWS, _on_days(windows, "window_start", days))
+        hours.replace(warehouse, BUSY_WINDOWS, windows, "window_start")
 
-    writer = signals.select("signal_type", *COIN, "created_time").writeStream.foreachBatch(merge)
-    return start(writer, warehouse, BUSY_WINDOWS.name, every)
+    wanted = signals.select("signal_type", *COIN, "created_time")
+    return start(wanted, merge, warehouse, BUSY_WINDOWS.name, every)

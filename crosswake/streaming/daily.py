@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosswake.domain import DEAD, GOLDEN, PUMPING
+from crosswake.domain import COIN, DEAD, GOLDEN, PUMPING
 from crosswake.functions.calendar import date_of
 from crosswake.operators import state
 from crosswake.operators.daily import daily_rows
+from crosswake.operators.frames import distinct_days, join_null_safe
 from crosswake.operators.state import LATEST_TIMES, Mode
-from crosswake.periods import local_now
+from crosswake.periods import Days, local_now
 from crosswake.plans import daily
 from crosswake.sources import tables
 from crosswake.sources.scratch import materialize
@@ -19,14 +20,11 @@ from crosswake.sources.tables import COIN_COLUMNS, TIME, Table
 from crosswake.sources.warehouse import Warehouse
 from crosswake.streaming.runtime import start
 
-COIN_STATE = Table(
-    "coin_state",
-    {
-        **COIN_COLUMNS,
-        **dict.fromkeys(LATEST_TIMES.values(), TIME),
-        "in_cross_snapshots": "boolean",
-        "pump_snapshot": "string",
-    },
+STATE_BUCKETS = 16
+COIN_TIMES = Table(
+    "coin_times",
+    {**COIN_COLUMNS, **dict.fromkeys(LATEST_TIMES.values(), TIME), "bucket": "int"},
+    ("bucket",),
 )
 
 
@@ -35,11 +33,19 @@ def append_daily(
 ) -> StreamingQuery:
     """Append each raw row to its daily table exactly once, however late it lands.
 
-    Readers of the table trust the file sink's own log, so batch loads must not write to it.
+    The table is the one that batch loads and repairs write. A row that one of those has stored
+    already, with the same time of receipt, is not added again.
     """
     table = tables.daily(kind)
-    writer = daily_rows(raw).writeStream.format("parquet").partitionBy(*table.partition_by)
-    return start(writer.option("path", warehouse.path(table)), warehouse, table.name, every)
+    identity = [name for name in tables.raw(kind).required if name != "doc_id"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.periods(table):
+            loaded = warehouse.read(table, Days.among(distinct_days(batch)), streamed=False)
+            batch = join_null_safe(batch, loaded.select(*identity).distinct(), identity, "anti")
+        warehouse.append_batch(table, batch, batch_id)
+
+    return start(daily_rows(raw), append, warehouse, table.name, every)
 
 
 def track_coin_state(
@@ -50,17 +56,33 @@ def track_coin_state(
 ) -> StreamingQuery:
     """Keep each coin's latest crosses and pump, and refresh the snapshots after every batch.
 
-    The state is three times per coin. It never expires, because a cross of any age counts.
+    The state is three times per coin. It never expires, because a cross of any age counts. A batch
+    rewrites only its coins' buckets, and doing so twice changes nothing. Unlike the daily job, the
+    stream clears a snapshot that has become empty; otherwise batch borders would show.
     """
+    names = LATEST_TIMES.values()
+
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        arrivals = state.latest_times(batch, GOLDEN, DEAD, PUMPING, by=(*COIN, "bucket"))
+        buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        known = warehouse.read(COIN_TIMES).where(F.col("bucket").isin(buckets))
+        merged = known.unionByName(arrivals).groupBy(*COIN, "bucket")
+        warehouse.replace_partitions(COIN_TIMES, merged.agg(*(F.max(n).alias(n) for n in names)))
+
+        coins = materialize(coin_state(warehouse, mode))
+        day = coins.agg(date_of(F.max(F.greatest(*names)))).first()[0]
+        judged = coins.where("pump_snapshot IS NOT NULL")
+        contents = daily.cross_snapshots(coins, mode) | daily.pump_snapshots(judged, mode)
+        daily.write_snapshots(warehouse, contents, day, local_now(), keep_if_empty=False)
+
+    bucket = F.pmod(F.hash(*COIN), STATE_BUCKETS).alias("bucket")
+    wanted = signals.where(F.col("signal_type").isin(*LATEST_TIMES))
+    rows = wanted.select("signal_type", *COIN, "created_time", bucket)
+    return start(rows, refresh, warehouse, COIN_TIMES.name, every)
+
 
-    def refresh(latest: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(COIN_STATE, state.with_snapshot_names(materialize(latest), mode))
-        coins = warehouse.read(COIN_STATE)
-        day = coins.agg(date_of(F.max(F.greatest(*LATEST_TIMES.values())))).first()[0]
-        if day is not None:
-            judged = coins.where("pump_snapshot IS NOT NULL")
-            contents = daily.cross_snapshots(coins, mode) | daily.pump_snapshots(judged, mode)
-            daily.write_snapshots(warehouse, contents, day, local_now(), mode)
-
-    writer = state.latest_times(signals, GOLDEN, DEAD, PUMPING).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(refresh), warehouse, COIN_STATE.name, every)
+def coin_state(warehouse: Warehouse, mode: Mode = Mode.LITERAL) -> DataFrame:
+    """Each tracked coin's three latest times, and the snapshots that they put it in."""
+    return state.with_snapshot_names(warehouse.read(COIN_TIMES).drop("bucket"), mode)

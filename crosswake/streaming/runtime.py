@@ -1,37 +1,59 @@
 """What the streams share: how they start, and the ledgers that let them accept any lateness.
 
-A watermark bounds Spark's state by dropping late rows. Streams that may drop nothing keep no state
-in Spark at all. They record each batch in a *ledger*, a table stored by day and batch, and rebuild
-only the days that the batch touched from it. A batch that is run again overwrites its own ledger
-entries and rebuilds the same days, so stopping at any point loses and repeats nothing.
+A watermark bounds Spark's state by dropping late rows. These streams may drop nothing, so they keep
+no state in Spark at all. They record each batch in a *ledger*, a table stored by day and batch, and
+rebuild from it only the periods that the batch touched. A batch that is run again overwrites its
+own ledger entries and rebuilds the same periods, so a stop at any point loses and repeats nothing.
 """
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from crosswake.periods import Days
+from crosswake.functions.calendar import date_of
+from crosswake.functions.clock import HOUR, ORIGIN, duration, moment, period_number
+from crosswake.operators.frames import calendar_days, shuffle_partitions, spread
+from crosswake.periods import Days, local_now
 from crosswake.sources import files
-from crosswake.sources.tables import Table
+from crosswake.sources.tables import BY_DAY, TIME, Table
 from crosswake.sources.warehouse import Warehouse
 
+# The number of a row's clock hour. Ledgers carry it so that scans can skip other hours' files.
+HOUR_COLUMN = {"hour_number": "bigint"}
+
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: timedelta | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    warehouse: Warehouse,
+    name: str,
+    every: timedelta | None,
 ) -> StreamingQuery:
-    """Start a stream that runs at an interval or, without one, once over what has landed.
+    """Hand each batch and its id to `handle`: at an interval, or once over what has landed.
 
     An interval of one slot, ten minutes, keeps pace with the screener. The stream's progress is
     kept in the warehouse, so that it stays together with the tables it wrote.
     """
+
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(read_once)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", f"{warehouse.root}/_progress/{name}").start()
+    return writer.option("checkpointLocation", warehouse.progress_path(name)).start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -54,5 +76,67 @@ def record(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -
     """Add a batch's rows to a ledger, in place of an earlier attempt's, and return their days."""
     entries = rows.withColumn("batch_id", F.lit(batch_id)).select(*table.columns)
     warehouse.replace_partitions(table, entries)
-    touched = files.folders_holding(warehouse.spark, warehouse.path(table), f"batch_id={batch_id}")
-    return Days.among(date.fromisoformat(name.removeprefix("std_dt=")) for name in touched)
+    touched = files.matches(warehouse.spark, warehouse.path(table), f"*/batch_id={batch_id}")
+    return Days.among(date.fromisoformat(path.split("/")[0].split("=")[1]) for path in touched)
+
+
+def milestone(name: str) -> Table:
+    """Declare a table of the days or labels through which a step has been completed."""
+    return Table(name, {"std_dt": "date", "reached_time": TIME}, BY_DAY)
+
+
+def last_reached(warehouse: Warehouse, step: Table) -> date:
+    """The step's latest milestone, or the least of all dates."""
+    return max(warehouse.periods(step), default=date.min)
+
+
+def reach(warehouse: Warehouse, step: Table, day: date) -> None:
+    entry = calendar_days(warehouse.spark, day, day).withColumn("reached_time", moment(local_now()))
+    warehouse.replace_partitions(step, entry, rebalance=False)
+
+
+def hourly(name: str, columns: Mapping[str, str]) -> Table:
+    """Declare a table that is stored, and rebuilt, by day and hour."""
+    return Table(name, {**columns, "std_dt": "date", **HOUR_COLUMN}, ("std_dt", *HOUR_COLUMN))
+
+
+def with_hour(rows: DataFrame, time: Column | str) -> DataFrame:
+    """Add the day and the hour under which each row is stored."""
+    return rows.withColumns({"std_dt": date_of(time), "hour_number": period_number(time, HOUR)})
+
+
+@dataclass(frozen=True)
+class Hours:
+    """The clock hours that a batch touches. Their number follows the calendar, not the rows."""
+
+    numbers: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, span: timedelta = timedelta(0)) -> Hours:
+        """The hours between each row's time and `span` after it, or before it if negative."""
+        ends = F.col(time), F.col(time) + duration(span)
+        hours = rows.select(F.explode(F.sequence(*(period_number(end, HOUR) for end in ends))))
+        return cls(frozenset(number for (number,) in hours.distinct().collect()))
+
+    def widened(self, span: timedelta) -> Hours:
+        """These hours, and those that a time in them can get to by `span`."""
+        step = 1 if span > timedelta(0) else -1
+        shifts = range(ceil(abs(span) / HOUR) + 1)
+        return Hours(frozenset(number + step * n for number in self.numbers for n in shifts))
+
+    @property
+    def days(self) -> Days:
+        return Days.among(ORIGIN + HOUR * number for number in self.numbers)
+
+    def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
+        return warehouse.read(table, self.days).where(self._has_row())
+
+    def replace(self, warehouse: Warehouse, table: Table, rows: DataFrame, time: str) -> None:
+        """Rows of other hours were computed from only part of their input and are not stored."""
+        rows = with_hour(rows, time).where(self._has_row())
+        is_catch_up = len(self.numbers) > shuffle_partitions(rows)
+        rows = spread(rows, *HOUR_COLUMN) if is_catch_up else rows
+        warehouse.replace_partitions(table, rows, rebalance=not is_catch_up)
+
+    def _has_row(self) -> Column:
+        return F.expr(f"hour_number IN ({', '.join(map(str, sorted(self.numbers))) or 'NULL'})")

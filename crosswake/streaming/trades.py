@@ -1,138 +1,78 @@
-"""Live price bars and the live screener."""
+"""Live price bars, kept as partial bars that each batch of trades adds to."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosswake.domain import COIN
-from crosswake.functions.calendar import date_of
-from crosswake.functions.clock import ORIGIN, as_instant, from_instant
+from crosswake.domain import SLOT
 from crosswake.operators import bars
-from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
-from crosswake.operators.frames import union_all
 from crosswake.session import run_together
-from crosswake.sources.scratch import materialize
-from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, TRADE_TICKS, Table
+from crosswake.sources.tables import COIN_COLUMNS, PRICE, TIME
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming.runtime import ledger, record, start
+from crosswake.streaming.runtime import HOUR_COLUMN, Hours, hourly, ledger, record, start, with_hour
 
-_PRICE = TRADE_TICKS.columns["price"]
-_TRADE = f"struct<tick_time:{TIME},tick_id:bigint,price:{_PRICE}>"
+_TRADE = f"struct<tick_time:{TIME},tick_id:bigint,price:{PRICE}>"
 _BAR_KEY = {**COIN_COLUMNS, "bar_time": TIME}
 _BAR_TOTALS = {"volume": bars.VOLUME_TYPE, "tick_count": "bigint"}
 
-PRICE_BARS = Table(
-    "price_bars",
-    {
-        **_BAR_KEY,
-        **dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), _PRICE),
-        **_BAR_TOTALS,
-        "std_dt": "date",
-    },
-    BY_DAY,
-)
-SEEN_TICKS = ledger("price_bar_tick_ids", {"tick_id": "bigint"})
-BAR_PARTS = ledger(
-    "price_bar_parts",
-    {
-        **_BAR_KEY,
-        **dict.fromkeys(("first_trade", "last_trade"), _TRADE),
-        **dict.fromkeys(("high_price", "low_price"), _PRICE),
-        **_BAR_TOTALS,
-        "turnover": "double",
-    },
-)
-LIVE_SIGNALS = ledger(
-    "live_signals",
-    {"signal_type": "string", **COIN_COLUMNS, "created_time": TIME, "close_price": _PRICE},
-)
+BAR_COLUMNS = {
+    **_BAR_KEY,
+    **dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), PRICE),
+    **_BAR_TOTALS,
+}
+PRICE_BARS = hourly("price_bars", BAR_COLUMNS)
+
+
+class TradeLedger:
+    """The trades that one stream has counted: their ids, and the partial bars that they make."""
+
+    def __init__(self, name: str) -> None:
+        self.ids = ledger(f"{name}_tick_ids", {"tick_id": "bigint", **HOUR_COLUMN})
+        self.parts = ledger(
+            f"{name}_parts",
+            {
+                **_BAR_KEY,
+                **dict.fromkeys(("first_trade", "last_trade"), _TRADE),
+                **dict.fromkeys(("high_price", "low_price"), PRICE),
+                **_BAR_TOTALS,
+                "turnover": "double",
+                **HOUR_COLUMN,
+            },
+        )
 
+    def count(
+        self, ticks: DataFrame, warehouse: Warehouse, batch_id: int, length: timedelta = SLOT
+    ) -> Hours:
+        """Add the valid `ticks` that no earlier batch has brought, and return their hours.
 
-def maintain_price_bars(
-    ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep `PRICE_BARS` equal to the bars of all trades so far, however late or often they come.
+        A redelivery carries its trade's time, so only the ids of those hours are checked.
+        """
+        hours = Hours.of(ticks, "tick_time")
+        seen = hours.read(warehouse, self.ids).where(F.col("batch_id") < batch_id)
+        new_trades = ticks.join(seen.select("tick_id").distinct(), "tick_id", "anti")
+        entries = {
+            self.ids: with_hour(ticks, "tick_time"),
+            self.parts: with_hour(bars.bar_parts(new_trades, length), "bar_time"),
+        }
+        writes = [partial(record, warehouse, *entry, batch_id) for entry in entries.items()]
+        run_together(warehouse.spark, writes)
+        return hours
 
-    A redelivery carries its trade's time, so only the ids of the batch's own days are checked.
-    New trades are condensed into partial bars, and the touched days are merged from those.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        days = record(warehouse, SEEN_TICKS, batch, batch_id)
-        seen = warehouse.read(SEEN_TICKS, days).where(F.col("batch_id") < batch_id)
-        new_trades = batch.join(seen.select("tick_id").distinct(), "tick_id", "anti")
-        parts = bars.bar_parts(new_trades).withColumn("std_dt", date_of("bar_time"))
-        record(warehouse, BAR_PARTS, parts, batch_id)
-        merged = bars.merge_parts(warehouse.read(BAR_PARTS, days), "std_dt")
-        warehouse.replace_partitions(PRICE_BARS, merged.select(*bars.bar_columns(), "std_dt"))
-
-    dated = bars.valid_ticks(ticks).withColumn("std_dt", date_of("tick_time"))
-    return start(dated.writeStream.foreachBatch(merge), warehouse, PRICE_BARS.name, every)
-
-
-def closed_bars(ticks: DataFrame, length: timedelta, lateness: timedelta) -> DataFrame:
-    """A stream of bars, each emitted once a trade of any coin lies `lateness` past its end.
-
-    Redeliveries are recognised per bar and not per trade time, so a trade is refused only when
-    its whole bar has closed, and the state holds nothing but the open bars.
-
-    Event time is counted from the same origin as batch periods, so bars of any length line up
-    with those and no trade lies behind Spark's initial watermark. Progress reports therefore
-    show the watermark 1,969 years ahead.
-    """
-    return (
-        bars.valid_ticks(ticks)
-        .withColumn("instant", as_instant("tick_time", ORIGIN))
-        .withWatermark("instant", f"{lateness.total_seconds():.0f} seconds")
-        .select(F.window("instant", f"{length.total_seconds():.0f} seconds"), *TRADE_TICKS.columns)
-        .dropDuplicates(["window", "tick_id"])
-        .groupBy("window", *COIN)
-        .agg(
-            F.max_by("price", F.struct("tick_time", "tick_id")).alias("close_price"),
-            F.sum("volume").alias("volume"),
-        )
-        .withColumn("bar_time", from_instant("window.start", ORIGIN))
-        .drop("window")
-    )
 
+BAR_TRADES = TradeLedger("price_bar")
 
-def _recent_bars(batch_id: int) -> Table:
-    """Each coin's last bars after a batch. Two tables alternate, so a rerun finds its input."""
-    columns = {**_BAR_KEY, "close_price": _PRICE, "volume": bars.VOLUME_TYPE}
-    return Table(f"live_recent_bars_{batch_id % 2}", columns)
 
-
-def screen_live(
-    ticks: DataFrame,
-    warehouse: Warehouse,
-    every: timedelta | None = None,
-    rules: Rules = DEFAULT_RULES,
-    lateness: timedelta = timedelta(0),
+def maintain_price_bars(
+    ticks: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append the signals of each bar to `LIVE_SIGNALS` as it closes, by the batch screener's rules.
-
-    Trades must land in time order, give or take `lateness`; those of a closed bar are ignored.
-    """
-
-    def detect(batch: DataFrame, batch_id: int) -> None:
-        new_bars = materialize(batch).withColumn("is_new", F.lit(True))
-        history = union_all([warehouse.read(_recent_bars(batch_id - 1)), new_bars])
-        if history.isEmpty():
-            return
-        signals = all_signals(history, rules).where("is_new")
-        age = F.row_number().over(Window.partitionBy(*COIN).orderBy(F.desc("bar_time")))
-        recent = history.withColumn("age", age).where(F.col("age") <= rules.memory)
-        dated = signals.withColumn("std_dt", date_of("created_time"))
-        run_together(
-            warehouse.spark,
-            [
-                partial(record, warehouse, LIVE_SIGNALS, dated, batch_id),
-                partial(warehouse.replace, _recent_bars(batch_id), recent.drop("age", "is_new")),
-            ],
-        )
+    """Keep `PRICE_BARS` equal to the bars of all trades so far, however late or often they come."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        hours = BAR_TRADES.count(batch, warehouse, batch_id)
+        merged = bars.merge_parts(hours.read(warehouse, BAR_TRADES.parts))
+        hours.replace(warehouse, PRICE_BARS, merged.select(*bars.bar_columns()), "bar_time")
 
-    writer = closed_bars(ticks, rules.bar_length, lateness).writeStream.foreachBatch(detect)
-    return start(writer, warehouse, LIVE_SIGNALS.name, every)
+    return start(bars.valid_ticks(ticks), merge, warehouse, PRICE_BARS.name, every)

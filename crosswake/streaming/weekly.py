@@ -1,82 +1,124 @@
 """Live forms of the weekly jobs: the roll-up and the time mart."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswake.functions.calendar import week_label, week_monday
-from crosswake.functions.clock import duration, moment
-from crosswake.operators.frames import calendar_days
-from crosswake.operators.marts import time_mart_of_records
-from crosswake.operators.weekly import newest_records
-from crosswake.periods import Days, local_now
-from crosswake.plans.weekly import write_weeks
+from crosswake.functions.clock import duration
+from crosswake.operators import marts
+from crosswake.operators.frames import distinct_days, join_null_safe, union_all
+from crosswake.operators.weekly import RECORD_KEY, in_weeks, newest_records
+from crosswake.periods import Days, days_of_weeks, label_of_day, local_now
+from crosswake.plans.daily import stored_days, stored_signals
+from crosswake.plans.publish import publish
+from crosswake.plans.weekly import stored_records, write_weeks
 from crosswake.sources import tables
-from crosswake.sources.tables import BY_DAY, COIN_COLUMNS, TIME, Table
+from crosswake.sources.scratch import materialize
+from crosswake.sources.tables import COIN_COLUMNS, TIME
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming.runtime import ledger, record, start
+from crosswake.streaming.runtime import last_reached, ledger, milestone, reach, record, start
 
 # A week closes this long after its last midnight.
 CLOSING_DELAY = timedelta(minutes=5)
 
-_SIGNAL_COLUMNS = {"signal_type": "string", **COIN_COLUMNS, "created_time": TIME}
-TIMELY_SIGNALS = ledger("week_timely_signals", _SIGNAL_COLUMNS)
-LATE_SIGNALS = ledger(
-    "week_late_signals", {"doc_id": "string", **_SIGNAL_COLUMNS, "received_time": TIME}
-)
-CLOSINGS = Table("week_closings", {"std_dt": "date", "emitted_time": TIME}, BY_DAY)
+_SIGNAL = {"signal_type": "string", **COIN_COLUMNS, "created_time": TIME, "received_time": TIME}
+TIMELY_SIGNALS = ledger("week_timely_signals", _SIGNAL)
+LATE_SIGNALS = ledger("week_late_signals", {"doc_id": "string", **_SIGNAL})
+FOLDED_BATCHES = ledger("week_folded_batches", {"signal_count": "bigint"})
+CLOSINGS = milestone("week_closings")
 ARRIVED_RECORDS = ledger("week_arrived_records", tables.WEEK_RECORDS.columns)
 
 
+def closed_on_arrival() -> Column:
+    """The label of the last week that had closed when a signal was received."""
+    return week_monday(F.col("received_time") - duration(CLOSING_DELAY))
+
+
 def roll_up_closed_weeks(
-    signals: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    signals: DataFrame,
+    warehouse: Warehouse,
+    every: timedelta | None = None,
+    publishing: bool = False,
 ) -> StreamingQuery:
-    """Write each week's records once a signal is received after the week has closed.
+    """Write, and perhaps publish, each week once a signal is received after it has closed.
 
     Signals received after their own week closed go to `LATE_SIGNALS`. The others wait in a ledger
     and not in Spark's state, which would rewrite a busy coin's growing list with every batch.
     """
     label = F.col("std_dt")
-    closed_on_arrival = week_monday(F.col("received_time") - duration(CLOSING_DELAY))
-    is_late = label <= closed_on_arrival
+    is_late = label <= closed_on_arrival()
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         record(warehouse, LATE_SIGNALS, batch.where(is_late), batch_id)
-        record(warehouse, TIMELY_SIGNALS, batch.where(~is_late), batch_id)
-        reached, touched = batch.agg(
-            F.max(closed_on_arrival), F.collect_set(F.when(~is_late, label))
-        ).first()
+        touched = record(warehouse, TIMELY_SIGNALS, batch.where(~is_late), batch_id)
+        emitted = last_reached(warehouse, CLOSINGS)
+        closed = max(emitted, batch.agg(F.max(closed_on_arrival())).first()[0] or emitted)
 
-        emitted = max(warehouse.periods(CLOSINGS), default=date.min)
-        closed = max(emitted, reached or date.min)
+        known = {*warehouse.periods(TIMELY_SIGNALS), *map(label_of_day, stored_days(warehouse))}
+        closing = [week for week in known if emitted < week <= closed]
         # A timely signal whose file landed out of order makes its week due again.
-        due = Days.among(
-            week
-            for week in warehouse.periods(TIMELY_SIGNALS)
-            if week <= closed and (week > emitted or week in touched)
-        )
-        now = local_now()
+        due = Days.among([*closing, *(week for week in touched.only if week <= emitted)])
         if due.only:
-            write_weeks(warehouse.read(TIMELY_SIGNALS, due), warehouse, due, now)
+            set_aside = warehouse.read(LATE_SIGNALS, Days.among(closing)).select("std_dt", *_SIGNAL)
+            rows = _known_signals(warehouse, due).exceptAll(set_aside)
+            write_weeks(materialize(rows), warehouse, due, local_now())
+            if publishing:
+                publish(stored_records(warehouse, labels=due), warehouse, due)
         if closed > emitted:
-            closing = calendar_days(warehouse.spark, closed, closed)
-            warehouse.replace_partitions(CLOSINGS, closing.withColumn("emitted_time", moment(now)))
+            reach(warehouse, CLOSINGS, closed)
 
     labelled = signals.withColumn("std_dt", week_label("created_time"))
-    writer = labelled.drop("signal_code").writeStream.foreachBatch(advance)
-    return start(writer, warehouse, "weekly_rollup", every)
+    return start(labelled.drop("signal_code"), advance, warehouse, "weekly_rollup", every)
+
+
+def fold_in_late_signals(warehouse: Warehouse, publishing: bool = False) -> Days:
+    """Rebuild the weeks that have late signals not yet folded in, and return their labels.
+
+    Those that were published are published again; with `publishing`, all of them are.
+    """
+    batches = warehouse.read(LATE_SIGNALS).groupBy(*LATE_SIGNALS.partition_by)
+    batches = batches.agg(F.count("*").alias("signal_count"))
+    pending = batches.join(warehouse.read(FOLDED_BATCHES), list(LATE_SIGNALS.partition_by), "anti")
+    pending = materialize(pending)
+    labels = Days.among(distinct_days(pending))
+    if labels.only:
+        write_weeks(materialize(_known_signals(warehouse, labels)), warehouse, labels, local_now())
+        published = labels.only if publishing else warehouse.periods(tables.TIME_MART)
+        if (outdated := Days.among(labels.only.intersection(published))).only:
+            publish(stored_records(warehouse, labels=outdated), warehouse, outdated)
+        warehouse.replace_partitions(FOLDED_BATCHES, pending)
+    return labels
+
+
+def _known_signals(warehouse: Warehouse, labels: Days) -> DataFrame:
+    """The signals of these weeks in the daily tables, and those that only the ledgers hold."""
+    loaded = in_weeks(stored_signals(warehouse, days=days_of_weeks(labels)), labels)
+    streamed = union_all(warehouse.read(table, labels) for table in (TIMELY_SIGNALS, LATE_SIGNALS))
+    loaded, streamed = (rows.select("std_dt", *_SIGNAL) for rows in (loaded, streamed))
+    return loaded.union(streamed.exceptAll(loaded))
 
 
 def publish_newest_records(
     records: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the time mart at the newest record of each type, label and coin."""
+    """Merge records into the time mart, keeping the newest of each type, label and coin.
+
+    The rows of all other coins stay, whoever wrote them, and other partitions are not rewritten.
+    """
+    mart = tables.TIME_MART
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         labels = record(warehouse, ARRIVED_RECORDS, batch, batch_id)
-        mart = time_mart_of_records(newest_records(warehouse.read(ARRIVED_RECORDS, labels)))
-        warehouse.replace_partitions(tables.TIME_MART, mart)
+        copies = [warehouse.read(ARRIVED_RECORDS, labels), stored_records(warehouse, labels=labels)]
+        keys = batch.select(*RECORD_KEY).distinct()
+        newest = newest_records(join_null_safe(union_all(copies), keys, RECORD_KEY, "semi"))
+        replaced = marts.record_keys(keys)
+        partitions = replaced.select(*mart.partition_by).distinct()
+        stored = warehouse.read(mart, labels).join(partitions, list(mart.partition_by), "semi")
+        others = join_null_safe(stored, replaced, marts.MART_KEY, "anti")
+        warehouse.replace_partitions(mart, marts.time_mart_of_records(newest).unionByName(others))
 
-    return start(records.writeStream.foreachBatch(merge), warehouse, "week_publish", every)
+    return start(records, merge, warehouse, "week_publish", every)

@@ -70,6 +70,7 @@ SCHEMAS = {
         "run_state": TEXT,
     },
 }
+SCHEMAS |= {f"rally_{kind}": SCHEMAS[f"raw_{kind}"] for kind in ("cross", "pumping")}
 
 COMPLETE_COINS = [
     *((f"KRW-{letter}", f"코인{letter}", f"Coin {letter}") for letter in "ABCDEFGH"),
@@ -238,7 +239,8 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         **_published(rng),
         "load_runs": _load_runs(rng),
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in made.items()}
+    made = {name: rng.sample(rows, len(rows)) for name, rows in made.items()}
+    return made | {f"rally_{kind}": made[f"raw_{kind}"][:60] for kind in ("cross", "pumping")}
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:

@@ -1,5 +1,6 @@
 """Hand-made rows for the tests, and ways to observe and interrupt a warehouse."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -139,12 +140,24 @@ def stop_before_writing(warehouse: Warehouse, table: Table) -> Iterator[None]:
 
         return write_or_stop
 
-    names = ("replace", "replace_partitions", "append")
+    names = ("replace", "replace_partitions", "append", "append_batch")
     writes = {name: guarded(getattr(Warehouse, name)) for name in names}
     with patch.multiple(Warehouse, **writes), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
+@contextmanager
+def runs_no_job(spark: SparkSession) -> Iterator[None]:
+    """Expect the enclosed code to only build plans."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -59,17 +59,23 @@ def pytest_collection_modifyitems(items) -> None:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def background_work(request, spark, awkward_folder):
+def background_work(request):
     """Starts the work of the tests marked `background` at once; the tests themselves come last.
 
     Jobs this small leave most cores idle, so the work is done by the time the others have run.
     It has a session of its own, out of reach of tests that change settings.
     """
-    arguments = spark.newSession(), {"sample": sample_folder("sf0.001"), "awkward": awkward_folder}
+    marked = [item for item in request.session.items if item.get_closest_marker("background")]
+    if not marked:
+        yield {}
+        return
+    session = request.getfixturevalue("spark").newSession()
+    folder = request.getfixturevalue("awkward_folder")
     pool = ThreadPoolExecutor(max_workers=3)
     yield {
-        item: pool.submit(marker.args[0], *arguments, **item.callspec.params)
-        for item in request.session.items
-        if (marker := item.get_closest_marker("background"))
+        item: pool.submit(
+            item.get_closest_marker("background").args[0], session, folder, **item.callspec.params
+        )
+        for item in marked
     }
     pool.shutdown(cancel_futures=True)

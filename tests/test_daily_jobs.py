@@ -169,7 +169,7 @@ def test_repair_rewrites_only_what_missed_a_signal(
     complete = raw_inputs(spark, tmp_path / "later", BORDER_CASES + late).raw()
 
     def repair():
-        return recovery.repair_late_signals(complete, warehouse, DAY, loaded_at=LOADED_AT)
+        return recovery.repair_late_signals(complete, warehouse, DAY, loaded_at=LOADED_AT).records
 
     with stop_before_writing(warehouse, tables.daily("pumping")):
         repair()
@@ -206,3 +206,24 @@ def test_latest_times_only_move_forward_and_survive_a_failed_merge(spark, wareho
             ("B", at("02-03"), "updated"),
             ("C", at("02-01"), "inserted"),
         ]
+
+
+def test_pump_snapshots_read_a_kept_golden_snapshot_after_a_restart(spark, warehouse, tmp_path):
+    steps = [("pumping", "02-01 08:00"), ("goldencross", "02-01 09:00")]
+    steps += [("deadcross", "02-01 10:00")]
+    steps += [("pumping", "02-02 08:00"), ("goldencross", "02-02 09:00")]
+    raw = raw_inputs(spark, tmp_path / "raw", [("N", kind, at(time)) for kind, time in steps]).raw()
+    first, second = date(2023, 2, 1), date(2023, 2, 2)
+    daily.run_days(raw, warehouse, first, first)
+    with stop_before_writing(warehouse, daily.SNAPSHOT_LOG):
+        daily.run_days(raw, warehouse, first, second)
+    daily.run_days(raw, warehouse, first, second)
+
+    kept = [
+        ("not_yet_golden_cross", first, at("02-01 10:00"), None),
+        ("yet_golden_cross", first, at("02-01 09:00"), None),
+        ("pumping_not_yet", first, at("02-01 09:00"), at("02-01 08:00")),
+    ]
+    expected = [(day, *row) for day in (first, second) for row in kept]
+    expected.append((second, "pumping_yet", second, at("02-01 09:00"), at("02-02 08:00")))
+    assert_same_rows(warehouse.read(daily.SNAPSHOT_LOG).drop(*tables.COIN_COLUMNS), expected)

@@ -5,7 +5,7 @@ import sys
 import pytest
 
 from crosswake.queries.catalog import named_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sample_folder
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -15,8 +15,8 @@ STATEMENTS = {
 }
 
 
-def compare_with_statement(spark, folders: dict[str, str], name: str, tables: str) -> int:
-    folder = folders[tables]
+def compare_with_statement(spark, awkward_folder: str, name: str, tables: str) -> int:
+    folder = awkward_folder if tables == "awkward" else sample_folder("sf0.001")
     return assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
 
@@ -28,8 +28,9 @@ def test_query_returns_what_its_statement_says(request, background_work, name, t
     assert rows_compared > 0
 
 
-def test_only_iterative_approximate_and_learned_results_have_no_statement():
+def test_only_free_form_iterative_approximate_and_learned_results_have_no_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
+        "export_documents",
         "pump_leader_rank",
         "approx_active_coins",
         "approx_arrival_delays",

@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from crosswake.domain import GOLDEN
+from crosswake.functions.calendar import week_label
 from crosswake.operators import marts, weekly
+from crosswake.operators.bars import price_bars
 from crosswake.operators.daily import daily_rows
 from crosswake.operators.frames import broadcast_if_small
+from crosswake.operators.weekly import signal_lists
 from crosswake.periods import ALL_DAYS, Days
 from crosswake.plans import daily
 from crosswake.queries.catalog import named_queries
 from crosswake.sources import tables
+from tests.builders import runs_no_job
 from tests.compare import plan_of
 
 QUERIES = named_queries()
@@ -41,6 +45,18 @@ def test_a_roll_up_reads_one_table_its_own_days_and_five_columns(awkward_inputs,
     assert plan_line(lists, "ReadSchema").count(",") == 4
 
 
+def test_building_bars_and_weekly_lists_scans_no_rows(spark, awkward_inputs):
+    ticks = awkward_inputs.ticks()
+    labelled = awkward_inputs.signals().withColumn("std_dt", week_label("created_time"))
+    with runs_no_job(spark):
+        scans = [plan_of(r).count(") Scan") for r in (price_bars(ticks), signal_lists(labelled))]
+    assert scans == [1, 3]
+
+
+def test_the_state_history_goes_back_to_no_table(spark, awkward_folder):
+    assert "Scan parquet" not in plan_of(QUERIES["state_history"](spark, awkward_folder))
+
+
 def test_only_measured_headers_are_broadcast_and_never_their_details(awkward_inputs):
     headers, details = map(awkward_inputs.read, (tables.WEEK_HEADERS, tables.WEEK_DAY_DETAILS))
     assert "BuildLeft" in plan_of(marts.day_mart(broadcast_if_small(headers), details))
@@ -58,7 +74,7 @@ def test_the_top_coins_are_cut_down_before_the_ranking_shuffle(spark, awkward_fo
         "explode_signal_times": 0,
         "latest_signal": 1,
         "join_week_lists": 1,
-        "price_bars": 1,
+        "price_bars": 2,
         "header_detail_audit": 1,
         "approx_heavy_coins": 1,
         "approx_arrival_delays": 1,

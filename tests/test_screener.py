@@ -16,7 +16,7 @@ from crosswake.plans import daily, screener
 from crosswake.sources import tables
 from crosswake.sources.inputs import Inputs
 from tests.builders import coin, contents, frame
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows
 
 START = datetime(2024, 3, 10)
 
@@ -70,7 +70,7 @@ def test_every_rule_can_be_changed(spark):
         Rules(short_bars=20)
 
 
-def test_a_flooded_period_is_split_and_gives_the_same_bars(spark, awkward_inputs):
+def test_the_pieces_of_a_flooded_bar_add_up(spark):
     number = F.col("id") % 3000
     flood = spark.range(9000).select(
         number.alias("tick_id"),
@@ -79,10 +79,8 @@ def test_a_flooded_period_is_split_and_gives_the_same_bars(spark, awkward_inputs
         (number % 97 + 1).cast("decimal(18,4)"),
         (number % 5 + 1).cast("decimal(18,8)"),
     )
-    ticks = awkward_inputs.ticks().union(flood)
-    split, whole = bars.bar_parts(ticks, crowded_above=1000), bars.bar_parts(ticks)
-    assert "salt" in plan_of(split) and "salt" not in plan_of(whole)
-    assert_same_rows(split, whole)
+    found = bars.price_bars(flood.toDF(*tables.TRADE_TICKS.columns)).drop("bar_time")
+    assert_same_rows(found, [(*coin("N"), 1, 97, 1, 2999 % 97 + 1, 9000, 3000)])
 
 
 @pytest.mark.parametrize("block_rows", [3, 512])

@@ -1,17 +1,19 @@
 """One coin or id with a third of all rows does not end up in one task."""
 
+from collections import Counter
+from functools import partial
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, PUBLISHED_COIN
-from crosswake.functions.calendar import week_label
-from crosswake.operators import bars, marts, timeline, weekly
+from crosswake.operators import bars, marts, timeline
 from crosswake.periods import ALL_DAYS
-from crosswake.plans import daily
+from crosswake.plans import daily, publish, weekly
 from crosswake.sources.scratch import materialize
-from tests.builders import data_files, session_settings
-from tests.compare import assert_same_rows, plan_of
+from tests.builders import LOADED_AT, data_files, session_settings
 
 ROWS = 60_000
 KEY = "if(id % 3 = 0, 'hot', string(id % 5000))"
@@ -42,11 +44,12 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_busy_coins_bars_are_spread(spark):
-    coin = [f"{KEY} AS {name}" for name in COIN]
-    ticks = skewed(spark, "id tick_id", *coin, f"{TIME} tick_time", "1.0 price", "1.0 volume")
-    per_trade = bars.price_bars(ticks).select(F.explode(F.sequence(F.lit(1), "tick_count")))
-    assert largest_task_share(per_trade) < 0.1
+def test_the_trades_of_one_flooded_bar_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(bars, "_condense", condense := Mock(wraps=bars._condense))
+    coin, noon = [f"{KEY} AS {name}" for name in COIN], "TIMESTAMP_NTZ '2024-01-01 12:00'"
+    bars.price_bars(skewed(spark, "id tick_id", *coin, f"{noon} tick_time", "1 price", "1 volume"))
+    pieces = condense(*condense.call_args.args)
+    assert largest_task_share(pieces.select(F.explode(F.sequence(F.lit(1), "tick_count")))) < 0.1
 
 
 def test_a_busy_coins_timeline_is_spread(spark):
@@ -79,8 +82,13 @@ def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, w
     assert folders.count("std_dt=2024-01-01") == 1 and folders.count("std_dt=2024-01-02") > 4
 
 
-def test_long_weekly_lists_are_built_by_day_and_come_out_the_same(awkward_inputs):
-    labelled = awkward_inputs.signals().withColumn("std_dt", week_label("created_time"))
-    by_day, at_once = weekly.signal_lists(labelled, long_above=5), weekly.signal_lists(labelled)
-    assert "flatten" in plan_of(by_day) and "flatten" not in plan_of(at_once)
-    assert_same_rows(by_day, at_once)
+def test_the_details_of_one_long_record_are_written_by_several_tasks(spark, warehouse):
+    coin = [f"'hot' AS {name}" for name in COIN]
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * id AS created_time"
+    daily.load_days({"vol": skewed(spark, *coin, time)}, warehouse, ALL_DAYS)
+    weekly.roll_up_weeks(warehouse, ALL_DAYS, LOADED_AT)
+    from_records = partial(publish.publish, weekly.stored_records(warehouse))
+    for job in (from_records, publish.publish_from_days):
+        job(warehouse)
+        written = Counter(path.parts[0] for path in data_files(warehouse))
+        assert written["WEEK_VOL_TIME_DTL"] > 3 and written["WEEK_SIGNAL_TIME"] > 3

@@ -4,12 +4,15 @@ import json
 from datetime import date, datetime
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crosswake.domain import KINDS
 from crosswake.operators.daily import daily_rows
+from crosswake.periods import ALL_DAYS
 from crosswake.plans import ingest
+from crosswake.plans.daily import load_days
 from crosswake.sources import scratch, tables
 from crosswake.sources.collections import as_documents, read_collection
 from crosswake.sources.database import Database
@@ -26,13 +29,31 @@ def test_every_missing_or_mistyped_column_is_named(spark, awkward_inputs, tmp_pa
         Inputs(spark, str(tmp_path)).raw(["vol"])
 
 
-@pytest.mark.parametrize("file_format", ["json", "orc"])
-def test_inputs_can_be_in_other_formats(spark, awkward_inputs, tmp_path, file_format):
-    table = tables.raw("cross")
-    rows = awkward_inputs.read(table).select(*table.columns)
-    writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.save(str(tmp_path / table.name), file_format)
-    assert_same_rows(Inputs(spark, str(tmp_path), file_format).read(table), rows)
+@pytest.mark.parametrize(
+    ("file_format", "kind"), [("json", "pumping"), ("orc", "cross"), ("csv", "vol")]
+)
+def test_other_input_formats_keep_their_extras(spark, awkward_inputs, tmp_path, file_format, kind):
+    table = tables.raw(kind)
+    rows = awkward_inputs.read(table).withColumn("venue", F.lit("east"))
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "header": "true"}
+    if file_format == "csv":
+        options |= {"multiLine": "true", "nullValue": "NULL", "ignoreTrailingWhiteSpace": "false"}
+    rows.write.save(str(tmp_path / table.name), file_format, **options)
+    read = Inputs(spark, str(tmp_path), file_format, options).read(table).select(rows.columns)
+    assert read.dtypes == rows.dtypes
+    assert_same_rows(read, rows)
+
+
+def test_a_column_that_only_a_later_file_has_reaches_the_daily_table(
+    spark, awkward_inputs, warehouse, tmp_path
+):
+    rows = awkward_inputs.read(tables.raw("vol")).where("created_time IS NOT NULL").limit(1)
+    (tmp_path / "raw_vol").mkdir()
+    for name, part in (("a", rows), ("b", rows.withColumn("venue", F.lit("east"))), ("c", rows)):
+        pq.write_table(part.toArrow(), tmp_path / "raw_vol" / f"{name}.parquet")
+    load_days(Inputs(spark, str(tmp_path)).raw(["vol"]), warehouse, ALL_DAYS)
+    stored = warehouse.read_with_extras(tables.daily("vol"))
+    assert_same_rows(stored.select("venue"), [("east",), (None,), (None,)])
 
 
 def test_exported_documents_go_through_the_daily_load_and_back(spark, tmp_path):

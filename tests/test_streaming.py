@@ -6,9 +6,11 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from crosswake import cli
 from crosswake.domain import COIN, DEAD, GOLDEN, KINDS, PUMPING
 from crosswake.functions.keys import translate_type
 from crosswake.operators.bars import price_bars
@@ -17,21 +19,25 @@ from crosswake.operators.state import Mode
 from crosswake.operators.weekly import LISTS
 from crosswake.periods import ALL_DAYS
 from crosswake.plans.daily import load_days, refresh_snapshots, stored_rows
-from crosswake.plans.screener import run_screener
+from crosswake.plans.publish import publish
+from crosswake.plans.recovery import repair_late_signals
+from crosswake.plans.screener import detected_signals, run_screener
 from crosswake.plans.weekly import stored_records
 from crosswake.queries import streams
 from crosswake.queries.daily import DAILY_SIGNAL_COLUMNS
-from crosswake.sources import tables
+from crosswake.sources import files, tables
 from crosswake.sources.inputs import Inputs
 from crosswake.sources.tables import Table
 from crosswake.sources.warehouse import Warehouse
-from crosswake.streaming import alerts, daily, trades, weekly
+from crosswake.streaming import alerts, daily, late_trades, schedule, screener, trades, weekly
 from crosswake.streaming.runtime import await_all
 from tests import awkward
 from tests.builders import (
     LOADED_AT,
     at,
     codes,
+    coin,
+    contents,
     data_files,
     folders_rewritten,
     raw_tables,
@@ -83,13 +89,44 @@ def test_daily_tables_get_each_row_once_with_its_extras(landing, warehouse, awkw
         stream = landing.inputs.stream
         await_all(daily.append_daily(stream(tables.raw(k)), k, warehouse) for k in KINDS)
 
-    landing.replay(run, stop_at=None)
+    landing.replay(run, stop_at=tables.daily("vol"))
     run()
     stored = stored_rows(warehouse).select(*DAILY_SIGNAL_COLUMNS)
     assert_matches_sql(stored, streams.STREAM_DAILY_SIGNALS_SQL, awkward_folder)
     assert not warehouse.read(tables.daily("cross")).where("averages.long_bars = 20").isEmpty()
 
 
+def test_backfill_stream_and_repair_share_one_table(landing, warehouse):
+    def stream():
+        raw = landing.inputs.stream(tables.raw("vol"))
+        daily.append_daily(raw, "vol", warehouse).awaitTermination()
+
+    def land(*names: str):
+        landing.land(raw_tables([(name, "vol", at(f"02-0{n}")) for n, name in enumerate(names, 1)]))
+
+    land("A", "B")
+    load_days(landing.inputs.raw(), warehouse, ALL_DAYS)
+    land("C", "D")
+    moves = [files.move, lambda *_: 1 / 0]
+    with patch.object(files, "move", lambda *a: moves.pop(0)(*a)), pytest.raises(Exception):
+        stream()
+    stream()
+    assert codes(warehouse.read(tables.daily("vol"))) == "ABCD"
+
+    land("E")
+    repair_late_signals(landing.inputs.raw(), warehouse, date(2023, 2, 2))
+    stream()
+    assert codes(warehouse.read(tables.daily("vol"))) == "ABCDE"
+
+
+def test_a_coin_leaves_a_live_snapshot_that_then_stands_empty(landing, warehouse):
+    first = [("A", kind, at(f"02-01 0{n}:00")) for n, kind in enumerate((PUMPING, GOLDEN, DEAD))]
+    for batch, expected in ((first, ["A", ""]), ([("A", PUMPING, at("02-02"))], ["", "A"])):
+        landing.land(raw_tables(batch))
+        daily.track_coin_state(landing.inputs.signal_stream(), warehouse).awaitTermination()
+        assert [codes(warehouse.read(table)) for table in tables.SNAPSHOTS[2:]] == expected
+
+
 def test_a_stream_at_an_interval_picks_up_files_that_land_after_it_starts(landing, warehouse):
     raw = landing.inputs.stream(tables.raw("vol"))
     query = daily.append_daily(raw, "vol", warehouse, every=timedelta(milliseconds=200))
@@ -155,6 +192,48 @@ def test_a_week_is_written_once_at_five_past_midnight_and_late_signals_are_set_a
     assert codes(stored_records(warehouse)) == "A"
     assert codes(warehouse.read(weekly.LATE_SIGNALS)) == "B"
 
+    assert weekly.fold_in_late_signals(warehouse).only == {date(2023, 2, 6)}
+    assert codes(stored_records(warehouse)) == "AB"
+    assert not weekly.fold_in_late_signals(warehouse).only
+
+
+def test_going_live_on_a_backfill_equals_a_full_load(landing, warehouse, awkward_folder):
+    switch, weeks_later = datetime(2024, 1, 3, 12), datetime(2024, 1, 22, 1)
+
+    def run():
+        await_all(schedule.go_live(landing.inputs, warehouse, switch))
+        weekly.fold_in_late_signals(warehouse, publishing=True)
+
+    names = [f"raw_{kind}" for kind in KINDS]
+    received = {name: list(awkward.SCHEMAS[name]).index("received_time") for name in names}
+    landing.land({t: [row for row in ROWS[t] if row[received[t]] < weeks_later] for t in names})
+    with stop_before_writing(warehouse, weekly.FOLDED_BATCHES):
+        run()
+    landing.land({t: [row for row in ROWS[t] if row[received[t]] >= weeks_later] for t in names})
+    run()
+    balance = streams.switch_balance(warehouse, switch)
+    assert_matches_sql(balance, streams.BACKFILL_THEN_STREAM_SQL, awkward_folder)
+    stored = stored_rows(warehouse).select(*DAILY_SIGNAL_COLUMNS)
+    assert_matches_sql(stored, streams.STREAM_DAILY_SIGNALS_SQL, awkward_folder)
+
+
+def test_a_streamed_record_replaces_only_its_own_coin_in_a_published_label(
+    landing, warehouse, awkward_inputs
+):
+    publish(awkward_inputs.read(tables.WEEK_RECORDS), warehouse)
+    columns = ("id", "std_dt", "signal_type", "kor_nm")
+    before = warehouse.read(tables.TIME_MART).select(*columns).collect()
+    label, name = awkward.LABELS[0], "코인C"
+    record = ("new", "week_vol_time", label, "KRW-C", name, "Coin C", [], [], LOADED_AT)
+    landing.land({"week_records": [record]})
+    files_before = data_files(warehouse)
+    records = landing.inputs.stream(tables.WEEK_RECORDS)
+    weekly.publish_newest_records(records, warehouse).awaitTermination()
+
+    others = [(row.id,) for row in before if row[1:] != (label, "vol", name)]
+    assert_same_rows(warehouse.read(tables.TIME_MART).select("id"), [*others, ("new",)])
+    assert sum("SIGNAL_TIME" in name for name in folders_rewritten(warehouse, files_before)) == 1
+
 
 def test_newer_records_replace_older_ones_in_the_mart(landing, warehouse, awkward_folder):
     def run():
@@ -171,18 +250,74 @@ def test_bars_absorb_late_and_redelivered_trades(landing, warehouse, awkward_fol
         ticks = landing.inputs.stream(tables.TRADE_TICKS)
         trades.maintain_price_bars(ticks, warehouse).awaitTermination()
 
-    landing.replay(run, stop_at=trades.BAR_PARTS)
-    stored = warehouse.read(trades.PRICE_BARS).drop("std_dt")
+    landing.replay(run, stop_at=trades.BAR_TRADES.parts)
+    stored = warehouse.read(trades.PRICE_BARS).drop("std_dt", "hour_number")
     assert_matches_sql(stored, streams.STREAM_PRICE_BARS_SQL, awkward_folder)
 
+    before = data_files(warehouse)
+    landing.land({"trade_ticks": [(1, *coin("A"), datetime(2024, 1, 1, 0, 30), 1, 1)]})
+    run()
+    (rebuilt,) = (name for name in folders_rewritten(warehouse, before) if "price_bars/" in name)
+    assert "std_dt=2024-01-01/hour_number=" in rebuilt
+
 
-def test_the_live_screener_equals_the_batch_screener(landing, warehouse, awkward_folder):
+def test_the_live_schedule_takes_the_batch_screeners_signals_to_the_marts(
+    landing, warehouse, awkward_folder
+):
     def run():
-        trades.screen_live(landing.inputs.stream(tables.TRADE_TICKS), warehouse).awaitTermination()
+        ticks = landing.inputs.stream(tables.TRADE_TICKS)
+        schedule.run_from_trades(ticks, warehouse).awaitTermination()
 
-    landing.replay(run, stop_at=trades.LIVE_SIGNALS, order="tick_time")
-    stored = warehouse.read(trades.LIVE_SIGNALS).drop("std_dt", "batch_id")
+    landing.replay(run, stop_at=screener.CLOCKS, order="tick_time")
+    stored = detected_signals(warehouse).select("signal_type", *COIN, "created_time", "close_price")
     assert_matches_sql(stored, streams.STREAM_SCREENER_SQL, awkward_folder)
+    journeys = streams.signal_journeys(warehouse)
+    assert_matches_sql(journeys, streams.LIVE_SCREENER_TO_MARTS_SQL, awkward_folder)
+    assert warehouse.read(tables.DAY_MART).count() == warehouse.read(tables.TIME_MART).count() > 0
+
+
+def test_the_scheduled_commands_lead_from_trades_to_both_marts(spark, landing, warehouse):
+    prices = {"02-05 23:30": 100, "02-05 23:40": 105, "02-06 00:00": 105}
+    ticks = [(n, *coin("A"), at(time), prices[time], 1) for n, time in enumerate(prices)]
+    landing.land({"trade_ticks": ticks})
+    for command in (
+        f"stream screener --inputs {landing.inputs.folder} --lateness 2",
+        f"load-day --inputs {warehouse.root} --interval-start 2023-02-04T15:00",
+        "roll-up-week --interval-start 2023-01-29T15:05",
+        "publish-week --interval-start 2023-01-29T15:15",
+    ):
+        cli.main([*command.split(), "--warehouse", warehouse.root], session=lambda: spark)
+    assert_same_rows(warehouse.read(tables.TIME_MART).select("signal_tm"), [("23:50:00",)])
+    assert_same_rows(warehouse.read(tables.DAY_MART).select("signal_day"), [(0,)])
+
+
+def test_late_trades_are_set_aside_and_repaired_once(landing, warehouse, other_warehouse):
+    def deliver(*rows: tuple) -> None:
+        ticks = [(i, *coin("N"), at(f"02-01 {time}"), price, 1) for i, time, price in rows]
+        landing.land({"trade_ticks": ticks})
+        stream = landing.inputs.stream(tables.TRADE_TICKS)
+        screener.screen_live(stream, warehouse, lateness=timedelta(minutes=5)).awaitTermination()
+
+    deliver((1, "09:00", 100), (2, "09:10", 110), (3, "09:44", 101))
+    # A redelivery, two late trades of which one comes twice, and one within the lateness.
+    deliver((2, "09:10", 110), (4, "09:19", 100), *[(5, "09:20", 120)] * 2, (6, "09:30", 119))
+    assert {row.tick_id for row in warehouse.read(screener.LATE_TRADES).collect()} == {2, 4, 5}
+
+    with stop_before_writing(warehouse, screener.CLOSED_BARS):
+        late_trades.repair(warehouse)
+    changes = [(at("02-01 09:20"), "withdrawn", 110, 100, 1, 2)]
+    changes += [(at("02-01 09:30"), "added", None, 120, None, 1)]
+    assert_same_rows(late_trades.repair(warehouse).drop("signal_type", *COIN), changes)
+    assert late_trades.repair(warehouse).isEmpty()
+
+    deliver((4, "09:19", 100), (7, "09:15", 91))
+    late_trades.repair(warehouse)
+    deliver((8, "10:00", 101))
+    run_screener(landing.inputs.ticks(), other_warehouse)
+    raw = [tables.raw(kind) for kind in KINDS]
+    assert contents(warehouse, *raw) == contents(other_warehouse, *raw)
+    closed = price_bars(landing.inputs.ticks().where("tick_id < 8"))
+    assert_same_rows(warehouse.read(screener.CLOSED_BARS).drop("std_dt"), closed)
 
 
 def test_trades_of_one_instant_all_count_when_batches_split_them(landing, warehouse):
@@ -194,8 +329,8 @@ def test_trades_of_one_instant_all_count_when_batches_split_them(landing, wareho
     for tick_id, name, time, price in trades_in_order:
         landing.land({"trade_ticks": [(tick_id, name, name, name, at(time), price, 1)]})
     ticks = replace(landing.inputs, options={"maxFilesPerTrigger": "1"}).stream(tables.TRADE_TICKS)
-    trades.screen_live(ticks, warehouse).awaitTermination()
-    found = warehouse.read(trades.LIVE_SIGNALS).select("signal_type", "created_time", "close_price")
+    screener.screen_live(ticks, warehouse).awaitTermination()
+    found = detected_signals(warehouse).select("signal_type", "created_time", "close_price")
     assert_same_rows(found, [(PUMPING, at("02-01 00:20"), 105)])
 
 
@@ -205,10 +340,10 @@ def test_live_bars_of_any_length_and_age_line_up_with_batch_bars(landing, wareho
     rising = [(n, "A", "A", "A", time, 2**n, 1) for n, time in enumerate(times)]
     landing.land({"trade_ticks": [*rising, (99, "B", "B", "B", at("02-01"), 1, 1)]})
     ticks = landing.inputs.stream(tables.TRADE_TICKS)
-    trades.screen_live(ticks, warehouse, rules=rules).awaitTermination()
+    screener.screen_live(ticks, warehouse, rules=rules).awaitTermination()
     in_batch = all_signals(price_bars(landing.inputs.ticks(), rules.bar_length), rules)
     columns = ("created_time", "close_price")
-    live = warehouse.read(trades.LIVE_SIGNALS)
+    live = detected_signals(warehouse)
     assert_same_rows(live.select(*columns), in_batch.select(*columns))
     assert live.count() > 5
 
@@ -219,7 +354,7 @@ def test_a_cross_that_lands_after_its_pump_still_alerts(landing, warehouse, awkw
         alerts.alert_on_pumps_after_golden(signals, warehouse).awaitTermination()
 
     landing.replay(run, stop_at=alerts.PUMP_ALERTS, order="received_time")
-    stored = warehouse.read(alerts.PUMP_ALERTS).drop("std_dt")
+    stored = warehouse.read(alerts.PUMP_ALERTS).drop("std_dt", "hour_number")
     assert_matches_sql(stored, streams.STREAM_GOLDEN_PUMP_ALERTS_SQL, awkward_folder)
 
 
@@ -228,5 +363,5 @@ def test_busy_windows_add_up_across_batches_and_midnights(landing, warehouse, aw
         alerts.flag_busy_coins(landing.inputs.signal_stream(), warehouse).awaitTermination()
 
     landing.replay(run, stop_at=alerts.BUSY_WINDOWS, order="received_time")
-    stored = warehouse.read(alerts.BUSY_WINDOWS).drop("std_dt")
+    stored = warehouse.read(alerts.BUSY_WINDOWS).drop("std_dt", "hour_number")
     assert_matches_sql(stored, streams.STREAM_BUSY_COINS_SQL, awkward_folder)

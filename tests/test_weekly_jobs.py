@@ -125,8 +125,17 @@ def test_a_repair_reaches_the_marts_of_a_published_week(spark, inputs, built, wa
     without_one = [case for case in BORDER_CASES if case != ("A", VOL, at("02-05 08:00"))]
     early = raw_inputs(spark, tmp_path / "early", without_one)
     rebuild.from_signals(early, warehouse, SUNDAY, LOADED_AT)
-    recovery.repair_late_signals(inputs.raw(), warehouse, SUNDAY, loaded_at=LOADED_AT)
+
+    def repair():
+        return recovery.repair_late_signals(inputs.raw(), warehouse, SUNDAY, loaded_at=LOADED_AT)
+
+    with stop_before_writing(warehouse, tables.DAY_MART):
+        repair()
+    gains = repair().mart_changes.selectExpr("mart", "rows_after - rows_before")
+    assert_same_rows(gains, [(tables.DAY_MART.name, 1)])
     assert contents(warehouse, *ALL_TABLES) == contents(built, *ALL_TABLES)
+    files = data_files(warehouse)
+    assert repair().mart_changes.isEmpty() and data_files(warehouse) == files
 
 
 def test_publishing_one_label_is_not_blocked_by_a_type_without_records(built, warehouse):
