@@ -1,6 +1,13 @@
 """Operators that clean, deduplicate, score and pack a text corpus for training language models.
 
-Documents are rows with an integer `doc_id` and a `text`; any other columns are left alone.
+Documents are rows with an integer `doc_id` and a `text`. For every operator:
+
+- Texts are processed whole, however long they are.
+- Other columns are never read or changed, whatever they are called. Functions that return
+  documents pass them on, and reports leave them out.
+- An empty table gives an empty result with the usual columns.
+
+Each operator says what it makes of nulls, empty texts, ties and repeated rows.
 """
 
 import sys

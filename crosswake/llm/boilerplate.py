@@ -7,7 +7,8 @@ whose estimate is too close to the threshold to call are then counted exactly.
 
 Lines end at a line feed and are compared without the spaces, tabs and carriage returns around them.
 Blank lines are never boilerplate. A null site counts as no site, but its documents are cleaned like
-any other. A null text stays null, and repeated rows add no site and get the same result.
+any other. A null text stays null, and repeated rows add no site and get the same result. Long
+texts are taken whole, other columns have no effect whatever their names, and no rows give no rows.
 """
 
 import math
@@ -15,11 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import from_lists, row_numbers, to_lists
 from crosswake.llm.frames import attach, checkpoint, document_key, spare_name
@@ -65,9 +63,13 @@ def boilerplate_lines(documents: DataFrame, rule: Spread = Spread()) -> DataFram
     estimates = sightings.groupBy("line_hash").agg(estimate.alias("n_sites"))
     estimates = checkpoint(estimates.where(F.col("n_sites") >= low))
     doubtful = estimates.where(F.col("n_sites") <= high).select("line_hash")
-    few = doubtful.count() <= rule.max_broadcast_lines
+    if doubtful.count() <= rule.max_broadcast_lines:
+        doubtful = F.broadcast(doubtful)
+    else:
+        # A line that a few sites repeat endlessly must shrink before it meets in one task.
+        sightings, doubtful = sightings.distinct(), doubtful.hint("merge")
     counted = (
-        sightings.join(doubtful.hint("broadcast" if few else "merge"), "line_hash", "left_semi")
+        sightings.join(doubtful, "line_hash", "left_semi")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
         .where(F.col("n_sites") >= rule.min_sites)

@@ -6,7 +6,8 @@ in that set, and each hit is verified word for word, so a hash collision never m
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
 shorter than a window is one window. A null text has no words, in a document as in an item. Rows are
 judged one by one, whatever their ids; items that share an id count as one, and an item without an
-id causes hits but is not listed.
+id causes hits but is not listed. Long texts are scanned whole, and other columns have no effect
+whatever their names. An empty benchmark hits nothing, and no documents give no rows.
 """
 
 import math
@@ -16,11 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
     from_lists,

@@ -17,11 +17,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import columns, from_lists, reduce_rows, sorted_set, to_lists
 from crosswake.llm.batches import merged_batches
@@ -65,6 +62,7 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
     A vector that is null, empty, zero or holds a null or non-finite number links with nothing, and
     vectors of different lengths never link. Every row counts, so repeated rows link with each
     other. A row is kept if its id is its `component_id`, which is null only where no id is known.
+    Other columns have no effect whatever their names, and no rows give no rows.
     """
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = is_finite & F.exists("embedding", lambda x: x != 0)

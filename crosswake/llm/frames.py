@@ -1,18 +1,18 @@
 """DataFrame steps that several corpus operators share."""
 
+from threading import Lock
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import columns, offsets_of, reduce_rows, run_offsets
 from crosswake.operators.frames import spread
 from crosswake.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = Lock()
 
 TILE = ("group", "low", "high")
 
@@ -24,12 +24,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     steps adds up. It reads the setting when a frame is made, and the session gets its own back.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
-        releasing = rows.select("*")
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _CHANGING_SETTINGS:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, True)
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
     return materialize(releasing)
 
 

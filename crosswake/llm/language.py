@@ -3,6 +3,9 @@
 A word's script narrows its candidates to the languages written in that script, and character
 n-gram frequencies score it under each. The Viterbi path through a text's words, which pays a
 penalty for each switch, gives the spans. The language with the most letters is the text's.
+
+A prediction depends on the whole text and on no other column, so repeated rows get the same one.
+In learning they count again, a null text adds nothing, and an empty table teaches no language.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,11 +15,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
     offsets_of,

@@ -21,11 +21,8 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import (
-    DataFrame,
-    Window,
-    functions as F,
-)
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import columns, from_lists, run_offsets, to_lists
 from crosswake.llm.batches import merged_batches
@@ -67,7 +64,8 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     Words are split at ASCII white space with A-Z lower-cased; a text of fewer words than a shingle
     is one shingle. A null or blank text links with nothing. A row without an id links with nothing
     either, has no `component_id` and is kept. Repeated rows get the same result, and rows that
-    share only their id count as versions of one document.
+    share only their id count as versions of one document. Long texts are taken whole, other
+    columns have no effect whatever their names, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = sketch("text", rule.shingle_words, rule.index.length).alias("sketch")

@@ -14,11 +14,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import offsets_of, ranges, to_lists, to_structs
 from crosswake.llm.batches import MEGABYTE, readable, text_slices
@@ -39,7 +36,8 @@ def cut_into_pieces(
     """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32` and perhaps its `ids`.
 
     A document is its token ids and then `end_id`, so a null or empty text is one token long. Every
-    row is a document of its own, even if it is repeated or has no id.
+    row is a document of its own, even if it is repeated or has no id. Other columns have no
+    effect whatever their names, and no rows give no rows.
     """
     cut = partial(
         _cut,

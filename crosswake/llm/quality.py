@@ -4,6 +4,9 @@ Random Fourier features (Rahimi and Recht, 2007) approximate a Gaussian kernel o
 statistics. Each partition sums its share of the normal equations, whose size is fixed, so all
 labelled rows are used. Isotonic regression then turns ridge scores into probabilities. It is fitted
 on leave-one-out scores, which ridge regression gives in closed form, so no row is set aside for it.
+
+A score depends on the whole text and on no other column. A null text is scored as an empty one,
+repeated rows get the same score, and no rows give no rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,11 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import from_lists, to_lists
 from crosswake.llm.frames import checkpoint, labelled

@@ -6,12 +6,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark`
 
 import os
 
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    SparkSession,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswake.llm import (
     boilerplate,
@@ -161,9 +157,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _span_list(spans: Column | str, label: str) -> Column:
+def _span_list(spans: Column | str, label: str, start: str = "start", end: str = "end") -> Column:
     """Spans as `label:start:end`, joined by commas."""
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span[start], span[end]))
     return F.array_join(texts, ",")
 
 
@@ -181,6 +177,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         *(count("kind", kind) for kind in secrets.BASE_KINDS),
         F.sha2(_span_list(having("kind", *secrets.BASE_KINDS), "kind"), 256).alias("base_sha256"),
         _span_list("findings", "kind").alias("spans"),
+        _span_list("findings", "kind", "secret_start", "secret_end").alias("value_spans"),
         count("verdict", "live"),
         count("verdict", "example"),
     )
@@ -198,14 +195,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_model(documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    """A model learned from `documents` and three quarters of the folder's labels."""
-    labels = _labels(documents.sparkSession, folder, "toxic", in_fold(2, 4))
-    return toxicity.fit_toxicity(documents, labels)
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the folder's documents and three quarters of their labels."""
+    labels = _labels(spark, folder, "toxic", in_fold(2, 4))
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic."""
-    documents = read_table(spark, folder, "documents")
-    score = toxicity_model(documents, folder).score()
+    documents, score = read_table(spark, folder, "documents"), toxicity_model(spark, folder).score()
     return _predictions(documents, in_fold(2, 4), score, toxicity.THRESHOLD)

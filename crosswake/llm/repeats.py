@@ -20,11 +20,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import (
-    DataFrame,
-    Window,
-    functions as F,
-)
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
     bounded_slices,
@@ -58,7 +55,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     A cut may fall inside a character; `make_valid_utf8` turns `kept` back into text. A null text
     is empty. Repeated rows are one document and get the same result. A row without an id, or one
     that shares its id with another text, has no place in the order: it stays whole and matches
-    nothing.
+    nothing. Long texts are taken whole, other columns have no effect whatever their names, and
+    no rows give no rows.
     """
     if not 8 <= min_bytes <= 2**14:
         raise ValueError("min_bytes must lie between 8 and 16,384")

@@ -17,11 +17,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from crosswake.llm.batches import map_texts, readable
 from crosswake.llm.frames import checkpoint
@@ -43,8 +41,16 @@ KINDS = tuple(PATTERNS)
 BASE_KINDS = KINDS[:3]
 
 _PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|your|xxxx", re.IGNORECASE)
-_CANDIDATES = (
-    "array<struct<kind: string, start: int, end: int, digest: binary, looks_random: boolean>>"
+_PLACE_FIELDS = ("start", "end", "secret_start", "secret_end")
+_CANDIDATES = pa.list_(
+    pa.struct(
+        {
+            "kind": pa.string(),
+            **dict.fromkeys(_PLACE_FIELDS, pa.int32()),
+            "digest": pa.binary(),
+            "looks_random": pa.bool_(),
+        }
+    )
 )
 
 
@@ -79,16 +85,21 @@ class Ownership:
 def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """For each row, its `doc_id` and its `findings`, by start and then in the order of `KINDS`.
 
-    A finding has a `kind`, a `start` and an excluded `end` in code points, `n_repositories`,
-    `n_owners` and a `verdict`. Matches of one kind never overlap. A null text has no findings, a
-    null owner or repository counts as none, and repeated rows add neither.
+    A finding has a `kind`; the `start` and `end` of its match and the `secret_start` and
+    `secret_end` of the value in it, in code points with ends excluded; and `n_repositories`,
+    `n_owners` and a `verdict`. Matches of one kind never overlap.
+
+    A null or empty text has no findings, a null owner or repository counts as none, and repeated
+    rows add neither. Long texts are scanned whole, other columns have no effect whatever their
+    names, and no rows give no rows.
     """
+    matches = map_texts("text", _scan, from_arrow_type(_CANDIDATES).simpleString())
     scanned = checkpoint(
         documents.select(
             "doc_id",
             F.col(ownership.repository).alias("repository"),
             F.col(ownership.owner).alias("owner"),
-            map_texts("text", _scan, _CANDIDATES).alias("candidates"),
+            matches.alias("candidates"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
     candidates = scanned.select(
@@ -101,7 +112,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
         .agg(F.sum("n").alias("n_repositories"), F.count("owner").alias("n_owners"))
     )
 
-    finding = F.struct("kind", "start", "end", "n_repositories", "n_owners", "verdict")
+    finding = F.struct("kind", *_PLACE_FIELDS, "n_repositories", "n_owners", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("place", finding.alias("finding"))))
     findings = (
         candidates.join(holders.hint("merge"), "digest")
@@ -115,7 +126,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 
 def redact(text: Column | str, findings: Column | str, mask: str = "[SECRET]") -> Column:
-    """The text with one `mask` in place of each run of findings that are not examples."""
+    """The text with one `mask` in place of each run of secrets that are not examples."""
     content = readable(text)
 
     def cut(done: Column, finding: Column) -> Column:
@@ -124,8 +135,12 @@ def redact(text: Column | str, findings: Column | str, mask: str = "[SECRET]") -
         end = F.greatest(done.end, finding.end)
         return F.struct(longer.otherwise(done.text).alias("text"), end.alias("end"))
 
+    def secret(finding: Column) -> Column:
+        return F.struct(finding.secret_start.alias("start"), finding.secret_end.alias("end"))
+
+    to_hide = F.filter(findings, lambda finding: finding.verdict != "example")
     redacted = F.aggregate(
-        F.filter(findings, lambda finding: finding.verdict != "example"),
+        F.sort_array(F.transform(to_hide, secret)),
         F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
         cut,
         lambda done: F.concat(done.text, F.substr(content, done.end + 1)),
@@ -149,8 +164,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(matches.any(axis=1)):
         found[row] = _candidates(texts[row].as_py(), np.compress(matches[row], KINDS).tolist())
-    fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}
-    return pa.array(found, pa.list_(pa.struct(fields | {"looks_random": pa.bool_()})))
+    return pa.array(found, _CANDIDATES)
 
 
 def _candidates(text: str, kinds: list[str]) -> list[tuple]:
@@ -162,6 +176,7 @@ def _candidates(text: str, kinds: list[str]) -> list[tuple]:
             start, end = match.span(match.re.groups)
             if end - start >= min_length and (kind in BASE_KINDS or not covered[start:end].all()):
                 covered[start:end] = True
-                digest = hashlib.sha256(text[start:end].encode()).digest()[:16]
-                found.append((kind, start, end, digest, _looks_random(text[start:end])))
+                secret = text[start:end]
+                digest = hashlib.sha256(secret.encode()).digest()[:16]
+                found.append((kind, *match.span(), start, end, digest, _looks_random(secret)))
     return sorted(found, key=lambda candidate: candidate[1])

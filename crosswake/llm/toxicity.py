@@ -7,6 +7,9 @@ most of its n-grams, and so most of its vector, with the forms that were seen.
 A few words in a long text decide its label, which an average all but hides. Spark therefore first
 counts every n-gram over all labelled texts. The n-grams that tell the classes apart best get an
 embedding, which learns at a rate in proportion to that evidence; all others share the zero vector.
+
+A score depends on the whole text and on no other column. Repeated rows get the same score, a row
+without an id is scored but not learned from, and no rows give no rows.
 """
 
 import string
@@ -17,11 +20,8 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    functions as F,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
     from_lists,
