@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever those are called.
+Every stage takes texts whole, and passes an empty table on as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,18 @@ from crosswake.sources.scratch import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    """Drop what a model of the folder's labels rejects. Rows are judged by their text alone.
+
+    A null text counts as empty, and repeated rows stay or go together.
+    """
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove cross-site lines and bring `n_chars` up to date. Every document stays.
 
     Copies of a whole document count once, so that the next stage has one of them left to keep.
+    A null text stays null, and a null source counts as no site.
     """
     stripped = boilerplate.remove_boilerplate(docs, boilerplate.Spread(count_copies_once=True))
     if "n_chars" not in docs.columns:
@@ -27,14 +33,17 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the least id of each group, once. Blank texts and rows without an id form no groups."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop each row that holds a benchmark passage. Null and empty texts stay."""
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place every row's tokens in sequences. A null or empty text is just its end token."""
     return packing.pack_pieces(packing.cut_into_pieces(docs, queries.default_tokenizer_file()))
 
 
