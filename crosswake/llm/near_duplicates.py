@@ -5,7 +5,9 @@
    radius shares one, and most pairs some way beyond it do too.
 3. Each node is compared with one leader, the most central node it shares a bucket with. This
    links a large family of near copies with as many comparisons as it has members.
-4. The bucket mates that this leaves unconnected are compared in tiles of bounded size: first by
+4. In crowded buckets, a member with too many shingles that no other member has cannot reach the
+   threshold with any of them. This clears the pages of one template without comparing them.
+5. The bucket mates that are still unconnected are compared in tiles of bounded size: first by
    signature distance and then, like the leaders, on their full shingle sets.
 
 No bucket is capped. With the default index, a pair at exactly 75% similarity is missed with a
@@ -21,7 +23,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import columns, from_lists, run_offsets, to_lists
@@ -30,6 +32,7 @@ from crosswake.llm.components import component_roots
 from crosswake.llm.frames import TILE, checkpoint, spare_name, tiled
 from crosswake.llm.hamming import MultiIndex, close_pairs, shared_buckets
 from crosswake.llm.shingles import are_similar, shingle_set, sketch
+from crosswake.llm.words import bytes_of
 from crosswake.operators.frames import broadcast_if_small, spread, union_all
 
 _CELLS = ("low_cell", "high_cell")
@@ -38,12 +41,13 @@ _PAIRS = "low_cell long, high_cell long, left array<long>, right array<long>"
 
 @dataclass(frozen=True)
 class Similarity:
-    """What makes two documents near duplicates. `block_size` only shapes the tasks."""
+    """What makes two documents near duplicates. The two sizes only shape the work."""
 
     shingle_words: int = 5
     min_percent: int = 75
     index: MultiIndex = MultiIndex()
     block_size: int = 256
+    crowd_size: int = 32
 
     @property
     def max_distance(self) -> int:
@@ -117,7 +121,7 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     centrality = F.sum("mates").over(Window.partitionBy("node"))
     members = shared_buckets(nodes, rule.index).withColumn("centrality", centrality)
     members = checkpoint(members.drop("mates"))
-    leaders = _leaders(members, rule.block_size)
+    leaders = _leaders(members, rule)
 
     wanted = texts.withColumnRenamed("doc_id", "node")
     wanted = wanted.join(broadcast_if_small(leaders.select("node")), "node", "left_semi").distinct()
@@ -127,36 +131,78 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         "cell AS low_cell", "cell AS high_cell", "array(node) AS left", "array(leader) AS right"
     )
     followers = _confirm(to_leaders, sets, rule)
-    families = leaders.join(followers.hint("merge"), F.col("node") == F.col("left"), "left")
+    families = followers.selectExpr("left AS node", "right AS family")
+    crowd = sets.join(broadcast_if_small(leaders.where("in_crowd").select("node")), "node")
+    # The own shingles of a document with several versions cannot be held against any one of them.
+    has_one_version = F.count("*").over(Window.partitionBy("node")) == 1
     profiles = checkpoint(
-        families.select("node", "leader", "cell", F.coalesce("right", "node").alias("family")).join(
-            nodes.drop("fingerprint").hint("merge"), "node"
-        )
+        leaders.join(nodes.hint("merge"), "node")
+        .join(families.hint("merge"), "node", "left")
+        .join(_own_shingles(crowd).hint("merge"), "node", "left")
+        .withColumn("family", F.coalesce("family", "node"))
+        .withColumn("n_own", F.zeroifnull(F.when(has_one_version, F.col("n_own"))))
+        .drop("fingerprint", "in_crowd")
     )
-    return followers.union(_confirm(_remaining_pairs(members, profiles, rule), sets, rule))
+    pairs = _remaining_pairs(_within_reach(members, profiles, rule), profiles, rule)
+    return followers.union(_confirm(pairs, sets, rule))
+
 
+def _leaders(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Each node's `leader`, whether it is `in_crowd` in any bucket, and its `cell`.
 
-def _leaders(members: DataFrame, cell_size: int) -> DataFrame:
-    """Each node's `leader`, and its `cell`: a bounded run of nodes with the same few leaders."""
+    A cell is a bounded run of nodes with the same few leaders.
+    """
     standing = F.struct(-F.col("centrality"), F.col("node").alias("leader"))
-    best = checkpoint(members.groupBy("group").agg(F.min(standing).alias("best")))
+    is_crowded = (F.count("*") > rule.crowd_size).alias("is_crowded")
+    buckets = checkpoint(members.groupBy("group").agg(F.min(standing).alias("best"), is_crowded))
     leaders = (
-        members.join(best.hint("merge"), "group")
+        members.join(buckets.hint("merge"), "group")
         .groupBy("node")
-        .agg(F.min("best")["leader"].alias("leader"))
+        .agg(F.min("best")["leader"].alias("leader"), F.max("is_crowded").alias("in_crowd"))
     )
     in_order = leaders.hint("rebalance", "leader").sortWithinPartitions("leader")
-    cell = F.expr(f"monotonically_increasing_id() DIV {cell_size:d}")
+    cell = F.expr(f"monotonically_increasing_id() DIV {rule.block_size:d}")
     return checkpoint(in_order.withColumn("cell", cell))
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Each `node` with `n_own`, the number of its shingles that no other of these sets holds."""
+
+    @F.arrow_udf("array<long>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(packed)
+        return to_lists(data.view(np.int64), offsets // 8)
+
+    shingles = sets.select("node", F.explode(unpack("set")).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    return holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+
+
+def _within_reach(members: DataFrame, profiles: DataFrame, rule: Similarity) -> DataFrame:
+    """The members with their `family`, less those that can be similar to nobody in their crowd.
+
+    At best, all of a member's shared shingles lie in the smallest set that is still in the running.
+    """
+    size, own = F.col("n_shingles"), F.col("n_own")
+
+    def can_reach(partner_size: Column) -> Column:
+        return 100 * (size - own) >= rule.min_percent * (own + F.greatest(partner_size, size - own))
+
+    sizes = profiles.select("node", "family", "n_shingles", "n_own")
+    members = members.join(sizes.hint("merge"), "node")
+    smallest = F.min(F.when(can_reach(F.lit(0)), size)).alias("smallest")
+    crowds = members.groupBy("group").agg(F.count("*").alias("n"), smallest)
+    crowds = checkpoint(crowds.where(F.col("n") > rule.crowd_size))
+    members = members.join(crowds.hint("merge"), "group", "left")
+    running = members.where(F.col("n").isNull() | can_reach(F.col("smallest")))
+    return checkpoint(running.select("group", "node", "family"))
+
+
 def _remaining_pairs(members: DataFrame, profiles: DataFrame, rule: Similarity) -> DataFrame:
     """The bucket mates of different families whose signatures and sizes are close enough."""
-    members = members.select("group", "node")
     largest = F.max(F.struct("count", "family"))
     mixed = checkpoint(
-        members.join(profiles.select("node", "family").hint("merge"), "node")
-        .groupBy("group", "family")
+        members.groupBy("group", "family")
         .count()
         .groupBy("group")
         .agg(
@@ -166,7 +212,8 @@ def _remaining_pairs(members: DataFrame, profiles: DataFrame, rule: Similarity)
         )
         .where("n_outer > 0")
     )
-    described = members.join(mixed.hint("merge"), "group").join(profiles.hint("merge"), "node")
+    details = profiles.drop("family", "n_own").hint("merge")
+    described = members.join(mixed.hint("merge"), "group").join(details, "node")
     described = described.withColumn("is_core", F.col("family") == F.col("core")).drop("core")
     return tiled(described, rule.block_size).mapInArrow(partial(_pair_up, rule=rule), _PAIRS)
 

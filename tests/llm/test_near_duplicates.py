@@ -62,14 +62,29 @@ def test_crowds_chains_and_the_threshold_equal_brute_force(scattered):
     assert_same_rows(found, brute_force(rows))
 
 
-def test_a_large_family_takes_about_one_comparison_per_member(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs that are sent to be compared on their full sets."""
+    counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, sets, rule):
-        compared.append(pairs.selectExpr("explode(left)").count())
+        counts.append(pairs.selectExpr("explode(left)").count())
         return confirm(pairs, sets, rule)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+@pytest.mark.parametrize("own_words", [20, 40])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, compared, own_words):
+    rows = [(n, f"{prose(100, 'template')} page{n} {prose(own_words, n)}") for n in range(1500)]
+    rows.append((1500, f"{rows[7][1]} again"))
+    dropped = near_duplicate_groups(documents(spark, rows)).where("NOT kept")
+    assert dropped.select("doc_id", "component_id").collect() == [(1500, 7)]
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_a_large_family_takes_about_one_comparison_per_member(spark, compared):
     base = prose(200, "family")
     rows = [(0, edited(base, 9, "outsider"))] + [(n, edited(base, 1, n)) for n in range(1, 1500)]
     assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == 2
