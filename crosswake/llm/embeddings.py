@@ -40,7 +40,7 @@ class Search:
     min_cosine: float = 0.9
     recall: float = 0.999
     window: int = 512
-    passes_at_once: int = 8
+    passes_at_once: int = 3
     block_size: int = 1024
     seed: int = 0
 
