@@ -33,7 +33,7 @@ from crosswake.llm.frames import TILE, checkpoint, spare_name, tiled
 from crosswake.llm.hamming import MultiIndex, close_pairs, shared_buckets
 from crosswake.llm.shingles import are_similar, shingle_set, sketch
 from crosswake.llm.words import bytes_of
-from crosswake.operators.frames import broadcast_if_small, spread, union_all
+from crosswake.operators.frames import broadcast_if_small, shuffle_partitions, union_all
 
 _CELLS = ("low_cell", "high_cell")
 _PAIRS = "low_cell long, high_cell long, left array<long>, right array<long>"
@@ -245,7 +245,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         parts.selectExpr(*_CELLS, "flatten(parts.left) AS left", "flatten(parts.right) AS right")
     )
     needs = pairs.select(*_CELLS, F.explode(F.array_union("left", "right")).alias("node"))
-    work = spread(union_all([pairs, needs.join(sets.hint("merge"), "node")]), *_CELLS)
+    work = union_all([pairs, needs.join(sets.hint("merge"), "node")])
+    # Pairs of cells differ widely in size. Ranges even that out, which hashing does not.
+    work = work.repartitionByRange(shuffle_partitions(work), *_CELLS)
     compare = partial(_compare_sets, min_percent=rule.min_percent)
     links = work.sortWithinPartitions(*_CELLS).mapInArrow(compare, "left long, right long")
     return checkpoint(links)
