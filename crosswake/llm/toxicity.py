@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
+    columns,
     from_lists,
     offsets_of,
     ranges,
@@ -110,11 +111,7 @@ def fit_toxicity(
 
     texts = documents.select("doc_id", readable().alias("text"))
     ngrams, evidence = _telling_ngrams(texts.join(broadcast_if_small(known), "doc_id"), training)
-    in_random_order = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-    sample = union_all(
-        in_random_order.where(F.col("label") == label).limit(training.max_documents_per_class)
-        for label in (0, 1)
-    )
+    sample = union_all(_sample(known, label, class_sizes[label], training) for label in (0, 1))
     bag = map_texts("text", partial(_bags, ngrams=ngrams), _BAG, _SLICE_BYTES)
     examples = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", bag.alias("bag"))
     examples = examples.groupBy("doc_id", "label").agg(F.max("bag").alias("bag"))
@@ -128,6 +125,14 @@ def drop_toxic(
     return documents.where(model.score() < threshold)
 
 
+def _sample(known: DataFrame, label: int, class_size: float, training: Training) -> DataFrame:
+    """The ids of one class that draw the lowest lots. Only about twice as many are sorted."""
+    lot = F.xxhash64("doc_id", F.lit(training.seed)) / 2.0**64 + 0.5
+    share = (2 * training.max_documents_per_class + 100) / class_size
+    drawn = known.where((F.col("label") == label) & (lot < share))
+    return drawn.orderBy(lot, "doc_id").limit(training.max_documents_per_class)
+
+
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator]:
     """Each word's place among the distinct words, offsets by text, and those words' n-grams."""
     words, places, offsets = distinct_tokens(pc.ascii_split_whitespace(texts))
@@ -158,17 +163,20 @@ def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray
     Evidence is the log odds ratio, discounted unless a G-test shows it to be more than chance.
     """
     counts = examples.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
-    # There is at most one row per hash value.
-    totals = counts.groupBy("ngram").sum("clean", "toxic").toArrow().sort_by("ngram")
-    ngrams, *observed = (column.to_numpy() for column in totals.columns)
-    observed = np.array(observed, float)
-    shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
-    ratios = np.maximum(observed, 1) / (shares * observed.sum(axis=0))
-    g_statistic = 2 * (observed * np.log(ratios)).sum(axis=0)
-    lifts = np.log(observed / shares + 1)
-    evidence = np.abs(lifts[1] - lifts[0]) * (g_statistic / (g_statistic + 20)) ** 2
-    best = np.argsort(-evidence, kind="stable")[: training.max_ngrams]
-    return ngrams[best], (evidence[best] / evidence.max(initial=1e-9)) ** 2
+    classes = "clean", "toxic"
+    counts = checkpoint(counts.groupBy("ngram").agg(*(F.sum(c).alias(c) for c in classes)))
+    totals = counts.agg(*((F.zeroifnull(F.sum(c)) + 1).alias(c) for c in classes)).first()
+    # A count as it would be if all texts were of that class.
+    scaled = {c: F.col(c) * (sum(totals) / totals[c]) for c in classes}
+    seen = F.col("clean") + F.col("toxic")
+    g_statistic = 2 * sum(F.zeroifnull(F.col(c) * F.ln(scaled[c] / seen)) for c in classes)
+    log_odds_ratio = F.abs(F.log1p(scaled["toxic"]) - F.log1p(scaled["clean"]))
+    evidence = log_odds_ratio * (g_statistic / (g_statistic + 20)) ** 2
+    # With at most one row per hash value, a few tasks are enough, and few lists are left to merge.
+    scored = counts.coalesce(8).select("ngram", evidence.alias("evidence"))
+    ranking = scored.orderBy(F.desc("evidence"), "ngram")
+    ngrams, evidence = columns(ranking.limit(training.max_ngrams).toArrow(), "ngram", "evidence")
+    return ngrams, (evidence / evidence.max(initial=1e-9)) ** 2
 
 
 def _bags(texts: pa.Array, ngrams: np.ndarray) -> pa.Array:
