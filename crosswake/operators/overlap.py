@@ -8,7 +8,7 @@ any one element may be arbitrarily large.
 from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,13 +132,14 @@ def probably_similar_pairs(
     is_telling = (in_prefix | (F.col("entry.holders") <= CROWD_SETS)).alias("is_telling")
     hashes = [F.xxhash64("element", "band", F.lit(n)) for n in range(hashes_per_band)]
     picks = [F.min_by("element", by_hash) for by_hash in hashes]
+    any_telling = reduce(or_, (F.min_by("is_telling", by_hash) for by_hash in hashes))
     signatures = materialize(
         spread(sets, "id")
         .select("id", "size", "held_back", F.posexplode("ranked").alias("place", "entry"))
         .select("id", "size", "entry.element", is_telling)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("id", "size", "band")
-        .agg(F.array(*picks).alias("picks"), F.max("is_telling").alias("is_telling"))
+        .agg(F.array(*picks).alias("picks"), any_telling.alias("is_telling"))
         .where(F.col("is_telling") & (F.array_min("picks") < F.array_max("picks")))
         .select("id", "size", F.xxhash64("band", "picks").alias("element"))
     )
