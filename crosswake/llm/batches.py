@@ -20,8 +20,14 @@ def readable(text: Column | str = "text") -> Column:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = MEGABYTE) -> Iterator[slice]:
-    """Slices of about `max_bytes` of text. A longer text is never cut; it stands alone."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+    """Slices of about `max_bytes` of text. A longer text is never cut; it stands alone.
+
+    After the last one, freed memory goes back to the system. Python workers outlive their tasks,
+    and each allocator would otherwise hold on to the most that any operator has needed.
+    """
+    yield from bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(

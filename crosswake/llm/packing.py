@@ -88,7 +88,7 @@ def _cut(
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(definition)
-        for part in text_slices(batch["text"], 8 * MEGABYTE):
+        for part in text_slices(batch["text"], 4 * MEGABYTE):
             ids, offsets = encoder.encode(batch["text"][part].cast(pa.string()))
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-totals // sequence_tokens)

@@ -20,7 +20,7 @@ class Encoder:
     text shows whether the tokenizer is of that kind; any other is given the whole texts.
     """
 
-    def __init__(self, definition: str, max_cached_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, max_cached_words: int = 200_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -43,7 +43,7 @@ THRESHOLD = 0.3
 
 _NGRAM_SIZES = range(3, 7)
 _HASH_BITS = 22
-_SLICE_BYTES = 4 * MEGABYTE
+_SLICE_BYTES = 2 * MEGABYTE
 _BAG = "struct<rows: array<int>, shares: array<double>>"
 
 
