@@ -57,7 +57,7 @@ class Training:
     max_documents_per_class: int = 10_000
     max_ngrams: int = 2_000
     dimensions: int = 16
-    steps: int = 250
+    steps: int = 600
     learning_rate: float = 0.1
     seed: int = 0
 
