@@ -68,6 +68,14 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens[:-1]], ends[opens[1:]]
 
 
+def merge_spans_by_row(
+    rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same within each row, for positions below 2 ** 32. Returns the runs' rows first."""
+    starts, ends = merge_spans((rows << 32) + starts, (rows << 32) + ends)
+    return starts >> 32, starts % 2**32, ends % 2**32
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers."""
     values = values.astype(np.uint64)

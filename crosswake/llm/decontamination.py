@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crosswake.llm.arrays import (
     from_lists,
-    merge_spans,
+    merge_spans_by_row,
     mix,
     ranges,
     row_numbers,
@@ -204,9 +204,7 @@ def _scan(texts: pa.Array, index: Broadcast) -> pa.Array:
 
 def _spans(words: Words, text_of: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Hit windows, given as word numbers within the batch, merged into each text's spans."""
-    apart = text_of[firsts] << 32
-    firsts, ends = (bound % 2**32 for bound in merge_spans(apart + firsts, apart + ends))
-    text = text_of[firsts]
+    text, firsts, ends = merge_spans_by_row(text_of[firsts], firsts, ends)
     continuations = np.flatnonzero(words.data >> 6 == 0b10)
 
     def character(byte: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from crosswake.llm.arrays import (
     bounded_slices,
     columns,
     from_lists,
-    merge_spans,
+    merge_spans_by_row,
     mix,
     offsets_of,
     row_numbers,
@@ -199,7 +199,9 @@ def _compare_buckets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
         rows = np.flatnonzero(repeated.any(axis=0))
         first = positions[rows] - (len(depths) - 1 - repeated[::-1, rows].argmax(axis=0))
         last = positions[rows] - repeated[:, rows].argmax(axis=0)
-        yield _findings(doc_ids[rows], first, last + window, pa.nulls(len(rows), pa.binary()))
+        ids, numbers = np.unique(doc_ids[rows], return_inverse=True)
+        numbers, starts, ends = merge_spans_by_row(numbers, first, last + window)
+        yield _findings(ids[numbers], starts, ends, pa.nulls(len(starts), pa.binary()))
 
         leads = _rows_at(data, anchors, _lead_length(window))
         at_edge = (leads == leads[0]).all(axis=1) | (leads == leads[-1]).all(axis=1)
@@ -250,9 +252,7 @@ def _repeated_windows(
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     data, text_starts = bytes_of(texts)
     (starts, offsets), (ends, _) = from_lists(starts), from_lists(ends)
-    apart = row_numbers(offsets) << 32
-    starts, ends = merge_spans(apart + starts, apart + ends)
-    text, starts, ends = starts >> 32, starts % 2**32, ends % 2**32
+    text, starts, ends = merge_spans_by_row(row_numbers(offsets), starts, ends)
     offsets = text.searchsorted(np.arange(len(text_starts)))
 
     borders = (np.column_stack([starts, ends]) + text_starts[text, None]).ravel()
