@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,18 @@ from crosswake.llm.arrays import bounded_slices, columns, run_offsets
 
 MEGABYTE = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over 8 MB of rows at a time, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap. At Spark's default of 64 MB, those
+    are a large part of a small executor. Applications call this; the operators never do.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * MEGABYTE)
+
 
 def readable(text: Column | str = "text") -> Column:
     """A text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""

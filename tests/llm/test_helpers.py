@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosswake.llm import frames
 from crosswake.llm.arrays import merge_spans
-from crosswake.llm.batches import merged_batches
+from crosswake.llm.batches import merged_batches, prefer_small_batches
 from crosswake.llm.components import component_roots
 from crosswake.llm.words import Words
 from tests.llm.corpus import least_reachable
@@ -59,6 +59,15 @@ def test_checkpoint_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(setting) == before
 
 
+def test_a_batch_size_that_the_session_has_chosen_stays(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == str(8 * 2**20)
+    session.conf.set(setting, 1000)
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "1000"
+
+
 def test_tiles_hold_every_pair_once_except_core_pairs(scattered):
     members = scattered.range(60).selectExpr(
         "0L AS group", "id AS node", "id < 40 AS is_core", "40 AS n_core", "20 AS n_outer"
