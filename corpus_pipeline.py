@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.llm import boilerplate, decontamination, near_duplicates, packing, queries, toxicity
+from crosswake.llm.batches import prefer_small_batches
 from crosswake.sources.scratch import new_folder
 
 
@@ -17,6 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -34,16 +36,19 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group, once. Blank texts and rows without an id form no groups."""
+    prefer_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that holds a benchmark passage. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences. A null or empty text is just its end token."""
+    prefer_small_batches(spark)
     return packing.pack_pieces(packing.cut_into_pieces(docs, queries.default_tokenizer_file()))
 
 
