@@ -81,16 +81,16 @@ def overlapping_pairs(
     enough = needed(F.col("size_a"), F.col("size_b"))
     as_smaller = needed(F.col("size"), F.col("size")) - 1
 
-    def entries(sets: DataFrame, smaller_in_round: int) -> DataFrame:
-        """Round 0 pairs a smaller `a` with a larger `b`. Two collections need the reverse too."""
+    def entries(sets: DataFrame, smaller_in_turn: int) -> DataFrame:
+        """Turn 0 pairs a smaller `a` with a larger `b`. Two collections need the reverse too."""
         return union_all(
-            _prefixes(sets, as_smaller if n == smaller_in_round else held_back, n)
+            _prefixes(sets, as_smaller if n == smaller_in_turn else held_back, n)
             for n in range(1 if right is None else 2)
         )
 
     a_is_smaller = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
-    eligible = (a_is_smaller == (F.col("round_a") == 0)) & (F.least("size_a", "size_b") >= enough)
-    meetings = _meet(entries(sets_a, 0), entries(sets_b, 1), tile_sets, "round").where(
+    eligible = (a_is_smaller == (F.col("turn_a") == 0)) & (F.least("size_a", "size_b") >= enough)
+    meetings = _meet(entries(sets_a, 0), entries(sets_b, 1), tile_sets, "turn").where(
         eligible & (at_most >= enough)
     )
 
@@ -171,8 +171,8 @@ def _summarised_sets(members: DataFrame, holders: DataFrame, held_back: Column)
     ).withColumn("elements", F.col("ranked.element"))
 
 
-def _prefixes(sets: DataFrame, held_back: Column, round_number: int) -> DataFrame:
-    sets = sets.withColumns({"held_back": held_back, "round": F.lit(round_number)})
+def _prefixes(sets: DataFrame, held_back: Column, turn: int) -> DataFrame:
+    sets = sets.withColumns({"held_back": held_back, "turn": F.lit(turn)})
     rarest = F.slice("ranked", 1, (F.col("size") - F.col("held_back")).cast("int"))
     return sets.select("*", F.inline(rarest)).where("holders > 0").drop("ranked", "elements")
 
