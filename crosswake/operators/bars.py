@@ -13,8 +13,9 @@ from crosswake.sources.tables import TRADE_TICKS
 GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
 VOLUME_TYPE = "decimal(28,8)"
 
-# The trades of one bar are condensed by up to this many tasks.
-SALTS = 32
+# The trades of one bar are condensed by up to this many tasks, which get runs of 2**8 ids.
+SALTS = 1024
+_RUN_BITS = 8
 
 # A trade's price behind the fields that put trades in order.
 _TRADE = ("tick_time", "tick_id", "price")
@@ -37,11 +38,13 @@ def _in_periods(ticks: DataFrame, length: timedelta) -> DataFrame:
 def bar_parts(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
     """Bars that remember their first and last trade, so that they can be merged with others.
 
-    Trades are shuffled once, by coin, period and a salt from their id. That brings redeliveries
-    together and spreads even a single flooded bar. The pieces then meet by coin, of which there
-    are at most `SALTS` per period, and windows over a coin's bars need no further shuffle.
+    Trades are shuffled once, by coin, period and a salt that a run of ids shares. That brings
+    redeliveries together and spreads a flooded bar, which must span many runs, while a quiet bar
+    with neighbouring ids stays in one piece. The pieces then meet by coin, of which there are at
+    most `SALTS` per period, and windows over a coin's bars need no further shuffle.
     """
-    deliveries = _in_periods(ticks, length).withColumn("salt", F.pmod(F.hash("tick_id"), SALTS))
+    salt = F.pmod(F.hash(F.shiftright("tick_id", _RUN_BITS)), SALTS)
+    deliveries = _in_periods(ticks, length).withColumn("salt", salt)
     return merge_parts(_condense(deliveries, length).repartition(*COIN))
 
 

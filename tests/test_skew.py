@@ -52,6 +52,14 @@ def test_the_trades_of_one_flooded_bar_are_spread(spark, monkeypatch):
     assert largest_task_share(pieces.select(F.explode(F.sequence(F.lit(1), "tick_count")))) < 0.1
 
 
+def test_quiet_bars_are_condensed_before_their_second_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(bars, "_condense", condense := Mock(wraps=bars._condense))
+    coin = [f"'A' AS {name}" for name in COIN]
+    ticks = skewed(spark, "id tick_id", *coin, f"{TIME} tick_time", "1 price", "1 volume")
+    n_bars = bars.price_bars(ticks).count()
+    assert n_bars == ROWS / 10 and condense(*condense.call_args.args).count() < 1.05 * n_bars
+
+
 def test_a_busy_coins_timeline_is_spread(spark):
     events = skewed(spark, f"{KEY} AS key", f"{TIME} AS t")
     looked = timeline.along_time(events, ["key"], ["t"], {"before": timeline.Look("t")})
