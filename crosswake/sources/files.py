@@ -1,10 +1,17 @@
 """Folder look-ups on whichever file system Spark is configured for."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 8
+
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Named in one piece, the class costs one call to the JVM and not one for each package.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -47,6 +54,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each file to its target, several at a time: on an object store a move is a slow copy."""
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(partial(move, spark), targets, targets.values()))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new, unused path on the same file system."""
     file_system, destination = _locate(spark, target)

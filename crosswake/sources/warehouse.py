@@ -113,10 +113,11 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "static")
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.partitionBy(*table.partition_by).parquet(staged)
+        targets = {}
         for path in files.matches(self.spark, staged, "*/" * len(table.partition_by) + "part-*"):
             partition, _, name = path.rpartition("/")
-            target = f"{self.path(table)}/{partition}/{_STREAMED_PREFIX}{name}"
-            files.move(self.spark, f"{staged}/{path}", target)
+            targets[f"{staged}/{path}"] = f"{self.path(table)}/{partition}/{_STREAMED_PREFIX}{name}"
+        files.move_all(self.spark, targets)
 
     def replace(self, table: Table, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace a table whole, keeping the order of `rows`.
