@@ -16,6 +16,9 @@ ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_SIZE}
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING_LITERAL + r'|[\[\]{}]|[^"\[\]{}]++'
+# Spark reads a value of any depth, but cannot hand one back as text beyond this.
+_MAX_TEXT_DEPTH = 1000
 # yyyy-MM-ddTHH:mm:ss with up to six fraction digits, and nothing else.
 _ISO_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
@@ -24,16 +27,12 @@ def json_fields(body: Column | str) -> Column:
     """The fields of a body that is exactly one JSON object, else null. A name's last value wins.
 
     Values are read as text, which hides whether 1 was quoted. A second reading of the `skeleton`
-    shows that, place by place.
+    shows that, place by place. Values may be nested to any depth.
     """
     body = as_column(body)
-
-    def typed(texts: Column) -> Column:
-        shapes = F.map_values(F.from_json(skeleton(body), "map<string,string>", STRICT_JSON))
-        entries = F.zip_with(F.map_entries(texts), shapes, _typed_entry)
-        return F.when(texts.isNotNull(), F.map_from_entries(_let(entries, _without_overridden)))
-
-    return _let(_sole_object(body), typed)
+    may_be_deep = F.regexp_count(body, F.lit(r"[\[{]")) >= _MAX_TEXT_DEPTH
+    deep_fields = F.when(may_be_deep, _let(_cut_at_nested_values(body), _fields_of_pieces))
+    return F.coalesce(_fields(body, body), deep_fields)
 
 
 def json_text(fields: Column | str) -> Column:
@@ -72,6 +71,56 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _fields(body: Column, outline: Column) -> Column:
+    """The texts in `body`, with the types that their places have in `outline`."""
+
+    def typed(texts: Column) -> Column:
+        shapes = F.map_values(F.from_json(skeleton(outline), "map<string,string>", STRICT_JSON))
+        entries = F.zip_with(F.map_entries(texts), shapes, _typed_entry)
+        return F.when(texts.isNotNull(), F.map_from_entries(_let(entries, _without_overridden)))
+
+    return _let(_sole_object(body), typed)
+
+
+def _cut_at_nested_values(body: Column) -> Column:
+    """The body in pieces, of which every second is an array or object directly inside it."""
+
+    def advance(at: Column, token: Column) -> Column:
+        depth = at.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        end = at.end + F.length(token)
+        cuts = (
+            F.when((at.depth == 1) & (depth == 2), F.array_append(at.cuts, at.end))
+            .when((at.depth == 2) & (depth == 1), F.array_append(at.cuts, end))
+            .otherwise(at.cuts)
+        )
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def pieces(at: Column) -> Column:
+        ends = F.array_append(F.slice(at.cuts, 2, F.size(at.cuts)), F.length(body))
+        return F.zip_with(at.cuts, ends, lambda start, end: body.substr(start + 1, end - start))
+
+    start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', array(0))")
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_TOKEN), 0), start, advance, pieces)
+
+
+def _fields_of_pieces(pieces: Column) -> Column:
+    """The parser only checks the nested values, which then pass through it as strings."""
+
+    def rejoined(rewrite: Callable[[Column], Column]) -> Column:
+        def each(piece: Column, place: Column) -> Column:
+            return F.when(place % 2 == 1, rewrite(piece)).otherwise(piece)
+
+        return F.array_join(F.transform(pieces, each), "")
+
+    def is_broken(piece: Column, place: Column) -> Column:
+        probe = F.concat(F.lit('{"skipped":'), piece, F.lit(',"reached":true}'))
+        reached = F.from_json(probe, "reached boolean", STRICT_JSON).reached
+        return (place % 2 == 1) & reached.isNull()
+
+    outline = rejoined(lambda value: F.when(value.startswith("["), "[]").otherwise("{}"))
+    return F.when(F.size(F.filter(pieces, is_broken)) == 0, _fields(rejoined(_quoted), outline))
+
+
 def _sole_object(body: Column) -> Column:
     """The body's fields as texts, repeated names included, if nothing follows the object.
 

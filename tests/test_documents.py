@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from crosswake.analytics.audits import field_census
 from crosswake.functions.documents import iso_time
-from crosswake.operators.lines import with_fields
+from crosswake.operators.lines import parse_lines, with_fields
 from crosswake.plans.ingest import ingest_lines
 from crosswake.sources.tables import SIGNAL_LINES
 from tests.builders import LOADED_AT, frame
 from tests.compare import assert_same_rows
 
 SOUND = r'{"_id":"a\"b","tags":[1,"x",null],"book":{"bid":-1.5e3,"ok":true},"memo":"é"}'
+DEEP = '[{"k":' * 550 + "0" + "}]" * 550
 TYPE_WORDS = {
     str: "string",
     int: "number",
@@ -44,14 +45,32 @@ def field_types(body: str) -> list[tuple[str, str]] | None:
     return sorted((name, TYPE_WORDS[type(item)]) for name, item in value.items())
 
 
+def misread(spark, bodies: list[str]) -> list[tuple]:
+    parsed = with_fields(frame(spark, [(body,) for body in bodies], "body string"))
+    types = F.sort_array(F.map_entries(F.transform_values("fields", lambda _, v: v.type)))
+    return [(b, t) for b, t in parsed.select("body", types).collect() if t != field_types(b)]
+
+
 def test_a_body_counts_exactly_when_it_is_one_json_object(spark):
     rng = random.Random(9)
     bodies = [corrupted(rng) for _ in range(20_000)]
     bodies += ['{"a":NaN}', '{"a":1e999}', '{"a":1}/**/', '{"a":1,"a":"x"}', '{"a":{"b":1,"b":2}}']
-    parsed = with_fields(frame(spark, [(body,) for body in bodies], "body string"))
-    types = F.sort_array(F.map_entries(F.transform_values("fields", lambda _, v: v.type)))
-    wrong = [(b, t) for b, t in parsed.select("body", types).collect() if t != field_types(b)]
-    assert not wrong
+    assert not misread(spark, bodies)
+
+
+def test_deeply_nested_bodies_are_judged_as_strictly(spark):
+    rng = random.Random(3)
+    bodies = [f'{{"a":{"[" * n}{"]" * n}}}' for n in range(995, 1005)]
+    bodies += [corrupted(rng).replace("null", DEEP) for _ in range(150)]
+    bodies += [f'{{"😀":"]","a":{DEEP.replace("0", corrupted(rng))}}}' for _ in range(150)]
+    assert 30 < sum(field_types(body) is not None for body in bodies) < 280
+    assert not misread(spark, bodies)
+
+
+def test_a_deeply_nested_value_is_kept_as_written(spark):
+    body = f'{{"_id":"a","x":{DEEP},"createdTime":"2024-01-01T00:00:00","y":"[\\""}}'
+    (line,) = parse_lines(frame(spark, [(1, "vol", body, LOADED_AT)], SIGNAL_LINES.ddl)).collect()
+    assert (line.fault, line.extra_fields) == (None, f'{{"x":{DEEP},"y":"[\\""}}')
 
 
 def test_long_values_and_repeated_nested_names_are_stored_and_counted(spark, warehouse):
