@@ -5,8 +5,9 @@ linear softmax, and both are trained together. A misspelt or newly inflected ins
 most of its n-grams, and so most of its vector, with the forms that were seen.
 
 A few words in a long text decide its label, which an average all but hides. Spark therefore first
-counts every n-gram over all labelled texts. The n-grams that tell the classes apart best get an
-embedding, which learns at a rate in proportion to that evidence; all others share the zero vector.
+counts every n-gram over all labelled texts. Those that speak most for toxicity get an embedding,
+which learns the faster the stronger that evidence is; all others share the zero vector. None is
+chosen for speaking against toxicity, since harmless words do not make up for an insult.
 
 A score depends on the whole text and on no other column. Repeated rows get the same score, a row
 without an id is scored but not learned from, and no rows give no rows.
@@ -158,7 +159,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the most evidence, and that evidence on a scale up to 1.
+    """The n-grams with the most evidence of toxicity, and that evidence on a steep scale up to 1.
 
     Evidence is the log odds ratio, discounted unless a G-test shows it to be more than chance.
     """
@@ -170,13 +171,13 @@ def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray
     scaled = {c: F.col(c) * (sum(totals) / totals[c]) for c in classes}
     seen = F.col("clean") + F.col("toxic")
     g_statistic = 2 * sum(F.zeroifnull(F.col(c) * F.ln(scaled[c] / seen)) for c in classes)
-    log_odds_ratio = F.abs(F.log1p(scaled["toxic"]) - F.log1p(scaled["clean"]))
+    log_odds_ratio = F.greatest(F.log1p(scaled["toxic"]) - F.log1p(scaled["clean"]), F.lit(0.0))
     evidence = log_odds_ratio * (g_statistic / (g_statistic + 20)) ** 2
     # With at most one row per hash value, a few tasks are enough, and few lists are left to merge.
     scored = counts.coalesce(8).select("ngram", evidence.alias("evidence"))
     ranking = scored.orderBy(F.desc("evidence"), "ngram")
     ngrams, evidence = columns(ranking.limit(training.max_ngrams).toArrow(), "ngram", "evidence")
-    return ngrams, (evidence / evidence.max(initial=1e-9)) ** 2
+    return ngrams, (evidence / evidence.max(initial=1e-9)) ** 4
 
 
 def _bags(texts: pa.Array, ngrams: np.ndarray) -> pa.Array:

@@ -46,6 +46,14 @@ def test_toxicity_carries_over_to_misspellings_and_to_the_end_of_long_texts(scat
     assert_keeps_columns(kept, frame)
 
 
+def test_words_seen_only_in_clean_texts_do_not_excuse_an_insult(spark):
+    ends = [INSULTS[0] if n % 5 == 0 else "kindregards" for n in range(200)]
+    frame = documents(spark, [(n, f"{prose(40, n)} {end}") for n, end in enumerate(ends)])
+    model = fit_toxicity(frame, labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    padded = f"{prose(30, 'unseen')} {INSULTS[0]}" + " kindregards" * 5
+    assert toxicity_of(spark, model, padded)[0] > 0.5
+
+
 def test_toxicity_with_little_to_learn_from(spark):
     nothing = fit_toxicity(documents(spark, []), labels(spark, []))
     assert toxicity_of(spark, nothing) == [] and toxicity_of(spark, nothing, "x")[0] < 0.01
