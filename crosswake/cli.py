@@ -108,9 +108,16 @@ def resume(inputs: Inputs, warehouse: Warehouse, first_due: date, last_day: date
     recovery.resume_loads(inputs.raw(), log, warehouse, first_due, last_day)
 
 
-def repair(inputs: Inputs, warehouse: Warehouse, first_day: date | None, last_day: date) -> None:
+def repair(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    first_day: date | None,
+    last_day: date,
+    drop_withdrawn: bool,
+) -> None:
     """Rebuild the days and weeks that lack signals which arrived late."""
-    recovery.repair_late_signals(inputs.raw(), warehouse, last_day, first_day)
+    raw = inputs.raw()
+    recovery.repair_late_signals(raw, warehouse, last_day, first_day, drop_withdrawn=drop_withdrawn)
 
 
 def repair_trades(warehouse: Warehouse, save_to: str | None) -> None:
@@ -300,6 +307,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: str) -> None:
             "help": "how long the screener keeps a bar open for trades that land out of order",
         },
         "switch": {"type": datetime.fromisoformat, "required": True, "metavar": "LOCAL_TIME"},
+        "drop_withdrawn": {"action": "store_true", "help": "also drop what the raw tables lost"},
         "publish_all": {"action": "store_true", "help": "also weeks that were never published"},
         "over": {"choices": ("published", "daily", "database"), "default": "published"},
         "input_format": {"default": "parquet", "help": "a Spark file format, such as json or csv"},

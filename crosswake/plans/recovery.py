@@ -44,13 +44,17 @@ def _days_by_kind(rows: DataFrame) -> dict[str, set[date]]:
 
 
 def _load(
-    raw: Mapping[str, DataFrame], warehouse: Warehouse, days_by_kind: Mapping[str, set[date]]
+    raw: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    days_by_kind: Mapping[str, set[date]],
+    clear_empty: bool = False,
 ) -> None:
-    loads = [
-        partial(daily.load_days, {kind: raw[kind]}, warehouse, Days.among(days))
-        for kind, days in days_by_kind.items()
-    ]
-    run_together(warehouse.spark, loads)
+    def load(kind: str) -> None:
+        days = Days.among(days_by_kind[kind])
+        target = warehouse.rebuilding(days) if clear_empty else warehouse
+        daily.load_days({kind: raw[kind]}, target, days)
+
+    run_together(warehouse.spark, [partial(load, kind) for kind in days_by_kind])
 
 
 def pending_loads(
@@ -99,19 +103,17 @@ def resume_loads(
     return entries
 
 
-def missing_rows(raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days) -> DataFrame:
-    """Raw rows that the daily tables lack. A row stored once but delivered twice is one of them.
-
-    Days are first compared by their summaries, and only those that differ row by row.
-    """
+def _rows_of_unequal_days(
+    raw: Mapping[str, DataFrame], warehouse: Warehouse, days: Days
+) -> tuple[DataFrame, DataFrame]:
+    """The raw rows and the daily rows of just those days whose summaries differ."""
 
     def both_sides(days: Days) -> tuple[DataFrame, DataFrame]:
         expected = stack_kinds({kind: daily_rows(rows, days) for kind, rows in raw.items()})
         present = daily.stored_rows(warehouse, raw, days)
         return expected.select(*_ROW_IDENTITY), present.select(*_ROW_IDENTITY)
 
-    expected, present = both_sides(Days.among(differing_days(*both_sides(days), _ROW_IDENTITY)))
-    return expected.exceptAll(present)
+    return both_sides(Days.among(differing_days(*both_sides(days), _ROW_IDENTITY)))
 
 
 class Repair(NamedTuple):
@@ -128,31 +130,48 @@ def repair_late_signals(
     first_day: date | None = None,
     loaded_at: datetime | None = None,
     published: Days | None = None,
+    drop_withdrawn: bool = False,
 ) -> Repair:
     """Rewrite the days that lack raw rows, and their finished weeks.
 
-    Those of the weeks that are `published`, by default those in the time mart, are published
-    again. The days go last: until its day is rewritten a late row still counts as missing, so a
-    stop half-way leaves nothing stale unnoticed.
+    A row that is stored once but was delivered twice is missing too. Those of the weeks that are
+    `published`, by default those in the time mart, are published again. The days go last: until
+    its day is rewritten a late row still counts as missing, so a stop half-way leaves nothing
+    stale unnoticed.
+
+    With `drop_withdrawn`, signals that the raw tables no longer hold leave all these tables too,
+    as they must after a repair of trades. That takes a `first_day`, because raw rows that merely
+    expired would look the same.
     """
+    if drop_withdrawn and first_day is None:
+        raise ValueError("dropping withdrawn signals needs a first day")
     finished = complete_labels(None, last_day)
     loaded_at = loaded_at or local_now()
     published = published or Days.among(warehouse.periods(TIME_MART))
-    missing = materialize(missing_rows(raw, warehouse, Days(first_day, last_day)))
-    short_days = _days_by_kind(missing)
+    expected, present = _rows_of_unequal_days(raw, warehouse, Days(first_day, last_day))
+    missing = materialize(expected.exceptAll(present))
+    if drop_withdrawn:
+        stale_days = _days_by_kind(missing.union(present.exceptAll(expected)))
+        # A published type without weekly records gets cleared, so every kind is rolled up first.
+        week_days = dict.fromkeys(KINDS if stale_days else (), set().union(*stale_days.values()))
+    else:
+        stale_days = week_days = _days_by_kind(missing)
+
+    def target(labels: Days) -> Warehouse:
+        return warehouse.rebuilding(labels) if drop_withdrawn else warehouse
 
     def rebuild_weeks(kind: str) -> frozenset[date]:
-        labels = Days.among(day for day in map(label_of_day, short_days[kind]) if day in finished)
+        labels = Days.among(day for day in map(label_of_day, week_days[kind]) if day in finished)
         signals = typed_signals(stack_kinds({kind: daily_rows(raw[kind], days_of_weeks(labels))}))
         names = [entry.signal_type for entry in types_by("kind", [kind])]
-        weekly.write_weeks(in_weeks(signals, labels), warehouse, labels, loaded_at, names)
+        weekly.write_weeks(in_weeks(signals, labels), target(labels), labels, loaded_at, names)
         return labels.only
 
-    rebuilt = run_together(warehouse.spark, [partial(rebuild_weeks, kind) for kind in short_days])
+    rebuilt = run_together(warehouse.spark, [partial(rebuild_weeks, kind) for kind in week_days])
     outdated = Days.among(label for label in set().union(*rebuilt) if label in published)
     repaired = weekly.stored_records(warehouse, labels=outdated)
-    changes = publish.republish(repaired, warehouse, outdated)
-    _load(raw, warehouse, short_days)
+    changes = publish.republish(repaired, target(outdated), outdated)
+    _load(raw, warehouse, stale_days, clear_empty=drop_withdrawn)
     return Repair(_records_with_late_signals(missing, warehouse, finished), changes)
 
 

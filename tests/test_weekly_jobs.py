@@ -138,6 +138,27 @@ def test_a_repair_reaches_the_marts_of_a_published_week(spark, inputs, built, wa
     assert repair().mart_changes.isEmpty() and data_files(warehouse) == files
 
 
+def test_withdrawn_signals_leave_every_table_on_request(spark, inputs, built, warehouse, tmp_path):
+    # The first is alone in its week, which must end up empty.
+    withdrawn = [("Z", VOL, at("01-11 08:00")), ("A", VOL, at("02-05 09:30"))]
+    earlier = raw_inputs(spark, tmp_path / "earlier", BORDER_CASES + withdrawn)
+    rebuild.from_signals(earlier, warehouse, SUNDAY, LOADED_AT)
+    repair = partial(recovery.repair_late_signals, inputs.raw(), warehouse, SUNDAY)
+    drop = partial(repair, date(2023, 1, 1), LOADED_AT, drop_withdrawn=True)
+
+    files = data_files(warehouse)
+    with pytest.raises(ValueError, match="first day"):
+        repair(drop_withdrawn=True)
+    assert repair().mart_changes.isEmpty() and data_files(warehouse) == files
+
+    with stop_before_writing(warehouse, tables.DAY_MART):
+        drop()
+    drop()
+    assert contents(warehouse, *ALL_TABLES) == contents(built, *ALL_TABLES)
+    files = data_files(warehouse)
+    assert drop().mart_changes.isEmpty() and data_files(warehouse) == files
+
+
 def test_publishing_one_label_is_not_blocked_by_a_type_without_records(built, warehouse):
     records = weekly.stored_records(built).where("week_table <> 'week_pumping_time'")
     publish.run_publish(records, warehouse, INTERVAL)
