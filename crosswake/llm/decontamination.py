@@ -2,6 +2,8 @@
 
 The benchmark's word windows are hashed and broadcast. Every window of every document is looked up
 in that set, and each hit is verified word for word, so a hash collision never marks a document.
+A benchmark too large for one broadcast is verified in parts, on only those documents that a Bloom
+filter of all its windows suspects. The result is the same, and the corpus is read twice at most.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
 shorter than a window is one window. A null text has no words, in a document as in an item. Rows are
@@ -33,6 +35,7 @@ from crosswake.llm.arrays import (
     window_hashes,
 )
 from crosswake.llm.batches import MEGABYTE, map_texts, readable
+from crosswake.llm.bloom import build_filter, possibly_present
 from crosswake.llm.frames import attach, checkpoint, document_key, spare_name
 from crosswake.llm.words import Words
 from crosswake.operators.frames import union_all
@@ -44,6 +47,8 @@ BYTES_PER_SCAN = 8 * MEGABYTE
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "array<struct<first_word: long, end_word: long, start: int, end: int>>"
 _LEAKS = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
+_WINDOWS = "struct<length: int, hashes: array<long>>"
+_SUSPICION = "struct<n_words: long, is_suspect: boolean>"
 
 
 def find_leaks(
@@ -94,7 +99,8 @@ def _with_leaks(
 ) -> DataFrame:
     """Add the leaks as a struct column. This takes no shuffle if the benchmark fits one scan.
 
-    A larger benchmark is split by item. The hits of all scans but the last are stored and joined.
+    A larger benchmark is split by item, and the suspects are scanned once for each part. The hits
+    of all scans but the last are stored and joined to them.
     """
     items = benchmark.select(F.col("item_id").cast("string"), readable().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
@@ -105,14 +111,60 @@ def _with_leaks(
         index = items.sparkSession.sparkContext.broadcast(_index(part.toArrow(), window_words))
         return map_texts("text", partial(_scan, index=index), _LEAKS, 2 * MEGABYTE), index
 
+    if scans == 1:
+        return documents.withColumn(name, _once(scan(0)[0]))
+
+    clean, suspects = _screen(documents, name, items, window_words)
     earlier = []
     for number in range(1, scans):
         leaks, index = scan(number)
-        hits = documents.select(document_key().alias("document_key"), _once(leaks).alias("leaks"))
+        hits = suspects.select(document_key().alias("document_key"), _once(leaks).alias("leaks"))
         earlier.append(checkpoint(hits.where("size(leaks.spans) > 0")))
         index.destroy()
-    found = documents.withColumn(name, _once(scan(0)[0]))
-    return _add_hits(found, name, union_all(earlier)) if earlier else found
+    found = suspects.withColumn(name, _once(scan(0)[0]))
+    return clean.union(_add_hits(found, name, union_all(earlier)))
+
+
+def _screen(
+    documents: DataFrame, name: str, items: DataFrame, window_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that hold no window for certain, with their empty leaks, and all others."""
+    windows = map_texts("text", partial(_item_windows, window_words=window_words), _WINDOWS)
+    windows = checkpoint(items.select(windows.alias("windows")).select("windows.*"))
+    lengths = windows.where("length > 0").agg(F.collect_set("length")).first()[0]
+    pages = build_filter(windows.select(F.explode("hashes").alias("hash")))
+    pages = items.sparkSession.sparkContext.broadcast(pages)
+
+    suspicion = map_texts("text", partial(_suspect, pages=pages, lengths=lengths), _SUSPICION)
+    screened, is_suspect = documents.withColumn(name, _once(suspicion)), F.col(name).is_suspect
+    no_leaks = F.struct(F.col(name).n_words, F.array(), F.array()).cast(_LEAKS)
+    clean = screened.where(~is_suspect).withColumn(name, no_leaks)
+    return clean, checkpoint(screened.where(is_suspect).drop(name))
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.split(pc.ascii_lower(texts), _SEPARATORS)
+
+
+def _item_windows(texts: pa.Array, window_words: int) -> pa.Array:
+    """Each item's window `length` and the `hashes` of its windows."""
+    words = _words(texts)
+    lengths = np.minimum(words.counts, window_words)
+    by_item = zip(np.split(words.hashes(), words.offsets[1:-1]), np.maximum(lengths, 1))
+    hashes = [window_hashes(own, length).view(np.int64) for own, length in by_item]
+    return to_structs(length=lengths, hashes=hashes)
+
+
+def _suspect(texts: pa.Array, pages: Broadcast, lengths: list[int]) -> pa.Array:
+    words = _words(texts)
+    word_hashes, text_of = words.hashes(), row_numbers(words.offsets)
+    is_suspect = np.zeros(len(texts), bool)
+    for length in lengths:
+        first = possibly_present(pages.value, window_hashes(word_hashes, length).view(np.int64))
+        # Both readings of the corpus must agree on a text, whichever texts it is batched with.
+        in_one_text = text_of[first] == text_of[first + length - 1]
+        is_suspect[text_of[first[in_one_text]]] = True
+    return to_structs(n_words=words.counts, is_suspect=is_suspect)
 
 
 def _once(value: Column) -> Column:
@@ -145,7 +197,7 @@ def _index(items: pa.Table, window_words: int) -> tuple:
     A table holds sorted hashes, the windows as rows of word numbers, and each window's items.
     """
     names = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    words = Words.split(pc.ascii_lower(items["text"].combine_chunks()), _SEPARATORS)
+    words = _words(items["text"].combine_chunks())
     encoded = words.strings().dictionary_encode()
     numbers = encoded.indices.to_numpy()
     lengths = np.minimum(words.counts, window_words)
@@ -166,7 +218,7 @@ def _index(items: pa.Table, window_words: int) -> tuple:
 
 def _scan(texts: pa.Array, index: Broadcast) -> pa.Array:
     names, vocabulary, tables = index.value
-    words = Words.split(pc.ascii_lower(texts), _SEPARATORS)
+    words = _words(texts)
     numbers = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
     word_hashes, text_of = mix(numbers), row_numbers(words.offsets)
     # A window is worth looking up only within one stretch of known words of one text.

@@ -62,6 +62,22 @@ def test_leaks_equal_brute_force_in_one_scan_and_in_several(scattered, bytes_per
     assert [row.spans for row in found if row.doc_id == 4] == [[(3, 7, 12, 29)]]
 
 
+def test_a_benchmark_of_many_parts_reads_the_corpus_only_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    # In one batch, rows 2 and 3 together spell out a question that neither of them holds.
+    rows = spark.createDataFrame(ROWS[:7], "doc_id long, text string").coalesce(1)
+    rows = rows.mapInArrow(counted, rows.schema).selectExpr("*", "'own' AS leaks", "1 AS `a.b`")
+    clean = decontaminate(rows, benchmark(spark), bytes_per_scan=100).collect()
+    assert_same_rows(clean, [(*row, "own", 1) for row in ROWS if row[0] in (2, 3, 5, 6)])
+    assert reads.value == 2 * 7
+
+
 def test_removing_documents_or_spans(spark):
     rows = documents(spark, ROWS[:7])
     clean = decontaminate(rows, benchmark(spark))
