@@ -80,12 +80,7 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    passes = range(search.passes(nodes.count()))
-    links = [
-        _window_links(nodes, passes[first : first + search.passes_at_once], search)
-        for first in passes[:: search.passes_at_once]
-    ]
-    counted = _count_links(nodes, component_roots(union_all(links)), search)
+    counted = _count_links(nodes, component_roots(_window_links(nodes, search)), search)
     outcomes = nodes.join(counted.hint("merge"), "node", "left").select(
         "key_a",
         "key_b",
@@ -101,6 +96,11 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
     )
 
 
+def projections(length: int, pass_number: int, seed: int) -> np.ndarray:
+    """A pass's random directions as columns. The last one gives the leading bit of the hash."""
+    return np.random.default_rng([seed, pass_number]).standard_normal((length, _HASH_BITS))
+
+
 def _directions(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision, as values and offsets."""
     values, offsets = from_lists(embeddings)
@@ -117,34 +117,74 @@ def _matrices(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, values[offsets[rows, None] + np.arange(length)]
 
 
-def _window_links(nodes: DataFrame, passes: range, search: Search) -> DataFrame:
-    """Links that connect all the similar pairs within a window of each other in these passes."""
+def _window_links(nodes: DataFrame, search: Search) -> DataFrame:
+    """Links that connect all the similar pairs within a window of each other in any pass."""
+    passes = range(search.passes(nodes.count()))
+    findings = union_all(
+        _sweep(nodes, passes[first : first + search.passes_at_once], search)
+        for first in passes[:: search.passes_at_once]
+    )
+    across = _border_links(findings.where("node IS NOT NULL").drop("left", "right"), search)
+    return findings.where("node IS NULL").select("left", "right").union(across)
+
+
+def _sweep(nodes: DataFrame, passes: range, search: Search) -> DataFrame:
+    """Sort the vectors for these passes, in one shuffle, and slide a window over each range.
+
+    All that is stored are the links (`left`, `right`) and the rows at the edges of the ranges,
+    whose number follows the partitions and not the vectors.
+    """
 
     @F.arrow_udf("array<long>")
     def projection_hashes(embeddings: pa.Array) -> pa.Array:
         hashes = np.zeros((len(embeddings), len(passes)), np.int64)
         for rows, units in _matrices(embeddings):
             for place, number in enumerate(passes):
-                random = np.random.default_rng([search.seed, number])
-                signs = units @ random.standard_normal((units.shape[1], _HASH_BITS)) > 0
+                signs = units @ projections(units.shape[1], number, search.seed) > 0
                 hashes[rows, place] = signs @ (1 << np.arange(_HASH_BITS))
         return to_lists(hashes.ravel(), np.arange(len(hashes) + 1) * len(passes))
 
     hashed = nodes.select(
         "node",
         "key_a",
+        "embedding",
         F.size("embedding").alias("length"),
         F.posexplode(projection_hashes("embedding")).alias("pass", "hash"),
     ).withColumn("tie", F.xxhash64("key_a", F.col("pass") + passes.start))
-    order = ranked(hashed.drop("key_a"), "pass", "length", "hash", "tie")
-
+    order = "pass", "length", "hash", "tie"
+    ordered = hashed.drop("key_a").repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = ordered.select("node", "embedding", F.monotonically_increasing_id().alias("place"))
+    schema = rows.schema.toNullable().add("left", "long").add("right", "long")
+    findings = checkpoint(rows.mapInArrow(partial(_sweep_range, search=search), schema))
+    return findings.withColumn("first_pass", F.lit(passes.start))
+
+
+def _sweep_range(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """The links within one sorted range, and the rows of its first and last window, once each."""
+    window, tail, seen = search.window, [], 0
+    for batch in merged_batches(batches):
+        rows = pa.table(batch.columns, batch.column_names)
+        run = pa.concat_tables([*tail, rows])
+        links = _compare_windows(run, search)
+        yield from _stacked(rows[: max(window - seen, 0)], links)
+        tail, seen = [run[-window:]], seen + len(rows)
+    if seen > window:
+        yield from _stacked(run[-min(seen - window, window) :], links[:0])
+
+
+def _stacked(edge_rows: pa.Table, links: pa.Table) -> list[pa.RecordBatch]:
+    return pa.concat_tables([edge_rows, links], promote_options="default").to_batches()
+
+
+def _border_links(edge_rows: DataFrame, search: Search) -> DataFrame:
+    """The links across ranges. However short ranges are, neighbours stay within a window here."""
+    order = ranked(edge_rows, "first_pass", "place")
     # The first window of each block is also the tail of the block before it.
     block_rows = _WINDOWS_PER_BLOCK * search.window
     block = F.expr(f"rank DIV {block_rows:d}")
     in_head = F.col("rank") % block_rows < search.window
     blocks = F.sequence(F.when(in_head & (block > 0), block - 1).otherwise(block), block)
-    placed = order.select("node", "rank", F.explode(blocks).alias("block"))
-    placed = placed.join(nodes.select("node", "embedding").hint("merge"), "node")
+    placed = order.select("node", "embedding", "rank", F.explode(blocks).alias("block"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _compare_windows(block.sort_by("rank"), search)

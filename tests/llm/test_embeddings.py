@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from crosswake.llm import queries
-from crosswake.llm.embeddings import Search, embedding_groups
+from crosswake.llm.embeddings import Search, _window_links, embedding_groups, projections
 from tests.compare import assert_same_rows, sample_folder
 from tests.llm.corpus import least_reachable, sample_rows
 
@@ -51,6 +52,20 @@ def test_lone_pairs_at_the_threshold_are_found_with_the_stated_recall(spark):
     assert found.where("n_links = 1").count() >= 0.98 * len(rows)
 
 
+@pytest.mark.parametrize("window", [20, 200])
+def test_no_pair_within_a_window_is_lost_at_a_batch_or_range_border(scattered, window):
+    random = np.random.default_rng(2)
+    firsts = unit(random.standard_normal((600, 64)))
+    matrix = np.vstack([firsts, at_cosine(firsts, 0.9001, random)])
+    nodes = scattered.createDataFrame(enumerate(matrix.tolist()), ["node", "embedding"])
+    # A single pass, whose order is worked out here, over ranges of about ninety rows.
+    place = np.argsort(np.lexsort((matrix @ projections(64, 0, seed=0) > 0).T))
+    within = np.flatnonzero(np.abs(place[:600] - place[600:]) <= window)
+    links = _window_links(nodes.withColumn("key_a", nodes.node), Search(window=window, recall=0.01))
+    found = {tuple(sorted(link)) for link in links.collect()}
+    assert {(n, n + 600) for n in within} <= found < {(n, n + 600) for n in range(600)}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
