@@ -5,6 +5,11 @@ string, which brings vectors at a small angle close together. Each vector is com
 a bounded window of its successors, across partition borders, and the verified links of all passes
 are united into components.
 
+In a dense region a window reaches less far. Each pass therefore measures, for each vector, the hash
+prefix that its windows cover whole, and so the chance that a partner was missed (after Aumüller et
+al., 2019). Crowded vectors go through further passes until that chance is small enough, or are all
+compared with each other where that is cheaper.
+
 A window cannot show all the links of a group larger than itself, so links are then counted exactly
 within each component. Members within half the linking angle of its mean direction are all linked
 to each other by the triangle inequality and need no comparison; the others are compared in tiles.
@@ -24,7 +29,7 @@ from crosswake.llm.arrays import columns, from_lists, reduce_rows, sorted_set, t
 from crosswake.llm.batches import merged_batches
 from crosswake.llm.components import component_roots, unite
 from crosswake.llm.frames import TILE, checkpoint, ranked, tile_bounds, tiled
-from crosswake.operators.frames import spread, union_all
+from crosswake.operators.frames import shuffle_partitions, spread, union_all
 
 _HASH_BITS = 63
 _WINDOWS_PER_BLOCK = 8
@@ -32,9 +37,9 @@ _WINDOWS_PER_BLOCK = 8
 
 @dataclass(frozen=True)
 class Search:
-    """Vectors link at `min_cosine` or more, and a lone pair just there is found with `recall`.
+    """Vectors link at `min_cosine` or more, and a pair just there is found with `recall`.
 
-    Only `passes_at_once` copies of the vectors are on disk at a time.
+    The passes keep only `passes_at_once` copies of the vectors on disk at a time.
     """
 
     min_cosine: float = 0.9
@@ -48,10 +53,14 @@ class Search:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("min_cosine and recall must lie between 0 and 1, window above 0")
 
+    @property
+    def same_bit(self) -> float:
+        """The chance that two vectors at `min_cosine` agree in one bit of a hash."""
+        return 1 - math.acos(self.min_cosine) / math.pi
+
     def passes(self, n_vectors: int) -> int:
-        """A pass finds a pair whose hashes agree until only a window's worth share the prefix."""
-        same_bit = 1 - math.acos(self.min_cosine) / math.pi
-        found = same_bit ** math.log2(max(n_vectors / self.window, 2))
+        """The passes that every vector gets. They are enough where hashes are evenly spread."""
+        found = self.same_bit ** math.log2(max(n_vectors / self.window, 2))
         return math.ceil(math.log(1 - self.recall) / math.log(1 - found))
 
 
@@ -118,21 +127,121 @@ def _matrices(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _window_links(nodes: DataFrame, search: Search) -> DataFrame:
-    """Links that connect all the similar pairs within a window of each other in any pass."""
-    passes = range(search.passes(nodes.count()))
+    """Links that connect each similar pair with the search's recall, however dense its region.
+
+    A pair is safe as soon as either end is, so later passes need only the nodes still crowded.
+    """
+    planned = search.passes(nodes.count())
+    crowded = nodes.select("node", "key_a", "embedding", F.lit(0.0).alias("log_missed"))
+    passes, links = range(planned), []
+    while passes:
+        findings = _run_passes(crowded, passes, search)
+        links.append(findings.where("node IS NULL").select("left", "right"))
+        crowded = _still_crowded(crowded, findings, passes, search)
+        more = _further_passes(crowded, passes.stop, search)
+        if more > planned:
+            outer = _with_core(crowded, union_all(links), search).where("NOT is_core")
+            more = min(_further_passes(outer, passes.stop, search), passes.stop)
+        passes = range(passes.stop, passes.stop + more)
+    return union_all([*links, _exact_links(_with_core(crowded, union_all(links), search), search)])
+
+
+def _run_passes(nodes: DataFrame, passes: range, search: Search) -> DataFrame:
+    """Rows that hold either a link (`left`, `right`) or a `node`'s `shared_bits` in a `pass`."""
     findings = union_all(
         _sweep(nodes, passes[first : first + search.passes_at_once], search)
-        for first in passes[:: search.passes_at_once]
+        for first in range(0, len(passes), search.passes_at_once)
+    )
+    edge_rows = findings.where("place IS NOT NULL").drop("left", "right", "shared_bits")
+    across = _border_links(edge_rows, search)
+    within = findings.where("place IS NULL").select(across.columns)
+    return within.union(across).coalesce(shuffle_partitions(nodes))
+
+
+def _still_crowded(
+    nodes: DataFrame, findings: DataFrame, passes: range, search: Search
+) -> DataFrame:
+    """The nodes whose `log_missed`, the log chance that a partner escaped all passes, is too high.
+
+    A partner is met for sure if it shares more leading bits than the far ends of both windows do.
+    That number is averaged over the passes: where a node strays from its region's usual hashes,
+    its windows reach far, but its partners seldom stray with it. A node that ends no full window
+    in some pass has met every vector of its length.
+    """
+    bits, n_passes = F.avg("shared_bits"), F.count("*")
+    found = F.when(bits < _HASH_BITS, F.pow(search.same_bit, bits + 1)).otherwise(0.0)
+    gains = (
+        findings.where("shared_bits IS NOT NULL")
+        .repartition("node")
+        .groupBy("node", "pass")
+        .agg(F.max("shared_bits").alias("shared_bits"))
+        .groupBy("node")
+        .agg((n_passes * F.log1p(-found)).alias("gain"), n_passes.alias("n_passes"))
+        .where(F.col("n_passes") == len(passes))
     )
-    across = _border_links(findings.where("node IS NOT NULL").drop("left", "right"), search)
-    return findings.where("node IS NULL").select("left", "right").union(across)
+    return checkpoint(
+        nodes.join(gains.hint("merge"), "node")
+        .withColumn("log_missed", F.col("log_missed") + F.col("gain"))
+        .where(F.col("log_missed") > math.log(1 - search.recall))
+        .select(nodes.columns)
+    )
+
+
+def _further_passes(crowded: DataFrame, n_done: int, search: Search) -> int:
+    """How many passes to run next; none once it is cheaper to compare all these nodes.
+
+    A pass copies each node once, and tiles copy it once per block.
+    """
+    needed = n_done * (F.try_divide(F.lit(math.log(1 - search.recall)), "log_missed") - 1)
+    helped = crowded.where(needed < crowded.count() / search.block_size)
+    n_helped, typical = helped.agg(F.count("*"), F.avg(needed)).first()
+    if n_helped <= search.passes_at_once * search.block_size:
+        return 0
+    return search.passes_at_once * math.ceil(typical / search.passes_at_once)
+
+
+def _with_core(crowded: DataFrame, links: DataFrame, search: Search) -> DataFrame:
+    """Mark the component with the most of these nodes `is_core`: it needs no more inner links."""
+    if crowded.count() <= search.block_size:
+        return crowded.withColumn("is_core", F.lit(False))
+    rooted = crowded.join(component_roots(links).hint("merge"), "node", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "node")))
+    largest = rooted.groupBy("root").count().orderBy(F.desc("count"), "root").first().root
+    return rooted.withColumn("is_core", F.col("root") == largest).drop("root")
+
+
+def _exact_links(members: DataFrame, search: Search) -> DataFrame:
+    """Links that connect all the similar pairs of which at most one is in the core."""
+    n_core, n_outer = members.agg(F.count_if("is_core"), F.count_if(~F.col("is_core"))).first()
+    if not n_outer:
+        return members.selectExpr("node AS left", "node AS right").limit(0)
+    members = members.select("node", "embedding", "is_core").withColumns(
+        {"group": F.size("embedding"), "n_core": F.lit(n_core), "n_outer": F.lit(n_outer)}
+    )
+    link = partial(_link_in_tiles, min_cosine=search.min_cosine)
+    return checkpoint(tiled(members, search.block_size).mapInArrow(link, "left long, right long"))
+
+
+def _link_in_tiles(
+    batches: Iterable[pa.RecordBatch], min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    for tiles in merged_batches(batches, *TILE):
+        values, offsets = _directions(tiles["embedding"])
+        nodes, roots = tiles["node"].to_numpy(), np.arange(len(tiles))
+        for start, middle, end in zip(*tile_bounds(tiles)):
+            units = values[offsets[start] : offsets[end]].reshape(end - start, -1)
+            other = start if middle == end else middle
+            cosines = units[: middle - start] @ units[other - start :].T
+            left, right = np.nonzero(cosines >= min_cosine)
+            roots = unite(roots, start + left, other + right)
+        yield pa.record_batch({"left": nodes, "right": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def _sweep(nodes: DataFrame, passes: range, search: Search) -> DataFrame:
     """Sort the vectors for these passes, in one shuffle, and slide a window over each range.
 
-    All that is stored are the links (`left`, `right`) and the rows at the edges of the ranges,
-    whose number follows the partitions and not the vectors.
+    Besides the links (`left`, `right`) and the `shared_bits`, only the vectors at the edges of the
+    ranges are stored, whose number follows the partitions and not the table.
     """
 
     @F.arrow_udf("array<long>")
@@ -150,47 +259,67 @@ def _sweep(nodes: DataFrame, passes: range, search: Search) -> DataFrame:
         "embedding",
         F.size("embedding").alias("length"),
         F.posexplode(projection_hashes("embedding")).alias("pass", "hash"),
-    ).withColumn("tie", F.xxhash64("key_a", F.col("pass") + passes.start))
+    ).withColumn("pass", F.col("pass") + passes.start)
+    hashed = hashed.withColumn("tie", F.xxhash64("key_a", "pass"))
     order = "pass", "length", "hash", "tie"
     ordered = hashed.drop("key_a").repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = ordered.select("node", "embedding", F.monotonically_increasing_id().alias("place"))
+    rows = ordered.drop("tie").withColumns(
+        {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
     schema = rows.schema.toNullable().add("left", "long").add("right", "long")
+    schema = schema.add("shared_bits", "integer")
     findings = checkpoint(rows.mapInArrow(partial(_sweep_range, search=search), schema))
     return findings.withColumn("first_pass", F.lit(passes.start))
 
 
 def _sweep_range(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """The links within one sorted range, and the rows of its first and last window, once each."""
+    """The findings in one sorted range, and the rows of its first and last window, once each."""
     window, tail, seen = search.window, [], 0
     for batch in merged_batches(batches):
         rows = pa.table(batch.columns, batch.column_names)
         run = pa.concat_tables([*tail, rows])
-        links = _compare_windows(run, search)
-        yield from _stacked(rows[: max(window - seen, 0)], links)
+        findings = _stacked(_compare_windows(run, search), _crowding(run, window, across=False))
+        yield from _stacked(rows[: max(window - seen, 0)], findings).to_batches()
         tail, seen = [run[-window:]], seen + len(rows)
     if seen > window:
-        yield from _stacked(run[-min(seen - window, window) :], links[:0])
+        yield from _stacked(run[-min(seen - window, window) :], findings[:0]).to_batches()
+
+
+def _stacked(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables, promote_options="default")
+
+
+def _crowding(run: pa.Table, window: int, across: bool) -> pa.Table:
+    """Both ends of each full window, within or `across` ranges, and the leading bits they share."""
 
+    def same(name: str) -> np.ndarray:
+        values = run[name].to_numpy()
+        return values[:-window] == values[window:]
 
-def _stacked(edge_rows: pa.Table, links: pa.Table) -> list[pa.RecordBatch]:
-    return pa.concat_tables([edge_rows, links], promote_options="default").to_batches()
+    firsts = np.flatnonzero(same("pass") & same("length") & (same("range") != across))
+    hashes, powers = run["hash"].to_numpy(), 1 << np.arange(_HASH_BITS)
+    shared = _HASH_BITS - powers.searchsorted(hashes[firsts] ^ hashes[firsts + window], "right")
+    ends = run.select(["node", "pass"]).take(np.concatenate([firsts, firsts + window]))
+    return ends.append_column("shared_bits", pa.array(np.tile(shared, 2), pa.int32()))
 
 
 def _border_links(edge_rows: DataFrame, search: Search) -> DataFrame:
-    """The links across ranges. However short ranges are, neighbours stay within a window here."""
+    """The findings across ranges. However short those are, neighbours stay within a window here."""
     order = ranked(edge_rows, "first_pass", "place")
     # The first window of each block is also the tail of the block before it.
     block_rows = _WINDOWS_PER_BLOCK * search.window
     block = F.expr(f"rank DIV {block_rows:d}")
     in_head = F.col("rank") % block_rows < search.window
     blocks = F.sequence(F.when(in_head & (block > 0), block - 1).otherwise(block), block)
-    placed = order.select("node", "embedding", "rank", F.explode(blocks).alias("block"))
+    placed = order.drop("first_pass", "place").withColumn("block", F.explode(blocks))
 
     def compare(block: pa.Table) -> pa.Table:
-        return _compare_windows(block.sort_by("rank"), search)
+        run = block.sort_by("rank")
+        return _stacked(_compare_windows(run, search), _crowding(run, search.window, across=True))
 
     by_block = spread(placed, "block").groupBy("block")
-    return checkpoint(by_block.applyInArrow(compare, "left long, right long"))
+    schema = "left long, right long, node long, pass int, shared_bits int"
+    return checkpoint(by_block.applyInArrow(compare, schema))
 
 
 def _compare_windows(block: pa.Table, search: Search) -> pa.Table:

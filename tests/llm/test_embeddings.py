@@ -52,6 +52,21 @@ def test_lone_pairs_at_the_threshold_are_found_with_the_stated_recall(spark):
     assert found.where("n_links = 1").count() >= 0.98 * len(rows)
 
 
+@pytest.mark.parametrize("block_size", [16, 512], ids=["further passes", "tiles"])
+def test_pairs_in_a_dense_region_are_found_with_the_stated_recall(spark, block_size):
+    random = np.random.default_rng(3)
+    lone = unit(random.standard_normal((2400, 64)))
+    # A third of the rows lie at a mutual cosine of about 0.75, in pairs at 0.901.
+    firsts = unit(random.standard_normal((600, 63)))
+    spokes = np.vstack([firsts, at_cosine(firsts, (0.901 - 0.75) / 0.25, random)])
+    dense = np.column_stack([np.full(len(spokes), math.sqrt(0.75)), 0.5 * spokes])
+    rows = list(enumerate(np.vstack([dense, lone]).tolist()))
+    search = Search(window=16, recall=0.99, passes_at_once=16, block_size=block_size)
+    found = embedding_groups(vectors(spark, rows), search).collect()
+    n_wrong = len(set(brute_force(rows)) - set(map(tuple, found)))
+    assert n_wrong <= 0.01 * len(dense)
+
+
 @pytest.mark.parametrize("window", [20, 200])
 def test_no_pair_within_a_window_is_lost_at_a_batch_or_range_border(scattered, window):
     random = np.random.default_rng(2)
