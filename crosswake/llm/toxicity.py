@@ -5,16 +5,17 @@ linear softmax, and both are trained together. A misspelt or newly inflected ins
 most of its n-grams, and so most of its vector, with the forms that were seen.
 
 A few words in a long text decide its label, which an average all but hides. Spark therefore first
-counts every n-gram over all labelled texts. Those that speak most for toxicity get an embedding,
-which learns the faster the stronger that evidence is; all others share the zero vector. None is
-chosen for speaking against toxicity, since harmless words do not make up for an insult.
+counts every n-gram over all labelled texts. All that are significantly more common in toxic texts
+get an embedding, however many they are, which learns the faster the stronger its own evidence is;
+the others share the zero vector. None is chosen for speaking against toxicity, since harmless words
+do not make up for an insult.
 
 A score depends on the whole text and on no other column. Repeated rows get the same score, a row
 without an id is scored but not learned from, and no rows give no rows.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -47,16 +48,22 @@ _HASH_BITS = 22
 _SLICE_BYTES = 2 * MEGABYTE
 _BAG = "struct<rows: array<int>, shares: array<double>>"
 
+# Chance alone gives a larger G statistic once in a thousand times.
+_SIGNIFICANT_G = 10.83
+# From this log odds ratio up, an n-gram as good as never occurs in clean texts.
+_DECISIVE_LOG_ODDS = 5
+
 
 @dataclass(frozen=True)
 class Training:
-    """Gradient descent runs in one process on at most `max_documents_per_class` of each class.
+    """Gradient descent runs on at most `max_documents_per_class` of each class.
 
-    They are chosen by a hash of their id, and each is at most `max_ngrams` numbers long.
+    They are chosen by a hash of their id. Gradients are summed in one process while their bags
+    hold at most `max_local_entries` n-grams in all, and beyond that in one Spark job per step.
     """
 
     max_documents_per_class: int = 10_000
-    max_ngrams: int = 2_000
+    max_local_entries: int = 16_000_000
     dimensions: int = 16
     steps: int = 600
     learning_rate: float = 0.1
@@ -116,7 +123,9 @@ def fit_toxicity(
     bag = map_texts("text", partial(_bags, ngrams=ngrams), _BAG, _SLICE_BYTES)
     examples = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", bag.alias("bag"))
     examples = examples.groupBy("doc_id", "label").agg(F.max("bag").alias("bag"))
-    return _train(examples.toArrow().sort_by("doc_id"), ngrams, evidence, class_sizes, training)
+    examples = checkpoint(examples.select("doc_id", "label", "bag.*"))
+    gradient = _loss_gradient(examples, class_sizes, training)
+    return _train(gradient, ngrams, evidence, class_sizes, training)
 
 
 def drop_toxic(
@@ -159,9 +168,10 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the most evidence of toxicity, and that evidence on a steep scale up to 1.
+    """All n-grams that a G-test ties to toxicity, and their evidence on a steep scale up to 1.
 
-    Evidence is the log odds ratio, discounted unless a G-test shows it to be more than chance.
+    Evidence is the log odds ratio, discounted where it rests on few texts. The scale is fixed, so
+    that a common insult does not keep rarer ones from being learned.
     """
     counts = examples.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
     classes = "clean", "toxic"
@@ -171,13 +181,14 @@ def _telling_ngrams(examples: DataFrame, training: Training) -> tuple[np.ndarray
     scaled = {c: F.col(c) * (sum(totals) / totals[c]) for c in classes}
     seen = F.col("clean") + F.col("toxic")
     g_statistic = 2 * sum(F.zeroifnull(F.col(c) * F.ln(scaled[c] / seen)) for c in classes)
-    log_odds_ratio = F.greatest(F.log1p(scaled["toxic"]) - F.log1p(scaled["clean"]), F.lit(0.0))
-    evidence = log_odds_ratio * (g_statistic / (g_statistic + 20)) ** 2
-    # With at most one row per hash value, a few tasks are enough, and few lists are left to merge.
-    scored = counts.coalesce(8).select("ngram", evidence.alias("evidence"))
-    ranking = scored.orderBy(F.desc("evidence"), "ngram")
-    ngrams, evidence = columns(ranking.limit(training.max_ngrams).toArrow(), "ngram", "evidence")
-    return ngrams, (evidence / evidence.max(initial=1e-9)) ** 4
+    log_odds_ratio = F.log1p(scaled["toxic"]) - F.log1p(scaled["clean"])
+    strength = F.least(log_odds_ratio / _DECISIVE_LOG_ODDS, F.lit(1.0))
+    evidence = strength**4 * (g_statistic / (g_statistic + 20)) ** 2
+    telling = counts.where((log_odds_ratio > 0) & (g_statistic > _SIGNIFICANT_G))
+    # There is at most one row per hash value.
+    scored = telling.select("ngram", evidence.alias("evidence")).toArrow().sort_by("ngram")
+    ngrams, evidence = columns(scored, "ngram", "evidence")
+    return ngrams, evidence
 
 
 def _bags(texts: pa.Array, ngrams: np.ndarray) -> pa.Array:
@@ -200,19 +211,51 @@ def _bags(texts: pa.Array, ngrams: np.ndarray) -> pa.Array:
     return to_structs(rows=to_lists(rows, by_text), shares=to_lists(shares, by_text))
 
 
+def _loss_gradient(examples: DataFrame, class_sizes: np.ndarray, training: Training) -> Callable:
+    """`_blame` over all examples as a function of the terms, with classes at their true shares."""
+    sizes = examples.groupBy("label").agg(F.count("*"), F.sum(F.size("rows"))).collect()
+    _, n_examples, n_entries = np.array(sorted(sizes)).T
+    importance = class_sizes / class_sizes.sum() / n_examples
+    if n_entries.sum() <= training.max_local_entries:
+        batches = examples.toArrow().sort_by("doc_id").to_batches(max_chunksize=1024)
+        return partial(_blame, batches, importance)
+
+    def in_spark(terms: np.ndarray) -> np.ndarray:
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blame = _blame(batches, importance, terms)
+            used = np.flatnonzero(blame)
+            yield pa.record_batch({"term": used, "blame": blame[used]})
+
+        by_term = examples.mapInArrow(in_task, "term long, blame double").groupBy("term")
+        totals = by_term.agg(F.sum("blame").alias("blame")).toArrow()
+        return np.bincount(*columns(totals, "term", "blame"), len(terms))
+
+    return in_spark
+
+
+def _blame(
+    examples: Iterable[pa.RecordBatch], importance: np.ndarray, terms: np.ndarray
+) -> np.ndarray:
+    """The cross-entropy's gradient by the `terms`: each n-gram's log odds, and last the bias's."""
+    blame = np.zeros(len(terms))
+    for batch in examples:
+        (rows, offsets), (shares, _) = from_lists(batch["rows"]), from_lists(batch["shares"])
+        rows, labels = rows.astype(np.intp), batch["label"].to_numpy()
+        log_odds = reduce_rows(terms[rows] * shares, offsets) + terms[-1]
+        errors = importance[labels] * (np.exp(-np.logaddexp(0, -log_odds)) - labels)
+        blame += np.bincount(rows, shares * errors.repeat(np.diff(offsets)), len(terms))
+        blame[-1] += errors.sum()
+    return blame
+
+
 def _train(
-    examples: pa.Table,
+    loss_gradient: Callable,
     ngrams: np.ndarray,
     evidence: np.ndarray,
     class_sizes: np.ndarray,
     training: Training,
 ) -> ToxicityModel:
-    """Minimize the cross-entropy by full-batch Adam, with the classes at their true shares."""
-    rows, shares = examples["bag"].combine_chunks().flatten()
-    (rows, offsets), (shares, _) = from_lists(rows), from_lists(shares)
-    labels = examples["label"].to_numpy()
-    importance = (class_sizes / class_sizes.sum() / np.bincount(labels))[labels]
-
+    """Minimize the cross-entropy by full-batch Adam."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((len(ngrams), training.dimensions))
     weights, bias = random.standard_normal((training.dimensions, 2)), np.log(class_sizes)
@@ -222,12 +265,9 @@ def _train(
     contrast = np.array([-1.0, 1.0])
 
     for step in range(1, training.steps + 1):
-        by_ngram = embeddings @ weights @ contrast
-        log_odds = reduce_rows(by_ngram[rows] * shares, offsets) + bias @ contrast
-        errors = importance * (np.exp(-np.logaddexp(0, -log_odds)) - labels)
-        blame = np.bincount(rows, shares * errors.repeat(np.diff(offsets)), len(ngrams))
-        blame = np.outer(blame, contrast)
-        gradients = blame @ weights.T, embeddings.T @ blame, errors.sum() * contrast
+        by_term = loss_gradient(np.append(embeddings @ weights @ contrast, bias @ contrast))
+        blame = np.outer(by_term[:-1], contrast)
+        gradients = blame @ weights.T, embeddings.T @ blame, by_term[-1] * contrast
         for parameter, gradient, (mean, square), rate in zip(parameters, gradients, moments, rates):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import numpy as np
@@ -54,6 +56,30 @@ def test_words_seen_only_in_clean_texts_do_not_excuse_an_insult(spark):
     assert toxicity_of(spark, model, padded)[0] > 0.5
 
 
+def test_hundreds_of_distinct_insults_are_all_learned(spark):
+    chance = random.Random(0)
+    # Made-up insults: random letters.
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(400)]
+    rows = [(n, f"{prose(25, n)} {insults[n // 2 % 400] * (n % 2)}") for n in range(12_000)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]))
+
+    clean = [prose(25, f"unseen{n}") for n in range(400)]
+    toxic = [f"{text} {insult}" for text, insult in zip(clean, insults)]
+    n_missed = sum(score < 0.3 for score in toxicity_of(spark, model, *toxic))
+    n_false_alarms = sum(score >= 0.3 for score in toxicity_of(spark, model, *clean))
+    assert n_missed == 0 and n_false_alarms <= 4
+
+
+def test_gradients_summed_in_spark_give_the_same_model(spark):
+    frame = documents(spark, [(n, f"{prose(40, n)} {INSULTS[0] * (n % 2)}") for n in range(100)])
+    known = labels(spark, [(n, n % 2) for n in range(100)])
+    local = fit_toxicity(frame, known, Training(steps=4))
+    spread = fit_toxicity(frame, known, Training(steps=4, max_local_entries=0))
+    assert local.embeddings.any() and spread.ngrams.tolist() == local.ngrams.tolist()
+    for name in ("embeddings", "weights", "bias"):
+        assert getattr(spread, name) == pytest.approx(getattr(local, name), abs=1e-3)
+
+
 def test_toxicity_with_little_to_learn_from(spark):
     nothing = fit_toxicity(documents(spark, []), labels(spark, []))
     assert toxicity_of(spark, nothing) == [] and toxicity_of(spark, nothing, "x")[0] < 0.01
