@@ -115,15 +115,17 @@ def probably_similar_pairs(
     hashes_per_band: int = 3,
     tile_sets: int = TILE_SETS,
 ) -> DataFrame:
-    """Pairs that agree in a MinHash band, with their exact sizes and overlap.
+    """Nearly all pairs at least `target` similar, and some others, with exact sizes and overlap.
 
-    A pair with Jaccard similarity s is found with a probability of about
+    A pair with Jaccard similarity s agrees in a MinHash band with a probability of about
     1 - (1 - s ** hashes) ** bands: by default 99% at 0.4 and 1% at 0.05. The hashes are fixed, so
     results repeat.
 
     Crowded elements that are too few to make a set `target` similar to any other must not bring
     sets together, so a band that picks nothing else is not used. Nor is one whose hashes all pick
-    the same element.
+    the same element. Only pairs that share crowded elements lose bands by the first rule, so the
+    sets that hold any are also searched exactly. Their pairs are all found from `target` up, and
+    less often than the formula says below it.
     """
     holders = members.groupBy("element").agg(F.count("*").alias("holders"))
     sets = _summarised_sets(members, holders, _ceil_share(F.col("size"), target) - 1)
@@ -147,7 +149,11 @@ def probably_similar_pairs(
     buckets = signatures.join(shared, "element")
     sizes_allow = F.least("size_a", "size_b") >= share_of_each(target)("size_a", "size_b")
     candidates = _meet(buckets, buckets, tile_sets).where("id_a < id_b").where(sizes_allow)
-    return _count_shared(candidates.select("id_a", "id_b").distinct(), sets, sets)
+    crowded = sets.where(F.array_max("ranked.holders") > CROWD_SETS)
+    crowded = crowded.select("id", F.explode("elements").alias("element"))
+    exact = overlapping_pairs(crowded, None, share_of_union(target), tile_sets=tile_sets)
+    candidates = union_all(pairs.select("id_a", "id_b") for pairs in (candidates, exact))
+    return _count_shared(candidates.distinct(), sets, sets)
 
 
 def _summarised_sets(members: DataFrame, holders: DataFrame, held_back: Column) -> DataFrame:

@@ -180,6 +180,18 @@ def test_elements_that_all_sets_hold_bring_no_sets_together(spark, monkeypatch,
     assert all(met.where("id_a <> id_b").count() < len(sets) for met in meetings)
 
 
+def test_unequal_sets_that_share_only_crowded_elements_are_found(spark):
+    large = [f"large{n}" for n in range(overlap.CROWD_SETS + 36)]
+    rows = [(name, element) for name in [*large, "small"] for element in range(-40, 0)]
+    rows += [(name, 60 * n + own) for n, name in enumerate(large) for own in range(60)]
+    # Each market has other elements, and so other hashes.
+    rows = [(f"{m}{name}", 10_000 * m + element) for m in range(8) for name, element in rows]
+    found = overlap.probably_similar_pairs(frame(spark, rows, "id string, element long"), 5)
+    strong = found.where("5 * shared >= 2 * (size_a + size_b - shared)").collect()
+    expected = [(f"{m}{name}", f"{m}small", 100, 40, 40) for m in range(8) for name in large]
+    assert_same_rows(strong, expected)
+
+
 def test_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1400, n) for n in range(1000, 1400)), (7, 7), (-1, -1)]
