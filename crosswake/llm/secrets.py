@@ -5,7 +5,7 @@ repositories and distinct owners: a key from a tutorial turns up under many unre
 leaked one under a single owner, however often that owner repeats it. Only hashes are shuffled.
 
 Matches of the `BASE_KINDS` are always findings. Matches of the looser patterns become findings
-only if ownership shows them to be `live`.
+only if they are `live` or `shared`, since a copy under a second owner does not make a leak safe.
 """
 
 import hashlib
@@ -117,7 +117,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     findings = (
         candidates.join(holders.hint("merge"), "digest")
         .withColumn("verdict", ownership.verdict())
-        .where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
+        .where(F.col("kind").isin(*BASE_KINDS) | F.col("verdict").isin("live", "shared"))
         .groupBy("row")
         .agg(in_order.finding.alias("findings"))
     )
