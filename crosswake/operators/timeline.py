@@ -4,6 +4,9 @@ A window partitioned by coin alone would send the busiest coin to a single task.
 here first reduce rows to one per key and instant, then cut each timeline into clock segments. A
 window over one summary per segment works out what is carried into each segment, and a second
 window finishes inside the segments. Null keys match each other throughout.
+
+Both windows run on all of the session's shuffle partitions. Their rows repeat the keys and shrink
+manyfold in a shuffle, so tasks that Spark sized by those bytes would each sort millions of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.functions.clock import WEEK, duration, period_number
-from crosswake.operators.frames import join_null_safe, shuffle_partitions, union_all
+from crosswake.operators.frames import join_null_safe, shuffle_partitions, spread, union_all
 from crosswake.sources.scratch import materialize
 
 
@@ -73,12 +76,12 @@ def along_time(
     position = F.struct(*order) if len(order) > 1 else F.col(time)
     is_wanted = F.col(wanted) if wanted else F.col(time).isNotNull()
 
+    summaries = rows.groupBy(*keys, "_segment").agg(
+        F.max(is_wanted).alias("_needed"),
+        *(look.summary(position).alias(name) for name, look in looks.items()),
+    )
     carried_in = (
-        rows.groupBy(*keys, "_segment")
-        .agg(
-            F.max(is_wanted).alias("_needed"),
-            *(look.summary(position).alias(name) for name, look in looks.items()),
-        )
+        (spread(summaries, *keys) if keys else summaries)
         .withColumns({name: look.over(name, keys, ["_segment"]) for name, look in looks.items()})
         .where("_needed")
         .drop("_needed")
@@ -87,7 +90,7 @@ def along_time(
     own = rows.withColumns({name: F.col(look.column) for name, look in looks.items()})
     inside = ["_segment", *keys]
     return (
-        union_all([own, carried_in])
+        spread(union_all([own, carried_in]), *inside)
         .withColumns({name: look.over(name, inside, order) for name, look in looks.items()})
         .where(is_wanted)
         .drop("_segment")

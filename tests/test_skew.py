@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.domain import COIN, PUBLISHED_COIN
+from crosswake.analytics import sequences
+from crosswake.domain import COIN, DEAD, GOLDEN, PUBLISHED_COIN
 from crosswake.operators import bars, marts, timeline
 from crosswake.periods import ALL_DAYS
 from crosswake.plans import daily, publish, weekly
@@ -35,6 +36,19 @@ def small_data_counts_as_large(spark):
         yield
 
 
+@pytest.fixture
+def carried_rows(spark, small_data_counts_as_large, monkeypatch):
+    """Lets Spark merge partitions by their bytes, and lists what timelines carry into segments."""
+    monkeypatch.setattr(timeline, "union_all", union := Mock(wraps=timeline.union_all))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    }
+    with session_settings(spark, settings):
+        yield lambda: [call.args[0][1] for call in union.call_args_list]
+
+
 def skewed(spark, *columns: str) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).selectExpr(*columns)
 
@@ -66,6 +80,15 @@ def test_a_busy_coins_timeline_is_spread(spark):
     assert largest_task_share(looked.where("before IS NOT NULL")) < 0.1
 
 
+def test_regimes_are_not_sorted_by_few_tasks_because_they_compress_well(spark, carried_rows):
+    coin = [f"string(id % 500) AS {name}" for name in COIN]
+    signal_type = f"if(id % 1000 < 500, '{GOLDEN}', '{DEAD}') AS signal_type"
+    found = sequences.regimes(skewed(spark, *coin, signal_type, f"{TIME} AS created_time"))
+    assert found.count() == ROWS and carried_rows()
+    for rows in (*carried_rows(), found.where("end_time IS NOT NULL")):
+        assert largest_task_share(rows) < 0.1
+
+
 def test_probes_that_share_one_instant_are_spread(spark):
     one_instant = f"if(id % 3 = 0, TIMESTAMP_NTZ '2024-01-20 00:00:00', {TIME}) AS t"
     probes = skewed(spark, "id", f"{KEY} AS key", one_instant)
