@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.analytics import sequences
+from crosswake.analytics import identity, sequences
 from crosswake.domain import COIN, DEAD, GOLDEN, PUBLISHED_COIN
 from crosswake.operators import bars, marts, timeline
 from crosswake.periods import ALL_DAYS
@@ -89,6 +89,16 @@ def test_regimes_are_not_sorted_by_few_tasks_because_they_compress_well(spark, c
         assert largest_task_share(rows) < 0.1
 
 
+def test_names_are_not_sorted_by_few_tasks_because_they_compress_well(spark, carried_rows):
+    names = [f"string(id div {ROWS // 2}) AS {name}" for name in identity.NAMES]
+    raw = skewed(spark, "string(id % 500) AS coin_code", *names, f"{TIME} AS created_time")
+    history = identity.name_history(raw)
+    versions = Counter(map(tuple, history.select("version", "signal_count").collect()))
+    assert versions == {(1, 60): 500, (2, 60): 500} and carried_rows()
+    for rows in (*carried_rows(), history.where("valid_to IS NOT NULL")):
+        assert largest_task_share(rows) < 0.1
+
+
 def test_probes_that_share_one_instant_are_spread(spark):
     one_instant = f"if(id % 3 = 0, TIMESTAMP_NTZ '2024-01-20 00:00:00', {TIME}) AS t"
     probes = skewed(spark, "id", f"{KEY} AS key", one_instant)
