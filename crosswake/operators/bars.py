@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, SLOT
 from crosswake.functions.clock import DAY, HOUR, WEEK, floor_time, period_number, period_start
+from crosswake.operators.frames import spread
 from crosswake.sources.tables import TRADE_TICKS
 
 GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
@@ -16,6 +17,8 @@ VOLUME_TYPE = "decimal(28,8)"
 # The trades of one bar are condensed by up to this many tasks, which get runs of 2**8 ids.
 SALTS = 1024
 _RUN_BITS = 8
+# Where a task takes all coins of a day together, a run is long enough to make a file.
+_DAY_RUN_BITS = 17
 
 # A trade's price behind the fields that put trades in order.
 _TRADE = ("tick_time", "tick_id", "price")
@@ -43,11 +46,24 @@ def bar_parts(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
     with neighbouring ids stays in one piece. The pieces then meet by coin, of which there are at
     most `SALTS` per period, and windows over a coin's bars need no further shuffle.
     """
-    salt = F.pmod(F.hash(F.shiftright("tick_id", _RUN_BITS)), SALTS)
-    deliveries = _in_periods(ticks, length).withColumn("salt", salt)
+    deliveries = _in_periods(ticks, length).withColumn("salt", _salt(_RUN_BITS))
     return merge_parts(_condense(deliveries, length).repartition(*COIN))
 
 
+def bar_parts_by_day(ticks: DataFrame, length: timedelta = SLOT) -> DataFrame:
+    """Parts that `merge_parts` turns into `bar_parts`, laid out to be stored by day as they are.
+
+    The only shuffle is by day and a long run of ids. Redeliveries meet there, a flooded day or bar
+    is spread, and a bar has one part for each salt that its trades have.
+    """
+    salt = period_number("tick_time", DAY) * SALTS + _salt(_DAY_RUN_BITS)
+    return _condense(spread(_in_periods(ticks, length).withColumn("salt", salt), "salt"), length)
+
+
+def _salt(run_bits: int) -> Column:
+    return F.pmod(F.hash(F.shiftright("tick_id", run_bits)), SALTS)
+
+
 def _condense(deliveries: DataFrame, length: timedelta) -> DataFrame:
     keys = ["period", *COIN, "salt"]
     in_order = Window.partitionBy(*keys).orderBy("tick_time", "tick_id")

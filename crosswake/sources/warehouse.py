@@ -100,17 +100,22 @@ class Warehouse:
         """Add rows to a table. Unlike `replace_partitions`, doing so twice stores them twice."""
         self._save(table, rows.hint("rebalance", *table.partition_by).write.mode("append"))
 
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+    def append_batch(
+        self, table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True
+    ) -> None:
         """Add a stream's batch exactly once, as plain files beside those that batch jobs write.
 
         The files are completed among the stream's progress and then moved into their partitions.
         A repeated call finds them complete and moves only those that are still there.
+
+        Rows that are already laid out by their partitions need no `rebalance`.
         """
+        if rebalance:
+            rows = rows.hint("rebalance", *table.partition_by)
         staged = self.progress_path(f"{table.name}_batches/{batch_id}")
         files.make_folder(self.spark, self.path(table))
         if not files.exists(self.spark, f"{staged}/_SUCCESS"):
-            writer = rows.hint("rebalance", *table.partition_by).write.mode("overwrite")
-            writer = writer.option("partitionOverwriteMode", "static")
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.partitionBy(*table.partition_by).parquet(staged)
         targets = {}

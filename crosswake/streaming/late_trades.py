@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.domain import COIN, KINDS
 from crosswake.functions.calendar import date_of
 from crosswake.functions.clock import duration, floor_time, moment
-from crosswake.operators import bars
+from crosswake.operators import bars, sieve
 from crosswake.operators.detectors import DEFAULT_RULES, Rules, all_signals
-from crosswake.operators.frames import distinct_days, join_null_safe, stack, union_all
+from crosswake.operators.frames import distinct_days, join_null_safe, spread, stack, union_all
 from crosswake.operators.signals import of_kind
 from crosswake.periods import Days
 from crosswake.plans.screener import signal_documents
@@ -26,6 +26,8 @@ from crosswake.streaming.screener import CLOSED_BARS, LATE_TRADES, TIMELY_TRADES
 REPAIRS = Table("screener_repairs", {"through_batch_id": "bigint"})
 
 _BAR = [*COIN, "bar_time"]
+# The columns of a bar that the rules read, by the names under which a change reports them.
+_REPORTED = {"close": "close_price", "volume": "volume"}
 
 
 def repair(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -39,13 +41,11 @@ def repair(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     is_new = F.col("batch_id").between(0 if repaired is None else repaired + 1, progress.batch_id)
     arrivals = warehouse.read(LATE_TRADES).where(is_new)
     revised = materialize(_revised_bars(arrivals, warehouse, rules))
-    coins = revised.select(*COIN).distinct()
 
     closed = F.col("bar_time") < moment(progress.closed_before(rules))
     stored = warehouse.read(CLOSED_BARS).where(closed).drop("std_dt")
-    before = materialize(join_null_safe(stored, coins, COIN, "semi"))
-    after = _with_revisions(before, revised)
-    changes = materialize(_signal_changes(before, after, rules))
+    versions = _both_versions(sieve.candidates(stored, revised, COIN), revised)
+    changes = materialize(_signal_changes(versions, rules))
     days = Days.among(distinct_days(revised.select(date_of("bar_time").alias("std_dt"))))
     if not days.only:
         return changes
@@ -55,7 +55,8 @@ def repair(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     screener.remember(materialize(recent), warehouse, progress.batch_id, rules)
     # The bars go last: until they are replaced, a repeated repair finds the same changes.
     whole_days = _with_revisions(warehouse.read(CLOSED_BARS, days).drop("std_dt"), revised)
-    warehouse.replace_partitions(CLOSED_BARS, whole_days.withColumn("std_dt", date_of("bar_time")))
+    dated = whole_days.withColumn("std_dt", date_of("bar_time"))
+    warehouse.replace_partitions(CLOSED_BARS, dated, rebalance=False)
     done = warehouse.spark.range(progress.batch_id, progress.batch_id + 1).toDF(*REPAIRS.columns)
     warehouse.append(REPAIRS, done)
     return changes
@@ -65,32 +66,56 @@ def _revised_bars(arrivals: DataFrame, warehouse: Warehouse, rules: Rules) -> Da
     """The whole bars that the arrivals belong to. Redeliveries of timely trades add nothing."""
     touched = arrivals.select(*COIN, floor_time("tick_time", rules.bar_length).alias("bar_time"))
     hours = Hours.of(touched, "bar_time", rules.bar_length)
-    counted = hours.read(warehouse, TIMELY_TRADES.ids).select("tick_id").distinct()
-    late = warehouse.read(LATE_TRADES, hours.days).join(counted, "tick_id", "anti")
-    parts = [hours.read(warehouse, TIMELY_TRADES.parts), bars.bar_parts(late, rules.bar_length)]
-    own_parts = join_null_safe(union_all(parts), touched.distinct(), _BAR, "semi")
-    return bars.merge_parts(own_parts).select(*bars.bar_columns())
+    late = warehouse.read(LATE_TRADES, hours.days)
+    counted = sieve.candidates(hours.read(warehouse, TIMELY_TRADES.ids), late, ["tick_id"])
+    uncounted = late.join(counted.select("tick_id").distinct(), "tick_id", "anti")
+    late_parts = bars.bar_parts(uncounted, rules.bar_length)
+    parts = union_all([hours.read(warehouse, TIMELY_TRADES.parts), late_parts])
+    return bars.merge_parts(sieve.matching(parts, touched, _BAR)).select(*bars.bar_columns())
 
 
 def _with_revisions(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    return join_null_safe(stored, revised.select(*_BAR), _BAR, "anti").unionByName(revised)
+    """Most bars keep the layout of their files; those that may change follow in ranges of time."""
+    doubtful = sieve.candidates(stored, revised, _BAR)
+    settled = join_null_safe(doubtful, revised.select(*_BAR), _BAR, "anti").unionByName(revised)
+    untouched = sieve.non_candidates(stored, revised, _BAR)
+    return untouched.unionByName(settled.repartitionByRange("bar_time", *COIN))
+
+
+def _both_versions(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """One row per bar with its values before and after. A new bar has none before."""
+    versions = stack({"stored": stored, "revised": revised}, "version")
+    newest_last = Window.partitionBy(*COIN).orderBy("bar_time", F.desc("version"))
+    is_stored = F.col("version") == "stored"
+    replaces = F.lag("bar_time").over(newest_last) == F.col("bar_time")
+    is_replaced = F.lead("bar_time").over(newest_last).eqNullSafe(F.col("bar_time"))
+    values = []
+    for name, column in _REPORTED.items():
+        before = F.when(is_stored, F.col(column)).when(replaces, F.lag(column).over(newest_last))
+        values += [before.alias(f"{name}_before"), F.col(column).alias(f"{name}_after")]
+    return (
+        spread(versions, *COIN)
+        .select(*_BAR, *values, is_replaced.alias("is_replaced"))
+        .where("NOT is_replaced")
+        .drop("is_replaced")
+    )
 
 
-def _signal_changes(before: DataFrame, after: DataFrame, rules: Rules) -> DataFrame:
+def _signal_changes(versions: DataFrame, rules: Rules) -> DataFrame:
     """The signals that only one version of the bars gives, with their own bar in both."""
-    signals = {"withdrawn": all_signals(before, rules), "added": all_signals(after, rules)}
-    changes = (
-        stack(signals, "action")
-        .groupBy("signal_type", *COIN, "created_time")
+
+    def signals(version: str) -> DataFrame:
+        own = {column: F.col(f"{name}_{version}") for name, column in _REPORTED.items()}
+        return all_signals(versions.withColumns(own).where("close_price IS NOT NULL"), rules)
+
+    values = [name for name in versions.columns if name not in _BAR]
+    return (
+        stack({"withdrawn": signals("before"), "added": signals("after")}, "action")
+        .groupBy("signal_type", *COIN, "created_time", *values)
         .agg(F.min("action").alias("action"), F.count("*").alias("versions"))
         .where("versions = 1")
-        .withColumn("bar_time", F.col("created_time") - duration(rules.bar_length))
+        .select("signal_type", *COIN, "created_time", "action", *values)
     )
-    for name, version in (("before", before), ("after", after)):
-        values = version.selectExpr(*_BAR, f"close_price close_{name}", f"volume volume_{name}")
-        changes = join_null_safe(changes, values, _BAR, "left")
-    values = [f"{value}_{name}" for value in ("close", "volume") for name in ("before", "after")]
-    return changes.select("signal_type", *COIN, "created_time", "action", *values)
 
 
 def _apply(changes: DataFrame, warehouse: Warehouse, kind: str) -> None:

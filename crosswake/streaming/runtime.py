@@ -72,10 +72,12 @@ def ledger(name: str, columns: Mapping[str, str]) -> Table:
     return Table(name, {**columns, "std_dt": "date", "batch_id": "bigint"}, ("std_dt", "batch_id"))
 
 
-def record(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> Days:
+def record(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True
+) -> Days:
     """Add a batch's rows to a ledger, in place of an earlier attempt's, and return their days."""
     entries = rows.withColumn("batch_id", F.lit(batch_id)).select(*table.columns)
-    warehouse.replace_partitions(table, entries)
+    warehouse.replace_partitions(table, entries, rebalance=rebalance)
     touched = files.matches(warehouse.spark, warehouse.path(table), f"*/batch_id={batch_id}")
     return Days.among(date.fromisoformat(path.split("/")[0].split("=")[1]) for path in touched)
 

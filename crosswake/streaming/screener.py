@@ -108,13 +108,16 @@ def advance(
     stored_days = warehouse.periods(TIMELY_TRADES.parts)
     days = Days.among(day for day in stored_days if first.date() <= day <= end.date())
     parts = warehouse.read(TIMELY_TRADES.parts, days).where(is_closing)
-    closing = materialize(bars.merge_parts(parts).select(*bars.bar_columns()))
+    # Merged in ranges of time, the bars can be stored by day without another shuffle.
+    merged = bars.merge_parts(parts.repartitionByRange("bar_time", *COIN))
+    closing = materialize(merged.select(*bars.bar_columns()))
 
     history = warehouse.read(recent_bars(before.batch_id)).unionByName(closing)
     documents = materialize(signal_documents(all_signals(history, rules).where(is_closing)))
     additions = {tables.raw(kind): of_kind(documents, kind) for kind in KINDS}
-    additions[CLOSED_BARS] = closing.withColumn("std_dt", date_of("bar_time"))
     writes = [partial(warehouse.append_batch, *pair, batch_id) for pair in additions.items()]
+    dated = closing.withColumn("std_dt", date_of("bar_time"))
+    writes.append(partial(warehouse.append_batch, CLOSED_BARS, dated, batch_id, rebalance=False))
     run_together(warehouse.spark, [*writes, partial(remember, history, warehouse, batch_id, rules)])
 
     values = F.lit(batch_id).cast("long"), moment(after.clock), F.lit(batch_id % 2)

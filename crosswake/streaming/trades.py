@@ -53,11 +53,11 @@ class TradeLedger:
         hours = Hours.of(ticks, "tick_time")
         seen = hours.read(warehouse, self.ids).where(F.col("batch_id") < batch_id)
         new_trades = ticks.join(seen.select("tick_id").distinct(), "tick_id", "anti")
-        entries = {
-            self.ids: with_hour(ticks, "tick_time"),
-            self.parts: with_hour(bars.bar_parts(new_trades, length), "bar_time"),
-        }
-        writes = [partial(record, warehouse, *entry, batch_id) for entry in entries.items()]
+        parts = with_hour(bars.bar_parts_by_day(new_trades, length), "bar_time")
+        writes = [
+            partial(record, warehouse, self.ids, with_hour(ticks, "tick_time"), batch_id),
+            partial(record, warehouse, self.parts, parts, batch_id, rebalance=False),
+        ]
         run_together(warehouse.spark, writes)
         return hours
 

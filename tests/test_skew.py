@@ -66,6 +66,15 @@ def test_the_trades_of_one_flooded_bar_are_spread(spark, monkeypatch):
     assert largest_task_share(pieces.select(F.explode(F.sequence(F.lit(1), "tick_count")))) < 0.1
 
 
+def test_a_flooded_bar_is_stored_by_several_tasks_and_counts_each_trade_once(spark):
+    coin, noon = [f"'hot' AS {name}" for name in COIN], "TIMESTAMP_NTZ '2024-01-01 12:00'"
+    twice = f"id % {ROWS // 2} * 1000 AS tick_id"
+    ticks = skewed(spark, twice, *coin, f"{noon} tick_time", "1 price", "1 volume")
+    parts = bars.bar_parts_by_day(ticks)
+    assert largest_task_share(parts.select(F.explode(F.sequence(F.lit(1), "tick_count")))) < 0.1
+    assert bars.merge_parts(parts).collect() == bars.bar_parts(ticks).collect()
+
+
 def test_quiet_bars_are_condensed_before_their_second_shuffle(spark, monkeypatch):
     monkeypatch.setattr(bars, "_condense", condense := Mock(wraps=bars._condense))
     coin = [f"'A' AS {name}" for name in COIN]
