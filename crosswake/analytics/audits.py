@@ -11,7 +11,7 @@ from crosswake.domain import COIN
 from crosswake.functions.calendar import date_of, to_local, weekday_of
 from crosswake.functions.clock import period_number, period_start
 from crosswake.functions.keys import coin_is_complete
-from crosswake.operators.frames import join_null_safe, stack
+from crosswake.operators.frames import join_null_safe, shuffle_partitions, stack
 from crosswake.operators.lines import with_fields
 from crosswake.operators.marts import DETAIL_KEY
 from crosswake.operators.signals import has_known_type
@@ -123,8 +123,9 @@ def outages(raw_rows: DataFrame, min_missed_runs: int = 3) -> DataFrame:
         .withColumn("slot_start", period_start("slot"))
     )
     looks = {"next_slot": Look("slot", ahead=True), "rows_after": Look("rows_before", ahead=True)}
+    tasks = shuffle_partitions(live)
     return (
-        along_time(live, [], ["slot_start"], looks, segment=timedelta(weeks=4))
+        along_time(live, [], ["slot_start"], looks, segment=timedelta(weeks=4), tasks=tasks)
         .select(
             period_start(F.col("slot") + 1).alias("outage_start"),
             period_start("next_slot").alias("outage_end"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosswake.domain import COIN
 from crosswake.functions.keys import coin_is_complete
 from crosswake.operators.graph import group_roots
-from crosswake.operators.timeline import runs
+from crosswake.operators.timeline import counted_instants, runs, task_count
 from crosswake.sources.scratch import materialize
 
 NAMES = ["korea_name", "english_name"]
@@ -14,12 +14,12 @@ NAMES = ["korea_name", "english_name"]
 
 def name_history(raw_rows: DataFrame) -> DataFrame:
     """A versioned coin dimension: the names each code carried, from when to when."""
-    instants = (
-        raw_rows.where(coin_is_complete() & F.col("created_time").isNotNull())
-        .groupBy("coin_code", "created_time", F.struct(*NAMES).alias("names"))
-        .agg(F.count("*").alias("signal_count"))
+    named = raw_rows.where(coin_is_complete() & F.col("created_time").isNotNull()).select(
+        "coin_code", "created_time", F.struct(*NAMES).alias("names")
     )
-    return runs(instants, ["coin_code"], "created_time", "names", ["signal_count"]).select(
+    tasks = task_count(raw_rows)
+    instants = counted_instants(named, ["coin_code"], "created_time", "signal_count", tasks)
+    return runs(instants, ["coin_code"], "created_time", "names", ["signal_count"], tasks).select(
         "coin_code",
         F.col("run_number").alias("version"),
         "names.*",

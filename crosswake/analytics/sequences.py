@@ -12,7 +12,7 @@ from crosswake.functions.clock import HOUR, duration, micros_between, period_num
 from crosswake.functions.keys import coin_is_complete
 from crosswake.operators.frames import union_all
 from crosswake.operators.signals import is_type, time_if
-from crosswake.operators.timeline import as_of, runs, trailing_events
+from crosswake.operators.timeline import as_of, runs, task_count, trailing_events
 
 BURST_GAP = timedelta(minutes=30)
 ALERT_SPAN = timedelta(hours=6)
@@ -93,9 +93,8 @@ def regimes(
         *(F.count_if(is_type(signal_type)).alias(name) for name, signal_type in counted.items()),
     )
     cross_type = F.when(F.col("golden"), GOLDEN).otherwise(DEAD).alias("cross_type")
-    return runs(instants, keys, "created_time", "golden", list(counted)).select(
-        *keys, cross_type, "start_time", "end_time", *counted
-    )
+    found = runs(instants, keys, "created_time", "golden", list(counted), task_count(signals))
+    return found.select(*keys, cross_type, "start_time", "end_time", *counted)
 
 
 def volume_before_pumps(signals: DataFrame, span: timedelta = HOUR) -> DataFrame:

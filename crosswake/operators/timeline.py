@@ -5,10 +5,12 @@ here first reduce rows to one per key and instant, then cut each timeline into c
 window over one summary per segment works out what is carried into each segment, and a second
 window finishes inside the segments. Null keys match each other throughout.
 
-Both windows run on all of the session's shuffle partitions. Their rows repeat the keys and shrink
-manyfold in a shuffle, so tasks that Spark sized by those bytes would each sort millions of them.
+The rows are counted first, and the summaries and both windows get more tasks the more rows there
+are. These rows repeat the keys and shrink manyfold in a shuffle, so tasks that Spark sized by those
+bytes would each sort millions of them, and so in the end would any fixed number of tasks.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,9 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.functions.clock import WEEK, duration, period_number
-from crosswake.operators.frames import join_null_safe, shuffle_partitions, spread, union_all
+from crosswake.operators.frames import join_null_safe, shuffle_partitions, union_all
 from crosswake.sources.scratch import materialize
 
+# About as many rows as one task is given to sort; some 50 MB with names of ordinary length.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Look:
@@ -49,13 +54,45 @@ class Look:
         return (F.sum(value) if self.total else F.last(value, ignorenulls=True)).over(passed)
 
 
-def _segment_length(rows: DataFrame) -> timedelta:
-    """Short enough for one week of a single key to fill every partition, down to one minute.
+def task_count(rows: DataFrame) -> int:
+    """Count `rows` and say how many tasks they need; at least the session's shuffle partitions."""
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), shuffle_partitions(rows))
+
+
+def _segment_length(tasks: int) -> timedelta:
+    """Short enough for one week of a single key to fill every task, down to one minute.
 
-    Shorter segments than the session needs would only add summaries.
+    Shorter segments than the tasks need would only add summaries.
     """
     minute = timedelta(minutes=1)
-    return minute * max(WEEK // minute // shuffle_partitions(rows), 1)
+    return minute * max(WEEK // minute // tasks, 1)
+
+
+def _in_segments(
+    rows: DataFrame, keys: Sequence[str], time: str, tasks: int, length: timedelta | None = None
+) -> DataFrame:
+    """Add `_segment` and shuffle by it and the keys, unless the rows are in segments already."""
+    if "_segment" in rows.columns:
+        return rows
+    number = period_number(time, length or _segment_length(tasks))
+    return rows.withColumn("_segment", number).repartition(tasks, "_segment", *keys)
+
+
+def counted_instants(
+    rows: DataFrame, keys: Sequence[str], time: str, name: str, tasks: int
+) -> DataFrame:
+    """The distinct rows with their number of copies as `name`, in segments and ready for `runs`.
+
+    Most rows have no copy, so a plain aggregate would hold whole input partitions in memory. Copies
+    are counted per input partition first, which keeps a flood of them out of any one task.
+    """
+    part = [*rows.columns, "_source"]
+    parts = rows.withColumn("_source", F.spark_partition_id()).repartition(tasks, *part)
+    return (
+        _in_segments(parts.groupBy(*part).agg(F.count("*").alias(name)), keys, time, tasks)
+        .groupBy("_segment", *rows.columns)
+        .agg(F.sum(name).alias(name))
+    )
 
 
 def along_time(
@@ -65,14 +102,17 @@ def along_time(
     looks: Mapping[str, Look],
     wanted: str | None = None,
     segment: timedelta | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one column per entry of `looks`.
 
     `order` is a non-null time column followed by tie breakers, and must be unique within a key.
     If `wanted` names a boolean column, only the rows where it is true are returned.
+    Where `rows` are costly to count, pass the `task_count` of what they are made from as `tasks`.
     """
     time = order[0]
-    rows = rows.withColumn("_segment", period_number(time, segment or _segment_length(rows)))
+    tasks = tasks or task_count(rows)
+    rows = _in_segments(rows, keys, time, tasks, segment)
     position = F.struct(*order) if len(order) > 1 else F.col(time)
     is_wanted = F.col(wanted) if wanted else F.col(time).isNotNull()
 
@@ -81,7 +121,7 @@ def along_time(
         *(look.summary(position).alias(name) for name, look in looks.items()),
     )
     carried_in = (
-        (spread(summaries, *keys) if keys else summaries)
+        (summaries.repartition(tasks, *keys) if keys else summaries)
         .withColumns({name: look.over(name, keys, ["_segment"]) for name, look in looks.items()})
         .where("_needed")
         .drop("_needed")
@@ -90,7 +130,8 @@ def along_time(
     own = rows.withColumns({name: F.col(look.column) for name, look in looks.items()})
     inside = ["_segment", *keys]
     return (
-        spread(union_all([own, carried_in]), *inside)
+        union_all([own, carried_in])
+        .repartition(tasks, *inside)
         .withColumns({name: look.over(name, inside, order) for name, look in looks.items()})
         .where(is_wanted)
         .drop("_segment")
@@ -146,16 +187,13 @@ def _look_from_probes(
 ) -> DataFrame:
     """One row per probed instant: each value as seen from it, and its own as `_own_<name>`."""
     asked = probes.select(*keys, time, F.lit(True).alias("_asked"))
-    instants = (
-        union_all([events, asked])
-        .groupBy(*keys, time)
-        .agg(
-            F.max("_asked").alias("_asked"),
-            *(value.alias(f"_own_{name}") for name, value in values.items()),
-        )
+    rows = union_all([events, asked])
+    instants = rows.groupBy(*keys, time).agg(
+        F.max("_asked").alias("_asked"),
+        *(value.alias(f"_own_{name}") for name, value in values.items()),
     )
     looks = {name: Look(f"_own_{name}", ahead, total) for name in values}
-    return along_time(instants, keys, [time], looks, wanted="_asked")
+    return along_time(instants, keys, [time], looks, wanted="_asked", tasks=task_count(rows))
 
 
 def trailing_events(
@@ -197,17 +235,22 @@ def trailing_events(
 
 
 def runs(
-    instants: DataFrame, keys: Sequence[str], time: str, value: str, weights: Sequence[str] = ()
+    instants: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    weights: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per stretch of a key's timeline over which `value` stays the same.
 
     `instants` has one row per key, time and value; a row with a null value continues the current
     run. The result has `run_number`, `start_time`, `end_time` (the next run's start, or null)
-    and each weight summed over the run.
+    and each weight summed over the run. `tasks` is as for `along_time`.
     """
     order = [time, value]
     later = {f"_later_{name}": Look(name, ahead=True, total=True) for name in weights}
-    marked = along_time(instants, keys, order, {"_previous": Look(value), **later})
+    marked = along_time(instants, keys, order, {"_previous": Look(value), **later}, tasks=tasks)
 
     # Each start holds the weight from there to the end; a run's own is that minus the next one's.
     changes = F.col(value).isNotNull() & ~F.col(value).eqNullSafe(F.col("_previous"))

@@ -15,6 +15,7 @@ from crosswake.periods import ALL_DAYS
 from crosswake.plans import daily, publish, weekly
 from crosswake.sources.scratch import materialize
 from tests.builders import LOADED_AT, data_files, session_settings
+from tests.compare import plan_of
 
 ROWS = 60_000
 KEY = "if(id % 3 = 0, 'hot', string(id % 5000))"
@@ -49,6 +50,14 @@ def carried_rows(spark, small_data_counts_as_large, monkeypatch):
         yield lambda: [call.args[0][1] for call in union.call_args_list]
 
 
+@pytest.fixture
+def too_few_partitions(spark, small_data_counts_as_large, monkeypatch):
+    """The session has two shuffle partitions, and the rows are enough for twenty tasks."""
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", ROWS // 20)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def skewed(spark, *columns: str) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).selectExpr(*columns)
 
@@ -108,6 +117,38 @@ def test_names_are_not_sorted_by_few_tasks_because_they_compress_well(spark, car
         assert largest_task_share(rows) < 0.1
 
 
+@pytest.mark.usefixtures("too_few_partitions")
+def test_more_names_get_more_tasks_at_every_step(spark, carried_rows):
+    names = [f"string(id div 500) AS {name}" for name in identity.NAMES]
+    raw = skewed(spark, "string(id % 500) AS coin_code", *names, f"{TIME} AS created_time")
+    history = identity.name_history(raw)
+    versions = Counter(map(tuple, history.select("version", "signal_count").collect()))
+    assert versions == {(version, 1): 500 for version in range(1, 121)} and carried_rows()
+    for rows in (*carried_rows(), history.where("valid_to IS NOT NULL")):
+        assert largest_task_share(rows) < 0.1
+        assert "ENSURE_REQUIREMENTS" not in plan_of(rows)
+
+
+@pytest.mark.usefixtures("too_few_partitions")
+def test_more_signals_give_regimes_and_as_of_joins_more_tasks(spark, carried_rows):
+    coin = [f"string(id % 500) AS {name}" for name in COIN]
+    signal_type = f"if(id % 1000 < 500, '{GOLDEN}', '{DEAD}') AS signal_type"
+    signals = skewed(spark, "id AS doc_id", *coin, signal_type, f"{TIME} AS created_time")
+    sequences.regimes(signals)
+    sequences.first_pump_after_golden(signals)
+    carried = [rows for rows in carried_rows() if "_segment" in rows.columns]
+    assert len(carried) == 3 and max(map(largest_task_share, carried)) < 0.1
+
+
+def test_a_flood_of_equal_names_is_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "_in_segments", cut := Mock(wraps=timeline._in_segments))
+    coin, noon = [f"'hot' AS {name}" for name in COIN], "TIMESTAMP_NTZ '2024-01-01 12:00'"
+    (only,) = identity.name_history(skewed(spark, *coin, f"{noon} AS created_time")).collect()
+    assert (only.version, only.valid_to, only.signal_count) == (1, None, ROWS)
+    parts = cut.call_args_list[0].args[0]
+    assert largest_task_share(parts.select(F.explode(F.sequence(F.lit(1), "signal_count")))) < 0.3
+
+
 def test_probes_that_share_one_instant_are_spread(spark):
     one_instant = f"if(id % 3 = 0, TIMESTAMP_NTZ '2024-01-20 00:00:00', {TIME}) AS t"
     probes = skewed(spark, "id", f"{KEY} AS key", one_instant)
